@@ -1,0 +1,9 @@
+"""Shares of a grand total, without the single task that a window over all rows would need."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def grand_total(rows: DataFrame, column: str) -> Column:
+    """The sum of a column as a scalar subquery, usable in any other DataFrame."""
+    return rows.agg(F.sum(column)).scalar()

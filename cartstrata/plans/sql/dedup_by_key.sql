@@ -1,0 +1,2 @@
+-- uses: kept_lines
+SELECT * FROM kept_lines

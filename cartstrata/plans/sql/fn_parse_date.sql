@@ -1,0 +1,2 @@
+-- uses: derive_revenue
+SELECT sale_date, count(*) AS row_count, order_date FROM derive_revenue GROUP BY ALL

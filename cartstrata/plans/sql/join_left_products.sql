@@ -1,0 +1,2 @@
+-- uses: kept_lines, join_left_dims
+SELECT * FROM kept_lines LEFT JOIN join_left_dims USING (product_id)

@@ -1,0 +1,2 @@
+-- uses: clean_sales
+SELECT * FROM clean_sales

@@ -1,0 +1 @@
+SELECT * FROM basket_orders WHERE eval_set = 'prior'

@@ -1,0 +1 @@
+SELECT * FROM basket_orders
