@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cartstrata.operators.joins import join_on, require, union_all
 from cartstrata.operators.ordered import ordered_scan
-from cartstrata.operators.shares import grand_total
+from cartstrata.operators.sums import add_up, grand_total
 from cartstrata.plans.baskets import LINE_KEY, basket_contents, first_lines
 from cartstrata.sources.scratch import materialize
 
@@ -34,11 +34,11 @@ def size_distribution(lines: DataFrame) -> DataFrame:
     )
 
 
-def top_products(enriched: DataFrame, places: int = 5) -> DataFrame:
+def top_products(product_tallies: DataFrame, places: int = 5) -> DataFrame:
     """The most ordered products of each department and aisle, with their share of its lines."""
     aisle = ["department", "aisle"]
-    counts = require(enriched, "product_id").groupBy(*aisle, "product_id", "product_name")
-    counts = materialize(counts.agg(F.count("*").alias("times_ordered")))
+    counts = require(product_tallies, "product_id").groupBy(*aisle, "product_id", "product_name")
+    counts = materialize(add_up(counts, ["times_ordered"]))
     ranking = Window.partitionBy(*aisle).orderBy(
         F.desc("times_ordered"), "product_id", F.asc_nulls_last("product_name")
     )

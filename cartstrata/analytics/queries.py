@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartstrata.analytics import baskets, sales, shoppers, sketches
 from cartstrata.plans.baskets import enriched_lines
+from cartstrata.plans.kpis import product_tallies
 from cartstrata.plans.sales import cleaned_sales
 from cartstrata.schemas import ORDERS, PRIOR_LINES, TRAIN_LINES
 from cartstrata.sources.lake import Extract, Lake
@@ -51,7 +52,7 @@ def basket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_products_per_aisle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most ordered products of every department and aisle."""
-    return baskets.top_products(enriched_lines(Extract(spark, data_dir)))
+    return baskets.top_products(product_tallies(Extract(spark, data_dir)))
 
 
 def product_volume_concentration(spark: SparkSession, data_dir: str) -> DataFrame:

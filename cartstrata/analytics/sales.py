@@ -9,6 +9,7 @@ from cartstrata.functions.dates import month_of
 from cartstrata.functions.exact import ExactSum, is_finite
 from cartstrata.operators.joins import require
 from cartstrata.operators.regression import least_squares
+from cartstrata.operators.sums import add_up
 from cartstrata.plans import kpis
 from cartstrata.plans.kpis import REVENUE
 
@@ -23,7 +24,7 @@ def cube(sales: DataFrame) -> DataFrame:
     axes = ["product_category", "customer_segment", "order_month"]
     cells = kpis.sales_tallies(_with_month(sales), axes)
     rolled_up = F.grouping_id().cast("int").alias("rolled_up")
-    tallies = kpis.add_up(cells.cube(*axes), kpis.SALES_TALLIES, rolled_up)
+    tallies = add_up(cells.cube(*axes), kpis.SALES_TALLIES, rolled_up)
     return kpis.sales_measures(tallies, ["rolled_up", *axes])
 
 

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartstrata.functions.exact import as_decimal
 from cartstrata.operators.joins import join_on, require
 from cartstrata.operators.ordered import ordered_scan, values_at_positions
-from cartstrata.plans.baskets import LINE_KEY
+from cartstrata.plans.baskets import LINE_KEY, basket_contents
 from cartstrata.plans.kpis import volume_counts
 from cartstrata.sources.scratch import materialize
 
@@ -34,31 +33,36 @@ def profiles(enriched: DataFrame, orders: DataFrame) -> DataFrame:
 
 def visit_days(orders: DataFrame) -> DataFrame:
     """The ``day`` of each visit, counted from the shopper's start, as orders carry no date."""
-    gap = F.coalesce(as_decimal(F.max("days_since_prior_order")), F.lit(0))
+    gap = F.coalesce(F.max("days_since_prior_order"), F.lit(0.0))
     visits = require(orders, "order_id", *_VISIT).groupBy(*_VISIT).agg(gap.alias("gap"))
     return ordered_scan(visits, ["user_id"], ["order_number"], totals={"day": "gap"}).drop("gap")
 
 
-def repurchase_intervals(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per product, the exact mean and median days between two purchases by the same shopper."""
-    dated_orders = join_on(orders.select("order_id", *_VISIT).distinct(), visit_days(orders), _VISIT)
-    purchases = join_on(require(lines, "product_id").select(*LINE_KEY), dated_orders, ["order_id"])
+def repurchases(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """The ``days`` between each two successive visits on which a shopper bought one product."""
+    visits_of_orders = orders.select("order_id", *_VISIT).distinct()
+    dated_orders = join_on(visits_of_orders, visit_days(orders), _VISIT)
     purchases = ordered_scan(
-        purchases.drop("order_id").distinct(),
+        join_on(basket_contents(lines), dated_orders, ["order_id"]).drop("order_id"),
         by=["user_id", "product_id"],
         order=["order_number"],
-        previous={"previous_day": "day"},
+        previous={"previous_number": "order_number", "previous_day": "day"},
+    )
+    return purchases.where(F.col("order_number") > F.col("previous_number")).select(
+        "product_id", "user_id", (F.col("day") - F.col("previous_day")).alias("days")
     )
-    days = (F.col("day") - F.col("previous_day")).alias("days")
-    intervals = materialize(require(purchases, "previous_day").select("product_id", "user_id", days))
 
+
+def repurchase_intervals(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per product, the exact mean and median days between two purchases by the same shopper."""
+    intervals = materialize(repurchases(orders, lines))
     counts = intervals.groupBy("product_id").agg(
         F.count("*").alias("interval_count"),
         F.count_distinct("user_id").alias("repeat_shoppers"),
-        (F.sum("days").cast("double") / F.count("*")).alias("mean_days"),
+        F.avg("days").alias("mean_days"),
     )
     middle = {"low": lambda n: n / 2, "high": lambda n: (n + 1) / 2}
     medians = values_at_positions(intervals, ["product_id"], "days", middle).select(
-        "product_id", ((F.col("low") + F.col("high")).cast("double") / 2).alias("median_days")
+        "product_id", ((F.col("low") + F.col("high")) / 2).alias("median_days")
     )
     return counts.join(medians, "product_id")

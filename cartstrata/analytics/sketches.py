@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartstrata.operators.joins import require
-from cartstrata.operators.shares import grand_total
+from cartstrata.operators.sums import grand_total
 from cartstrata.reports.departments import rollup_depth
 from cartstrata.schemas import AISLE_KPI, LONG, STRING, TableSpec
 

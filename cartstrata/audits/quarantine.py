@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cartstrata.functions.text import is_unreadable
-from cartstrata.schemas import LANDING_LINES, LONG, STRING, TableSpec
+from cartstrata.schemas import DOUBLE, INT, LANDING_LINES, LONG, STRING, TableSpec
 from cartstrata.sources.delimited import FEEDS, Feed
 from cartstrata.sources.lake import Lake
 from cartstrata.sources.landing import data_lines, line_content, per_feed
@@ -27,16 +27,42 @@ QUARANTINE = TableSpec(
     },
 )
 
+# Fields that are empty or surely a number of their type, having too few digits to overflow.
+_PLAIN_NUMBERS = {
+    INT: "(?:-?[0-9]{1,9})?",
+    LONG: "(?:-?[0-9]{1,18})?",
+    DOUBLE: r"(?:-?[0-9]++(?:\.[0-9]++)?)?",
+}
+
 
 class FeedHealth(NamedTuple):
+    """How many data lines of one feed fit their schema, and how many do not."""
+
     good_lines: int
     failing_lines: int
 
 
-def diagnose(landing: DataFrame) -> DataFrame:
-    """Every data line with the ``reason`` why it fails, or null, and its first ``bad_column``."""
-    lines = data_lines(landing).withColumn("content", line_content())
-    lines = lines.withColumns(
+def quarantine(lake: Lake) -> dict[str, FeedHealth]:
+    """Replace the quarantine table, and count each feed's lines in the same pass."""
+    by_feed = [F.count_if(F.col("feed") == name).alias(name) for name in FEEDS]
+    read, failed = Observation(), Observation()
+    lines = data_lines(lake.read(LANDING_LINES)).observe(read, *by_feed)
+    lake.table(QUARANTINE).replace(malformed(lines).observe(failed, *by_feed))
+
+    totals = read.get
+    health = {name: FeedHealth(totals[name] - count, count) for name, count in failed.get.items()}
+    for name, counts in health.items():
+        log.info("%s: %d good lines, %d quarantined", name, *counts)
+    return health
+
+
+def malformed(lines: DataFrame) -> DataFrame:
+    """The data lines that fail, with the first ``reason`` and the leftmost ``bad_column``.
+
+    Nearly all lines are plainly fine, which one pattern shows. Only the rest are parsed.
+    """
+    doubtful = lines.where(~per_feed(_is_plainly_fine)).withColumn("content", line_content())
+    parsed = doubtful.withColumns(
         {"fields": per_feed(_fields), "surplus": per_feed(_surplus_fields)}
     ).withColumn("bad_column", F.when(F.col("surplus") == 0, per_feed(_first_bad_number)))
     reason = (
@@ -44,29 +70,15 @@ def diagnose(landing: DataFrame) -> DataFrame:
         .when(F.col("surplus") > 0, "too_many_fields")
         .when(F.col("bad_column").isNotNull(), "bad_number")
     )
-    return lines.withColumn("reason", reason).select(*QUARANTINE.columns)
+    # A plain filter on the reason would be pushed down with a copy of the parser for each field.
+    reasons = parsed.withColumn("reason", F.explode(F.array_compact(F.array(reason))))
+    return reasons.select(*QUARANTINE.columns)
 
 
-def quarantine(lake: Lake) -> dict[str, FeedHealth]:
-    """Replace the quarantine table, and count each feed's lines in the same pass."""
-    failing = F.col("reason").isNotNull()
-    counts = Observation()
-    metrics = [
-        F.count_if((F.col("feed") == name) & condition).alias(f"{name} {field}")
-        for name in FEEDS
-        for field, condition in zip(FeedHealth._fields, (~failing, failing), strict=True)
-    ]
-    lines = diagnose(lake.read(LANDING_LINES)).observe(counts, *metrics)
-    lake.table(QUARANTINE).replace(lines.where(failing))
-
-    seen = counts.get
-    health = {
-        name: FeedHealth(*(seen[f"{name} {field}"] for field in FeedHealth._fields))
-        for name in FEEDS
-    }
-    for name, (good, failed) in health.items():
-        log.info("%s: %d good lines, %d quarantined", name, good, failed)
-    return health
+def _is_plainly_fine(feed: Feed) -> Column:
+    plain = {**_PLAIN_NUMBERS, STRING: f'[^"{feed.separator}]*+'}
+    fields = [plain[kind] for kind in feed.table.fields.values()] + [""] * feed.ends_in_separator
+    return F.col("line_text").rlike(rf"\A{feed.separator.join(fields)}\r?\z")
 
 
 def _fields(feed: Feed) -> Column:

@@ -7,7 +7,7 @@ from cartstrata.functions.dates import month_of, parse_sale_date
 from cartstrata.functions.exact import as_decimal
 from cartstrata.operators.joins import join_on, union_all
 from cartstrata.operators.ordered import values_at_positions
-from cartstrata.plans.sales import SALE_COLUMNS, has_measures, is_blank, merge_repeats, trim_labels
+from cartstrata.plans.sales import SALE_COLUMNS, has_measures, is_blank, merge_repeats, usable_sales
 from cartstrata.schemas import LOADED_AT
 
 
@@ -19,8 +19,8 @@ def cleaning_account(bronze: DataFrame) -> DataFrame:
         F.count_if(is_blank()).alias("blank_rows"),
         F.count_if(has_measures()).alias("usable_rows"),
     )
-    kept = merge_repeats(trim_labels(bronze.where(has_measures()))).groupBy(load_month)
-    kept = kept.agg(
+    kept = merge_repeats(usable_sales(bronze))
+    kept = kept.groupBy(load_month).agg(
         F.count("*").alias("rows_out"),
         F.count_if(parse_sale_date(F.col("sale_date")).isNull()).alias("undated_rows"),
         F.count_if(F.col("discount").isNull()).alias("no_revenue_rows"),

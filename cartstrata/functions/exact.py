@@ -1,9 +1,13 @@
 """Exact decimal arithmetic on amounts that are stored as doubles.
 
 Summing doubles gives results that depend on the order of the rows, and rounding them misses halves
-(5.025 is stored as 5.02499...). Amounts are therefore read as the decimals they print as, to eight
-places. From 10^14 up a double no longer holds cents; such amounts are carried as plain doubles, so
-they neither fail a job nor vanish from a total.
+(5.025 is stored as 5.02499...). An amount therefore counts as the decimal that it prints as, and
+takes the cheapest of three ways that is right for it:
+
+* An everyday amount is a whole number of cents, and needs only integer arithmetic.
+* A finer or larger one is converted to a decimal of eight places, which is several times slower.
+* From 10^14 up a double no longer holds cents. Such an amount is carried as a plain double, so that
+  it neither fails a job nor vanishes from a total.
 """
 
 from pyspark.sql import Column, WindowSpec
@@ -15,12 +19,22 @@ AMOUNT_LIMIT = 1e14
 PERCENTAGE = T.DecimalType(14, 8)
 TOTAL = T.DecimalType(38, 8)
 
+# A long holds the cents of more than 10^13 amounts below this.
+_EVERYDAY_LIMIT = 8192
+# A double holds every whole number below this.
+_WHOLE_LIMIT = 1e15
+
 
 def is_finite(number: Column) -> Column:
     """Neither infinite nor NaN, which Spark sorts above infinity."""
     return F.abs(number) < float("inf")
 
 
+def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
+    """The quotient as a long, cut towards zero."""
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
 def as_decimal(amount: Column) -> Column:
     """The amount as it prints; null when it is out of range or not finite."""
     return amount.try_cast(AMOUNT)
@@ -28,9 +42,14 @@ def as_decimal(amount: Column) -> Column:
 
 def discounted_revenue(price: Column, discount_pct: Column, units: Column) -> Column:
     """Price times units less a percentage, rounded to cents with halves away from zero."""
+    millionths = _hundredths(price) * units * (10_000 - _hundredths(discount_pct))
+    half_beyond = (millionths + 5_000 * F.signum(millionths)).cast("long")
+    by_integers = F.when(F.abs(millionths) < _WHOLE_LIMIT, whole_quotient(half_beyond, 10_000))
+
     list_amount = as_decimal(as_decimal(price) * units)
-    cents = F.round(list_amount * (100 - discount_pct.try_cast(PERCENTAGE)))
-    return F.coalesce(cents.cast("double"), F.round(price * units * (100 - discount_pct))) / 100
+    by_decimals = F.round(list_amount * (100 - discount_pct.try_cast(PERCENTAGE))).cast("double")
+    by_doubles = F.round(price * units * (100 - discount_pct))
+    return F.coalesce(by_integers, by_decimals, by_doubles) / 100
 
 
 def rounded_ratio(total: Column, count: Column, places: int) -> Column:
@@ -39,41 +58,65 @@ def rounded_ratio(total: Column, count: Column, places: int) -> Column:
     The quotient is cut, not rounded, one digit further on, so that it is only rounded once.
     """
     scale = 10 ** (places + 1)
-    cut = F.call_function("div", total.cast(TOTAL) * scale, F.nullif(count, F.lit(0)))
+    cut = whole_quotient(total.cast(TOTAL) * scale, F.nullif(count, F.lit(0)))
     return F.round(cut, -1) / scale
 
 
+def exact_difference(left: Column, right: Column) -> Column:
+    """``left - right`` without binary rounding noise, as a double."""
+    return F.coalesce((as_decimal(left) - as_decimal(right)).cast("double"), left - right)
+
+
 class ExactSum:
-    """The sum of an amount, held in two columns that can be stored and summed again."""
+    """The sum of an amount, held in three columns that can be stored and summed again."""
 
     def __init__(self, name: str):
-        self._exact = f"{name}_exact"
-        self._oversize = f"{name}_oversize"
-        self.columns = {self._exact: TOTAL, self._oversize: T.DoubleType()}
-
-    def of(self, amount: Column, times: Column | None = None) -> list[Column]:
-        """The aggregates that fill both columns with the sum of ``amount`` (by ``times``)."""
-        exact, oversize = as_decimal(amount), F.when(F.abs(amount) >= AMOUNT_LIMIT, amount)
-        if times is not None:
-            exact, oversize = exact * times, oversize * times
-        return [F.sum(exact).cast(TOTAL).alias(self._exact), F.sum(oversize).alias(self._oversize)]
+        self.columns = {
+            f"{name}_cents": T.LongType(),
+            f"{name}_decimal": TOTAL,
+            f"{name}_oversize": T.DoubleType(),
+        }
+
+    def of(self, amount: Column, times: Column | int = 1) -> list[Column]:
+        """The aggregates that fill the columns with the sum of ``amount`` by a whole ``times``."""
+        cents = _hundredths(amount) * times
+        cents = F.when(F.abs(cents) < 100 * _EVERYDAY_LIMIT, cents.cast("long"))
+        parts = [
+            cents,
+            F.when(cents.isNull(), as_decimal(amount) * times),
+            F.when(F.abs(amount) >= AMOUNT_LIMIT, amount * times),
+        ]
+        return [
+            F.sum(part).cast(kind).alias(name)
+            for part, (name, kind) in zip(parts, self.columns.items(), strict=True)
+        ]
 
     def total(self, over: WindowSpec | None = None) -> Column:
         """The sum, or that of all sums in a window, as a double; null if no amount went into it."""
-        exact, oversize = F.col(self._exact), F.col(self._oversize)
+        exact, oversize = self._parts()
         if over is not None:
             exact, oversize = F.sum(exact).over(over), F.sum(oversize).over(over)
-        exact = exact.cast("double")
-        return F.coalesce(exact + oversize, exact, oversize)
+        return _sum_of_present(exact.cast("double"), oversize)
 
     def mean(self, count: Column) -> Column:
         """The sum divided by ``count``, rounded to cents."""
-        in_range = F.col(self._oversize).isNull()
-        return F.when(in_range, rounded_ratio(F.col(self._exact), count, 2)).otherwise(
+        exact, oversize = self._parts()
+        return F.when(oversize.isNull(), rounded_ratio(exact, count, 2)).otherwise(
             F.round(F.try_divide(self.total(), count), 2)
         )
 
+    def _parts(self) -> tuple[Column, Column]:
+        cents, decimal, oversize = map(F.col, self.columns)
+        # With digits to spare, Spark does not give up a decimal place to make room for the sum.
+        exact = _sum_of_present(cents.cast("decimal(20,0)") / 100, decimal.cast("decimal(36,8)"))
+        return exact, oversize
 
-def exact_difference(left: Column, right: Column) -> Column:
-    """``left - right`` without binary rounding noise, as a double."""
-    return F.coalesce((as_decimal(left) - as_decimal(right)).cast("double"), left - right)
+
+def _hundredths(amount: Column) -> Column:
+    """A hundred times an amount that prints with at most two decimals; null for any other."""
+    whole = F.rint(amount * 100)
+    return F.when((whole / 100 == amount) & (F.abs(whole) < _WHOLE_LIMIT), whole)
+
+
+def _sum_of_present(left: Column, right: Column) -> Column:
+    return F.coalesce(left + right, left, right)

@@ -31,7 +31,7 @@ def _aisle_kpi(lake: Lake) -> DataFrame:
 
 
 def _reorder_kpi(lake: Lake) -> DataFrame:
-    rows = kpis.reorder_rates(lake.read(ENRICHED_ORDERS))
+    rows = kpis.reorder_rates(kpis.reorder_tallies(lake.read(ENRICHED_ORDERS)))
     return rows.orderBy(F.desc("reorder_rate"), *REORDER_KPI.key)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cartstrata.functions.dates import quarter_of
 from cartstrata.jobs.parallel import for_each
 from cartstrata.operators.edits import change_feed
+from cartstrata.operators.sums import add_up
 from cartstrata.plans import kpis
 from cartstrata.plans.sales import clean
 from cartstrata.schemas import (
@@ -115,5 +116,5 @@ def sales_kpi_by_load_quarter(bronze: DataFrame) -> DataFrame:
         .withColumn("load_quarter", F.explode("quarters"))
         .where(F.col("load_quarter") >= F.col("first_quarter"))
     )
-    cumulative = kpis.add_up(repeated.groupBy(*by), kpis.SALES_TALLIES)
+    cumulative = add_up(repeated.groupBy(*by), kpis.SALES_TALLIES)
     return kpis.sales_measures(cumulative, by).select(*SALES_KPI_HISTORY.columns)

@@ -16,8 +16,7 @@ from cartstrata.jobs.live import LIVE_LINES
 from cartstrata.jobs.tallies import MONTHLY_SALES
 from cartstrata.operators.edits import apply_keyed_edits
 from cartstrata.operators.joins import union_all
-from cartstrata.plans.baskets import enriched_lines
-from cartstrata.plans.kpis import reorder_rates
+from cartstrata.plans.kpis import product_tallies, reorder_rates
 from cartstrata.sources.lake import Extract, Lake
 from cartstrata.sources.landing import restore_to_scratch
 from cartstrata.sources.scratch import scratch_folder
@@ -167,9 +166,9 @@ def kpi_reorder_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share the reorder KPI before and after the order edits, and the rows that differ."""
     lake, share = Lake.scratch(spark, data_dir), _new_share(spark)
     shared = share.table(schemas.REORDER_KPI)
-    old = shared.replace(reorder_rates(enriched_lines(lake)))
+    old = shared.replace(reorder_rates(product_tallies(lake)))
     editing.edit_orders(lake)
-    new = shared.replace(reorder_rates(enriched_lines(lake)))
+    new = shared.replace(reorder_rates(product_tallies(lake)))
     publish.publish_reorder_changes(share, old.version, new.version)
     return share.table(publish.REORDER_CHANGES).read()
 

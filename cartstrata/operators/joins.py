@@ -46,13 +46,6 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
-def prune_partitions(stored: DataFrame, touched: DataFrame, column: str) -> DataFrame:
-    """Narrow a table that is partitioned by ``column`` to the partitions found in ``touched``."""
-    values = [row[0] for row in touched.select(column).distinct().collect()]
-    wanted = F.col(column).isin([value for value in values if value is not None])
-    return stored.where(wanted | F.col(column).isNull() if None in values else wanted)
-
-
 def spread_over_salts(rows: DataFrame, salts: int) -> DataFrame:
     """Give each row one salt, for stateful streams, where adaptive execution is not available.
 

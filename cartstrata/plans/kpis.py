@@ -5,13 +5,16 @@ loads or levels, and then the rounded *measures*. Batch, incremental and streami
 steps, and so agree to the last digit.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartstrata.functions.exact import ExactSum, rounded_ratio
-from cartstrata.schemas import AISLE_KPI, LONG, REORDER_KPI, SALES_KPI
+from cartstrata.operators.sums import add_up
+from cartstrata.plans.baskets import attach_headers, attach_names, first_lines, named_catalog
+from cartstrata.schemas import AISLE_KPI, LONG, ORDERS, PRIOR_LINES, REORDER_KPI, SALES_KPI
+from cartstrata.sources.lake import Source
 
 # A reorder rate is published for products with at least this many lines.
 MIN_TIMES_ORDERED = 10
@@ -22,11 +25,6 @@ SALES_TALLIES = {"sale_count": LONG, "total_units": LONG, **REVENUE.columns, **P
 REORDER_TALLIES = {"times_ordered": LONG, "flag_count": LONG, "flag_sum": LONG}
 
 
-def add_up(groups: GroupedData, tallies: Iterable[str], *others: Column) -> DataFrame:
-    """Combine tallies into those of coarser groups, beside any ``others`` aggregates."""
-    return groups.agg(*(F.sum(name).alias(name) for name in tallies), *others)
-
-
 def sales_tallies(sales: DataFrame, by: Sequence[str]) -> DataFrame:
     """The sums behind the sales measures, for each group of silver sales."""
     return sales.groupBy(*by).agg(
@@ -68,22 +66,31 @@ def orders_by_aisle(enriched: DataFrame) -> DataFrame:
     return enriched.groupBy(*AISLE_KPI.key).agg(*volume_counts())
 
 
-def reorder_tallies(enriched: DataFrame) -> DataFrame:
-    """The sums behind the reorder rate, for each product id and name."""
-    return enriched.groupBy(*REORDER_KPI.key).agg(
+def reorder_tallies(enriched: DataFrame, by: Sequence[str] = REORDER_KPI.key) -> DataFrame:
+    """The sums behind the reorder rate, by default for each product id and name."""
+    return enriched.groupBy(*by).agg(
         F.count("*").alias("times_ordered"),
         F.count("reordered").alias("flag_count"),
         F.sum("reordered").alias("flag_sum"),
     )
 
 
+def product_tallies(source: Source) -> DataFrame:
+    """``reorder_tallies`` for each catalog row, with its names, without building silver.
+
+    Lines are counted before they are named, so they are never shuffled by product.
+    """
+    lines = attach_headers(first_lines(source.read(PRIOR_LINES)), source.read(ORDERS))
+    return attach_names(reorder_tallies(lines, ["product_id"]), named_catalog(source))
+
+
 def reorder_measures(tallies: DataFrame) -> DataFrame:
     """Volume and reorder rate, to three decimals, of every tallied product."""
     rate = rounded_ratio(F.col("flag_sum"), F.col("flag_count"), 3)
     return tallies.withColumn("reorder_rate", rate).select(*REORDER_KPI.columns)
 
 
-def reorder_rates(enriched: DataFrame, min_times_ordered: int = MIN_TIMES_ORDERED) -> DataFrame:
+def reorder_rates(tallies: DataFrame, min_times_ordered: int = MIN_TIMES_ORDERED) -> DataFrame:
     """The golden reorder table, without products too rare for their rate to mean much."""
-    measures = reorder_measures(reorder_tallies(enriched))
+    measures = reorder_measures(add_up(tallies.groupBy(*REORDER_KPI.key), REORDER_TALLIES))
     return measures.where(F.col("times_ordered") >= min_times_ordered)

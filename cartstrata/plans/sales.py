@@ -28,6 +28,11 @@ def trim_labels(sales: DataFrame) -> DataFrame:
     return sales.withColumns({label: F.trim(label) for label in LABELS})
 
 
+def usable_sales(bronze: DataFrame) -> DataFrame:
+    """The sales that have their measures, with trimmed labels, as they are compared for repeats."""
+    return trim_labels(bronze.where(has_measures()))
+
+
 def merge_repeats(sales: DataFrame) -> DataFrame:
     """One row for each distinct set of business fields, with the time it was first loaded."""
     return sales.groupBy(*SHOP_SALES.fields).agg(F.min(LOADED_AT).alias(LOADED_AT))
@@ -45,7 +50,7 @@ def add_date_and_revenue(sales: DataFrame) -> DataFrame:
 
 def distinct_sales(bronze: DataFrame) -> DataFrame:
     """The silver rows together with ``sale_date``, the raw text that is part of their identity."""
-    return add_date_and_revenue(merge_repeats(trim_labels(bronze.where(has_measures()))))
+    return add_date_and_revenue(merge_repeats(usable_sales(bronze)))
 
 
 def clean(bronze: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartstrata.functions.exact import whole_quotient
 from cartstrata.operators.ordered import ordered_scan
 from cartstrata.operators.profiling import quoted
 
@@ -21,6 +22,6 @@ def browse(table: DataFrame, filters: Mapping[str, object], page_size: int = 100
     plain_names = [f"column_{index}" for index in range(len(table.columns))]
     rows = matching_rows(table, filters).toDF(*plain_names)
     numbered = ordered_scan(rows, [], [F.asc_nulls_last(c) for c in plain_names], number="row_no")
-    page_no = F.call_function("div", F.col("row_no") - 1, F.lit(page_size)) + 1
+    page_no = whole_quotient(F.col("row_no") - 1, page_size) + 1
     pages = numbered.select("row_no", page_no, *plain_names)
     return pages.toDF("row_no", "page_no", *table.columns)

@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartstrata.operators.joins import join_on, require, union_all
-from cartstrata.operators.shares import grand_total
-from cartstrata.plans import kpis
+from cartstrata.operators.sums import add_up, grand_total
 from cartstrata.schemas import DEPARTMENTS
 
 LEVELS = ("department", "aisle", "product_name")
@@ -21,10 +20,10 @@ def orders_by_department(enriched: DataFrame) -> DataFrame:
     )
 
 
-def aisle_treemap(enriched: DataFrame) -> DataFrame:
+def aisle_treemap(product_tallies: DataFrame) -> DataFrame:
     """Each aisle's lines, with its share of its department and of the store, and its rank."""
-    lines = require(enriched, "product_id")
-    aisles = lines.groupBy("department", "aisle").agg(F.count("*").alias("line_count"))
+    aisles = require(product_tallies, "product_id").groupBy("department", "aisle")
+    aisles = aisles.agg(F.sum("times_ordered").alias("line_count"))
     department, size = Window.partitionBy("department"), F.col("line_count")
     return aisles.withColumns(
         {
@@ -54,7 +53,7 @@ def catalog_tree(enriched: DataFrame) -> DataFrame:
     )
     by_order = enriched.rollup(*LEVELS).agg(depth, F.count_distinct("order_id").alias("order_count"))
     nodes = union_all([by_product, by_order]).groupBy("depth", *LEVELS)
-    return kpis.add_up(nodes, ["line_count", "order_count", "product_count"])
+    return add_up(nodes, ["line_count", "order_count", "product_count"])
 
 
 def catalog_counts(products: DataFrame, departments: DataFrame, lines: DataFrame) -> DataFrame:

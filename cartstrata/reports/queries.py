@@ -43,7 +43,7 @@ def report_orders_by_department(spark: SparkSession, data_dir: str) -> DataFrame
 
 def report_aisle_treemap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each aisle within its department and within the store."""
-    return departments.aisle_treemap(enriched_lines(Extract(spark, data_dir)))
+    return departments.aisle_treemap(kpis.product_tallies(Extract(spark, data_dir)))
 
 
 def report_catalog_tree(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,4 +112,4 @@ def browse_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _reorder_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.reorder_rates(enriched_lines(Extract(spark, data_dir)))
+    return kpis.reorder_rates(kpis.product_tallies(Extract(spark, data_dir)))

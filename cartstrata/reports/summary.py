@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartstrata.operators.joins import union_all
+from cartstrata.operators.sums import add_up
 from cartstrata.plans import kpis
 from cartstrata.schemas import AISLE_KPI, SALES_KPI
 
@@ -32,7 +33,7 @@ def revenue_share(sales: DataFrame) -> DataFrame:
     """Each category's revenue and its percentage of all revenue; null if that total is zero."""
     categories = sales.groupBy(*SALES_KPI.key).agg(*kpis.REVENUE.of(F.col("revenue")))
     revenue = kpis.REVENUE.total()
-    overall = kpis.add_up(categories.groupBy(), kpis.REVENUE.columns).select(revenue).scalar()
+    overall = add_up(categories.groupBy(), kpis.REVENUE.columns).select(revenue).scalar()
     return categories.select(
         *SALES_KPI.key,
         revenue.alias("total_revenue"),

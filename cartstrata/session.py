@@ -1,15 +1,24 @@
 """A Spark session for running the jobs on one machine. On a cluster, pass your own."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
+# A batch job wants throughput from the JVM, not short pauses.
+_JVM_OPTIONS = "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
 
-def local_session(cores: int, settings: dict[str, str] | None = None) -> SparkSession:
-    """A local session with as many shuffle partitions as ``cores``, plus any ``settings``."""
-    defaults = {
-        "spark.sql.shuffle.partitions": str(cores),
+
+def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A local session tuned for ``cores`` and local disks; ``settings`` override the tuning."""
+    tuning = {
+        "spark.driver.defaultJavaOptions": _JVM_OPTIONS,
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "1000",
+        "spark.sql.files.openCostInBytes": "256k",
         "spark.sql.session.timeZone": "UTC",
+        "spark.sql.shuffle.partitions": str(cores),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("cartstrata")
-    return builder.config(map=defaults | (settings or {})).getOrCreate()
+    return builder.config(map={**tuning, **(settings or {})}).getOrCreate()

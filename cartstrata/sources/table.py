@@ -19,7 +19,8 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cartstrata.operators.joins import join_on, prune_partitions
+from cartstrata.operators.footprint import Footprint
+from cartstrata.operators.joins import join_on
 from cartstrata.schemas import INT, STRING, TableSpec, struct_of
 from cartstrata.sources.files import Folder
 
@@ -107,7 +108,7 @@ class Table:
             return self._current_rows(later), before.limit(0)
         replaced = self._replaced_keys(later)
         if self.spec.partition_by in self.spec.key:
-            before = prune_partitions(before, replaced, self.spec.partition_by)
+            before = Footprint(replaced, self.spec.partition_by, self.spec.key).candidates(before)
         removed = join_on(before, replaced, self.spec.key, "semi", match_nulls=True)
         return self._current_rows(later), removed
 

@@ -18,5 +18,5 @@ def start_order_ingest(
 ) -> StreamingQuery:
     """Append the rows of each new order file exactly once, with its name and the time of loading."""
     rows = stamp(watch_feed(lake.spark, raw_dir, ORDERS, files_per_batch))
-    append = runner.append_once(lake.table(LANDED_ORDERS))
-    return runner.start(rows, lake, "order-ingest", append, every)
+    table = lake.table(LANDED_ORDERS)
+    return runner.start(rows, lake, "order-ingest", runner.once(table, table.append), every)

@@ -71,13 +71,13 @@ def start_matching(
         F.col(f"header.{LOADED_AT}").alias("order_ingested_at"),
         f"line.{SALT}",
     )
-    append = runner.append_once(lake.table(MATCHED_LINES))
+    table = lake.table(MATCHED_LINES)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def append(batch: DataFrame, tag: str) -> None:
         # Within the stream, the optimizer would move this filter ahead of the watermark.
-        append(batch.where(F.col(SALT) >= 0).drop(SALT), batch_id)
+        table.append(batch.where(F.col(SALT) >= 0).drop(SALT), tag)
 
-    return runner.start(pairs, lake, "line-matching", handle, every)
+    return runner.start(pairs, lake, "line-matching", runner.once(table, append), every)
 
 
 def _watermarked(rows: DataFrame, heartbeats: DataFrame, lateness: str) -> DataFrame:

@@ -4,55 +4,53 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartstrata.functions.dates import as_utc_instant
-from cartstrata.operators.joins import SALT, copy_to_salts, join_on, spread_over_salts
+from cartstrata.operators.joins import join_on
+from cartstrata.operators.sums import add_up, changed_totals
 from cartstrata.schemas import DATE, LOADED_AT, LONG, PRODUCTS, TableSpec
 from cartstrata.sources.lake import Lake
-from cartstrata.sources.scratch import materialize
 from cartstrata.streaming import runner
 
+_COUNTS = {"line_count": LONG, "reordered_lines": LONG}
+
 DEPARTMENT_WINDOWS = TableSpec(
     "golden",
     "department_windows",
-    {"window_start": DATE, "department_id": LONG, "line_count": LONG, "reordered_lines": LONG},
+    {"window_start": DATE, "department_id": LONG, **_COUNTS},
     key=("window_start", "department_id"),
 )
 
-_SECONDS_PER_DAY = 86_400
-
 
 def start_department_windows(
-    lake: Lake,
-    lines: DataFrame,
-    days: int = 7,
-    lateness: str = "1 day",
-    salts: int = 16,
-    every: str | None = None,
+    lake: Lake, lines: DataFrame, days: int = 7, every: str | None = None
 ) -> StreamingQuery:
-    """Upsert the counts of the windows, one starting at each midnight, that a batch adds to.
+    """Add each batch, exactly once, to the stored counts of the windows that it falls into.
 
-    Open windows are stored too and restated as they fill. A window leaves the state ``lateness``
-    after its end. The lines of a popular product are spread over ``salts`` tasks for the lookup.
+    Open windows are stored too and restated as they fill. The table is the only state, so no
+    window is ever closed and no line is too late to count.
     """
-    departments = lake.read(PRODUCTS).groupBy("product_id")
-    departments = departments.agg(F.min("department_id").alias("department_id"))
-    departments = materialize(copy_to_salts(departments, salts))
-    placed = join_on(spread_over_salts(lines, salts), departments, ["product_id", SALT], "left")
-    first_day = (F.unix_seconds("window.start") / _SECONDS_PER_DAY).cast("int")
-    windows = (
-        placed.withColumn("instant", as_utc_instant(F.col(LOADED_AT)))
-        .withWatermark("instant", lateness)
-        .groupBy(F.window("instant", f"{days} days", "1 day"), "department_id")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.count_if(F.col("reordered") == 1).alias("reordered_lines"),
-        )
-        .withColumn("window_start", F.date_from_unix_date(first_day))
-        .drop("window")
-    )
-    table = lake.table(DEPARTMENT_WINDOWS).create()
+    table = lake.table(DEPARTMENT_WINDOWS)
+
+    def add(batch: DataFrame, tag: str) -> None:
+        arrived = window_counts(batch, lake.read(PRODUCTS), days)
+        table.upsert(changed_totals(table.read(), arrived, DEPARTMENT_WINDOWS.key), tag)
+
+    return runner.start(lines, lake, "department-windows", runner.once(table, add), every)
 
-    def handle(batch: DataFrame, _batch_id: int) -> None:
-        table.upsert(batch)
 
-    return runner.start(windows, lake, "department-windows", handle, every, output_mode="update")
+def window_counts(lines: DataFrame, products: DataFrame, days: int) -> DataFrame:
+    """Lines per department in windows of ``days``, one starting at every midnight.
+
+    Lines shrink to daily counts per product first. The lookup then meets no popular key, and only
+    a department's daily counts are repeated for the windows that overlap.
+    """
+    daily = lines.groupBy(F.col(LOADED_AT).cast("date").alias("day"), "product_id").agg(
+        F.count("*").alias("line_count"),
+        F.count_if(F.col("reordered") == 1).alias("reordered_lines"),
+    )
+    departments = products.groupBy("product_id").agg(F.min("department_id").alias("department_id"))
+    placed = join_on(daily, departments, ["product_id"], "left")
+    starts = F.array(*(F.date_sub("day", back) for back in range(days)))
+    overlapping = add_up(placed.groupBy("day", "department_id"), _COUNTS).withColumn(
+        "window_start", F.explode(starts)
+    )
+    return add_up(overlapping.groupBy(*DEPARTMENT_WINDOWS.key), _COUNTS)
