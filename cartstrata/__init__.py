@@ -1,5 +1,7 @@
 """Bronze, silver and golden tables for shop sales and grocery baskets, on PySpark."""
 
-from cartstrata.sources.lake import Lake, Layers
+from cartstrata.jobs.refresh import refresh
+from cartstrata.sources.delimited import RawFolder
+from cartstrata.sources.lake import Extract, Lake, Layers
 
-__all__ = ["Lake", "Layers"]
+__all__ = ["Extract", "Lake", "Layers", "RawFolder", "refresh"]

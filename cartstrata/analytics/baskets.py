@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cartstrata.operators.joins import join_on, require, union_all
 from cartstrata.operators.ordered import ordered_scan
+from cartstrata.operators.skew import gathered_by
 from cartstrata.operators.sums import add_up, grand_total
 from cartstrata.plans.baskets import LINE_KEY, basket_contents, first_lines
 from cartstrata.sources.scratch import materialize
@@ -22,7 +23,8 @@ def weekday_hour_profile(enriched: DataFrame) -> DataFrame:
 
 def size_distribution(lines: DataFrame) -> DataFrame:
     """How many baskets hold each number of distinct products, as counts and shares."""
-    baskets = basket_contents(lines).groupBy("order_id").agg(F.count("*").alias("basket_size"))
+    contents = basket_contents(gathered_by(require(lines, *LINE_KEY), "order_id"))
+    baskets = contents.groupBy("order_id").agg(F.count("*").alias("basket_size"))
     sizes = baskets.groupBy("basket_size").agg(F.count("*").alias("basket_count"))
     sizes = ordered_scan(sizes, [], ["basket_size"], totals={"so_far": "basket_count"})
     total = grand_total(sizes, "basket_count")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cartstrata.operators.joins import join_on, require
 from cartstrata.operators.ordered import ordered_scan, values_at_positions
+from cartstrata.operators.skew import reduce_and_join
 from cartstrata.plans.baskets import LINE_KEY, basket_contents
 from cartstrata.plans.kpis import volume_counts
 from cartstrata.sources.scratch import materialize
@@ -41,9 +42,9 @@ def visit_days(orders: DataFrame) -> DataFrame:
 def repurchases(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """The ``days`` between each two successive visits on which a shopper bought one product."""
     visits_of_orders = orders.select("order_id", *_VISIT).distinct()
-    dated_orders = join_on(visits_of_orders, visit_days(orders), _VISIT)
+    dated_orders = materialize(join_on(visits_of_orders, visit_days(orders), _VISIT))
     purchases = ordered_scan(
-        join_on(basket_contents(lines), dated_orders, ["order_id"]).drop("order_id"),
+        reduce_and_join(lines, basket_contents, dated_orders, "order_id").drop("order_id"),
         by=["user_id", "product_id"],
         order=["order_number"],
         previous={"previous_number": "order_number", "previous_day": "day"},

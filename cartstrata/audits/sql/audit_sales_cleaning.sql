@@ -1,4 +1,4 @@
--- uses: derive_revenue
+-- uses: sales_with_revenue
 WITH classed AS (
     SELECT
         *,
@@ -9,7 +9,7 @@ WITH classed AS (
             WHEN row_number() OVER twins > 1 THEN 'repeated'
             ELSE 'kept'
         END AS fate
-    FROM derive_revenue
+    FROM sales_with_revenue
     WINDOW twins AS (
         PARTITION BY
             sale_date, trim(product_category, ' '), price, discount,

@@ -5,13 +5,14 @@ import json
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cartstrata.audits.reconcile import reconcile
 from cartstrata.jobs import editing, incremental
 from cartstrata.jobs.publish import Share, publish
-from cartstrata.jobs.refresh import LAYER_ORDER, refresh
+from cartstrata.jobs.refresh import LAYER_ORDER, refresh, roll_back
 from cartstrata.registry import all_queries
+from cartstrata.sources.delimited import RawFolder
 from cartstrata.sources.lake import Extract, Lake, Layers
 
 
@@ -28,9 +29,13 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _refresh(arguments: argparse.Namespace) -> dict:
     """Rebuild all tables from the raw files."""
     lake = _lake(arguments)
-    return refresh(
-        lake.spark, arguments.raw, lake.root, lake.layers, arguments.run_id, arguments.through
-    )
+    raw = RawFolder(lake.spark, arguments.raw, dict(arguments.feed))
+    return refresh(raw, lake, arguments.run_id, arguments.through)
+
+
+def _roll_back(arguments: argparse.Namespace) -> dict:
+    """Put all tables back as they were before a refresh."""
+    return roll_back(_lake(arguments), arguments.run_id)
 
 
 def _edit(arguments: argparse.Namespace) -> dict:
@@ -58,11 +63,14 @@ def _publish(arguments: argparse.Namespace) -> dict:
 
 def _query(arguments: argparse.Namespace) -> None:
     """Run a ready-made query, and show its first rows or write them all."""
-    result = all_queries()[arguments.name](_session(), arguments.data)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show()
+    _deliver(all_queries()[arguments.name](_session(), arguments.data), arguments.output)
+
+
+def _sql(arguments: argparse.Namespace) -> None:
+    """Run a Spark SQL query over the stored tables, which it knows by their names."""
+    lake = _lake(arguments)
+    lake.create_views()
+    _deliver(lake.spark.sql(arguments.statement), arguments.output)
 
 
 def _list(_arguments: argparse.Namespace) -> dict:
@@ -70,6 +78,13 @@ def _list(_arguments: argparse.Namespace) -> dict:
     return {name: query.__doc__ for name, query in all_queries().items()}
 
 
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows.show()
+
+
 def _session() -> SparkSession:
     return SparkSession.builder.appName("cartstrata").getOrCreate()
 
@@ -86,6 +101,8 @@ def _parser() -> argparse.ArgumentParser:
         lake.add_argument(f"--{layer}", default=layer, help=f"folder name of the {layer} layer")
     data = argparse.ArgumentParser(add_help=False)
     data.add_argument("--data", required=True, help="folder of input tables, as <name>.parquet")
+    output = argparse.ArgumentParser(add_help=False)
+    output.add_argument("--output", help="a new folder for the result, as Parquet")
 
     parser = argparse.ArgumentParser(prog="cartstrata")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -97,14 +114,23 @@ def _parser() -> argparse.ArgumentParser:
 
     refreshing = command("refresh", _refresh, lake)
     refreshing.add_argument("--raw", required=True, help="folder with a feed=<table> per feed")
+    refreshing.add_argument(
+        "--feed",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("TABLE", "PATH"),
+        help="read a table from this file, folder or glob in the raw folder instead",
+    )
     refreshing.add_argument("--run-id", help="give the id of a stopped run to resume it")
     refreshing.add_argument("--through", choices=LAYER_ORDER, default="golden")
+    command("rollback", _roll_back, lake).add_argument("--run-id", required=True)
     command("edit", _edit, lake, data)
     command("load", _load, lake, data)
     command("reconcile", _reconcile, lake)
     command("publish", _publish, lake).add_argument("--share", required=True)
-    querying = command("query", _query, data)
+    command("sql", _sql, lake, output).add_argument("statement")
+    querying = command("query", _query, data, output)
     querying.add_argument("name", choices=all_queries(), metavar="name")
-    querying.add_argument("--output", help="a new folder for the result, as Parquet")
     command("list", _list)
     return parser

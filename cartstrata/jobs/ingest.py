@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartstrata.jobs.parallel import for_each
 from cartstrata.schemas import LOADED_AT, TableSpec
-from cartstrata.sources.delimited import read_feed
+from cartstrata.sources.delimited import RawFolder
 from cartstrata.sources.lake import Lake
 
 
@@ -16,12 +16,12 @@ def stamp(rows: DataFrame) -> DataFrame:
     return rows.withColumn(LOADED_AT, F.localtimestamp())
 
 
-def ingest_table(lake: Lake, raw_dir: str, table: TableSpec) -> int:
+def ingest_table(lake: Lake, raw: RawFolder, table: TableSpec) -> int:
     """Replace a bronze table by the content of its feed and return the number of rows written."""
-    return lake.table(table).replace(stamp(read_feed(lake.spark, raw_dir, table))).rows_written
+    return lake.table(table).replace(stamp(raw.read(table))).rows_written
 
 
-def ingest_tables(lake: Lake, raw_dir: str, tables: Sequence[TableSpec]) -> dict[str, int]:
+def ingest_tables(lake: Lake, raw: RawFolder, tables: Sequence[TableSpec]) -> dict[str, int]:
     """Ingest several feeds at once and return the rows written by table name."""
-    counts = for_each(lake.spark, tables, lambda table: ingest_table(lake, raw_dir, table))
+    counts = for_each(lake.spark, tables, lambda table: ingest_table(lake, raw, table))
     return {table.name: count for table, count in zip(tables, counts, strict=True)}

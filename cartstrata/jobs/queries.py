@@ -69,15 +69,15 @@ def kpi_reorder_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the workflow from the delivered files to the golden tables, and list the golden rows."""
     lake = Lake.scratch(spark)
-    refresh.refresh(spark, restore_to_scratch(Extract(spark, data_dir)), lake.root, lake.layers)
+    refresh.refresh(restore_to_scratch(Extract(spark, data_dir)), lake)
     return refresh.golden_rows(lake)
 
 
 def resume_refresh_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a workflow run after bronze, start it again, and count the rows of every table."""
-    lake, raw_dir = Lake.scratch(spark), restore_to_scratch(Extract(spark, data_dir))
-    refresh.refresh(spark, raw_dir, lake.root, run_id="interrupted", through="bronze")
-    refresh.refresh(spark, raw_dir, lake.root, run_id="interrupted")
+    lake, raw = Lake.scratch(spark), restore_to_scratch(Extract(spark, data_dir))
+    refresh.refresh(raw, lake, run_id="interrupted", through="bronze")
+    refresh.refresh(raw, lake, run_id="interrupted")
     return refresh.table_sizes(lake)
 
 
@@ -108,7 +108,7 @@ def row_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(list(written.items()), "table_name string, rows_written bigint")
 
 
-def sql_select_star(spark: SparkSession, data_dir: str) -> DataFrame:
+def shared_sales_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the golden sales table, and read it as an outside reader does: by name, in SQL."""
     lake, share = Lake.scratch(spark, data_dir), _new_share(spark)
     build_tables(lake, [schemas.CLEAN_SALES, schemas.SALES_KPI])
@@ -117,12 +117,12 @@ def sql_select_star(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.sql("SELECT * FROM kpi_sales_by_category")
 
 
-def apply_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def preview_order_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the orders with only the upserts of the edit log applied, holding back deletes."""
     return _orders_after(spark, data_dir, "upsert")
 
 
-def apply_delete(spark: SparkSession, data_dir: str) -> DataFrame:
+def preview_order_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the orders without any that the edit log has ever deleted."""
     return _orders_after(spark, data_dir, "delete")
 
@@ -196,8 +196,8 @@ def incremental_order_enrichment(spark: SparkSession, data_dir: str) -> DataFram
 
 def _ingested(spark: SparkSession, data_dir: str, *tables: schemas.TableSpec) -> Lake:
     lake = Lake.scratch(spark)
-    raw_dir = restore_to_scratch(Extract(spark, data_dir), *(table.name for table in tables))
-    ingest_tables(lake, raw_dir, tables)
+    raw = restore_to_scratch(Extract(spark, data_dir), *(table.name for table in tables))
+    ingest_tables(lake, raw, tables)
     return lake
 
 

@@ -1,4 +1,4 @@
--- uses: derive_revenue
+-- uses: sales_with_revenue
 SELECT
     order_date,
     trim(product_category, ' ') AS product_category,
@@ -9,6 +9,6 @@ SELECT
     units_sold,
     revenue,
     min(ingestion_date) AS ingestion_date
-FROM derive_revenue
+FROM sales_with_revenue
 WHERE price IS NOT NULL AND units_sold IS NOT NULL
 GROUP BY sale_date, 1, 2, 3, 4, 5, 6, 7, 8

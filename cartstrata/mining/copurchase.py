@@ -7,6 +7,7 @@ from cartstrata.operators.graph import connected_components, page_rank
 from cartstrata.operators.itemsets import association_rules, frequent_itemsets
 from cartstrata.operators.joins import join_on, require
 from cartstrata.operators.pairs import pair_counts
+from cartstrata.operators.skew import gathered_by
 from cartstrata.sources.scratch import materialize
 
 # Fewer shared baskets than this are taken for chance.
@@ -15,7 +16,7 @@ MIN_BASKETS = 10
 
 def product_affinity(lines: DataFrame, min_baskets: int = MIN_BASKETS) -> DataFrame:
     """Pairs of products that share enough baskets, with both confidences and the lift."""
-    members = _members(lines, "product_id")
+    members = _products_by_basket(lines)
     all_baskets = members.agg(F.count_distinct("basket")).scalar()
     shared = F.col("pair_count")
     return pair_counts(members, min_baskets).select(
@@ -45,7 +46,7 @@ def product_sets(
     lines: DataFrame, min_share: float = 0.002, min_baskets: int = MIN_BASKETS
 ) -> DataFrame:
     """All sets of products, of any size, that are in ``min_share`` of the baskets."""
-    return frequent_itemsets(_members(lines, "product_id"), min_share, min_baskets).select(
+    return frequent_itemsets(_products_by_basket(lines), min_share, min_baskets).select(
         F.col("itemset").alias("product_ids"),
         F.size("itemset").alias("set_size"),
         "basket_count",
@@ -71,14 +72,14 @@ def aisle_rules(
 
 def product_rank(lines: DataFrame, min_baskets: int = MIN_BASKETS, iterations: int = 20) -> DataFrame:
     """PageRank of the products, linked with the number of baskets they share as the weight."""
-    pairs = pair_counts(_members(lines, "product_id"), min_baskets)
+    pairs = pair_counts(_products_by_basket(lines), min_baskets)
     links = pairs.select("item_a", "item_b", "pair_count").toDF("a", "b", "weight")
     return page_rank(links, iterations).toDF("product_id", "neighbour_count", "score")
 
 
 def product_families(lines: DataFrame, min_baskets: int = MIN_BASKETS, one_in: int = 10) -> DataFrame:
     """Families of products, joined by pairs that share one in ``one_in`` of their baskets."""
-    pairs = pair_counts(_members(lines, "product_id"), min_baskets)
+    pairs = pair_counts(_products_by_basket(lines), min_baskets)
     either = F.col("count_a") + F.col("count_b") - F.col("pair_count")
     strong = pairs.where(F.col("pair_count") * one_in >= either)
     products = connected_components(strong.select("item_a", "item_b").toDF("a", "b"))
@@ -87,6 +88,10 @@ def product_families(lines: DataFrame, min_baskets: int = MIN_BASKETS, one_in: i
     return join_on(products, sizes, ["family_id"])
 
 
+def _products_by_basket(lines: DataFrame) -> DataFrame:
+    return _members(gathered_by(require(lines, "order_id"), "order_id"), "product_id")
+
+
 def _members(lines: DataFrame, item: str) -> DataFrame:
     members = require(lines, "order_id", item).select("order_id", item).distinct()
     return materialize(members.toDF("basket", "item"))

@@ -32,7 +32,8 @@ def suggest_aisles(products: DataFrame, aisles: DataFrame) -> tuple[DataFrame, E
     word = F.explode(F.array_append(distinct_words(F.col("product_name")), _ANY_NAME))
     name_key = F.xxhash64("product_name").alias("name_key")
     words = named.select("product_id", name_key, "known_aisle_id", word.alias("word"))
-    most_reliable = F.min_by("aisle_id", F.struct(-F.col("reliability"), "aisle_id"))
+    is_fallback = F.col("word") == _ANY_NAME
+    most_reliable = F.min_by("aisle_id", F.struct(is_fallback, -F.col("reliability"), "aisle_id"))
     best = _clues(words).groupBy("product_id", "name_key")
     best = best.agg(most_reliable.alias("suggested_aisle_id"))
     rows = join_on(named.select("*", name_key), best, ["product_id", "name_key"], "left")

@@ -3,8 +3,13 @@
 import logging
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 log = logging.getLogger(__name__)
 
+_SCORE_STEPS = 10_000
+
 
 @dataclass(frozen=True)
 class Evaluation:
@@ -19,3 +24,19 @@ def report(job: str, metric: str, model: float | None, baseline: float | None) -
     """Log an evaluation and return it."""
     log.info("%s: %s is %s for the model and %s for the baseline", job, metric, model, baseline)
     return Evaluation(metric, model, baseline)
+
+
+def area_under_roc(rows: DataFrame, score: str) -> float | None:
+    """The chance that a row with ``label`` 1 outscores one with 0; ``None`` without such a pair.
+
+    Scores run from 0 to 1 and are compared to four places, so a histogram of fixed size does the
+    work of a sort of all rows. Ties count half.
+    """
+    step = F.round(F.col(score) * _SCORE_STEPS).alias("step")
+    histogram = rows.groupBy(step).agg(*(F.count_if(F.col("label") == label) for label in (0, 1)))
+    wins, all_misses, all_hits = 0.0, 0, 0
+    for _, misses, hits in sorted(histogram.collect()):
+        wins += hits * (all_misses + misses / 2)
+        all_misses += misses
+        all_hits += hits
+    return wins / (all_hits * all_misses) if all_hits and all_misses else None

@@ -5,15 +5,16 @@ and each fold is scored by a model fitted to the others, so no prediction rests
 answers and the reported quality is that on unseen shoppers.
 """
 
+from functools import partial
+
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartstrata.jobs.parallel import for_each
-from cartstrata.models.evaluation import Evaluation, report
-from cartstrata.operators.joins import join_on, require, union_all
+from cartstrata.models.evaluation import Evaluation, area_under_roc, report
+from cartstrata.operators.joins import join_on, require
 from cartstrata.plans.baskets import LINE_KEY, basket_contents
 from cartstrata.schemas import DOUBLE, INT, LONG, ORDERS, PRIOR_LINES, TRAIN_LINES, TableSpec
 from cartstrata.sources.lake import Lake
@@ -45,11 +46,11 @@ def predict_reorders(lake: Lake, folds: int = 2) -> Evaluation:
     examples = _label(join_on(features, _targets(orders), ["user_id"]), lake.read(TRAIN_LINES))
     examples = materialize(examples.withColumn("fold", F.pmod(F.xxhash64("user_id"), F.lit(folds))))
 
-    scored = union_all(for_each(lake.spark, range(folds), lambda fold: _score_fold(examples, fold)))
-    table = lake.table(NEXT_ORDER_PREDICTIONS)
-    table.replace(scored)
-    ranked = [(table.read(), "probability"), (examples, "share")]
-    areas = for_each(lake.spark, ranked, lambda ranking: _area_under_roc(*ranking))
+    logits = for_each(lake.spark, range(folds), lambda fold: _fit_without(examples, fold))
+    logit = F.array(*logits)[F.col("fold")]
+    scored = examples.withColumn("probability", 1 / (1 + F.exp(-logit)))
+    lake.table(NEXT_ORDER_PREDICTIONS).replace(scored.select(*NEXT_ORDER_PREDICTIONS.columns))
+    areas = for_each(lake.spark, ["probability", "share"], partial(area_under_roc, scored))
     return report("next order", "area under the ROC curve", *areas)
 
 
@@ -108,24 +109,12 @@ def _smoothed_logit(hits: Column, tries: Column) -> Column:
     return F.log((hits + 0.5) / (tries - hits + 0.5))
 
 
-def _score_fold(examples: DataFrame, fold: int) -> DataFrame:
-    """Without both outcomes to learn from, the smoothed share stands in for the model."""
+def _fit_without(examples: DataFrame, fold: int) -> Column:
+    """The log odds by a model of the other folds; the smoothed share if these lack an outcome."""
     lessons = require(examples, "label").where((F.col("fold") != fold) & F.col("teaches"))
-    logit = F.col("share_logit")
-    if _has_both_labels(lessons):
-        vectors = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(lessons)
-        model = LogisticRegression(regParam=1e-4, maxIter=50).fit(vectors)
-        terms = zip(model.coefficients.toArray().tolist(), _FEATURES, strict=True)
-        logit = model.intercept + sum(weight * F.col(name) for weight, name in terms)
-    own = examples.where(F.col("fold") == fold).withColumn("probability", 1 / (1 + F.exp(-logit)))
-    return own.select(*NEXT_ORDER_PREDICTIONS.columns)
-
-
-def _has_both_labels(rows: DataFrame) -> bool:
-    return bool(rows.agg(F.min("label") < F.max("label")).first()[0])
-
-
-def _area_under_roc(rows: DataFrame, score: str) -> float | None:
-    if not _has_both_labels(rows):
-        return None
-    return BinaryClassificationEvaluator(rawPredictionCol=score).evaluate(require(rows, "label"))
+    if not lessons.agg(F.min("label") < F.max("label")).first()[0]:
+        return F.col("share_logit")
+    vectors = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(lessons)
+    model = LogisticRegression(regParam=1e-4, maxIter=50).fit(vectors)
+    terms = zip(model.coefficients.toArray().tolist(), _FEATURES, strict=True)
+    return model.intercept + sum(weight * F.col(name) for weight, name in terms)

@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Interaction, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartstrata.functions.exact import is_finite
@@ -25,6 +25,10 @@ from cartstrata.sources.scratch import materialize
 _LEVELS = [*(f"{label}_level" for label in LABELS), "weekday_level", "month_level"]
 _NUMBERS = ["log_price", "discount_tenths", "log_spend"]
 _MAX_LOG_UNITS = math.log(2**31)
+# Rarer values of a label count as unseen, so the model has a fixed size however dirty the labels.
+_MAX_VALUES = 200
+# Space, tab and no-break space.
+_PADDING = " \t\u00a0"
 
 
 @dataclass(frozen=True)
@@ -41,11 +45,13 @@ def fit(training: DataFrame) -> PipelineModel | None:
     row_count = training.count()
     if row_count == 0:
         return None
+    inputs = _with_inputs(training)
     indexes = [f"{level}_index" for level in _LEVELS]
     dummies = [f"{level}_dummies" for level in _LEVELS]
     numbers = [*_NUMBERS, *(f"{name}_missing" for name in _NUMBERS)]
+    indexer = StringIndexer(inputCols=_LEVELS, outputCols=indexes, handleInvalid="keep")
     stages = [
-        StringIndexer(inputCols=_LEVELS, outputCols=indexes, handleInvalid="keep"),
+        indexer.fit(_common_values(inputs)),
         OneHotEncoder(inputCols=indexes, outputCols=dummies),
         VectorAssembler(inputCols=numbers, outputCol="shared"),
         Interaction(inputCols=[dummies[0], "shared"], outputCol="per_category"),
@@ -53,7 +59,7 @@ def fit(training: DataFrame) -> PipelineModel | None:
         LinearRegression(labelCol="log_units", regParam=0.5 / row_count, standardization=False),
     ]
     log_units = F.log1p(F.greatest("units_sold", F.lit(0)))
-    return Pipeline(stages=stages).fit(_with_inputs(training).withColumn("log_units", log_units))
+    return Pipeline(stages=stages).fit(inputs.withColumn("log_units", log_units))
 
 
 def score(model: PipelineModel | None, sales: DataFrame) -> DataFrame:
@@ -78,10 +84,17 @@ def train_and_judge(lake: Lake, sales: DataFrame, held_out_from: date) -> UnitsO
     return UnitsOutcome(predictions, model_path, _judge(predictions, training))
 
 
+def _common_values(inputs: DataFrame) -> DataFrame:
+    counts = inputs.unpivot([], _LEVELS, "level", "value").groupBy("level", "value").count()
+    place = F.row_number().over(Window.partitionBy("level").orderBy(F.desc("count"), "value"))
+    common = counts.withColumn("place", place).where(F.col("place") <= _MAX_VALUES)
+    return common.groupBy("place").pivot("level", _LEVELS).agg(F.max("value"))
+
+
 def _with_inputs(sales: DataFrame) -> DataFrame:
     """Spellings of a label fall together; a missing or impossible number gets a flag instead."""
     price, discount, spend = F.col("price"), F.col("discount"), F.col("marketing_spend")
-    labels = [F.lower(F.btrim(label, F.lit(" \t "))) for label in LABELS]
+    labels = [F.lower(F.btrim(label, F.lit(_PADDING))) for label in LABELS]
     levels = [*labels, F.dayofweek("order_date"), F.month("order_date")]
     # The prefix keeps a level from being null or empty, which the encoders do not accept.
     inputs = {

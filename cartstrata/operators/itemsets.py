@@ -6,8 +6,9 @@ before its shuffle, so no task holds the baskets of a popular item, as it would
 
 import math
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartstrata.operators.joins import join_on, union_all
@@ -26,26 +27,25 @@ def frequent_itemsets(members: DataFrame, min_share: float, min_count: int) -> D
     frequent = F.col("basket_count") >= threshold
 
     singles = item_counts(members).where(frequent)
-    level = _store_level(singles.withColumns({"parent": F.lit(-1), "itemset": F.array("item")}))
-    levels = [level]
+    levels = [_store_level(singles.withColumns({"parent": _root(), "itemset": F.array("item")}))]
     # At most (mean basket size / min_share) items can be frequent, which bounds these arrays.
     baskets = materialize(
-        join_on(members, level, ["item"], "semi")
+        join_on(members, levels[0], ["item"], "semi")
         .groupBy("basket")
         .agg(F.sort_array(F.collect_list("item")).alias("rest"))
         .where(F.size("rest") > 1)
         .groupBy("rest")
         .agg(F.count("*").alias("copies"))
     )
-    steps = _next_items(baskets.withColumn("node", F.lit(-1)))
-    # A frequent set of k + 1 items has k + 1 frequent subsets of k items.
-    while level.count() > len(levels):
-        steps = _extend(steps, level)
+    while items := _extensible_items(levels[-1], set_size=len(levels)):
+        if len(levels) > 2:
+            baskets = materialize(_trim(baskets, items, set_size=len(levels)))
+        steps = reduce(_extend, levels, _next_items(baskets.withColumn("node", _root())))
         counts = steps.groupBy("parent", "item").agg(F.sum("copies").alias("basket_count"))
-        parents = level.select(F.col("node").alias("parent"), "itemset")
+        parents = levels[-1].select(F.col("node").alias("parent"), "itemset")
         grown = join_on(counts.where(frequent), parents, ["parent"])
-        level = _store_level(grown.withColumn("itemset", F.array_append("itemset", F.col("item"))))
-        levels.append(level)
+        itemset = F.array_append("itemset", F.col("item"))
+        levels.append(_store_level(grown.withColumn("itemset", itemset)))
     support = F.try_divide("basket_count", F.lit(basket_total))
     return union_all(levels).select("itemset", "basket_count", support.alias("support"))
 
@@ -71,6 +71,28 @@ def association_rules(itemsets: DataFrame, min_confidence: float) -> DataFrame:
     )
 
 
+def _extensible_items(level: DataFrame, set_size: int) -> list:
+    """The frequent items that can be in a larger frequent set; none if they are too few for one.
+
+    Each item of such a set is in ``set_size`` of its subsets, which are all in ``level``.
+    """
+    memberships = level.select(F.explode("itemset").alias("item")).groupBy("item").count()
+    items = [row.item for row in memberships.where(F.col("count") >= set_size).collect()]
+    return items if len(items) > set_size else []
+
+
+def _trim(baskets: DataFrame, items: list, set_size: int) -> DataFrame:
+    """Few items reach the deep levels. Without the others, most baskets vanish or fall together."""
+    trimmed = baskets.withColumn("rest", F.filter("rest", lambda item: item.isin(items)))
+    large_enough = trimmed.where(F.size("rest") > set_size)
+    return large_enough.groupBy("rest").agg(F.sum("copies").alias("copies"))
+
+
+def _root() -> Column:
+    """The node of the empty set, which is the parent of all single items."""
+    return F.lit(-1).cast("long")
+
+
 def _store_level(sets: DataFrame) -> DataFrame:
     """Give each set a ``node`` number, so that joins carry one long in place of an array."""
     return materialize(sets.withColumn("node", F.monotonically_increasing_id()))

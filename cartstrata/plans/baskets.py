@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartstrata.operators.joins import join_on, require
+from cartstrata.operators.skew import reduce_and_join
 from cartstrata.schemas import AISLES, DEPARTMENTS, ENRICHED_ORDERS, ORDERS, PRIOR_LINES, PRODUCTS
 from cartstrata.sources.lake import Source
 
@@ -52,9 +53,9 @@ def name_products(products: DataFrame, aisles: DataFrame, departments: DataFrame
     return catalog.select("product_id", *NAME_COLUMNS)
 
 
-def attach_headers(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Pair each line with every header of its order; a line without one is dropped."""
-    return join_on(lines, orders.select(*HEADER_COLUMNS), ["order_id"])
+def lines_with_headers(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Pair each of the ``first_lines`` with every header of its order, or drop it if it has none."""
+    return reduce_and_join(lines, first_lines, orders.select(*HEADER_COLUMNS), "order_id")
 
 
 def attach_names(lines: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -64,7 +65,7 @@ def attach_names(lines: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def enrich(lines: DataFrame, orders: DataFrame, catalog: DataFrame) -> DataFrame:
     """The silver rows. An order or product id that is stored twice doubles its lines."""
-    enriched = attach_names(attach_headers(first_lines(lines), orders), catalog)
+    enriched = attach_names(lines_with_headers(lines, orders), catalog)
     return enriched.select(*ENRICHED_ORDERS.columns)
 
 

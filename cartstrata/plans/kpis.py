@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cartstrata.functions.exact import ExactSum, rounded_ratio
 from cartstrata.operators.sums import add_up
-from cartstrata.plans.baskets import attach_headers, attach_names, first_lines, named_catalog
+from cartstrata.plans.baskets import attach_names, lines_with_headers, named_catalog
 from cartstrata.schemas import AISLE_KPI, LONG, ORDERS, PRIOR_LINES, REORDER_KPI, SALES_KPI
 from cartstrata.sources.lake import Source
 
@@ -80,7 +80,7 @@ def product_tallies(source: Source) -> DataFrame:
 
     Lines are counted before they are named, so they are never shuffled by product.
     """
-    lines = attach_headers(first_lines(source.read(PRIOR_LINES)), source.read(ORDERS))
+    lines = lines_with_headers(source.read(PRIOR_LINES), source.read(ORDERS))
     return attach_names(reorder_tallies(lines, ["product_id"]), named_catalog(source))
 
 

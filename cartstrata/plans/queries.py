@@ -10,55 +10,56 @@ from cartstrata.functions.dates import parse_sale_date
 from cartstrata.functions.exact import exact_difference
 from cartstrata.operators.joins import require
 from cartstrata.plans import baskets, sales
-from cartstrata.schemas import ORDERS, PRIOR_LINES, SHOP_SALES
+from cartstrata.schemas import ORDERS, PRIOR_LINES
 from cartstrata.sources.lake import Extract
+from cartstrata.sources.queries import bronze_sales
 
 
-def drop_blank_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_without_blank_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze sales that have at least one business field."""
-    return _bronze_sales(spark, data_dir).where(~sales.is_blank())
+    return bronze_sales(spark, data_dir).where(~sales.is_blank())
 
 
-def filter_required_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_with_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze sales that have both a price and units, and so reach silver."""
-    return _bronze_sales(spark, data_dir).where(sales.has_measures())
+    return bronze_sales(spark, data_dir).where(sales.has_measures())
 
 
-def normalize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_with_trimmed_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze sales with the spaces around their labels removed."""
-    return sales.trim_labels(_bronze_sales(spark, data_dir))
+    return sales.trim_labels(bronze_sales(spark, data_dir))
 
 
-def dedup_full_row(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct bronze sale once, as stored, with the time it was first loaded."""
-    return sales.merge_repeats(_bronze_sales(spark, data_dir))
+    return sales.merge_repeats(bronze_sales(spark, data_dir))
 
 
-def derive_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_with_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bronze sale with its parsed date and its discounted revenue."""
-    return sales.add_date_and_revenue(_bronze_sales(spark, data_dir))
+    return sales.add_date_and_revenue(bronze_sales(spark, data_dir))
 
 
-def project_sales_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+def preview_clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a build of silver sales would write, as a dry run."""
-    return sales.clean(_bronze_sales(spark, data_dir))
+    return sales.clean(bronze_sales(spark, data_dir))
 
 
-def fn_trim(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each spelling of a category, its rows, and the category that trimming files it under."""
-    spellings = _value_counts(_bronze_sales(spark, data_dir), "product_category")
+    spellings = _value_counts(bronze_sales(spark, data_dir), "product_category")
     return spellings.withColumn("filed_under", F.trim("product_category"))
 
 
-def fn_parse_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def sale_date_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each date text, its rows, and the day that it is read as, or null if it is unreadable."""
-    texts = _value_counts(_bronze_sales(spark, data_dir), "sale_date")
+    texts = _value_counts(bronze_sales(spark, data_dir), "sale_date")
     return texts.withColumn("order_date", parse_sale_date(F.col("sale_date")))
 
 
-def fn_round(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_rounding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each priced sale's revenue before and after rounding to cents, and the difference."""
-    priced = require(derive_revenue(spark, data_dir), "price", "discount", "units_sold")
+    priced = require(sales_with_revenue(spark, data_dir), "price", "discount", "units_sold")
     unrounded = F.col("price") * F.col("units_sold") * (100 - F.col("discount")) / 100
     return priced.select(
         "price",
@@ -70,34 +71,30 @@ def fn_round(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def filter_required_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_with_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order headers that have an id, and so can be matched by a line."""
     return require(Extract(spark, data_dir).read(ORDERS), "order_id")
 
 
-def dedup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def kept_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one line that is kept for each order and product."""
     return baskets.first_lines(Extract(spark, data_dir).read(PRIOR_LINES))
 
 
-def join_inner_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def kept_lines_with_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kept lines with their order headers; lines of unknown orders are gone."""
-    orders = Extract(spark, data_dir).read(ORDERS)
-    return baskets.attach_headers(dedup_by_key(spark, data_dir), orders)
+    data = Extract(spark, data_dir)
+    return baskets.lines_with_headers(data.read(PRIOR_LINES), data.read(ORDERS))
 
 
-def join_left_dims(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_with_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog with aisle and department names, null where these are unknown."""
     return baskets.named_catalog(Extract(spark, data_dir))
 
 
-def join_left_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def kept_lines_with_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kept lines with their catalog names; lines of unknown products stay."""
-    return baskets.attach_names(dedup_by_key(spark, data_dir), join_left_dims(spark, data_dir))
-
-
-def _bronze_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Extract(spark, data_dir).read(SHOP_SALES)
+    return baskets.attach_names(kept_lines(spark, data_dir), catalog_with_names(spark, data_dir))
 
 
 def _value_counts(rows: DataFrame, column: str) -> DataFrame:

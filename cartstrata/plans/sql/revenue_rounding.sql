@@ -1,4 +1,4 @@
--- uses: derive_revenue
+-- uses: sales_with_revenue
 SELECT
     price,
     discount,
@@ -6,5 +6,5 @@ SELECT
     price * units_sold * (100 - discount) / 100 AS unrounded_revenue,
     revenue,
     round(revenue - unrounded_revenue, 8) AS rounding
-FROM derive_revenue
+FROM sales_with_revenue
 WHERE revenue IS NOT NULL

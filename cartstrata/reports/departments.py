@@ -1,9 +1,13 @@
 """Where ordered lines fall in the catalog: departments, aisles and products."""
 
+from itertools import accumulate
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartstrata.operators.joins import join_on, require, union_all
+from cartstrata.operators.joins import join_on, require
+from cartstrata.operators.ordered import ordered_scan
 from cartstrata.operators.sums import add_up, grand_total
 from cartstrata.schemas import DEPARTMENTS
 
@@ -42,18 +46,31 @@ def rollup_depth(levels: int) -> Column:
 def catalog_tree(enriched: DataFrame) -> DataFrame:
     """Lines, distinct orders and distinct products for the store and every node below it.
 
-    Lines and products roll up from one row per product. Only orders need all lines at all levels.
+    With an order's lines sorted by their place in the tree, exactly one line is the order's first
+    in each node. Counting those makes distinct orders a sum, which rolls up from the products.
     """
-    depth = rollup_depth(len(LEVELS))
-    products = enriched.groupBy(*LEVELS, "product_id").agg(F.count("product_id").alias("lines"))
-    by_product = products.rollup(*LEVELS).agg(
-        depth,
-        F.sum("lines").alias("line_count"),
+    lines = ordered_scan(
+        enriched.select("order_id", "product_id", *LEVELS),
+        by=["order_id"],
+        order=LEVELS,
+        number="line_no",
+        previous={f"previous_{level}": level for level in LEVELS},
+    )
+    moves = [~F.col(level).eqNullSafe(F.col(f"previous_{level}")) for level in LEVELS]
+    first_in_node = accumulate([F.col("line_no") == 1, *moves], or_)
+    orders = {f"orders_{depth}": F.count_if(first) for depth, first in enumerate(first_in_node)}
+    products = lines.groupBy(*LEVELS, "product_id").agg(
+        F.count("product_id").alias("line_count"),
+        *(count.alias(name) for name, count in orders.items()),
+    )
+    nodes = add_up(
+        products.rollup(*LEVELS),
+        ["line_count", *orders],
+        rollup_depth(len(LEVELS)),
         F.count_distinct("product_id").alias("product_count"),
     )
-    by_order = enriched.rollup(*LEVELS).agg(depth, F.count_distinct("order_id").alias("order_count"))
-    nodes = union_all([by_product, by_order]).groupBy("depth", *LEVELS)
-    return add_up(nodes, ["line_count", "order_count", "product_count"])
+    order_count = F.array(*orders)[F.col("depth")].alias("order_count")
+    return nodes.select("depth", *LEVELS, "line_count", order_count, "product_count")
 
 
 def catalog_counts(products: DataFrame, departments: DataFrame, lines: DataFrame) -> DataFrame:

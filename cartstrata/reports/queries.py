@@ -105,7 +105,7 @@ def browse_filtered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return browse(orders.read().drop(schemas.LOADED_AT), ORDER_FILTERS)
 
 
-def browse_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
+def browse_uncategorised_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pages of the sales that have no category, for someone to file by hand."""
     sales = Extract(spark, data_dir).read(schemas.SHOP_SALES)
     return browse(sales, {"product_category": None})

@@ -1,11 +1,12 @@
 """Delivered CSV files, read leniently under the declared schema of their bronze table.
 
-The files of a feed lie anywhere under ``<raw>/feed=<table name>/`` and start with a header line.
-Fields map to columns by position. Missing fields and unreadable numbers become null and surplus
-fields are ignored, so a malformed line never stops a load.
+Each file starts with a header line, and its fields map to columns by position. Missing fields and
+unreadable numbers become null and surplus fields are ignored, so a malformed line never stops a
+load.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -44,9 +45,6 @@ class Feed:
         fields = self.table.fields.items()
         return [parse_field(F.col(name), kind).alias(name) for name, kind in fields]
 
-    def folder(self, raw_dir: str) -> str:
-        return f"{raw_dir}/feed={self.table.name}"
-
 
 # The separators that the suppliers use.
 FEEDS = {
@@ -63,41 +61,54 @@ FEEDS = {
 }
 
 
-def read_feed(spark: SparkSession, raw_dir: str, table: TableSpec) -> DataFrame:
-    """The business fields of ``table``, one row for each line of its files."""
-    feed = FEEDS[table.name]
-    return _load(spark.read, feed, raw_dir).select(*feed.typed_fields())
+@dataclass(frozen=True)
+class RawFolder:
+    """Where files are delivered: those of a feed lie anywhere under ``feed=<table name>/``.
+
+    ``locations`` maps a table name to another file, folder or glob, relative to ``root``.
+    """
+
+    spark: SparkSession
+    root: str
+    locations: Mapping[str, str] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        if unknown := sorted(self.locations.keys() - FEEDS.keys()):
+            raise ValueError(f"no such feed: {unknown}; the feeds are {list(FEEDS)}")
 
+    def path(self, table: TableSpec) -> str:
+        return f"{self.root}/{self.locations.get(table.name, f'feed={table.name}')}"
 
-def watch_feed(
-    spark: SparkSession, raw_dir: str, table: TableSpec, files_per_batch: int
-) -> DataFrame:
-    """The same rows as a stream of new files, each row with the ``file_name`` it came in."""
-    feed = FEEDS[table.name]
-    lines = _load(spark.readStream.option("maxFilesPerTrigger", files_per_batch), feed, raw_dir)
-    return lines.select(_delivery_name().alias("file_name"), *feed.typed_fields())
+    def read(self, table: TableSpec) -> DataFrame:
+        """The business fields of ``table``, one row for each line of its files."""
+        return self._texts(self.spark.read, table).select(*FEEDS[table.name].typed_fields())
 
+    def watch(self, table: TableSpec, files_per_batch: int) -> DataFrame:
+        """The same rows as a stream of new files, each row with the ``file_name`` it came in."""
+        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        return self._texts(reader, table).select(
+            _delivery_name().alias("file_name"), *FEEDS[table.name].typed_fields()
+        )
 
-def unreadable_numbers(spark: SparkSession, raw_dir: str, table: TableSpec) -> DataFrame:
-    """Each text that a load would turn into a null number, with the count of its lines."""
-    texts = _load(spark.read, FEEDS[table.name], raw_dir).select(
-        *(
+    def unreadable_numbers(self, table: TableSpec) -> DataFrame:
+        """Each text that a load would turn into a null number, with the count of its lines."""
+        lost = [
             F.when(is_unreadable(F.col(name), kind), F.col(name)).alias(name)
             for name, kind in table.fields.items()
             if kind != STRING
+        ]
+        return (
+            self._texts(self.spark.read, table)
+            .unpivot([], lost, "column_name", "text")
+            .where(F.col("text").isNotNull())
+            .groupBy(F.lit(table.name).alias("feed"), "column_name", "text")
+            .agg(F.count("*").alias("line_count"))
         )
-    )
-    return (
-        texts.unpivot([], None, "column_name", "text")
-        .where(F.col("text").isNotNull())
-        .groupBy(F.lit(table.name).alias("feed"), "column_name", "text")
-        .agg(F.count("*").alias("line_count"))
-    )
 
-
-def _load(reader: DataFrameReader | DataStreamReader, feed: Feed, raw_dir: str) -> DataFrame:
-    reader = reader.options(header=True, recursiveFileLookup=True, **feed.dialect)
-    return reader.schema(feed.text_schema).csv(feed.folder(raw_dir))
+    def _texts(self, reader: DataFrameReader | DataStreamReader, table: TableSpec) -> DataFrame:
+        feed = FEEDS[table.name]
+        reader = reader.options(header=True, recursiveFileLookup=True, **feed.dialect)
+        return reader.schema(feed.text_schema).csv(self.path(table))
 
 
 def _delivery_name() -> Column:
@@ -105,7 +116,10 @@ def _delivery_name() -> Column:
 
     Such a name is escaped twice: as a partition value, and again in the file's URI.
     """
-    name = F.regexp_extract("_metadata.file_path", "/file_name=([^/]+)/", 1)
-    for _ in range(2):
-        name = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    return F.coalesce(F.nullif(name, F.lit("")), F.col("_metadata.file_name"))
+    folder = F.regexp_extract("_metadata.file_path", "/file_name=([^/]+)/", 1)
+    in_uri = F.when(folder != "", _unescape(folder)).otherwise(F.col("_metadata.file_name"))
+    return _unescape(in_uri)
+
+
+def _unescape(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

@@ -6,7 +6,7 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartstrata.schemas import INPUT_TABLES, TableSpec, struct_of
+from cartstrata.schemas import INPUT_TABLES, WORKFLOW_TABLES, TableSpec, struct_of
 from cartstrata.sources.ledger import Ledger
 from cartstrata.sources.scratch import scratch_folder
 from cartstrata.sources.table import Table
@@ -66,6 +66,11 @@ class Lake:
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()
 
+    def create_views(self, tables: Iterable[TableSpec] = WORKFLOW_TABLES) -> None:
+        """Let this session's SQL read the present version of each table by its name."""
+        for spec in tables:
+            self.read(spec).createOrReplaceTempView(spec.name)
+
     def job_folder(self, job: str) -> str:
         """Where ``job`` keeps what is not a table: its progress, checkpoint or fitted model."""
         return f"{self.root}/{self.layers.golden}/jobs/{quote(job, safe='')}"

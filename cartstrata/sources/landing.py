@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartstrata.schemas import LANDING_LINES
-from cartstrata.sources.delimited import FEEDS, Feed
+from cartstrata.sources.delimited import FEEDS, Feed, RawFolder
 from cartstrata.sources.files import Folder
 from cartstrata.sources.lake import Source
 from cartstrata.sources.scratch import scratch_folder
@@ -31,7 +31,9 @@ def data_lines(landing: DataFrame) -> DataFrame:
     return landing.where(F.col("feed").isin(*FEEDS) & (F.col("line_no") != 1) & ~blank)
 
 
-def restore_files(landing: DataFrame, raw_dir: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
+def restore_files(
+    landing: DataFrame, raw_dir: str, lines_per_piece: int = LINES_PER_PIECE
+) -> RawFolder:
     """Write archived lines back out as a raw folder, which must not exist yet.
 
     A delivery becomes a folder of pieces, each with a header, so that one huge file is written
@@ -55,12 +57,13 @@ def restore_files(landing: DataFrame, raw_dir: str, lines_per_piece: int = LINES
         .write.partitionBy(*piece)
         .text(raw_dir)
     )
+    raw = RawFolder(landing.sparkSession, raw_dir)
     for feed in FEEDS.values():
-        Folder(landing.sparkSession, feed.folder(raw_dir)).create()
+        Folder(raw.spark, raw.path(feed.table)).create()
+    return raw
 
 
-def restore_to_scratch(source: Source, *feeds: str) -> str:
+def restore_to_scratch(source: Source, *feeds: str) -> RawFolder:
     """Restore the given feeds, by default all, to a new raw folder in scratch space."""
-    raw_dir = f"{scratch_folder(source.spark, 'landing')}/raw"
-    restore_files(source.read(LANDING_LINES).where(F.col("feed").isin(*(feeds or FEEDS))), raw_dir)
-    return raw_dir
+    lines = source.read(LANDING_LINES).where(F.col("feed").isin(*(feeds or FEEDS)))
+    return restore_files(lines, f"{scratch_folder(source.spark, 'landing')}/raw")

@@ -8,51 +8,50 @@ from pyspark.sql import functions as F
 
 from cartstrata.operators.joins import union_all
 from cartstrata.schemas import BRONZE_TABLES, ORDERS, PRIOR_LINES, PRODUCTS, SHOP_SALES, TableSpec
-from cartstrata.sources.delimited import read_feed, unreadable_numbers
 from cartstrata.sources.lake import Extract, Lake
 from cartstrata.sources.landing import restore_to_scratch
 
 
-def csv_scan_comma(spark: SparkSession, data_dir: str) -> DataFrame:
+def preview_sales_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales feed, which is separated by commas and has quoted commas in its labels."""
     return _preview(spark, data_dir, SHOP_SALES)
 
 
-def csv_scan_semicolon(spark: SparkSession, data_dir: str) -> DataFrame:
+def preview_lines_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed of prior basket lines, which is separated by semicolons."""
     return _preview(spark, data_dir, PRIOR_LINES)
 
 
-def csv_trailing_delimiter(spark: SparkSession, data_dir: str) -> DataFrame:
+def preview_products_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products feed, without the empty field that the separator ending each line makes."""
     return _preview(spark, data_dir, PRODUCTS)
 
 
-def csv_optional_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+def preview_orders_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders feed, in which the empty day gap of a first order becomes null."""
     return _preview(spark, data_dir, ORDERS)
 
 
-def fn_cast(spark: SparkSession, data_dir: str) -> DataFrame:
+def unreadable_feed_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The texts in the number fields of all feeds that do not convert to the declared type."""
-    raw_dir = restore_to_scratch(Extract(spark, data_dir))
-    return union_all(unreadable_numbers(spark, raw_dir, table) for table in BRONZE_TABLES)
+    raw = restore_to_scratch(Extract(spark, data_dir))
+    return union_all(raw.unreadable_numbers(table) for table in BRONZE_TABLES)
 
 
-def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze sales table, read under its declared schema."""
     return Extract(spark, data_dir).read(SHOP_SALES)
 
 
-def write_read_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders as a reader finds them after they are stored, partitioned by ``eval_set``."""
     return Lake.scratch(spark, data_dir).table(ORDERS).create().read()
 
 
-def partition_pruned_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_prior_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored 'prior' orders, read without opening the files of any other set."""
-    return write_read_roundtrip(spark, data_dir).where(F.col("eval_set") == "prior")
+    return stored_orders(spark, data_dir).where(F.col("eval_set") == "prior")
 
 
 def _preview(spark: SparkSession, data_dir: str, table: TableSpec) -> DataFrame:
-    return read_feed(spark, restore_to_scratch(Extract(spark, data_dir), table.name), table)
+    return restore_to_scratch(Extract(spark, data_dir), table.name).read(table)

@@ -76,10 +76,11 @@ class Table:
         version = latest if version is None else version
         if not 0 <= version <= latest:
             raise MissingTable(f"{self.path} has no version {version}")
-        if version == 0:
-            return Commit(0, 0, ())
-        record = json.loads(self._commits.read_text(f"{version:08d}.json"))
-        return Commit(**{**record, "writes": tuple(Write(**write) for write in record["writes"])})
+        return self._load_commit(version) if version else Commit(0, 0, ())
+
+    def history(self) -> list[Commit]:
+        """The records of all versions, oldest first."""
+        return [self._load_commit(version) for version in range(1, self.commit().version + 1)]
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the latest. Later writes do not change the result."""
@@ -121,9 +122,16 @@ class Table:
                 self.replace(self.read())
         return self
 
-    def truncate(self) -> Commit:
+    def truncate(self, tag: str | None = None) -> Commit:
         """Make an empty version the latest."""
-        return self._record(Commit(self.commit().version + 1, 0, ()))
+        return self._record(Commit(self.commit().version + 1, 0, (), tag))
+
+    def restore(self, version: int) -> Commit:
+        """Make the content of an earlier version the latest again."""
+        if version == 0 and self._seed:
+            return self.replace(self.read(0))
+        earlier = self.commit(version)
+        return self._record(Commit(self.commit().version + 1, 0, earlier.writes, earlier.tag))
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> Commit:
         """Make ``rows`` the whole content of a new version."""
@@ -193,6 +201,10 @@ class Table:
         log.info("%s version %d: %d rows written", self.path, commit.version, commit.rows_written)
         return commit
 
+    def _load_commit(self, version: int) -> Commit:
+        record = json.loads(self._commits.read_text(f"{version:08d}.json"))
+        return Commit(**{**record, "writes": tuple(Write(**write) for write in record["writes"])})
+
     def _current_rows(self, writes: tuple[Write, ...]) -> DataFrame:
         rows = self._scan(writes)
         if any(write.supersedes for write in writes):
@@ -214,8 +226,8 @@ class Table:
     def _scan(self, writes: tuple[Write, ...]) -> DataFrame:
         columns = {**self.spec.columns, CHANGE: STRING, _VERSION: INT}
         if not writes:
-            nulls = [F.lit(None).cast(kind).alias(name) for name, kind in columns.items()]
-            return self.spark.range(1).select(*nulls).limit(0)
+            no_row = F.lit(None).cast(struct_of(columns)).alias("row")
+            return self.spark.range(1).select(no_row).select("row.*").limit(0)
         reader = self.spark.read.schema(struct_of(columns)).option("basePath", f"{self.path}/data")
         rows = reader.parquet(*(f"{self.path}/data/{write.folder}" for write in writes))
         return self._rename_partition(rows, _EMPTY_PARTITION, "")

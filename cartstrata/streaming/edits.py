@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartstrata.jobs.editing import EDITED
+from cartstrata.jobs.editing import edited_tag
 from cartstrata.operators.edits import latest_edits
 from cartstrata.operators.joins import join_on
 from cartstrata.schemas import LOADED_AT, ORDER_EDITS, ORDERS, TIME, TableSpec
@@ -30,6 +30,6 @@ def start_order_edits(lake: Lake, edits: DataFrame, every: str | None = None) ->
         changes = winners.written_by(commit).select(
             *ORDERS.fields, F.lit(None).cast(TIME).alias(LOADED_AT), action.alias(CHANGE)
         )
-        orders.merge(changes, tag=EDITED)
+        orders.merge(changes, edited_tag(orders))
 
     return runner.start(edits, lake, "order-edits-stream", handle, every)

@@ -4,7 +4,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartstrata.jobs.ingest import stamp
 from cartstrata.schemas import ORDERS, STRING, TableSpec
-from cartstrata.sources.delimited import watch_feed
+from cartstrata.sources.delimited import RawFolder
 from cartstrata.sources.lake import Lake
 from cartstrata.streaming import runner
 
@@ -14,9 +14,9 @@ LANDED_ORDERS = TableSpec(
 
 
 def start_order_ingest(
-    lake: Lake, raw_dir: str, files_per_batch: int = 1000, every: str | None = None
+    lake: Lake, raw: RawFolder, files_per_batch: int = 1000, every: str | None = None
 ) -> StreamingQuery:
     """Append the rows of each new order file exactly once, with its name and the time of loading."""
-    rows = stamp(watch_feed(lake.spark, raw_dir, ORDERS, files_per_batch))
+    rows = stamp(raw.watch(ORDERS, files_per_batch))
     table = lake.table(LANDED_ORDERS)
     return runner.start(rows, lake, "order-ingest", runner.once(table, table.append), every)

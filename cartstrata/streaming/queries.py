@@ -12,7 +12,6 @@ from cartstrata import schemas
 from cartstrata.jobs import tallies
 from cartstrata.jobs.editing import flag_edited
 from cartstrata.jobs.live import LIVE_LINES, LIVE_SALES, released
-from cartstrata.sources.delimited import read_feed
 from cartstrata.sources.lake import Lake
 from cartstrata.sources.landing import restore_to_scratch
 from cartstrata.streaming import edits, ingest, layers, matching, windows
@@ -22,10 +21,10 @@ from cartstrata.streaming.replay import BATCHES, Inbox, replay
 def stream_ingest_orders_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the order files into bronze as they land, each exactly once."""
     lake = Lake.scratch(spark, data_dir)
-    raw_dir = restore_to_scratch(lake, schemas.ORDERS.name)
-    file_count = len(read_feed(spark, raw_dir, schemas.ORDERS).inputFiles())
+    raw = restore_to_scratch(lake, schemas.ORDERS.name)
+    file_count = len(raw.read(schemas.ORDERS).inputFiles())
     files_per_batch = max(math.ceil(file_count / BATCHES), 1)
-    ingest.start_order_ingest(lake, raw_dir, files_per_batch).awaitTermination()
+    ingest.start_order_ingest(lake, raw, files_per_batch).awaitTermination()
     return lake.read(ingest.LANDED_ORDERS).drop(schemas.LOADED_AT)
 
 

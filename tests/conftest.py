@@ -4,14 +4,23 @@ from pathlib import Path
 import pytest
 
 from cartstrata.session import local_session
-from cartstrata.sources.lake import Lake
-
-pytest.register_assert_rewrite("tests.support")
+from cartstrata.sources.lake import Extract, Lake
+from tests.samples import messy_tables
+from tests.support import write_extract
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(4, {"spark.driver.memory": "4g"})
+    # On inputs this small, the JVM's quick compiler alone is faster than its optimizing one.
+    quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    session = local_session(
+        4,
+        {
+            "spark.driver.extraJavaOptions": quick_start,
+            "spark.driver.memory": "4g",
+            "spark.sql.shuffle.partitions": "3",
+        },
+    )
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -23,6 +32,37 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def small_data(data_root) -> str:
+    return str(data_root / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_data(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_data(data_root) -> str:
+    return str(data_root / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def messy_data(tmp_path_factory) -> str:
+    return write_extract(tmp_path_factory.mktemp("messy"), messy_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory) -> str:
+    return write_extract(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))
+
+
+@pytest.fixture
+def messy_lake(spark, tmp_path, messy_data) -> Lake:
+    """A lake whose bronze tables and edit logs start out as the messy ones."""
+    return Lake(spark, str(tmp_path / "lake"), seed=Extract(spark, messy_data))

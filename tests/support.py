@@ -1,20 +1,23 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from cartstrata.registry import sql_for
 from cartstrata.schemas import INPUT_TABLES, LOADED_AT, TableSpec, struct_of
+from cartstrata.sources.table import Commit, Table
 
 LOAD_TIME = datetime(2024, 1, 1)
 
@@ -70,7 +73,7 @@ def assert_rows(result: DataFrame | Iterable, expected: Iterable, tolerance: flo
     """The same rows equally often, in any order; doubles may differ by a relative ``tolerance``."""
     found = result.collect() if isinstance(result, DataFrame) else result
     found, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (found, expected))
-    differing = [(a, b) for a, b in zip(found, expected, strict=False) if not _same(a, b, tolerance)]
+    differing = [pair for pair in zip(found, expected, strict=False) if not _same(*pair, tolerance)]
     assert (len(found), differing[:3]) == (len(expected), [])
 
 
@@ -83,13 +86,49 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     try:
         yield
     finally:
-        for key, value in before.items():
+        for key, value in reversed(before.items()):
             if value is None:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
 
 
+def assert_holds_batch_result(rows: DataFrame, name: str, data_dir: str) -> None:
+    """The rows of the SQL statement ``name``, in those of its columns that ``rows`` has."""
+    assert_rows(rows, sql_rows(data_dir, name, f"SELECT {', '.join(rows.columns)} FROM it"))
+
+
+class Crash(RuntimeError):
+    """Stands for the death of the process."""
+
+
+def run_with_crashes(job: Callable[[], object]) -> int:
+    """Restart ``job`` until it ends, crashing once just before and once just after it commits rows
+    to each table. Returns the number of crashes."""
+    record, survived = Table._record, set()
+
+    def crash_once(table: Table, commit: Commit, moment: str) -> None:
+        if commit.rows_written and (table.path, moment) not in survived:
+            survived.add((table.path, moment))
+            raise Crash(f"{moment} a commit to {table.spec.name}")
+
+    def unreliable_record(table: Table, commit: Commit) -> Commit:
+        crash_once(table, commit, "before")
+        record(table, commit)
+        crash_once(table, commit, "after")
+        return commit
+
+    with patch.object(Table, "_record", unreliable_record):
+        while True:
+            crashes = len(survived)
+            try:
+                job()
+                return crashes
+            except (Crash, StreamingQueryException):
+                if len(survived) == crashes:
+                    raise
+
+
 def executed_plan(rows: DataFrame) -> str:
     """The physical plan as it stands after running ``rows``."""
     rows.collect()
