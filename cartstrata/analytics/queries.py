@@ -30,6 +30,11 @@ def marketing_return_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.marketing_return(cleaned_sales(Extract(spark, data_dir)))
 
 
+def revenue_bridge_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's monthly change in revenue, split into volume, price and discount effects."""
+    return sales.revenue_bridge(cleaned_sales(Extract(spark, data_dir)))
+
+
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How units sold respond to price, discount and marketing spend in each category."""
     return sales.elasticities(cleaned_sales(Extract(spark, data_dir)))
@@ -77,6 +82,11 @@ def shopper_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return shoppers.profiles(enriched_lines(data), data.read(ORDERS))
 
 
+def loyalty_by_order_number(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many shoppers stay on, and how their reorder rate grows, from the first order onwards."""
+    return shoppers.loyalty_curve(enriched_lines(Extract(spark, data_dir)))
+
+
 def product_repurchase_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days pass before a shopper buys the same product again."""
     data = Extract(spark, data_dir)

@@ -29,7 +29,7 @@ def cube(sales: DataFrame) -> DataFrame:
 
 
 def daily_trend(sales: DataFrame) -> DataFrame:
-    """Revenue per category and day, with its seven-day total, running total and value a week ago."""
+    """Daily revenue per category, with its seven-day total, running total and value a week ago."""
     days = require(sales, "order_date").groupBy("product_category", "order_date")
     days = days.agg(*REVENUE.of(F.coalesce("revenue", F.lit(0.0))))
     calendar = Window.partitionBy("product_category").orderBy(F.unix_date("order_date"))
@@ -89,6 +89,39 @@ def marketing_return(sales: DataFrame) -> DataFrame:
     )
 
 
+def revenue_bridge(sales: DataFrame) -> DataFrame:
+    """Why a category's revenue differs from the month before, as three effects that add up to it.
+
+    ``volume_effect`` is the change in units at the earlier list price per unit, and
+    ``price_effect`` the rest of the change in list revenue; both are null after a month of zero
+    units. ``discount_effect`` is how much less was given away.
+    """
+    listed = ExactSum("listed")
+    months = _with_month(require(sales, "order_date", "discount"))
+    months = months.groupBy("product_category", "order_month").agg(
+        F.sum("units_sold").alias("units"),
+        *listed.of(F.col("price"), times=F.col("units_sold")),
+        *REVENUE.of(F.col("revenue")),
+    )
+    months = months.withColumns({"list_revenue": listed.total(), "revenue": REVENUE.total()})
+
+    def before(figure: Column) -> Column:
+        return F.max(figure).over(_month_before("product_category"))
+
+    units, list_revenue, revenue = F.col("units"), F.col("list_revenue"), F.col("revenue")
+    earlier_price, given_away = before(F.try_divide(list_revenue, units)), list_revenue - revenue
+    bridge = months.select(
+        "product_category",
+        "order_month",
+        before(revenue).alias("previous_revenue"),
+        ((units - before(units)) * earlier_price).alias("volume_effect"),
+        (list_revenue - units * earlier_price).alias("price_effect"),
+        (before(given_away) - given_away).alias("discount_effect"),
+        revenue,
+    )
+    return require(bridge, "previous_revenue")
+
+
 def elasticities(sales: DataFrame, min_sales: int = 100) -> DataFrame:
     """Per category, a least squares fit of log units to log price, discount and log spend."""
     price, discount, spend = F.col("price"), F.col("discount"), F.col("marketing_spend")

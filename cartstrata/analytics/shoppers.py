@@ -32,6 +32,25 @@ def profiles(enriched: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def loyalty_curve(enriched: DataFrame) -> DataFrame:
+    """Shoppers, basket size and reorder rate at first orders, the 2nd and 3rd, 4th to 7th, and on.
+
+    The stages double in length, so that the few very long histories make only a few rows.
+    """
+    number = F.col("order_number")
+    stage = F.pow(2, F.length(F.bin(number)) - 1).cast("long").alias("from_order")
+    return (
+        enriched.where(number >= 1)
+        .groupBy(stage)
+        .agg(
+            F.count_distinct("user_id").alias("shopper_count"),
+            F.count_distinct("order_id").alias("order_count"),
+            (F.count("product_id") / F.count_distinct("order_id")).alias("lines_per_order"),
+            F.avg("reordered").alias("reorder_rate"),
+        )
+    )
+
+
 def visit_days(orders: DataFrame) -> DataFrame:
     """The ``day`` of each visit, counted from the shopper's start, as orders carry no date."""
     gap = F.coalesce(F.max("days_since_prior_order"), F.lit(0.0))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartstrata import schemas
-from cartstrata.audits import histories, keys, sales
+from cartstrata.audits import catalog, delays, histories, keys, sales
 from cartstrata.audits.quarantine import QUARANTINE, quarantine
 from cartstrata.audits.reconcile import reconcile
 from cartstrata.jobs.build import build_tables
@@ -29,6 +29,24 @@ def sales_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.price_outliers(cleaned_sales(Extract(spark, data_dir)))
 
 
+def audit_split_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spellings of a category that the sales KPI counts apart, and the revenue filed under them."""
+    return sales.split_categories(cleaned_sales(Extract(spark, data_dir)))
+
+
+def audit_catalog_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products filed under another department than most of their aisle, which splits the aisle."""
+    return catalog.misfiled_products(Extract(spark, data_dir).read(schemas.PRODUCTS))
+
+
+def audit_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days late sales and order headers arrive, and so how long to wait for them."""
+    data = Extract(spark, data_dir)
+    return delays.arrival_delays(
+        cleaned_sales(data), data.read(schemas.PRIOR_LINES), data.read(schemas.ORDERS)
+    )
+
+
 def audit_basket_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated keys that multiply or drop enriched rows, telling copies from conflicts."""
     return keys.all_repeated_keys(Extract(spark, data_dir))

@@ -5,10 +5,14 @@ from pyspark.sql import functions as F
 
 from cartstrata.functions.dates import month_of, parse_sale_date
 from cartstrata.functions.exact import as_decimal
+from cartstrata.functions.text import fold_label
 from cartstrata.operators.joins import join_on, union_all
 from cartstrata.operators.ordered import values_at_positions
+from cartstrata.operators.sums import add_up
+from cartstrata.plans.kpis import REVENUE
 from cartstrata.plans.sales import SALE_COLUMNS, has_measures, is_blank, merge_repeats, usable_sales
 from cartstrata.schemas import LOADED_AT
+from cartstrata.sources.scratch import materialize
 
 
 def cleaning_account(bronze: DataFrame) -> DataFrame:
@@ -25,30 +29,46 @@ def cleaning_account(bronze: DataFrame) -> DataFrame:
         F.count_if(parse_sale_date(F.col("sale_date")).isNull()).alias("undated_rows"),
         F.count_if(F.col("discount").isNull()).alias("no_revenue_rows"),
     )
+    both = union_all([arrived, kept])
+    months = add_up(both.groupBy("load_month"), both.drop("load_month").columns).fillna(0)
+    usable = F.col("usable_rows")
+    return months.select(
+        "load_month",
+        "rows_in",
+        "blank_rows",
+        (F.col("rows_in") - F.col("blank_rows") - usable).alias("missing_measure_rows"),
+        (usable - F.col("rows_out")).alias("repeated_rows"),
+        "rows_out",
+        "undated_rows",
+        "no_revenue_rows",
+    )
+
 
-    def total(column: str) -> Column:
-        return F.coalesce(F.sum(column), F.lit(0))
+def split_categories(sales: DataFrame) -> DataFrame:
+    """Spellings that the sales KPI shows as categories of their own, and the revenue they take.
 
+    Cleaning keeps case, tabs and no-break spaces. Of spellings that differ only in these, the one
+    with the most sales is the ``usual_spelling``, and all others are listed.
+    """
+    spellings = sales.groupBy("product_category").agg(
+        F.count("*").alias("sale_count"), *REVENUE.of(F.col("revenue"))
+    )
+    spellings = materialize(spellings.withColumn("folded", fold_label(F.col("product_category"))))
+    most_sold = F.min_by("product_category", F.struct(-F.col("sale_count"), "product_category"))
+    usual = spellings.groupBy("folded").agg(most_sold.alias("usual_spelling"))
+    revenue = REVENUE.total().alias("total_revenue")
     return (
-        union_all([arrived, kept])
-        .groupBy("load_month")
-        .agg(
-            total("rows_in").alias("rows_in"),
-            total("blank_rows").alias("blank_rows"),
-            (total("rows_in") - total("blank_rows") - total("usable_rows")).alias(
-                "missing_measure_rows"
-            ),
-            (total("usable_rows") - total("rows_out")).alias("repeated_rows"),
-            *(total(name).alias(name) for name in ("rows_out", "undated_rows", "no_revenue_rows")),
-        )
+        join_on(spellings, usual, ["folded"])
+        .where(F.col("product_category") != F.col("usual_spelling"))
+        .select("product_category", "usual_spelling", "sale_count", revenue)
     )
 
 
 def price_outliers(sales: DataFrame, spreads: int = 3) -> DataFrame:
-    """Sales priced more than ``spreads`` interquartile ranges outside their category's quartiles."""
+    """Sales priced over ``spreads`` interquartile ranges outside their category's quartiles."""
     by = ["product_category"]
     places = {"lower_quartile": lambda n: n / 4, "upper_quartile": lambda n: 3 * n / 4}
-    quartiles = values_at_positions(sales, by, "price", places)
+    quartiles = materialize(values_at_positions(sales, by, "price", places))
 
     def outside(price: Column, lower: Column, upper: Column) -> Column:
         margin = spreads * (upper - lower)

@@ -3,17 +3,33 @@
 import argparse
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartstrata.audits.reconcile import reconcile
-from cartstrata.jobs import editing, incremental
+from cartstrata.jobs import editing, incremental, tallies
 from cartstrata.jobs.publish import Share, publish
 from cartstrata.jobs.refresh import LAYER_ORDER, refresh, roll_back
 from cartstrata.registry import all_queries
+from cartstrata.schemas import ORDER_EDITS, PRIOR_LINES, SHOP_SALES, struct_of
 from cartstrata.sources.delimited import RawFolder
 from cartstrata.sources.lake import Extract, Lake, Layers
+from cartstrata.streaming.edits import start_order_edits
+from cartstrata.streaming.layers import start_lines, start_sales
+from cartstrata.streaming.windows import start_department_windows
+
+# For each stream: the table whose rows arrive, and the job that takes them.
+_STREAMS = {
+    "sales": (SHOP_SALES, partial(start_sales, then=[tallies.update_sales_kpi])),
+    "lines": (
+        PRIOR_LINES,
+        partial(start_lines, then=[tallies.update_aisle_kpi, tallies.update_reorder_kpi]),
+    ),
+    "department-windows": (PRIOR_LINES, start_department_windows),
+    "order-edits": (ORDER_EDITS, start_order_edits),
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -50,6 +66,14 @@ def _load(arguments: argparse.Namespace) -> dict:
     return {subject: [vars(load) for load in ran] for subject, ran in loads.items()}
 
 
+def _stream(arguments: argparse.Namespace) -> None:
+    """Keep stored tables current from the Parquet files that arrive in a folder."""
+    lake = _lake(arguments)
+    table, start = _STREAMS[arguments.name]
+    rows = lake.spark.readStream.schema(struct_of(table.columns)).parquet(arguments.inbox)
+    start(lake, rows, every=arguments.every).awaitTermination()
+
+
 def _reconcile(arguments: argparse.Namespace) -> dict:
     """Check that the stored basket tables balance; fails if they do not."""
     return reconcile(_lake(arguments)).first().asDict()
@@ -107,7 +131,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cartstrata")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def command(
+        name: str, run: Callable, *parents: argparse.ArgumentParser
+    ) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, parents=parents)
         added.set_defaults(run=run)
         return added
@@ -127,6 +153,10 @@ def _parser() -> argparse.ArgumentParser:
     command("rollback", _roll_back, lake).add_argument("--run-id", required=True)
     command("edit", _edit, lake, data)
     command("load", _load, lake, data)
+    streaming = command("stream", _stream, lake)
+    streaming.add_argument("name", choices=_STREAMS)
+    streaming.add_argument("--inbox", required=True, help="the folder to watch")
+    streaming.add_argument("--every", help="such as '1 minute'; without it, catch up and end")
     command("reconcile", _reconcile, lake)
     command("publish", _publish, lake).add_argument("--share", required=True)
     command("sql", _sql, lake, output).add_argument("statement")

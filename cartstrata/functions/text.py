@@ -6,6 +6,8 @@ from pyspark.sql import types as T
 
 _DECIMAL_NUMBER = r"\A\s*[+-]?([0-9]++\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 _WORD = r"[\p{L}\p{M}\p{N}]+"
+# Space, tab and no-break space.
+_PADDING = " \t\u00a0"
 
 
 def contains_ignoring_case(text: Column, term: Column) -> Column:
@@ -13,6 +15,11 @@ def contains_ignoring_case(text: Column, term: Column) -> Column:
     return F.lower(text).contains(F.lower(term))
 
 
+def fold_label(label: Column) -> Column:
+    """A label without its case and padding, which is the same for all its spellings."""
+    return F.lower(F.btrim(label, F.lit(_PADDING)))
+
+
 def distinct_words(text: Column) -> Column:
     """The case-folded words of a text, each once."""
     return F.array_distinct(F.regexp_extract_all(F.upper(F.lower(text)), F.lit(_WORD), 0))

@@ -81,6 +81,15 @@ def resume_refresh_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.table_sizes(lake)
 
 
+def roll_back_stopped_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give up a second run that stopped after bronze, and list the golden rows that come back."""
+    lake, raw = Lake.scratch(spark), restore_to_scratch(Extract(spark, data_dir))
+    refresh.refresh(raw, lake)
+    refresh.refresh(raw, lake, run_id="abandoned", through="bronze")
+    refresh.roll_back(lake, "abandoned")
+    return refresh.golden_rows(lake)
+
+
 def publish_golden_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the golden tables twice, and show what each attempt did and SQL readers find."""
     lake, share = Lake.scratch(spark, data_dir), _new_share(spark)

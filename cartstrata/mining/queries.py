@@ -41,6 +41,6 @@ def copurchase_product_families(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def find_substitute_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products that shoppers switch to from another, to offer replacements and explain reorders."""
+    """The five products that most shoppers switch to from each product, to offer in its place."""
     data = Extract(spark, data_dir)
     return substitutes(data.read(PRIOR_LINES), data.read(ORDERS), data.read(PRODUCTS))

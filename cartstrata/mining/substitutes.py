@@ -5,7 +5,7 @@ that aisle takes one other product and not the first. Visits with several produc
 nothing about which replaced which. Each visit gives at most one switch, so the work is linear.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartstrata.operators.joins import join_on, require
@@ -33,32 +33,45 @@ def substitutes(
     lines: DataFrame,
     orders: DataFrame,
     products: DataFrame,
+    places: int = 5,
     min_shoppers: int = 3,
-    min_lift: float = 2.0,
 ) -> DataFrame:
-    """For each product, the products that its buyers switch to far more often than by chance.
+    """For each product, the ``places`` products that the most of its buyers have switched to.
 
     ``switch_rate`` is the share of the product's next visits that went to the substitute, and
     ``stay_rate`` the share that stayed, so the two show where missing reorders go. ``lift`` is the
-    substitute's share of the product's switches over its share of the aisle's other choices.
+    substitute's share of the product's switches over its share of the aisle's other choices; a
+    product that is merely popular has a lift of 1 or less, and is left out.
     """
-    choices = materialize(successive_choices(lines, orders, products))
-    stayed = F.col("product_id") == F.col("next_id")
-    switches = choices.where(~stayed).groupBy("aisle_id", "product_id", "next_id")
-    switches = switches.agg(
-        F.count("*").alias("switch_count"), F.count_distinct("user_id").alias("shopper_count")
-    ).where(F.col("shopper_count") >= min_shoppers)
+    switches = _switches(materialize(successive_choices(lines, orders, products)), min_shoppers)
+    ranking = Window.partitionBy("product_id").orderBy(
+        F.desc("shopper_count"), F.desc("switch_count"), "substitute_id"
+    )
+    ranked = switches.where(F.col("lift") > 1).withColumn("place", F.row_number().over(ranking))
+    return ranked.where(F.col("place") <= places).select(
+        "product_id", "place", *switches.drop("product_id").columns
+    )
 
-    for key, counts in (
-        ("product_id", [F.count("*").alias("visits"), F.count_if(stayed).alias("stays")]),
-        ("next_id", [F.count("*").alias("substitute_visits")]),
-        ("aisle_id", [F.count("*").alias("aisle_visits")]),
-    ):
-        switches = join_on(switches, choices.groupBy(key).agg(*counts), [key])
+
+def _switches(choices: DataFrame, min_shoppers: int) -> DataFrame:
+    stayed, visits = F.col("product_id") == F.col("next_id"), F.count("*")
+    pairs = (
+        choices.where(~stayed)
+        .groupBy("aisle_id", "product_id", "next_id")
+        .agg(visits.alias("switch_count"), F.count_distinct("user_id").alias("shopper_count"))
+        .where(F.col("shopper_count") >= min_shoppers)
+    )
+    totals = {
+        "product_id": [visits.alias("visits"), F.count_if(stayed).alias("stays")],
+        "next_id": [visits.alias("substitute_visits")],
+        "aisle_id": [visits.alias("aisle_visits")],
+    }
+    for key, counts in totals.items():
+        pairs = join_on(pairs, choices.groupBy(key).agg(*counts), [key])
 
     other_visits = F.greatest(F.col("aisle_visits") - F.col("visits"), "substitute_visits")
-    expected = (F.col("visits") - F.col("stays")) * (F.col("substitute_visits") / other_visits)
-    return switches.select(
+    by_chance = (F.col("visits") - F.col("stays")) * (F.col("substitute_visits") / other_visits)
+    return pairs.select(
         "product_id",
         F.col("next_id").alias("substitute_id"),
         "aisle_id",
@@ -66,5 +79,5 @@ def substitutes(
         "shopper_count",
         (F.col("switch_count") / F.col("visits")).alias("switch_rate"),
         (F.col("stays") / F.col("visits")).alias("stay_rate"),
-        (F.col("switch_count") / expected).alias("lift"),
-    ).where(F.col("lift") >= min_lift)
+        (F.col("switch_count") / by_chance).alias("lift"),
+    )

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartstrata.functions.exact import is_finite
+from cartstrata.functions.text import fold_label
 from cartstrata.models.evaluation import Evaluation, report
 from cartstrata.operators.joins import join_on, require
 from cartstrata.plans.sales import LABELS, SALE_COLUMNS
@@ -27,8 +28,6 @@ _NUMBERS = ["log_price", "discount_tenths", "log_spend"]
 _MAX_LOG_UNITS = math.log(2**31)
 # Rarer values of a label count as unseen, so the model has a fixed size however dirty the labels.
 _MAX_VALUES = 200
-# Space, tab and no-break space.
-_PADDING = " \t\u00a0"
 
 
 @dataclass(frozen=True)
@@ -94,7 +93,7 @@ def _common_values(inputs: DataFrame) -> DataFrame:
 def _with_inputs(sales: DataFrame) -> DataFrame:
     """Spellings of a label fall together; a missing or impossible number gets a flag instead."""
     price, discount, spend = F.col("price"), F.col("discount"), F.col("marketing_spend")
-    labels = [F.lower(F.btrim(label, F.lit(_PADDING))) for label in LABELS]
+    labels = [fold_label(F.col(label)) for label in LABELS]
     levels = [*labels, F.dayofweek("order_date"), F.month("order_date")]
     # The prefix keeps a level from being null or empty, which the encoders do not accept.
     inputs = {

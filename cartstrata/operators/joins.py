@@ -10,8 +10,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SALT = "salt"
-
 
 def join_on(
     left: DataFrame,
@@ -44,17 +42,3 @@ def require(rows: DataFrame, *columns: str) -> DataFrame:
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, by column name; a column that a part lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-
-
-def spread_over_salts(rows: DataFrame, salts: int) -> DataFrame:
-    """Give each row one salt, for stateful streams, where adaptive execution is not available.
-
-    Use it straight after the source, which a retried task reads in the same order, so that the
-    seeded draw repeats. Unlike a hash, it also spreads copies of one row.
-    """
-    return rows.withColumn(SALT, (F.rand(seed=0) * salts).cast("int"))
-
-
-def copy_to_salts(rows: DataFrame, salts: int) -> DataFrame:
-    """Repeat each row once per salt: the other side of a join with ``spread_over_salts``."""
-    return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))

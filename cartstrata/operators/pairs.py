@@ -33,7 +33,7 @@ def pair_counts(members: DataFrame, min_count: int, chunk_size: int = CHUNK_SIZE
     ``pair_count`` is that number; ``count_a`` and ``count_b`` are the baskets of either item.
     ``members`` is read several times, and should be a stored table.
     """
-    counts = item_counts(members).where(F.col("basket_count") >= min_count)
+    counts = materialize(item_counts(members).where(F.col("basket_count") >= min_count))
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
     large = materialize(sizes.where(F.col("size") > chunk_size).select("basket"))
     if min_count > 1:

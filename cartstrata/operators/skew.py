@@ -20,11 +20,11 @@ _SIGHTINGS = 32
 def large_groups(
     rows: DataFrame, by: Sequence[str], large_from: int = LARGE_GROUP_ROWS
 ) -> DataFrame:
-    """The keys of the groups that have about ``large_from`` rows or more."""
-    sightings = min(_SIGHTINGS, large_from)
-    sighted = rows.select(*by).sample(sightings / large_from, seed=0)
-    groups = sighted.groupBy(*by).agg(F.count("*").alias("_sightings"))
-    return groups.where(F.col("_sightings") >= sightings).select(*by)
+    """The groups that have about ``large_from`` rows or more, with their ``estimated_rows``."""
+    one_in = max(large_from // _SIGHTINGS, 1)
+    sighted = rows.select(*by).sample(1 / one_in, seed=0)
+    groups = sighted.groupBy(*by).agg((F.count("*") * one_in).alias("estimated_rows"))
+    return groups.where(F.col("estimated_rows") >= large_from)
 
 
 def gathered_by(rows: DataFrame, key: str, large_from: int = LARGE_GROUP_ROWS) -> DataFrame:

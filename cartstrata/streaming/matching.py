@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartstrata.functions.dates import as_utc_instant, zoneless
-from cartstrata.operators.joins import SALT, copy_to_salts, spread_over_salts, union_all
+from cartstrata.operators.joins import union_all
 from cartstrata.schemas import BOOLEAN, INT, LOADED_AT, LONG, TIME, TableSpec
 from cartstrata.sources.lake import Lake
 from cartstrata.streaming import runner
+from cartstrata.streaming.salting import SALT, Salting
 
 MATCHED_LINES = TableSpec(
     "silver",
@@ -41,7 +42,7 @@ def start_matching(
     heartbeats: DataFrame,
     within_hours: int = 48,
     lateness: str = "1 minute",
-    salts: int = 4,
+    salting: Salting = Salting(),
     every: str | None = None,
 ) -> StreamingQuery:
     """Append each line with every header of its order ingested within ``within_hours`` of it.
@@ -49,12 +50,11 @@ def start_matching(
     Both feeds must come in order of ``ingestion_date``, give or take ``lateness``. A row is held
     until the watermark shows that no partner can come any more; a line that found none is then
     appended as unmatched. ``heartbeats`` move the watermark while a feed is idle or has ended.
-    The lines of one order are spread over ``salts`` state partitions.
     """
     lines = lines.select("order_id", "product_id", "add_to_cart_order", LOADED_AT)
     orders = orders.select("order_id", "user_id", LOADED_AT)
-    line = _watermarked(spread_over_salts(lines, salts), heartbeats, lateness).alias("line")
-    header = _watermarked(copy_to_salts(orders, salts), heartbeats, lateness).alias("header")
+    line = _watermarked(salting.spread(lines, "order_id"), heartbeats, lateness).alias("line")
+    header = _watermarked(salting.copy(orders, "order_id"), heartbeats, lateness).alias("header")
     condition = F.expr(
         f"""line.order_id IS NOT NULL
         AND line.order_id = header.order_id AND line.{SALT} = header.{SALT}

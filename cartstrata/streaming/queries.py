@@ -15,7 +15,8 @@ from cartstrata.jobs.live import LIVE_LINES, LIVE_SALES, released
 from cartstrata.sources.lake import Lake
 from cartstrata.sources.landing import restore_to_scratch
 from cartstrata.streaming import edits, ingest, layers, matching, windows
-from cartstrata.streaming.replay import BATCHES, Inbox, replay
+from cartstrata.streaming.replay import BATCHES, Inbox, batches_to_fit_state, replay
+from cartstrata.streaming.salting import Salting
 
 
 def stream_ingest_orders_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,10 +57,12 @@ def stream_kpi_reorder_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_match_lines_to_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match arriving lines to the headers that arrive within two days of them."""
     lake, last_beat = Lake.scratch(spark, data_dir), matching.heartbeat(spark)
-    heartbeats = Inbox(last_beat)
+    heartbeats, lines = Inbox(last_beat), lake.read(schemas.PRIOR_LINES)
+    salting = Salting.fitted_to(lines, "order_id")
     replay(
-        [lake.read(schemas.PRIOR_LINES), lake.read(schemas.ORDERS)],
-        partial(matching.start_matching, lake, heartbeats=heartbeats.stream),
+        [lines, lake.read(schemas.ORDERS)],
+        partial(matching.start_matching, lake, heartbeats=heartbeats.stream, salting=salting),
+        batches=batches_to_fit_state(lines),
         with_last_batch=lambda: heartbeats.deliver(last_beat),
     )
     return lake.read(matching.MATCHED_LINES)

@@ -56,17 +56,24 @@ def duck(data_dir: Path | str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def duck_rows(data_dir: Path | str, statement: str) -> list[tuple]:
+    """The rows of a DuckDB statement over the input tables."""
+    with duck(data_dir) as connection:
+        return connection.sql(statement).fetchall()
+
+
 def sql_rows(data_dir: Path | str, name: str, select: str = "SELECT * FROM it") -> list[tuple]:
     """The rows of ``select`` over the library's SQL statement ``name``, which it calls ``it``."""
-    return duck(data_dir).sql(f"WITH it AS ({sql_for(name)}) {select}").fetchall()
+    return duck_rows(data_dir, f"WITH it AS ({sql_for(name)}) {select}")
 
 
 def assert_matches_sql(result: DataFrame, name: str, data_dir: Path | str) -> None:
     """Same columns, types and rows as the SQL statement ``name`` over the same tables."""
-    expected = duck(data_dir).sql(sql_for(name))
-    types = [_SPARK_TYPES[str(kind)] for kind in expected.types]
-    assert result.dtypes == list(zip(expected.columns, types, strict=True))
-    assert_rows(result, expected.fetchall())
+    with duck(data_dir) as connection:
+        expected = connection.sql(sql_for(name))
+        types = [_SPARK_TYPES[str(kind)] for kind in expected.types]
+        assert result.dtypes == list(zip(expected.columns, types, strict=True))
+        assert_rows(result, expected.fetchall())
 
 
 def assert_rows(result: DataFrame | Iterable, expected: Iterable, tolerance: float = 1e-11) -> None:

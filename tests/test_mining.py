@@ -6,13 +6,15 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cartstrata.mining.substitutes import substitutes, successive_choices
 from cartstrata.operators.graph import connected_components, page_rank
 from cartstrata.operators.itemsets import frequent_itemsets
 from cartstrata.operators.pairs import pair_counts
 from cartstrata.schemas import ORDERS, PRIOR_LINES, PRODUCTS
-from tests.support import assert_rows, duck, frame
+from cartstrata.sources.lake import Extract
+from tests.support import assert_rows, duck_rows, frame
 
 
 def members_of(spark, baskets):
@@ -80,7 +82,8 @@ def test_page_rank_equals_matrix_iteration(spark):
 
 
 def test_successive_choices_equal_a_window_over_each_shopper(messy_lake, messy_data):
-    expected = duck(messy_data).sql(
+    expected = duck_rows(
+        messy_data,
         """
         WITH choices AS (
             SELECT user_id, aisle_id, order_number,
@@ -96,10 +99,10 @@ def test_successive_choices_equal_a_window_over_each_shopper(messy_lake, messy_d
             lag(next_id) OVER (PARTITION BY user_id, aisle_id ORDER BY order_number) AS last
         FROM choices
         QUALIFY next_id + last IS NOT NULL
-        """
+        """,
     )
     found = successive_choices(*map(messy_lake.read, (PRIOR_LINES, ORDERS, PRODUCTS)))
-    assert_rows(found.select("user_id", "aisle_id", "next_id", "product_id"), expected.fetchall())
+    assert_rows(found.select("user_id", "aisle_id", "next_id", "product_id"), expected)
 
 
 def test_products_bought_in_turn_are_substitutes_and_those_bought_together_are_not(spark):
@@ -118,3 +121,16 @@ def test_products_bought_in_turn_are_substitutes_and_those_bought_together_are_n
     )
     columns = ["product_id", "substitute_id", "switch_count", "shopper_count", "switch_rate"]
     assert_rows(found.select(*columns), [(1, 2, 8, 4, 1.0), (2, 1, 4, 4, 1.0)])
+
+
+def test_substitutes_foretell_the_switches_of_held_out_shoppers(spark, medium_data):
+    lines, orders, products = map(Extract(spark, medium_data).read, (PRIOR_LINES, ORDERS, PRODUCTS))
+    held_out = F.xxhash64("user_id") % 4 == 0
+    offers = substitutes(lines, orders.where(~held_out), products, places=1).drop("aisle_id")
+    choices = successive_choices(lines, orders.where(held_out), products)
+    aisle_sizes = products.groupBy("aisle_id").agg(F.count_distinct("product_id").alias("size"))
+    switches = choices.where("product_id <> next_id").join(offers, "product_id")
+    hit = (F.col("next_id") == F.col("substitute_id")).cast("int")
+    rates = switches.join(aisle_sizes, "aisle_id").agg(F.avg(hit), F.avg(1 / (F.col("size") - 1)))
+    hit_rate, by_guessing_in_the_aisle = rates.first()
+    assert hit_rate > 3 * by_guessing_in_the_aisle

@@ -16,7 +16,7 @@ from cartstrata.models.evaluation import area_under_roc
 from cartstrata.models.queries import FORECAST_FROM, UNITS_HELD_OUT_FROM
 from cartstrata.plans.baskets import enriched_lines
 from cartstrata.plans.sales import SALE_COLUMNS, cleaned_sales
-from tests.support import assert_rows, duck, frame, sql_rows
+from tests.support import assert_rows, duck_rows, frame, sql_rows
 
 HISTORY = """
     SELECT DISTINCT user_id, product_id FROM order_products_prior JOIN basket_orders USING (order_id)
@@ -81,7 +81,8 @@ def test_next_order_model_beats_the_shoppers_own_shares(spark, medium_data):
 
 
 def test_next_order_rows_are_whole_and_ignore_the_shoppers_own_answers(messy_lake, messy_data):
-    expected = duck(messy_data).sql(
+    expected = duck_rows(
+        messy_data,
         f"""
         SELECT DISTINCT o.order_id, user_id, h.product_id, (
             SELECT max((t.product_id IS NOT DISTINCT FROM h.product_id)::INT)
@@ -89,11 +90,11 @@ def test_next_order_rows_are_whole_and_ignore_the_shoppers_own_answers(messy_lak
         )
         FROM basket_orders AS o JOIN ({HISTORY}) AS h USING (user_id)
         WHERE eval_set IN ('train', 'test') AND o.order_id IS NOT NULL
-        """
+        """,
     )
     reorders.predict_reorders(messy_lake)
     before = messy_lake.read(reorders.NEXT_ORDER_PREDICTIONS)
-    assert_rows(before.drop("probability"), expected.fetchall())
+    assert_rows(before.drop("probability"), expected)
 
     own_orders = messy_lake.read(schemas.ORDERS).where("user_id = 1")
     others = messy_lake.read(schemas.TRAIN_LINES).join(own_orders, "order_id", "anti")
@@ -129,7 +130,7 @@ def test_first_unowned_equals_walking_down_each_ranking(spark):
 def test_recommendations_are_new_complete_and_in_order(messy_lake, messy_data):
     recommend.recommend(messy_lake)
     owned, picks = defaultdict(set), defaultdict(list)
-    for shopper, item in duck(messy_data).sql(HISTORY).fetchall():
+    for shopper, item in duck_rows(messy_data, HISTORY):
         owned[shopper].add(item)
     for row in messy_lake.read(recommend.RECOMMENDATIONS).orderBy("place").collect():
         picks[row.user_id].append(row)

@@ -56,7 +56,8 @@ def test_a_hot_key_is_split_even_between_groupings_on_that_key(lopsided):
 
 
 def test_only_the_hot_key_is_found_large(lopsided):
-    assert_rows(large_groups(lopsided, ["key"], large_from=2000), [(0,)])
+    large = large_groups(lopsided, ["key"], large_from=2000)
+    assert dict(large.collect()) == {0: pytest.approx(30_000, rel=0.2)}
 
 
 def test_rows_are_not_gathered_by_a_hot_key(lopsided):

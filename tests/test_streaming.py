@@ -5,13 +5,14 @@ from functools import partial
 
 from pyspark.sql import functions as F
 
-from cartstrata import RawFolder, schemas
+from cartstrata import RawFolder, cli, schemas
 from cartstrata.functions.dates import zoneless
 from cartstrata.jobs import tallies
 from cartstrata.jobs.editing import flag_edited
 from cartstrata.jobs.live import LIVE_LINES, LIVE_SALES, released
 from cartstrata.streaming import edits, ingest, layers, matching, windows
 from cartstrata.streaming.replay import Inbox
+from cartstrata.streaming.salting import SALT, Salting
 from tests.support import assert_holds_batch_result, assert_rows, frame, run_with_crashes
 
 
@@ -97,3 +98,22 @@ def test_matching_lets_go_of_a_line_once_no_header_can_come(spark, lake):
     # Each heartbeat is itself held on both sides.
     assert held_and_written(47) == (1 + 2, [])
     assert held_and_written(49) == (2 + 2, [(1, False)])
+
+
+def test_salting_spreads_a_hot_key_and_loses_no_pair(spark):
+    key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 3 == 1, F.col("id"))
+    lines, headers = spark.range(9000).withColumn("key", key), spark.range(20).toDF("key")
+    salting = Salting.fitted_to(lines, "key", large_from=320)
+    spread, copied = salting.spread(lines, "key"), salting.copy(headers, "key")
+
+    assert salting.hot_keys == (0,)
+    assert spread.groupBy("key", SALT).count().agg(F.max("count")).first()[0] < 640
+    pairs = spread.join(copied, ["key", SALT]).drop(SALT)
+    assert_rows(pairs, lines.join(headers, "key").collect())
+
+
+def test_the_command_line_catches_up_with_an_inbox(spark, lake, tmp_path):
+    inbox, sale = str(tmp_path / "inbox"), ("05-01-2024", "Toys", 2.5, 10.0, "Guest", 0.0, 2)
+    frame(spark, schemas.SHOP_SALES, [sale, sale]).write.parquet(inbox)
+    cli.main(["stream", "sales", "--lake", lake.root, "--inbox", inbox])
+    assert_rows(lake.read(schemas.SALES_KPI), [("Toys", 4.5, 2, 2.5)])
