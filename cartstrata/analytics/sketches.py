@@ -56,4 +56,5 @@ def heavy_products(lines: DataFrame, one_in: int = 500) -> DataFrame:
     candidate = F.when(F.col("product_id").isin(candidates), F.col("product_id"))
     counts = products.groupBy(candidate.alias("product_id")).agg(F.count("*").alias("approx_lines"))
     counts = counts.withColumn("total_lines", grand_total(counts, "approx_lines"))
-    return require(counts, "product_id").where(F.col("approx_lines") * one_in >= F.col("total_lines"))
+    is_heavy = F.col("approx_lines") * one_in >= F.col("total_lines")
+    return require(counts, "product_id").where(is_heavy)

@@ -4,13 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartstrata.operators.joins import join_on, require
+from cartstrata.sources.scratch import materialize
 
 
 def wrong_reorder_flags(enriched: DataFrame) -> DataFrame:
-    """Lines whose flag differs from whether the shopper has the product in an earlier order."""
+    """Lines whose flag differs from whether the shopper has the product in an earlier order.
+
+    The lines need their headers, but no catalog names.
+    """
     pair = ["user_id", "product_id"]
-    lines = require(enriched, *pair, "order_number")
-    lines = lines.select("user_id", "order_id", "order_number", "product_id", "reordered")
+    lines = enriched.select("user_id", "order_id", "order_number", "product_id", "reordered")
+    lines = materialize(require(lines, *pair, "order_number"))
     firsts = lines.groupBy(*pair).agg(F.min("order_number").alias("first_number"))
     expected = (F.col("order_number") > F.col("first_number")).cast("int")
     return (

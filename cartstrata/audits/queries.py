@@ -7,7 +7,7 @@ from cartstrata.audits import catalog, delays, histories, keys, sales
 from cartstrata.audits.quarantine import QUARANTINE, quarantine
 from cartstrata.audits.reconcile import reconcile
 from cartstrata.jobs.build import build_tables
-from cartstrata.plans.baskets import enriched_lines
+from cartstrata.plans.baskets import lines_with_headers
 from cartstrata.plans.sales import cleaned_sales
 from cartstrata.sources.lake import Extract, Lake
 
@@ -66,7 +66,9 @@ def reconcile_basket_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_reorder_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines whose reordered flag, which the reorder KPI trusts, contradicts the shopper's past."""
-    return histories.wrong_reorder_flags(enriched_lines(Extract(spark, data_dir)))
+    data = Extract(spark, data_dir)
+    lines = lines_with_headers(data.read(schemas.PRIOR_LINES), data.read(schemas.ORDERS))
+    return histories.wrong_reorder_flags(lines)
 
 
 def audit_order_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cartstrata.functions.dates import quarter_of
 from cartstrata.jobs.parallel import for_each
+from cartstrata.jobs.refresh import awaits_refresh
 from cartstrata.operators.edits import change_feed
 from cartstrata.operators.sums import add_up
 from cartstrata.plans import kpis
@@ -25,7 +26,7 @@ from cartstrata.schemas import (
     TableSpec,
 )
 from cartstrata.sources.lake import Lake
-from cartstrata.sources.table import Table
+from cartstrata.sources.table import MissingTable, Table
 
 REORDER_CHANGES = TableSpec(
     "golden",
@@ -76,11 +77,12 @@ def publish(
 
     def publish_table(spec: TableSpec) -> tuple[str, str]:
         golden, shared = lake.table(spec), share.table(spec)
-        version = golden.commit().version
-        origin = golden.fingerprint(version)
-        if shared.commit().tag == origin:
+        latest = golden.commit()
+        if awaits_refresh(latest):
+            raise MissingTable(f"{spec.name} is being refreshed; finish that run or roll it back")
+        if shared.commit().tag == latest.fingerprint:
             return spec.name, "skipped"
-        shared.replace(golden.read(version), tag=origin)
+        shared.replace(golden.read(latest.version), tag=latest.fingerprint)
         return spec.name, "added"
 
     return dict(for_each(lake.spark, tables, publish_table))

@@ -70,14 +70,18 @@ def aisle_rules(
     )
 
 
-def product_rank(lines: DataFrame, min_baskets: int = MIN_BASKETS, iterations: int = 20) -> DataFrame:
+def product_rank(
+    lines: DataFrame, min_baskets: int = MIN_BASKETS, iterations: int = 20
+) -> DataFrame:
     """PageRank of the products, linked with the number of baskets they share as the weight."""
     pairs = pair_counts(_products_by_basket(lines), min_baskets)
     links = pairs.select("item_a", "item_b", "pair_count").toDF("a", "b", "weight")
     return page_rank(links, iterations).toDF("product_id", "neighbour_count", "score")
 
 
-def product_families(lines: DataFrame, min_baskets: int = MIN_BASKETS, one_in: int = 10) -> DataFrame:
+def product_families(
+    lines: DataFrame, min_baskets: int = MIN_BASKETS, one_in: int = 10
+) -> DataFrame:
     """Families of products, joined by pairs that share one in ``one_in`` of their baskets."""
     pairs = pair_counts(_products_by_basket(lines), min_baskets)
     either = F.col("count_a") + F.col("count_b") - F.col("pair_count")

@@ -65,14 +65,14 @@ def recommend(lake: Lake, places: int = 10, groups: int = 8) -> Evaluation:
 
 
 def first_unowned(owned: DataFrame, rankings: DataFrame, places: int) -> DataFrame:
-    """For each ``user_id``, the first ``places`` rows of their taste's ranking that are new to them.
+    """For each shopper, the first ``places`` rows of their taste's ranking that are new to them.
 
     ``owned`` has ``user_id``, ``taste`` and ``product_id``. ``rankings`` gives each product of each
     taste a ``rank``, counted from 1 without gaps.
     """
     shopper = ["user_id", "taste"]
     taken = join_on(owned, rankings, ["taste", "product_id"]).select(*shopper, "rank")
-    # A shopper with n products is served within the first n + places ranks; the next closes the list.
+    # A shopper with n products is served by the first n + places ranks; the next closes the list.
     ends = owned.groupBy(*shopper).agg((F.count("*") + places + 1).alias("end"))
     taken = join_on(taken, ends, shopper).where(F.col("rank") < F.col("end")).drop("end")
     stops = union_all([taken, ends.withColumnRenamed("end", "rank")])
@@ -111,10 +111,11 @@ def _taste_groups(owned: DataFrame, popularity: DataFrame, groups: int) -> DataF
 
 
 def _group_rankings(grouped: DataFrame, popularity: DataFrame, groups: int) -> DataFrame:
-    sizes = grouped.groupBy("taste").agg(F.count_distinct("user_id").alias("members"))
+    sizes = materialize(grouped.groupBy("taste").agg(F.count_distinct("user_id").alias("members")))
     in_group = grouped.groupBy("taste", "product_id").agg(F.count("*").alias("group_buyers"))
     products = popularity.withColumn("taste", F.explode(F.lit(list(range(groups)))))
-    products = join_on(join_on(products, sizes, ["taste"]), in_group, ["taste", "product_id"], "left")
+    products = join_on(products, sizes, ["taste"])
+    products = join_on(products, in_group, ["taste", "product_id"], "left")
 
     overall_share = F.col("buyers") / sizes.agg(F.sum("members")).scalar()
     buyers = F.coalesce("group_buyers", F.lit(0)) + _PRIOR_SHOPPERS * overall_share

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cartstrata.jobs.parallel import for_each
 from cartstrata.models.evaluation import Evaluation, area_under_roc, report
 from cartstrata.operators.joins import join_on, require
+from cartstrata.operators.skew import reduce_and_join
 from cartstrata.plans.baskets import LINE_KEY, basket_contents
 from cartstrata.schemas import DOUBLE, INT, LONG, ORDERS, PRIOR_LINES, TRAIN_LINES, TableSpec
 from cartstrata.sources.lake import Lake
@@ -58,7 +59,7 @@ def _history(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Each distinct shopper, order and product, with the order's number if it has one."""
     owners = require(orders, "order_id", "user_id").groupBy("order_id", "user_id")
     owners = owners.agg(F.min("order_number").alias("order_number"))
-    return join_on(basket_contents(lines), owners, ["order_id"])
+    return reduce_and_join(lines, basket_contents, materialize(owners), "order_id")
 
 
 def _targets(orders: DataFrame) -> DataFrame:
@@ -117,4 +118,5 @@ def _fit_without(examples: DataFrame, fold: int) -> Column:
     vectors = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(lessons)
     model = LogisticRegression(regParam=1e-4, maxIter=50).fit(vectors)
     terms = zip(model.coefficients.toArray().tolist(), _FEATURES, strict=True)
-    return model.intercept + sum(weight * F.col(name) for weight, name in terms)
+    # Rounding hides the order in which the tasks' sums were added, so that reruns agree.
+    return round(model.intercept, 3) + sum(round(weight, 3) * F.col(name) for weight, name in terms)

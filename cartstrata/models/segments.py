@@ -34,7 +34,8 @@ def segment(lake: Lake, enriched: DataFrame, segments: int = 6, restarts: int =
         F.sum("count").alias("line_count"),
         F.map_from_entries(F.collect_list(F.struct("department", "count"))).alias("lines"),
     )
-    shares = F.transform(names, lambda name: F.zeroifnull(F.col("lines")[name]) / F.col("line_count"))
+    lines, line_count = F.col("lines"), F.col("line_count")
+    shares = F.transform(names, lambda name: F.zeroifnull(lines[name]) / line_count)
     shoppers = shoppers.select("user_id", "line_count", shares.alias("profile"))
     shoppers = materialize(shoppers.sortWithinPartitions("user_id"))
     shoppers = shoppers.withColumn("features", array_to_vector(F.col("profile")))

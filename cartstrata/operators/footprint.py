@@ -1,15 +1,18 @@
-"""Merging a batch into a large partitioned table at a cost that follows the batch, not the table."""
+"""Merging a batch into a large partitioned table while touching as little of it as possible."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartstrata.operators.skew import shuffle_tasks
+
 # A batch of up to this many rows may broadcast one long for each of its keys.
 BROADCAST_ROWS = 2_000_000
 
-# Up to this many partitions, a file for each in every task costs less than another shuffle.
+# Unshuffled, every task writes a file to every partition. That is cheaper within either limit.
 _FEW_PARTITIONS = 4
+_FEW_FILES = 256
 
 
 class Footprint:
@@ -41,7 +44,7 @@ class Footprint:
 
     def arranged(self, rows: DataFrame) -> DataFrame:
         """Rows for the touched partitions, spread so that writing them makes few files."""
-        few = len(self._touched) <= _FEW_PARTITIONS
+        few = len(self._touched) <= max(_FEW_PARTITIONS, _FEW_FILES // shuffle_tasks(rows))
         return rows if few else rows.hint("rebalance", self._partition)
 
     def _hashes(self) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartstrata.operators.joins import join_on, union_all
+from cartstrata.operators.skew import shuffle_tasks
 from cartstrata.sources.scratch import materialize
 
 CHUNK_SIZE = 512
@@ -94,10 +95,9 @@ def _across(chunks: DataFrame) -> DataFrame:
         "basket", F.col("items").alias("own_items"), partners.alias("chunk")
     )
     # These rows are small but costly, so adaptive execution must not merge their partitions.
-    tasks = int(chunks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         join_on(wanted, chunks, ["basket", "chunk"])
-        .repartition(tasks, "basket", "chunk", "own_items")
+        .repartition(shuffle_tasks(chunks), "basket", "chunk", "own_items")
         .select("items", F.explode("own_items").alias("own"))
         .select("own", F.explode("items").alias("other"))
         .select(F.least("own", "other").alias("item_a"), F.greatest("own", "other").alias("item_b"))

@@ -17,6 +17,11 @@ LARGE_GROUP_ROWS = 50_000
 _SIGHTINGS = 32
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """Over how many tasks the session spreads a shuffle of ``rows``."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def large_groups(
     rows: DataFrame, by: Sequence[str], large_from: int = LARGE_GROUP_ROWS
 ) -> DataFrame:

@@ -54,7 +54,7 @@ def name_products(products: DataFrame, aisles: DataFrame, departments: DataFrame
 
 
 def lines_with_headers(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Pair each of the ``first_lines`` with every header of its order, or drop it if it has none."""
+    """Pair each of the ``first_lines`` with every header of its order; without one it goes."""
     return reduce_and_join(lines, first_lines, orders.select(*HEADER_COLUMNS), "order_id")
 
 

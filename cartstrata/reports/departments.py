@@ -39,7 +39,7 @@ def aisle_treemap(product_tallies: DataFrame) -> DataFrame:
 
 
 def rollup_depth(levels: int) -> Column:
-    """How many of a rollup's columns a row is grouped by. This tells a subtotal from a null name."""
+    """By how many columns a rollup's row is grouped, which tells a subtotal from a null name."""
     return (levels - F.bit_count(F.grouping_id())).alias("depth")
 
 
@@ -74,7 +74,7 @@ def catalog_tree(enriched: DataFrame) -> DataFrame:
 
 
 def catalog_counts(products: DataFrame, departments: DataFrame, lines: DataFrame) -> DataFrame:
-    """The aisles and products that each department lists, and how many of them were ever ordered."""
+    """The aisles and products that each department lists, and how many were ever ordered."""
     ordered = lines.select("product_id").distinct().withColumn("ordered_id", F.col("product_id"))
     listed = join_on(require(products, "product_id"), ordered, ["product_id"], "left")
     listed = join_on(listed, departments.select(*DEPARTMENTS.fields), ["department_id"], "left")

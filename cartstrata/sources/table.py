@@ -61,6 +61,11 @@ class Commit:
     writes: tuple[Write, ...]
     tag: str | None = None
 
+    @property
+    def fingerprint(self) -> str:
+        """A short text that is equal for two versions only if they consist of the same files."""
+        return hashlib.sha256(" ".join(write.folder for write in self.writes).encode()).hexdigest()
+
 
 class Table:
     """The versions of one declared table. An existing Parquet table can ``seed`` version 0."""
@@ -91,11 +96,6 @@ class Table:
             raise MissingTable(f"{self.path} has not been written")
         return self.spark.read.schema(struct_of(self.spec.columns)).parquet(self._seed)
 
-    def fingerprint(self, version: int) -> str:
-        """A short text that is equal for two versions only if they consist of the same files."""
-        folders = " ".join(write.folder for write in self.commit(version).writes)
-        return hashlib.sha256(folders.encode()).hexdigest()
-
     def written_by(self, commit: Commit) -> DataFrame:
         """The rows that one commit added or updated."""
         return self._current_rows(commit.writes[-1:] if commit.rows_written else ())

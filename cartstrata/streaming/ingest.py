@@ -16,7 +16,7 @@ LANDED_ORDERS = TableSpec(
 def start_order_ingest(
     lake: Lake, raw: RawFolder, files_per_batch: int = 1000, every: str | None = None
 ) -> StreamingQuery:
-    """Append the rows of each new order file exactly once, with its name and the time of loading."""
+    """Append the rows of each new order file exactly once, with its name and the load time."""
     rows = stamp(raw.watch(ORDERS, files_per_batch))
     table = lake.table(LANDED_ORDERS)
     return runner.start(rows, lake, "order-ingest", runner.once(table, table.append), every)

@@ -17,7 +17,7 @@ _MAX_HOT_KEYS = 1000
 class Salting:
     """Over how many state partitions the rows of one key go. Keep it for the life of a checkpoint.
 
-    Any key gets ``salts``, in case it turns out large, and the known ``hot_keys`` get ``hot_salts``.
+    Any key gets ``salts``, in case it turns out large; the known ``hot_keys`` get ``hot_salts``.
     """
 
     salts: int = 4

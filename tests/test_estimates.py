@@ -87,7 +87,8 @@ def test_percentiles_are_values_near_their_rank(spark, data):
 
 
 def test_heavy_products_stand_out_of_a_catalog_larger_than_the_summary(spark):
-    product = F.when(F.col("id") % 3 == 0, -1).when(F.col("id") % 300 == 1, -2).otherwise(F.col("id"))
+    line = F.col("id")
+    product = F.when(line % 3 == 0, -1).when(line % 300 == 1, -2).otherwise(line)
     lines = spark.range(30_000, numPartitions=7).select(product.alias("product_id"))
     assert_rows(heavy_products(lines), [(-1, 10_000, 30_000), (-2, 100, 30_000)])
 
@@ -125,11 +126,12 @@ def test_a_fit_without_a_unique_solution_is_null(spark):
 
 def test_unreadable_numbers_are_the_filled_fields_that_become_null(spark, messy_data):
     fields = {spec.name: spec.fields for spec in BRONZE_TABLES}
-    lines = sql_rows(messy_data, "landed_fields", "SELECT feed, texts, ints, longs, doubles FROM it")
+    select = "SELECT feed, texts, ints, longs, doubles FROM it"
     lost = Counter()
-    for feed, texts, *numbers in lines:
+    for feed, texts, *numbers in sql_rows(messy_data, "landed_fields", select):
         readings = dict(zip((INT, LONG, DOUBLE), numbers, strict=True))
-        for place, (text, (name, kind)) in enumerate(zip(texts, fields[feed].items(), strict=False)):
+        present = zip(texts, fields[feed].items(), strict=False)
+        for place, (text, (name, kind)) in enumerate(present):
             if text is not None and kind in readings and readings[kind][place] is None:
                 lost[feed, name, text] += 1
     expected = [(*field, count) for field, count in lost.items()]

@@ -19,7 +19,8 @@ from cartstrata.plans.sales import SALE_COLUMNS, cleaned_sales
 from tests.support import assert_rows, duck_rows, frame, sql_rows
 
 HISTORY = """
-    SELECT DISTINCT user_id, product_id FROM order_products_prior JOIN basket_orders USING (order_id)
+    SELECT DISTINCT user_id, product_id
+    FROM order_products_prior JOIN basket_orders USING (order_id)
     WHERE user_id IS NOT NULL AND product_id IS NOT NULL
 """
 
@@ -151,7 +152,8 @@ def test_recommendations_hit_about_as_often_as_best_sellers_or_more(spark, mediu
 
 def test_segments_are_tight_and_their_distances_true(spark, medium_data):
     lake = Lake.scratch(spark, medium_data)
-    found = segments.segment(lake, enriched_lines(lake)).toPandas().set_index("user_id").sort_index()
+    found = segments.segment(lake, enriched_lines(lake)).toPandas()
+    found = found.set_index("user_id").sort_index()
     select = "SELECT user_id, department FROM it WHERE user_id NOTNULL AND department NOTNULL"
     lines = pd.DataFrame(sql_rows(medium_data, "enrich_orders", select))
     profiles = pd.crosstab(lines[0], lines[1], normalize="index")

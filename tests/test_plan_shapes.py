@@ -34,7 +34,7 @@ def as_at_scale(spark):
 def lopsided(spark):
     """Half of the rows have key 0."""
     key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 1000)
-    return spark.range(60_000, numPartitions=4).select(key.alias("key"), F.xxhash64("id").alias("x"))
+    return spark.range(60_000, numPartitions=4).select(key, F.xxhash64("id")).toDF("key", "x")
 
 
 def shuffle_keys(plan):

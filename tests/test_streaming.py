@@ -69,7 +69,8 @@ def test_each_order_file_is_ingested_once(spark, lake, tmp_path):
 
 
 def test_matching_keeps_its_waiting_rows_through_crashes(spark, messy_lake, messy_data):
-    feeds = [*map(messy_lake.read, (schemas.PRIOR_LINES, schemas.ORDERS)), matching.heartbeat(spark)]
+    lines, orders = messy_lake.read(schemas.PRIOR_LINES), messy_lake.read(schemas.ORDERS)
+    feeds = [lines, orders, matching.heartbeat(spark)]
     inboxes = [Inbox(feed) for feed in feeds]
     start = partial(matching.start_matching, messy_lake, *(inbox.stream for inbox in inboxes))
     early = F.col(schemas.LOADED_AT) < zoneless(datetime(2024, 1, 1))

@@ -29,7 +29,9 @@ def test_an_unwritten_table_or_version_is_reported(table):
         table.read(2)
 
 
-@pytest.mark.parametrize("schema", ["id long, shelf string", "id int", "id int, shelf string, x int"])
+@pytest.mark.parametrize(
+    "schema", ["id long, shelf string", "id int", "id int, shelf string, extra int"]
+)
 def test_rows_must_have_the_declared_columns(spark, table, schema):
     with pytest.raises(SchemaMismatch):
         table.replace(frame(spark, schema, []))
@@ -63,7 +65,8 @@ def test_a_write_that_fails_midway_leaves_the_last_good_version(spark, table):
 
 def test_merges_and_the_changes_between_their_versions(spark, table):
     first = table.replace(frame(spark, NOTES, [(1, "a"), (1, "b"), (2, "a"), (None, "a")]))
-    table.merge(frame(spark, CHANGES, [(1, "c", "update"), (2, None, "delete"), (3, "a", "insert")]))
+    changes = [(1, "c", "update"), (2, None, "delete"), (3, "a", "insert")]
+    table.merge(frame(spark, CHANGES, changes))
     assert_rows(table.read(), [(1, "c"), (3, "a"), (None, "a")])
     table.append(frame(spark, NOTES, [(2, "back")]))
     last = table.upsert(frame(spark, NOTES, [(None, "z"), (3, "z")]))

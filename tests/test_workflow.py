@@ -142,6 +142,8 @@ def test_a_failed_run_starts_no_later_layer_and_can_be_rolled_back(spark, raw, b
     with pytest.raises(AnalysisException, match="not-delivered"):
         refresh(incomplete, lake, run_id="bad")
     assert lake.read(schemas.CLEAN_SALES).isEmpty()
+    with pytest.raises(MissingTable, match="being refreshed"):
+        publish(lake, Share(spark, f"{lake.root}/share"))
 
     roll_back(lake, "bad")
     assert_rows(golden_rows(lake), golden_rows(built).collect())
