@@ -68,7 +68,7 @@ def _load(arguments: argparse.Namespace) -> dict:
 
 def _stream(arguments: argparse.Namespace) -> None:
     """Keep stored tables current from the Parquet files that arrive in a folder."""
-    lake = _lake(arguments)
+    lake = _lake(arguments, arguments.data)
     table, start = _STREAMS[arguments.name]
     rows = lake.spark.readStream.schema(struct_of(table.columns)).parquet(arguments.inbox)
     start(lake, rows, every=arguments.every).awaitTermination()
@@ -156,6 +156,7 @@ def _parser() -> argparse.ArgumentParser:
     streaming = command("stream", _stream, lake)
     streaming.add_argument("name", choices=_STREAMS)
     streaming.add_argument("--inbox", required=True, help="the folder to watch")
+    streaming.add_argument("--data", help="folder of input tables, for those the lake lacks")
     streaming.add_argument("--every", help="such as '1 minute'; without it, catch up and end")
     command("reconcile", _reconcile, lake)
     command("publish", _publish, lake).add_argument("--share", required=True)

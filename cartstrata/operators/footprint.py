@@ -25,16 +25,19 @@ class Footprint:
         key: Sequence[str],
         broadcast_rows: int = BROADCAST_ROWS,
     ):
-        rows_by_partition = dict(batch.groupBy(partition).count().collect())
+        # As text, any value survives the trip through Python; very early dates would not.
+        self._partition_name = F.col(partition).cast("string")
+        rows_by_partition = dict(batch.groupBy(self._partition_name).count().collect())
         self._batch, self._partition, self._key = batch, partition, key
         self._touched = list(rows_by_partition)
         self._is_small = sum(rows_by_partition.values()) <= broadcast_rows
 
     def candidates(self, stored: DataFrame) -> DataFrame:
         """At least the stored rows that have a key of the batch, found without shuffling any."""
-        partition = F.col(self._partition)
-        touched = partition.isin([value for value in self._touched if value is not None])
-        stored = stored.where(touched | partition.isNull() if None in self._touched else touched)
+        touched = self._partition_name.isin([name for name in self._touched if name is not None])
+        if None in self._touched:
+            touched |= self._partition_name.isNull()
+        stored = stored.where(touched)
         return self._matching(stored, F.broadcast(self._hashes())) if self._is_small else stored
 
     def affected(self, stored: DataFrame) -> DataFrame:

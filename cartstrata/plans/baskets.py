@@ -23,7 +23,7 @@ def first_lines(lines: DataFrame, **aggregates: Column) -> DataFrame:
     Further ``aggregates`` over the competing lines become columns of the result.
     """
     position, flag = F.col("add_to_cart_order"), F.col("reordered")
-    packed = F.shiftleft(position.cast("long"), 32) + (flag.cast("long") + _INT_OFFSET)
+    packed = F.shiftleft(position.cast("long"), 32).bitwiseOR(flag.cast("long") + _INT_OFFSET)
     lowest = lines.groupBy(*LINE_KEY).agg(
         F.min(position).alias("add_to_cart_order"),
         F.min(packed).alias("packed"),

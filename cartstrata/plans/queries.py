@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartstrata.functions.dates import parse_sale_date
-from cartstrata.functions.exact import exact_difference
 from cartstrata.operators.joins import require
 from cartstrata.plans import baskets, sales
 from cartstrata.schemas import ORDERS, PRIOR_LINES
@@ -67,7 +66,7 @@ def revenue_rounding(spark: SparkSession, data_dir: str) -> DataFrame:
         "units_sold",
         unrounded.alias("unrounded_revenue"),
         "revenue",
-        exact_difference(F.col("revenue"), unrounded).alias("rounding"),
+        F.round(F.col("revenue") - unrounded, 8).alias("rounding"),
     )
 
 

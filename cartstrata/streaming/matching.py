@@ -1,6 +1,6 @@
 """Matching a stream of basket lines to a stream of order headers that arrive close in time."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +29,9 @@ MATCHED_LINES = TableSpec(
 
 END_OF_TIME = datetime(9999, 12, 31)
 
+# Spark drops rows from 1970-01-01 or earlier as late, so the join's clock runs 2000 years ahead.
+_CLOCK_AHEAD = timedelta(days=730_485)
+
 
 def heartbeat(spark: SparkSession, delivered_until: datetime = END_OF_TIME) -> DataFrame:
     """A row for the heartbeat stream, saying that both feeds are complete up to a time."""
@@ -83,5 +86,6 @@ def start_matching(
 def _watermarked(rows: DataFrame, heartbeats: DataFrame, lateness: str) -> DataFrame:
     """Heartbeats get a salt that no real row has, so they never match one."""
     beats = heartbeats.withColumns({"order_id": F.lit(0).cast(LONG), SALT: F.lit(-1)})
-    timed = union_all([rows, beats]).withColumn("instant", as_utc_instant(F.col(LOADED_AT)))
+    instant = as_utc_instant(F.col(LOADED_AT) + F.lit(_CLOCK_AHEAD))
+    timed = union_all([rows, beats]).withColumn("instant", instant)
     return timed.withWatermark("instant", lateness)

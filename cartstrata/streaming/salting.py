@@ -26,7 +26,7 @@ class Salting:
 
     @classmethod
     def fitted_to(cls, rows: DataFrame, key: str, large_from: int = LARGE_GROUP_ROWS) -> "Salting":
-        """For a backfill, whose ``rows`` are known beforehand: spread just the largest keys."""
+        """For a replay, whose ``rows`` are known beforehand: spread just the largest keys."""
         large = large_groups(require(rows, key), [key], large_from)
         sizes = dict(large.orderBy(F.desc("estimated_rows")).take(_MAX_HOT_KEYS))
         return cls(1, tuple(sizes), 1 + max(sizes.values(), default=0) // large_from)

@@ -83,7 +83,7 @@ def test_matching_keeps_its_waiting_rows_through_crashes(spark, messy_lake, mess
 
 
 def test_matching_lets_go_of_a_line_once_no_header_can_come(spark, lake):
-    noon = datetime(2024, 5, 1, 12)
+    noon = datetime(1969, 12, 31, 12)
     line = frame(spark, schemas.PRIOR_LINES, [(1, 7, 1, 0, noon)])
     lines, orders = Inbox(line), Inbox(frame(spark, schemas.ORDERS, []))
     beats = Inbox(matching.heartbeat(spark))
