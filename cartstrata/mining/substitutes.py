@@ -40,14 +40,14 @@ def substitutes(
 
     ``switch_rate`` is the share of the product's next visits that went to the substitute, and
     ``stay_rate`` the share that stayed, so the two show where missing reorders go. ``lift`` is the
-    substitute's share of the product's switches over its share of the aisle's other choices; a
-    product that is merely popular has a lift of 1 or less, and is left out.
+    substitute's share of the product's switches over its share of the aisle's other choices: near 1
+    for a replacement that is simply popular, and higher for one that is particular to the product.
     """
     switches = _switches(materialize(successive_choices(lines, orders, products)), min_shoppers)
     ranking = Window.partitionBy("product_id").orderBy(
         F.desc("shopper_count"), F.desc("switch_count"), "substitute_id"
     )
-    ranked = switches.where(F.col("lift") > 1).withColumn("place", F.row_number().over(ranking))
+    ranked = switches.withColumn("place", F.row_number().over(ranking))
     return ranked.where(F.col("place") <= places).select(
         "product_id", "place", *switches.drop("product_id").columns
     )

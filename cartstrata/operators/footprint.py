@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from cartstrata.operators.skew import shuffle_tasks
 
-# A batch of up to this many rows may broadcast one long for each of its keys.
-BROADCAST_ROWS = 2_000_000
+# A batch with up to this many keys may broadcast one long for each.
+BROADCAST_KEYS = 4_000_000
 
 # Unshuffled, every task writes a file to every partition. That is cheaper within either limit.
 _FEW_PARTITIONS = 4
@@ -16,21 +16,22 @@ _FEW_FILES = 256
 
 
 class Footprint:
-    """The partitions and keys that a batch touches. Making one counts the batch by partition."""
+    """The partitions and keys that a batch touches. Making one takes a pass over the batch."""
 
     def __init__(
         self,
         batch: DataFrame,
         partition: str,
         key: Sequence[str],
-        broadcast_rows: int = BROADCAST_ROWS,
+        broadcast_keys: int = BROADCAST_KEYS,
     ):
+        self._batch, self._partition, self._key_hash = batch, partition, F.xxhash64(*key)
         # As text, any value survives the trip through Python; very early dates would not.
         self._partition_name = F.col(partition).cast("string")
-        rows_by_partition = dict(batch.groupBy(self._partition_name).count().collect())
-        self._batch, self._partition, self._key = batch, partition, key
-        self._touched = list(rows_by_partition)
-        self._is_small = sum(rows_by_partition.values()) <= broadcast_rows
+        key_counts = batch.groupBy(self._partition_name).agg(F.count_distinct(self._key_hash))
+        keys_by_partition = dict(key_counts.collect())
+        self._touched = list(keys_by_partition)
+        self._is_small = sum(keys_by_partition.values()) <= broadcast_keys
 
     def candidates(self, stored: DataFrame) -> DataFrame:
         """At least the stored rows that have a key of the batch, found without shuffling any."""
@@ -51,7 +52,7 @@ class Footprint:
         return rows if few else rows.hint("rebalance", self._partition)
 
     def _hashes(self) -> DataFrame:
-        return self._batch.select(F.xxhash64(*self._key).alias("_key_hash")).distinct()
+        return self._batch.select(self._key_hash.alias("_key_hash")).distinct()
 
     def _matching(self, stored: DataFrame, hashes: DataFrame) -> DataFrame:
-        return stored.join(hashes, F.xxhash64(*self._key) == F.col("_key_hash"), "semi")
+        return stored.join(hashes, self._key_hash == F.col("_key_hash"), "semi")

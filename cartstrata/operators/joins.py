@@ -1,7 +1,7 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
-No join here forces a broadcast. Spark broadcasts a side only if its measured size is under
-``spark.sql.autoBroadcastJoinThreshold``, and shuffles both sides otherwise.
+A side is broadcast only behind a check of its size, be it Spark's own or ``broadcast_if_small``.
+Beyond that, both sides are shuffled.
 """
 
 from collections.abc import Iterable, Sequence
@@ -10,6 +10,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_BYTES = 128 * 2**20
+
+# What a field takes in a hash table, apart from the text in it.
+_FIELD_BYTES = 16
+
 
 def join_on(
     left: DataFrame,
@@ -34,6 +39,17 @@ def join_on(
     return left.join(right.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
 
+def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Measure flat ``rows`` of numbers and text, and mark them for a broadcast if they fit.
+
+    Spark's default threshold is far too low where the alternative is to shuffle the largest table.
+    """
+    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
+    row_bytes = sum(texts, F.lit(_FIELD_BYTES * len(rows.columns)))
+    total_bytes = rows.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(rows) if total_bytes <= max_bytes else rows
+
+
 def require(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows that have all ``columns``. Unlike ``dropna``, this reaches the Parquet scan."""
     return rows.where(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))

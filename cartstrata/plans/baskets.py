@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartstrata.operators.joins import join_on, require
+from cartstrata.operators.joins import broadcast_if_small, join_on, require
 from cartstrata.operators.skew import reduce_and_join
 from cartstrata.schemas import AISLES, DEPARTMENTS, ENRICHED_ORDERS, ORDERS, PRIOR_LINES, PRODUCTS
 from cartstrata.sources.lake import Source
@@ -76,4 +76,5 @@ def named_catalog(source: Source) -> DataFrame:
 
 def enriched_lines(source: Source) -> DataFrame:
     """The silver lines of a lake or extract, computed from its bronze tables."""
-    return enrich(source.read(PRIOR_LINES), source.read(ORDERS), named_catalog(source))
+    catalog = broadcast_if_small(named_catalog(source))
+    return enrich(source.read(PRIOR_LINES), source.read(ORDERS), catalog)

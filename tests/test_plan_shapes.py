@@ -6,14 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartstrata.operators.footprint import Footprint
-from cartstrata.operators.joins import join_on
+from cartstrata.operators.joins import broadcast_if_small, join_on
 from cartstrata.operators.skew import gathered_by, large_groups, reduce_and_join
 from cartstrata.plans import baskets, kpis
 from cartstrata.plans.sales import cleaned_sales
 from cartstrata.reports.browse import matching_rows
 from cartstrata.schemas import ORDERS, PRIOR_LINES
 from cartstrata.sources.lake import Extract
-from tests.support import assert_rows, executed_plan, frame, settings
+from tests.support import assert_matches_sql, assert_rows, executed_plan, frame, settings
 
 
 @pytest.fixture(autouse=True)
@@ -80,9 +80,18 @@ def test_ordinary_lines_meet_their_headers_in_one_shuffle_each(spark, small_data
     assert shuffle_keys(executed_plan(lines)) == [{"order_id"}, {"order_id"}]
 
 
-def test_enrichment_forces_no_broadcast_and_reads_only_its_columns(spark, small_data):
+@pytest.mark.parametrize("max_bytes, broadcasts", [(10**6, True), (1000, False)])
+def test_only_a_small_catalog_is_broadcast(spark, small_data, max_bytes, broadcasts):
+    data = Extract(spark, small_data)
+    catalog = broadcast_if_small(baskets.named_catalog(data), max_bytes)
+    enriched = baskets.enrich(data.read(PRIOR_LINES), data.read(ORDERS), catalog)
+    assert ("Broadcast" in executed_plan(enriched)) == broadcasts
+    assert_matches_sql(enriched, "enrich_orders", small_data)
+
+
+def test_enrichment_stays_in_the_jvm_and_reads_only_its_columns(spark, small_data):
     plan = executed_plan(baskets.enriched_lines(Extract(spark, small_data)))
-    assert not re.search("Broadcast|Cartesian|Python|ingestion_date|days_since", plan)
+    assert not re.search("Cartesian|NestedLoop|Python|ingestion_date|days_since", plan)
 
 
 def test_sales_are_filtered_in_the_scan_and_shuffled_once_before_the_totals(spark, small_data):
@@ -101,11 +110,11 @@ def test_a_filter_on_the_set_opens_no_other_partition(messy_lake, tmp_path):
     assert_rows(matching_rows(orders.read(), {"eval_set": "train"}), expected)
 
 
-@pytest.mark.parametrize("broadcast_rows, broadcasts", [(4, True), (3, False)])
-def test_a_batch_broadcasts_its_keys_only_if_it_is_small(spark, broadcast_rows, broadcasts):
+@pytest.mark.parametrize("broadcast_keys, broadcasts", [(3, True), (2, False)])
+def test_a_batch_broadcasts_its_keys_only_if_it_is_small(spark, broadcast_keys, broadcasts):
     schema = "part int, key string"
     batch = frame(spark, schema, [(1, "a"), (1, "a"), (None, None), (3, "new")])
     stored = frame(spark, schema, [(1, "a"), (1, "b"), (2, "c"), (None, None), (None, "d")])
-    affected = Footprint(batch, "part", ["key"], broadcast_rows).affected(stored)
+    affected = Footprint(batch, "part", ["key"], broadcast_keys).affected(stored)
     assert ("Broadcast" in executed_plan(affected)) == broadcasts
     assert_rows(affected, [(1, "a"), (None, None)])
