@@ -1,6 +1,7 @@
 """Merging a batch into a large partitioned table while touching as little of it as possible."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,19 +27,22 @@ class Footprint:
         broadcast_keys: int = BROADCAST_KEYS,
     ):
         self._batch, self._partition, self._key_hash = batch, partition, F.xxhash64(*key)
+        self._broadcast_keys = broadcast_keys
         # As text, any value survives the trip through Python; very early dates would not.
         self._partition_name = F.col(partition).cast("string")
-        key_counts = batch.groupBy(self._partition_name).agg(F.count_distinct(self._key_hash))
-        keys_by_partition = dict(key_counts.collect())
-        self._touched = list(keys_by_partition)
-        self._is_small = sum(keys_by_partition.values()) <= broadcast_keys
+        sizes = batch.groupBy(partition).count().select(self._partition_name, "count")
+        self._touched = dict(sizes.collect())
 
-    def candidates(self, stored: DataFrame) -> DataFrame:
-        """At least the stored rows that have a key of the batch, found without shuffling any."""
+    def in_partitions(self, stored: DataFrame) -> DataFrame:
+        """The stored rows in the partitions that the batch touches; no others are read."""
         touched = self._partition_name.isin([name for name in self._touched if name is not None])
         if None in self._touched:
             touched |= self._partition_name.isNull()
-        stored = stored.where(touched)
+        return stored.where(touched)
+
+    def candidates(self, stored: DataFrame) -> DataFrame:
+        """At least the stored rows that have a key of the batch, found without shuffling any."""
+        stored = self.in_partitions(stored)
         return self._matching(stored, F.broadcast(self._hashes())) if self._is_small else stored
 
     def affected(self, stored: DataFrame) -> DataFrame:
@@ -51,6 +55,11 @@ class Footprint:
         few = len(self._touched) <= max(_FEW_PARTITIONS, _FEW_FILES // shuffle_tasks(rows))
         return rows if few else rows.hint("rebalance", self._partition)
 
+    @cached_property
+    def _is_small(self) -> bool:
+        limit = self._broadcast_keys
+        return sum(self._touched.values()) <= limit or self._hashes().count() <= limit
+
     def _hashes(self) -> DataFrame:
         return self._batch.select(self._key_hash.alias("_key_hash")).distinct()
 

@@ -61,6 +61,11 @@ class Commit:
     writes: tuple[Write, ...]
     tag: str | None = None
 
+    @property
+    def rows_stored(self) -> int:
+        """The rows in the version's files, including those that later merges have replaced."""
+        return sum(write.rows for write in self.writes)
+
     @property
     def fingerprint(self) -> str:
         """A short text that is equal for two versions only if they consist of the same files."""
@@ -100,14 +105,14 @@ class Table:
         """The rows that one commit added or updated."""
         return self._current_rows(commit.writes[-1:] if commit.rows_written else ())
 
-    def changes_between(self, old: Commit, new: Commit) -> tuple[DataFrame, DataFrame]:
-        """The rows to add to, and to take from, the old version to get the new one."""
-        before, later = self._current_rows(old.writes), new.writes[len(old.writes) :]
+    def changes_between(self, old: Commit, new: Commit) -> tuple[DataFrame, DataFrame | None]:
+        """The rows to add to the old version to get the new one, and those to take away, if any."""
+        later = new.writes[len(old.writes) :]
         if old.writes + later != new.writes:
-            return self._current_rows(new.writes), before
+            return self._current_rows(new.writes), self._current_rows(old.writes)
         if not old.writes or not any(write.supersedes for write in later):
-            return self._current_rows(later), before.limit(0)
-        replaced = self._replaced_keys(later)
+            return self._current_rows(later), None
+        before, replaced = self._current_rows(old.writes), self._replaced_keys(later)
         if self.spec.partition_by in self.spec.key:
             before = Footprint(replaced, self.spec.partition_by, self.spec.key).candidates(before)
         removed = join_on(before, replaced, self.spec.key, "semi", match_nulls=True)
@@ -170,8 +175,8 @@ class Table:
     def _base_to_extend(self) -> Commit:
         """Compacts only once the table has doubled, which keeps the cost per row constant."""
         latest = self.create().commit()
-        sizes = [write.rows for write in latest.writes]
-        if len(sizes) >= _COMPACT_FROM_WRITES and sum(sizes) >= 2 * sizes[0]:
+        writes = latest.writes
+        if len(writes) >= _COMPACT_FROM_WRITES and latest.rows_stored >= 2 * writes[0].rows:
             return self.compact()
         return latest
 
