@@ -34,7 +34,7 @@ def join_on(
         right = require(right, *keys)
         if how in ("inner", "semi"):
             left = require(left, *keys)
-    theirs = {key: f"_right_{key}" for key in keys}
+    theirs = {key: unused_name(left, f"right_{key}") for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in theirs.items()]
     return left.join(right.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
@@ -55,6 +55,14 @@ def require(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
 
 
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that no column of ``rows`` has, in any case."""
+    taken, name = {column.lower() for column in rows.columns}, f"_{stem}"
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, by column name; a column that a part lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

@@ -42,12 +42,12 @@ class Folder:
         finally:
             stream.close()
 
-    def write_new(self, name: str, text: str) -> None:
+    def write_new(self, name: str, content: str | bytes) -> None:
         """Make a file appear whole or not at all; an existing file is never replaced."""
         draft, target = self._child(f"{uuid.uuid4().hex}.draft"), self._child(name)
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):
