@@ -5,6 +5,7 @@ the boilerplate one. Blocks that follow each other or share a parent are tied by
 so that a short line or a link inside an article goes with its neighbours.
 """
 
+import math
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -18,6 +19,7 @@ from cartstrata.llm.min_cut import source_side
 # Capacities are whole tenths of a unit of log odds, which keeps the flow exact.
 _SCALE = 10
 _SIBLING_DISTANCE = 2
+_SHARP_CONTRAST = 12
 
 
 def extract_main_text(
@@ -45,18 +47,27 @@ def extract_main_text(
 def main_text(markup: str, weights: BlockWeights = BlockWeights(), smoothness: float = 2.0) -> str:
     """What ``extract_main_text`` gives for one page."""
     page = Page(markup)
-    terminals = [round(_SCALE * score) for score in log_odds(page, weights)]
-    is_content = source_side(terminals, _smoothness_edges(page.blocks, _SCALE * smoothness))
+    scores = log_odds(page, weights)
+    edges = [
+        (a, b, round(_SCALE * smoothness * nearness * _likeness(scores[a], scores[b])))
+        for a, b, nearness in _neighbours(page.blocks)
+    ]
+    is_content = source_side([round(_SCALE * score) for score in scores], edges)
     return "\n\n".join(block.text for block, kept in zip(page.blocks, is_content) if kept)
 
 
-def _smoothness_edges(blocks: list[Block], strength: float) -> Iterator[tuple[int, int, int]]:
+def _neighbours(blocks: list[Block]) -> Iterator[tuple[int, int, float]]:
+    """Each block with the one before it and with its last sibling, and how near these are."""
     last_under = {}
     for number, block in enumerate(blocks):
         if number:
-            nearness = _SIBLING_DISTANCE / max(block.distance, _SIBLING_DISTANCE)
-            yield number - 1, number, round(strength * nearness**2)
+            yield number - 1, number, min(1, _SIBLING_DISTANCE / max(block.distance, 1)) ** 2
         parent = block.element.block.parent
         if (sibling := last_under.get(parent, number)) < number - 1:
-            yield sibling, number, round(strength / 2)
+            yield sibling, number, 0.5
         last_under[parent] = number
+
+
+def _likeness(score: float, other: float) -> float:
+    """Edges fade across a sharp contrast, so that an advert does not drag down the next line."""
+    return math.exp(-(((score - other) / _SHARP_CONTRAST) ** 2))

@@ -25,6 +25,7 @@ _SENTENCE_END = tuple(".!?…:。！？\"”»")
 
 # How much of an element's prose also counts for its parent, in the search for the article.
 _SHARE_PASSED_UP = 0.75
+_PER_SIGN = 3
 
 
 @dataclass(frozen=True)
@@ -60,8 +61,8 @@ def log_odds(page: Page, weights: BlockWeights) -> list[float]:
 
 
 def _name_words(element: Element) -> set[str]:
-    # The id of a heading or section is usually made from its title.
-    titled = element.tag in HEADINGS or element.block.tag in HEADINGS
+    # The id of a heading is usually made from its title.
+    titled = element.block.tag in HEADINGS
     names = ("class", "role", "itemprop") if titled else ("class", "role", "itemprop", "id")
     words = set()
     for name in " ".join(element.attributes.get(name, "") for name in names).split():
@@ -103,28 +104,30 @@ def _furniture(page: Page, words: dict[Element, set[str]]) -> set[Element]:
 
 
 def _article(page: Page, words: dict[Element, set[str]], furniture: set[Element]) -> set[Element]:
-    """The element in which prose is densest, with all below it.
+    """The element in which prose is densest, with all below it and a headline just outside it.
 
-    Where the page declares articles, or else a main element, the choice is among these.
+    Each sign of an article multiplies that density: the tag, a name, and a headline of its own.
     """
     density = _prose(page, furniture, _SHARE_PASSED_UP)
-    choices = [
-        element
-        for element in page.elements
-        if element not in furniture and element.block.tag not in _PROSE_TAGS
-    ]
-
-    def rank(element: Element) -> tuple[bool, bool, float]:
-        is_main = element.tag == "main" or element.attributes.get("role") == "main"
-        is_article = element.tag == "article" and density[element] > 0
+    others = [element for element in page.elements if element not in furniture]
+    headlines = [element for element in others if element.tag == "h1"]
+    headed = {headline.parent for headline in headlines}
+
+    def strength(element: Element) -> tuple[bool, float]:
+        declared = element.tag in ("article", "main")
         named = not _ARTICLE_WORDS.isdisjoint(words.get(element, ()))
-        return is_article, is_main, density[element] * (2 if named else 1)
+        signs = declared + named + (element in headed)
+        return element.tag == "article" and element in headed, density[element] * _PER_SIGN**signs
 
-    best = max(choices, key=rank)
+    best = max((each for each in others if each.block.tag not in _PROSE_TAGS), key=strength)
     article = {best}
+    for headline in headlines:
+        title_box = headline.parent
+        if title_box is best.parent or (title_box.parent is best.parent and best.depth > 1):
+            article.add(headline)
     for element in page.elements:
-        is_companion = element.parent is best.parent and element.tag in ("article", "h1")
-        if element.parent in article or is_companion:
+        is_fellow_article = element.parent is best.parent and element.tag == best.tag == "article"
+        if element.parent in article or is_fellow_article:
             article.add(element)
     return article
 
