@@ -17,8 +17,9 @@ from cartstrata.sources.scratch import materialize
 # With three possible votes each, the rules make at most 3 ** 12 patterns to collect.
 MAX_RULES = 12
 
-# Before seeing any text, a rule counts as right in 70% of 10 votes about either kind of text.
-_PRIOR_ACCURACY, _PRIOR_VOTES = 0.7, 10
+# A rule looks for one kind of fault, so it is expected to pass nearly all good texts and to catch
+# only some bad ones. That belief weighs as much as ten texts of either kind.
+_PRIOR_ON_GOOD, _PRIOR_ON_BAD, _PRIOR_TEXTS = 0.99, 0.3, 10
 _MAX_ITERATIONS, _TOLERANCE = 500, 1e-9
 
 
@@ -109,19 +110,18 @@ def fit_label_model(rows: DataFrame, rules: Sequence[Rule] = RULES) -> LabelMode
     *votes, counts = (column.to_numpy() for column in rows.groupBy(*votes).count().toArrow())
     for_it, against_it = np.equal(votes, 1).astype(float), np.equal(votes, -1).astype(float)
 
-    def accuracy(right: np.ndarray, wrong: np.ndarray, texts: np.ndarray) -> np.ndarray:
-        hits = right @ texts
-        return (hits + _PRIOR_ACCURACY * _PRIOR_VOTES) / (hits + wrong @ texts + _PRIOR_VOTES)
+    def accuracy(right: np.ndarray, wrong: np.ndarray, prior: float) -> np.ndarray:
+        return (right + prior * _PRIOR_TEXTS) / (right + wrong + _PRIOR_TEXTS)
 
-    # The first guess is the verdict of all rules together, which each vote against makes surer.
+    # As a first guess, each vote against a text halves its chance.
     is_good = 0.5 ** against_it.sum(axis=0)
     for _ in range(_MAX_ITERATIONS):
         good, bad = counts * is_good, counts * (1 - is_good)
         model = LabelModel(
             rules,
             (good.sum() + 1) / (counts.sum() + 2),
-            accuracy(for_it, against_it, good),
-            accuracy(against_it, for_it, bad),
+            accuracy(for_it @ good, against_it @ good, _PRIOR_ON_GOOD),
+            accuracy(against_it @ bad, for_it @ bad, _PRIOR_ON_BAD),
         )
         prior, up, down = model.weights()
         before, is_good = is_good, 1 / (1 + np.exp(-(prior + up @ for_it + down @ against_it)))
