@@ -1,5 +1,6 @@
 """Bin packing for one group of items: best fit, then local search by exchanges."""
 
+import random
 from collections import defaultdict
 from itertools import combinations_with_replacement
 
@@ -10,9 +11,8 @@ Hand = tuple[int, ...]
 
 def assign_bins(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """The bin of each item and its offset there. Items of one size take their places in order."""
-    bins = improve(best_fit(sizes.tolist(), capacity), capacity)
     places = []
-    for number, items in enumerate(bins):
+    for number, items in enumerate(fewest_bins(sizes.tolist(), capacity)):
         offset = 0
         for size in items:
             places.append((size, number, offset))
@@ -22,11 +22,24 @@ def assign_bins(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarra
     return assigned[:, 1], assigned[:, 2]
 
 
+def fewest_bins(sizes: list[int], capacity: int) -> list[list[int]]:
+    """The search from best fit by falling size and, unless that cannot be beaten, by mixed size.
+
+    The first start tends to use up the small items that later exchanges would need.
+    """
+    sizes = sorted(sizes, reverse=True)
+    bins = improve(best_fit(sizes, capacity), capacity)
+    if len(bins) * capacity - sum(sizes) < capacity:
+        return bins
+    random.Random(0).shuffle(sizes)
+    return min(bins, improve(best_fit(sizes, capacity), capacity), key=len)
+
+
 def best_fit(sizes: list[int], capacity: int) -> list[list[int]]:
-    """Put each item, the largest first, into the fullest bin that has room for it."""
+    """Put each item in turn into the fullest bin that has room for it."""
     bins, with_room = [], defaultdict(list)
     rooms = 0  # Bit r is set while some bin has exactly r left.
-    for size in sorted(sizes, reverse=True):
+    for size in sizes:
         if enough := rooms >> size:
             room = size + (enough & -enough).bit_length() - 1
             items = with_room[room].pop()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cartstrata.llm import queries
-from cartstrata.llm.bins import best_fit, improve
+from cartstrata.llm.bins import best_fit, fewest_bins, improve
 from cartstrata.llm.packing import pack, sequences, token_pieces
 from cartstrata.llm.tokenizer_files import tokenizer_path
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, rows_of
@@ -66,9 +66,9 @@ def test_the_search_keeps_every_item_and_never_lowers_the_squared_fill(sizes):
 def test_the_search_wins_back_much_of_what_best_fit_wastes():
     chance = random.Random(1)
     sizes = [chance.randint(400, 1000) for _ in range(3000)]
-    least, start = math.ceil(sum(sizes) / 2048), best_fit(sizes, 2048)
-    wasted = len(start) - least
-    assert len(improve(start, 2048)) - least < wasted / 2
+    least = math.ceil(sum(sizes) / 2048)
+    wasted = len(best_fit(sorted(sizes, reverse=True), 2048)) - least
+    assert len(fewest_bins(sizes, 2048)) - least < wasted / 2
 
 
 def test_odd_and_long_texts_come_back_whole_from_their_sequences(spark):
