@@ -21,11 +21,15 @@ from cartstrata.operators.joins import join_on
 from cartstrata.sources.scratch import materialize
 
 _BAD, _GOOD = 0, 1
-_WINDOW_BYTES = 1024
+_WINDOW_BYTES = 512
 # So that a few long texts do not fill a dictionary, each offers it only so many windows.
-_WINDOWS_PER_TEXT = 4
-_DICTIONARY_BYTES = 2**16
-_LEVEL = 3
+_WINDOWS_PER_TEXT = 8
+# A window that shrinks below this share by itself has nothing to teach, yet would fill a dictionary.
+_MIN_TEACHING_RATIO = 0.3
+_DICTIONARY_BYTES = 2**17
+_LEVEL = 5
+# The headers of a frame and its block, which say nothing about the text.
+_FRAME_BYTES = 9
 _RIDGE = 0.03
 
 
@@ -63,9 +67,10 @@ def fit_compression_classifier(
 ) -> CompressionClassifier:
     """Fit on about ``rows_per_label`` texts labelled 1 (good), and as many labelled 0.
 
-    Half of them build the dictionaries, and the other half calibrate the score to the share of
-    good texts among all labels. Copies of a text fall in one half. Null ids and other labels are
-    ignored, and an id counts once for each of its labels. With no labels, every score is 0.5.
+    To calibrate the score, each half of them is compressed with dictionaries of the other half;
+    copies of a text fall in one half. The curve is then moved to the share of good texts among all
+    labels. Null ids and other labels are ignored, and an id counts once for each of its labels.
+    With no labels, every score is 0.5.
     """
     texts = docs.select(F.col(id_column).alias("id"), text_of(text).alias("text"))
     labels = labels.select(F.col(id_column).alias("id"), F.col(label).cast("int").alias("label"))
@@ -76,32 +81,40 @@ def fit_compression_classifier(
     drawn = sample_per_label(labels, "label", counts, "id", rows_per_label).limit(4 * rows_per_label)
     sample = materialize(texts.join(F.broadcast(drawn), "id").dropDuplicates(["id", "label"]))
 
-    calibrates = F.xxhash64("text") % 2 == 0
-    dictionaries = _build_dictionaries(sample.where(~calibrates))
-    sizes = _compressed_sizes(sample, dictionaries, "text")
-    measured = sample.where(calibrates).select(sizes["difference"], sizes["ratio"], "label")
-    measured = np.array(sorted(measured.collect())).reshape(-1, 3)
+    halves = [sample.where(F.pmod(F.xxhash64("text"), 2) == half) for half in (0, 1)]
+    windows = [_chosen_windows(half) for half in halves]
+    measured = []
+    for half, other_windows in zip(halves, reversed(windows)):
+        sizes = _compressed_sizes(half, _dictionaries(other_windows), "text")
+        measured += half.select(sizes["difference"], sizes["ratio"], "label").collect()
+    measured = np.array(sorted(measured)).reshape(-1, 3)
     *weights, intercept = _fit_logistic(measured[:, :2], measured[:, 2])
     good, bad = ((measured[:, 2] == kind).sum() + 1 for kind in (_GOOD, _BAD))
     intercept += np.log((counts.get(_GOOD, 0) + 1) / (counts.get(_BAD, 0) + 1) * bad / good)
-    return CompressionClassifier(dictionaries, *weights, float(intercept))
+    return CompressionClassifier(_dictionaries(windows[0] | windows[1]), *weights, float(intercept))
 
 
-def _build_dictionaries(sample: DataFrame) -> tuple[bytes, bytes]:
+def _chosen_windows(sample: DataFrame) -> set[tuple[int, bytes]]:
+    """A few windows from anywhere in each text, with its label."""
+
     def choose(texts: pa.Array) -> pa.Array:
         windows = [sorted(_windows(text), key=zlib.crc32) for text in _as_bytes(texts)]
         return pa.array([each[:_WINDOWS_PER_TEXT] for each in windows], pa.list_(pa.binary()))
 
     chosen = batch_function(sample.sparkSession, choose, "array<binary>")("text")
-    windows = {_BAD: set(), _GOOD: set()}
-    for label, window in sample.select("label", F.explode(chosen)).collect():
-        windows[label].add(bytes(window))
-    return _dictionary(windows[_BAD]), _dictionary(windows[_GOOD])
+    rows = sample.select("label", chosen).collect()
+    return {(label, bytes(window)) for label, windows in rows for window in windows}
+
+
+def _dictionaries(windows: set[tuple[int, bytes]]) -> tuple[bytes, bytes]:
+    bad, good = ({window for label, window in windows if label == kind} for kind in (_BAD, _GOOD))
+    return _dictionary(bad), _dictionary(good)
 
 
 def _dictionary(windows: set[bytes]) -> bytes:
-    shuffled = sorted(windows, key=lambda window: (zlib.crc32(window[::-1]), window))
-    if sum(map(len, shuffled)) < _DICTIONARY_BYTES // 8:
+    useful = (each for each in windows if len(zlib.compress(each)) > _MIN_TEACHING_RATIO * len(each))
+    shuffled = sorted(useful, key=lambda window: (zlib.crc32(window[::-1]), window))
+    if sum(map(len, shuffled)) < _DICTIONARY_BYTES // 16:
         # Too little to train on; zstandard also takes plain text as a dictionary.
         return b"".join(shuffled)
     # Segments of 256 bytes, rated by the 8-byte strings in them, from all of the windows.
@@ -120,8 +133,8 @@ def _compressed_sizes(docs: DataFrame, dictionaries: tuple[bytes, bytes], text:
     def measure(texts: pa.Array) -> pa.Array:
         texts = _as_bytes(texts)
         bad, good = (
-            np.array([sum(len(compress(window)) for window in _windows(text)) for text in texts])
-            for compress in _compressors(shared.value)
+            np.array([_compressed_size(text, compressor) for text in texts])
+            for compressor in _compressors(shared.value)
         )
         length = np.maximum(list(map(len, texts)), 1)
         return records(difference=(bad - good) / length, ratio=np.minimum(bad, good) / length)
@@ -131,15 +144,19 @@ def _compressed_sizes(docs: DataFrame, dictionaries: tuple[bytes, bytes], text:
 
 
 @lru_cache(maxsize=1)
-def _compressors(dictionaries: tuple[bytes, bytes]) -> list:
+def _compressors(dictionaries: tuple[bytes, bytes]) -> list[zstandard.ZstdCompressor]:
     return [
         zstandard.ZstdCompressor(
             _LEVEL, zstandard.ZstdCompressionDict(dictionary), write_dict_id=False
-        ).compress
+        )
         for dictionary in dictionaries
     ]
 
 
+def _compressed_size(text: bytes, compressor: zstandard.ZstdCompressor) -> int:
+    return sum(len(compressor.compress(window)) - _FRAME_BYTES for window in _windows(text))
+
+
 def _as_bytes(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.large_binary()).to_pylist()
 
