@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartstrata.llm.workers import ship_sources
+from cartstrata.llm.workers import prepare_workers
 
 BATCH_BYTES = 2**19
 
@@ -27,7 +27,7 @@ def batch_function(
     The first column holds texts or bytes, and no nulls. Each call of ``function`` gets at most
     ``batch_bytes`` of them, or a single longer one.
     """
-    ship_sources(spark)
+    prepare_workers(spark)
 
     @F.arrow_udf(returns)
     def in_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartstrata.llm.batches import balanced_slices, ranges
-from cartstrata.llm.workers import ship_sources
+from cartstrata.llm.workers import prepare_workers
 from cartstrata.operators.joins import join_on, union_all
 from cartstrata.sources.scratch import materialize
 
@@ -47,7 +47,7 @@ def near_links(fingerprints: DataFrame, radius: int, max_bucket: int = 4096) ->
     """
     if not 0 <= radius <= MAX_RADIUS or max_bucket < 2**radius:
         raise ValueError(f"radius must be 0 to {MAX_RADIUS}, and max_bucket 2 ** radius at least")
-    ship_sources(fingerprints.sparkSession)
+    prepare_workers(fingerprints.sparkSession)
 
     @F.udf("array<long>", useArrow=True)
     def finer_masks(mask: int) -> list[int]:

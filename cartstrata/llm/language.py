@@ -20,7 +20,7 @@ from cartstrata.llm.batches import (
     with_fields,
 )
 from cartstrata.llm.sampling import sample_per_label
-from cartstrata.llm.workers import ship_sources
+from cartstrata.llm.workers import prepare_workers
 
 UNDETERMINED = "und"
 # Languages times buckets. This bounds what is collected and broadcast: 64 MB of 32-bit floats.
@@ -120,7 +120,7 @@ def fit_language_model(
     ``rows_per_language`` of each language, drawn by a hash of the id. A language that has no text
     with a letter is not learned.
     """
-    ship_sources(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     labelled = docs.select(
         F.col(id_column).alias("id"), F.col(label).cast("string").alias("label"), text_of(text)
     ).toDF("id", "label", "text")

@@ -22,7 +22,7 @@ from cartstrata.llm.bins import assign_bins
 from cartstrata.llm.bpe import ENCODE_BYTES, encoder_for
 from cartstrata.llm.tokenizer_files import share_definition
 from cartstrata.llm.vocabulary import ID_TYPE, check_supported
-from cartstrata.llm.workers import ship_sources
+from cartstrata.llm.workers import prepare_workers
 from cartstrata.operators.joins import unused_name
 from cartstrata.sources.scratch import materialize
 
@@ -62,7 +62,7 @@ def pack(
     place, and pieces of equal length take theirs in the order of id and ``piece``. A null
     ``length`` counts as 0; one that is negative or over ``max_tokens`` is an error.
     """
-    ship_sources(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     group, number = unused_name(pieces, "group"), unused_name(pieces, "number")
     pieces = pieces.drop("sequence_id", "offset")
     placed = pieces.withColumns(dict.fromkeys(("sequence_id", "offset"), F.lit(0).cast("long")))

@@ -26,7 +26,7 @@ from cartstrata.llm.batches import (
 )
 from cartstrata.llm.passages import cut_passages
 from cartstrata.llm.run_index import RunIndex
-from cartstrata.llm.workers import ship_sources
+from cartstrata.llm.workers import prepare_workers
 from cartstrata.operators.joins import join_on, unused_name
 from cartstrata.sources.scratch import materialize, materialize_and_release
 
@@ -54,7 +54,7 @@ def remove_repeats(
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
     spark = docs.sparkSession
-    ship_sources(spark)
+    prepare_workers(spark)
     data = text_of(text).cast("binary")
     texts = docs.select(_digest_of(data).alias("key"), data.alias("data"), F.lit(1).alias("copies"))
     grams = sorted({max(1, min_bytes // 5), max(1, min_bytes * 7 // 8), min_bytes})

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartstrata.llm.cover_tree import CoverTree, DualTreeSearch
-from cartstrata.llm.workers import ship_sources
+from cartstrata.llm.workers import prepare_workers
 from cartstrata.sources.scratch import materialize
 
 # Just under 2 ** 63: no product of two vectors with lesser squared lengths overflows a long.
@@ -43,7 +43,7 @@ def top_k(
     """
     if k < 1:
         raise ValueError("k must be positive")
-    ship_sources(data.sparkSession)
+    prepare_workers(data.sparkSession)
     queries, data = (materialize(_usable(rows, id_column, vector)) for rows in (queries, data))
     query_blocks, data_blocks = (
         max(1, math.ceil(rows.count() / block_rows)) for rows in (queries, data)

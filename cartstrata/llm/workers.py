@@ -1,4 +1,4 @@
-"""Getting this library's code to the Python workers of a session."""
+"""Getting the Python workers of a session ready to run this library's code."""
 
 import io
 import zipfile
@@ -13,9 +13,20 @@ from cartstrata.sources.scratch import scratch_folder
 
 _PACKAGE = "cartstrata"
 _ARCHIVE = "cartstrata-sources.zip"
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def ship_sources(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the code and, unless the session has a limit of its own, keep Arrow batches small.
+
+    Texts fill Spark's default of 64 MB, and every task holds a batch several times outside the heap.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, "3m")
+    _ship_sources(spark)
+
+
+def _ship_sources(spark: SparkSession) -> None:
     """Let executors import the library without having it installed. Only the first call acts."""
     context = spark.sparkContext
     if any(path.endswith(_ARCHIVE) for path in context.listFiles):
