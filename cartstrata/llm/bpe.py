@@ -10,12 +10,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartstrata.llm.batches import batch_function, text_of
+from cartstrata.llm.batches import batch_function, records, text_of, with_fields
 from cartstrata.llm.tokenizer_files import share_definition
 from cartstrata.llm.vocabulary import ID_TYPE, Decoder, Encoder, check_supported
 
 # The larger a batch, the smaller the share of its words that are distinct.
-ENCODE_BYTES = 6 * 2**20
+ENCODE_BYTES = 4 * 2**20
 
 
 def encode(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFrame:
@@ -51,6 +51,20 @@ def decode(rows: DataFrame, tokenizer_file: str, token_ids: str = "token_ids") -
     return rows.withColumn("decoded", decoded(F.coalesce(token_ids, F.lit(b""))))
 
 
+def round_trip(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFrame:
+    """``decode(encode(docs))`` in one Python worker per task, where chaining them takes two."""
+    definition = share_definition(docs.sparkSession, tokenizer_file)
+    check_supported(definition.value)
+
+    def both(texts: pa.Array) -> pa.Array:
+        packed = encoder_for(definition.value).encode(texts)
+        return records(token_ids=packed, decoded=_decoder_for(definition.value).decode(packed))
+
+    returns = "token_ids binary, decoded string"
+    coded = batch_function(docs.sparkSession, both, returns, ENCODE_BYTES)
+    return with_fields(docs, coded(text_of(text)), ["token_ids", "decoded"])
+
+
 def count_ids(token_ids: str = "token_ids") -> Column:
     """How many ids a column of packed ids holds."""
     return (F.octet_length(token_ids) / ID_TYPE.itemsize).cast("long")

@@ -99,8 +99,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids, and of the text that they decode to."""
-    tokenizer = tokenizer_path(WORD_TOKENIZER)
-    docs = bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), tokenizer), tokenizer)
+    docs = bpe.round_trip(read_table(spark, data_dir, "documents"), tokenizer_path(WORD_TOKENIZER))
     return docs.select(
         "doc_id",
         bpe.count_ids().alias("n_tokens"),

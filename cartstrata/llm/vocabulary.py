@@ -93,6 +93,8 @@ class Encoder:
         used = flat_bytes(self._known_words)[1] + flat_bytes(self._known_ids)[1]
         kept = np.searchsorted(used, _MEMO_BYTES, "right") - 1
         self._known_words, self._known_ids = self._known_words[:kept], self._known_ids[:kept]
+        # Arrow's allocator would hold on to several outdated copies of the memo.
+        pa.default_memory_pool().release_unused()
 
     def _encode_words(self, words: list[str]) -> pa.Array:
         # Special tokens and distinct pieces share one numbering, the special ones first.

@@ -62,6 +62,7 @@ def test_ids_and_decoded_texts_equal_the_library(spark, tokenizer_file):
     assert unpacked(in_order(rows, "token_ids")) == expected
     decoded = Tokenizer.from_file(tokenizer_file).decode_batch(expected, skip_special_tokens=False)
     assert in_order(rows, "decoded") == decoded
+    assert bpe.round_trip(documents(spark, TEXTS), tokenizer_file).collect() == rows.collect()
     if tokenizer_file.endswith(queries.BYTE_TOKENIZER):
         assert decoded == [text or "" for text in TEXTS]
 
