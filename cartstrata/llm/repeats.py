@@ -22,6 +22,7 @@ from cartstrata.llm.batches import (
     batch_function,
     flat_bytes,
     offsets_of,
+    records,
     text_of,
 )
 from cartstrata.llm.passages import cut_passages
@@ -33,8 +34,6 @@ from cartstrata.sources.scratch import materialize, materialize_and_release
 # Small indexes stay in the processor's cache. Building one takes about 100 times its size.
 _INDEX_BYTES = 2**18
 _DIGEST_BYTES = 16
-_SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
-_REMAINDER = pa.struct({"spans": _SPANS, "bytes": pa.binary(), "text": pa.string()})
 
 
 def remove_repeats(
@@ -58,17 +57,16 @@ def remove_repeats(
     data = text_of(text).cast("binary")
     texts = docs.select(_digest_of(data).alias("key"), data.alias("data"), F.lit(1).alias("copies"))
     grams = sorted({max(1, min_bytes // 5), max(1, min_bytes * 7 // 8), min_bytes})
-    found = _repeated_spans(texts, min_bytes, grams, max_group_bytes)
+    found = materialize(_repeated_spans(texts, min_bytes, grams, max_group_bytes))
 
     key, spans = unused_name(docs, "key"), unused_name(docs, "spans")
-    found = found.groupBy("key").agg(F.collect_set(F.struct("start", "end"))).toDF(key, spans)
-    marked = join_on(docs.withColumn(key, _digest_of(data)), materialize(found), [key], "left")
-    returns = "spans array<struct<start: int, end: int>>, bytes binary, text string"
+    marked = join_on(docs.withColumn(key, _digest_of(data)), found.toDF(key, spans), [key], "left")
     whole = F.col(spans).isNull()
-    rest = batch_function(spark, _cut_out, returns)(F.when(whole, b"").otherwise(data), spans)
+    cut_out = batch_function(spark, _cut_out, "bytes binary, text string")
+    rest = cut_out(F.when(whole, b"").otherwise(data), spans)
     return marked.withColumns(
         {
-            "removed_spans": rest["spans"],
+            "removed_spans": F.coalesce(spans, F.array()),
             "kept_bytes": F.when(whole, data).otherwise(rest["bytes"]),
             "kept_text": F.when(whole, text_of(text)).otherwise(rest["text"]),
         }
@@ -78,7 +76,7 @@ def remove_repeats(
 def _repeated_spans(
     texts: DataFrame, window: int, grams: Sequence[int], max_group_bytes: int
 ) -> DataFrame:
-    """Rows of ``key``, ``start`` and ``end`` that together cover the repeated windows.
+    """For each ``key`` with repeated windows, the maximal ``spans`` that they cover, in order.
 
     ``texts`` has ``data``, its digest ``key``, and the number of ``copies`` that a row stands for.
     """
@@ -91,14 +89,26 @@ def _repeated_spans(
     if crowded.isEmpty():
         found = _index_and_match(passages, window)
     else:
-        crowds = join_on(passages, crowded, ["anchor"], "semi").select(texts.columns)
-        found = _index_and_match(join_on(passages, crowded, ["anchor"], "anti"), window).union(
-            _repeated_spans(crowds, window, grams[1:], max_group_bytes)
-        )
+        crowds = join_on(passages, crowded, ["anchor"], "semi").select(texts.columns).distinct()
+        in_crowds = materialize(_repeated_spans(crowds, window, grams[1:], max_group_bytes))
+        found = _index_and_match(join_on(passages, crowded, ["anchor"], "anti"), window)
+        found = found.union(in_crowds.select("key", F.inline("spans")))
     found = found.toDF("passage", "from", "to")
     start, end = (F.col("start") + F.col(offset) for offset in ("from", "to"))
-    located = join_on(suspects, found, ["passage"])
-    return located.select("key", start.alias("start"), end.alias("end"))
+    spans = F.sort_array(F.collect_set(F.struct(start.alias("start"), end.alias("end"))))
+    located = join_on(suspects, found, ["passage"]).groupBy("key").agg(spans.alias("spans"))
+    return located.withColumn("spans", _merged(F.col("spans")))
+
+
+def _merged(spans: Column) -> Column:
+    """Join the sorted spans that touch. None lies within another, so only neighbours matter."""
+    firsts = F.filter(spans, lambda span, at: (at == 0) | (span.start > F.get(spans, at - 1).end))
+    lasts = F.filter(
+        spans, lambda span, at: (at == F.size(spans) - 1) | (F.get(spans, at + 1).start > span.end)
+    )
+    return F.zip_with(
+        firsts, lasts, lambda first, last: F.struct(first.start.alias("start"), last.end.alias("end"))
+    )
 
 
 def _suspects(texts: DataFrame, window: int, gram: int) -> DataFrame:
@@ -197,19 +207,13 @@ def _long_matches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
 
 
 def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    remainders = []
-    for data, found in zip(texts.to_pylist(), spans.to_pylist()):
-        runs = []
-        for span in sorted(found or (), key=lambda span: span["start"]):
-            if runs and span["start"] <= runs[-1]["end"]:
-                runs[-1]["end"] = max(runs[-1]["end"], span["end"])
-            else:
-                runs.append(span)
-        cuts = [0, *(offset for run in runs for offset in run.values()), len(data)]
+    kept, readable = [], []
+    for data, runs in zip(texts.to_pylist(), spans.to_pylist()):
+        cuts = [0, *(offset for run in runs or () for offset in run.values()), len(data)]
         parts = [data[start:end] for start, end in zip(cuts[::2], cuts[1::2])]
-        readable = "".join(part.decode(errors="ignore") for part in parts)
-        remainders.append((runs, b"".join(parts), readable))
-    return pa.array(remainders, _REMAINDER)
+        kept.append(b"".join(parts))
+        readable.append("".join(part.decode(errors="ignore") for part in parts))
+    return records(bytes=kept, text=readable)
 
 
 def _digest_of(data: Column) -> Column:
