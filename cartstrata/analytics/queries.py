@@ -1,4 +1,4 @@
-"""The analyses as ready-made queries over a folder of input tables."""
+"""The analyses as ready-made queries over input tables or the layers of a lake."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,90 +7,90 @@ from cartstrata.plans.baskets import enriched_lines
 from cartstrata.plans.kpis import product_tallies
 from cartstrata.plans.sales import cleaned_sales
 from cartstrata.schemas import ORDERS, PRIOR_LINES, TRAIN_LINES
-from cartstrata.sources.lake import Extract, Lake
+from cartstrata.sources.lake import Data, Lake, source_of
 
 
-def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_cube(spark: SparkSession, data: Data) -> DataFrame:
     """The sales measures for every combination of category, segment and month."""
-    return sales.cube(cleaned_sales(Extract(spark, data_dir)))
+    return sales.cube(cleaned_sales(source_of(spark, data)))
 
 
-def sales_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_daily_trend(spark: SparkSession, data: Data) -> DataFrame:
     """Daily revenue per category, with its seven-day total, running total and value a week ago."""
-    return sales.daily_trend(cleaned_sales(Extract(spark, data_dir)))
+    return sales.daily_trend(cleaned_sales(source_of(spark, data)))
 
 
-def discount_band_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+def discount_band_effect(spark: SparkSession, data: Data) -> DataFrame:
     """Units sold and revenue given away in each category's discount bands."""
-    return sales.discount_bands(cleaned_sales(Extract(spark, data_dir)))
+    return sales.discount_bands(cleaned_sales(source_of(spark, data)))
 
 
-def marketing_return_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def marketing_return_by_month(spark: SparkSession, data: Data) -> DataFrame:
     """Revenue per unit of marketing spend for each customer segment and month."""
-    return sales.marketing_return(cleaned_sales(Extract(spark, data_dir)))
+    return sales.marketing_return(cleaned_sales(source_of(spark, data)))
 
 
-def revenue_bridge_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_bridge_by_month(spark: SparkSession, data: Data) -> DataFrame:
     """Each category's monthly change in revenue, split into volume, price and discount effects."""
-    return sales.revenue_bridge(cleaned_sales(Extract(spark, data_dir)))
+    return sales.revenue_bridge(cleaned_sales(source_of(spark, data)))
 
 
-def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_elasticity(spark: SparkSession, data: Data) -> DataFrame:
     """How units sold respond to price, discount and marketing spend in each category."""
-    return sales.elasticities(cleaned_sales(Extract(spark, data_dir)))
+    return sales.elasticities(cleaned_sales(source_of(spark, data)))
 
 
-def approx_sales_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_sales_quantiles(spark: SparkSession, data: Data) -> DataFrame:
     """Estimated percentiles of price and revenue per category, which outliers do not distort."""
-    return sales.estimated_percentiles(cleaned_sales(Extract(spark, data_dir)))
+    return sales.estimated_percentiles(cleaned_sales(source_of(spark, data)))
 
 
-def orders_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_by_weekday_hour(spark: SparkSession, data: Data) -> DataFrame:
     """When shoppers order: lines, orders, shoppers and reorder rate per weekday and hour."""
-    return baskets.weekday_hour_profile(enriched_lines(Extract(spark, data_dir)))
+    return baskets.weekday_hour_profile(enriched_lines(source_of(spark, data)))
 
 
-def basket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def basket_size_distribution(spark: SparkSession, data: Data) -> DataFrame:
     """How many distinct products orders hold."""
-    return baskets.size_distribution(Extract(spark, data_dir).read(PRIOR_LINES))
+    return baskets.size_distribution(source_of(spark, data).read(PRIOR_LINES))
 
 
-def top_products_per_aisle(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products_per_aisle(spark: SparkSession, data: Data) -> DataFrame:
     """The five most ordered products of every department and aisle."""
-    return baskets.top_products(product_tallies(Extract(spark, data_dir)))
+    return baskets.top_products(product_tallies(source_of(spark, data)))
 
 
-def product_volume_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_volume_concentration(spark: SparkSession, data: Data) -> DataFrame:
     """All products ranked by volume, showing how few of them make up most of it."""
-    return baskets.volume_concentration(Extract(spark, data_dir).read(PRIOR_LINES))
+    return baskets.volume_concentration(source_of(spark, data).read(PRIOR_LINES))
 
 
-def reorder_by_cart_position(spark: SparkSession, data_dir: str) -> DataFrame:
+def reorder_by_cart_position(spark: SparkSession, data: Data) -> DataFrame:
     """Whether products put in the cart first are more often reorders."""
-    return baskets.reorders_by_position(Extract(spark, data_dir).read(PRIOR_LINES))
+    return baskets.reorders_by_position(source_of(spark, data).read(PRIOR_LINES))
 
 
-def reorder_prior_vs_train(spark: SparkSession, data_dir: str) -> DataFrame:
+def reorder_prior_vs_train(spark: SparkSession, data: Data) -> DataFrame:
     """Each product's volume and reorder rate in shoppers' latest orders and in earlier ones."""
-    data = Extract(spark, data_dir)
-    return baskets.prior_against_train(data.read(PRIOR_LINES), data.read(TRAIN_LINES))
+    source = source_of(spark, data)
+    return baskets.prior_against_train(source.read(PRIOR_LINES), source.read(TRAIN_LINES))
 
 
-def shopper_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def shopper_profiles(spark: SparkSession, data: Data) -> DataFrame:
     """A summary of each shopper: volume, loyalty, favourite department and ordering rhythm."""
-    data = Extract(spark, data_dir)
-    return shoppers.profiles(enriched_lines(data), data.read(ORDERS))
+    source = source_of(spark, data)
+    return shoppers.profiles(enriched_lines(source), source.read(ORDERS))
 
 
-def loyalty_by_order_number(spark: SparkSession, data_dir: str) -> DataFrame:
+def loyalty_by_order_number(spark: SparkSession, data: Data) -> DataFrame:
     """How many shoppers stay on, and how their reorder rate grows, from the first order onwards."""
-    return shoppers.loyalty_curve(enriched_lines(Extract(spark, data_dir)))
+    return shoppers.loyalty_curve(enriched_lines(source_of(spark, data)))
 
 
-def product_repurchase_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_repurchase_interval(spark: SparkSession, data: Data) -> DataFrame:
     """How many days pass before a shopper buys the same product again."""
-    data = Extract(spark, data_dir)
-    return shoppers.repurchase_intervals(data.read(ORDERS), data.read(PRIOR_LINES))
+    source = source_of(spark, data)
+    return shoppers.repurchase_intervals(source.read(ORDERS), source.read(PRIOR_LINES))
 
 
 def approx_catalog_reach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,6 +100,6 @@ def approx_catalog_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.reach(lake.read(sketches.REACH_SKETCHES))
 
 
-def approx_heavy_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_products(spark: SparkSession, data: Data) -> DataFrame:
     """The products that have at least 0.2% of all basket lines."""
-    return sketches.heavy_products(Extract(spark, data_dir).read(PRIOR_LINES))
+    return sketches.heavy_products(source_of(spark, data).read(PRIOR_LINES))

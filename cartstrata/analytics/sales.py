@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cartstrata.functions.dates import month_of
-from cartstrata.functions.exact import ExactSum, is_finite
+from cartstrata.functions.exact import ExactSum, is_finite, sum_exactly
 from cartstrata.operators.joins import require
 from cartstrata.operators.regression import least_squares
 from cartstrata.operators.sums import add_up
@@ -30,8 +30,8 @@ def cube(sales: DataFrame) -> DataFrame:
 
 def daily_trend(sales: DataFrame) -> DataFrame:
     """Daily revenue per category, with its seven-day total, running total and value a week ago."""
-    days = require(sales, "order_date").groupBy("product_category", "order_date")
-    days = days.agg(*REVENUE.of(F.coalesce("revenue", F.lit(0.0))))
+    days = require(sales, "order_date").withColumn("revenue", F.coalesce("revenue", F.lit(0.0)))
+    days = sum_exactly(days, ["product_category", "order_date"], [REVENUE])
     calendar = Window.partitionBy("product_category").orderBy(F.unix_date("order_date"))
     return days.select(
         "product_category",
@@ -46,13 +46,13 @@ def daily_trend(sales: DataFrame) -> DataFrame:
 def discount_bands(sales: DataFrame, width: int = 10) -> DataFrame:
     """Units and revenue per category and discount band, against the undiscounted sales."""
     discount, units = F.col("discount"), F.col("units_sold")
-    list_revenue = ExactSum("list_revenue")
+    list_revenue = ExactSum("price", times="units_sold")
     band = (F.floor(F.floor(discount) / width) * width).cast("int").alias("band_start")
-    bands = sales.where(discount.between(0, 100)).groupBy("product_category", band)
-    bands = bands.agg(
+    bands = sum_exactly(
+        sales.where(discount.between(0, 100)),
+        ["product_category", band],
+        [list_revenue, REVENUE],
         F.count("*").alias("sale_count"),
-        *list_revenue.of(F.col("price"), times=units),
-        *REVENUE.of(F.col("revenue")),
         F.avg(units).alias("avg_units"),
         F.avg(F.when(discount == 0, units)).alias("undiscounted_units"),
     )
@@ -70,20 +70,15 @@ def discount_bands(sales: DataFrame, width: int = 10) -> DataFrame:
 
 def marketing_return(sales: DataFrame) -> DataFrame:
     """Revenue per unit of marketing spend by segment and month, beside the month before."""
-    spend = ExactSum("spend")
+    spend = ExactSum("marketing_spend")
     months = _with_month(require(sales, "order_date", "discount", "marketing_spend"))
-    months = months.groupBy("customer_segment", "order_month").agg(
-        F.count("*").alias("sale_count"),
-        *spend.of(F.col("marketing_spend")),
-        *REVENUE.of(F.col("revenue")),
+    by = ["customer_segment", "order_month"]
+    months = sum_exactly(months, by, [spend, REVENUE], F.count("*").alias("sale_count")).select(
+        *by, "sale_count", spend.total().alias("total_spend"), REVENUE.total().alias("total_revenue")
     )
-    ratio = F.try_divide(REVENUE.total(), spend.total())
+    ratio = F.try_divide("total_revenue", "total_spend")
     return months.select(
-        "customer_segment",
-        "order_month",
-        "sale_count",
-        spend.total().alias("total_spend"),
-        REVENUE.total().alias("total_revenue"),
+        "*",
         ratio.alias("revenue_per_spend"),
         F.max(ratio).over(_month_before("customer_segment")).alias("previous_revenue_per_spend"),
     )
@@ -96,13 +91,10 @@ def revenue_bridge(sales: DataFrame) -> DataFrame:
     ``price_effect`` the rest of the change in list revenue; both are null after a month of zero
     units. ``discount_effect`` is how much less was given away.
     """
-    listed = ExactSum("listed")
+    listed = ExactSum("price", times="units_sold")
     months = _with_month(require(sales, "order_date", "discount"))
-    months = months.groupBy("product_category", "order_month").agg(
-        F.sum("units_sold").alias("units"),
-        *listed.of(F.col("price"), times=F.col("units_sold")),
-        *REVENUE.of(F.col("revenue")),
-    )
+    by = ["product_category", "order_month"]
+    months = sum_exactly(months, by, [listed, REVENUE], F.sum("units_sold").alias("units"))
     months = months.withColumns({"list_revenue": listed.total(), "revenue": REVENUE.total()})
 
     def before(figure: Column) -> Column:

@@ -84,8 +84,7 @@ def _is_plainly_fine(feed: Feed) -> Column:
 def _fields(feed: Feed) -> Column:
     """The line split as ingest splits it, under positional names that all feeds share."""
     width = max(other.field_count for other in FEEDS.values())
-    padded = F.concat("content", F.lit(feed.separator * (width - feed.field_count)))
-    return F.from_csv(padded, ", ".join(f"f{i} string" for i in range(width)), feed.dialect)
+    return feed.parse(F.col("content"), [f"f{index}" for index in range(width)])
 
 
 def _surplus_fields(feed: Feed) -> Column:

@@ -1,10 +1,10 @@
 """Checks of the sales table."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartstrata.functions.dates import month_of, parse_sale_date
-from cartstrata.functions.exact import as_decimal
+from cartstrata.functions.exact import is_positive, sum_exactly
 from cartstrata.functions.text import fold_label
 from cartstrata.operators.joins import join_on, union_all
 from cartstrata.operators.ordered import values_at_positions
@@ -50,9 +50,7 @@ def split_categories(sales: DataFrame) -> DataFrame:
     Cleaning keeps case, tabs and no-break spaces. Of spellings that differ only in these, the one
     with the most sales is the ``usual_spelling``, and all others are listed.
     """
-    spellings = sales.groupBy("product_category").agg(
-        F.count("*").alias("sale_count"), *REVENUE.of(F.col("revenue"))
-    )
+    spellings = sum_exactly(sales, ["product_category"], [REVENUE], F.count("*").alias("sale_count"))
     spellings = materialize(spellings.withColumn("folded", fold_label(F.col("product_category"))))
     most_sold = F.min_by("product_category", F.struct(-F.col("sale_count"), "product_category"))
     usual = spellings.groupBy("folded").agg(most_sold.alias("usual_spelling"))
@@ -69,11 +67,7 @@ def price_outliers(sales: DataFrame, spreads: int = 3) -> DataFrame:
     by = ["product_category"]
     places = {"lower_quartile": lambda n: n / 4, "upper_quartile": lambda n: 3 * n / 4}
     quartiles = materialize(values_at_positions(sales, by, "price", places))
-
-    def outside(price: Column, lower: Column, upper: Column) -> Column:
-        margin = spreads * (upper - lower)
-        return (price < lower - margin) | (price > upper + margin)
-
-    amounts = [F.col(name) for name in ("price", *places)]
-    is_outlier = F.coalesce(outside(*map(as_decimal, amounts)), outside(*amounts))
+    price, lower, upper = map(F.col, ("price", *places))
+    is_outlier = is_positive([(-1, price), (1 + spreads, lower), (-spreads, upper)])
+    is_outlier |= is_positive([(1, price), (-1 - spreads, upper), (spreads, lower)])
     return join_on(sales.select(*SALE_COLUMNS), quartiles, by, match_nulls=True).where(is_outlier)

@@ -4,31 +4,35 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartstrata import schemas
 from cartstrata.audits.reconcile import reconcile
-from cartstrata.jobs import editing, incremental, tallies
-from cartstrata.jobs.publish import Share, publish
-from cartstrata.jobs.refresh import LAYER_ORDER, refresh, roll_back
-from cartstrata.registry import all_queries
-from cartstrata.schemas import ORDER_EDITS, PRIOR_LINES, SHOP_SALES, struct_of
+from cartstrata.jobs import editing, incremental
+from cartstrata.jobs.publish import publish
+from cartstrata.jobs.refresh import LAYER_ORDER, refresh, roll_back, unused_folders
+from cartstrata.registry import all_queries, runs_on_lake
+from cartstrata.reports.dashboards import dashboard_rows
 from cartstrata.sources.delimited import RawFolder
 from cartstrata.sources.lake import Extract, Lake, Layers
+from cartstrata.sources.share import Share
 from cartstrata.streaming.edits import start_order_edits
-from cartstrata.streaming.layers import start_lines, start_sales
+from cartstrata.streaming.layers import start_arrivals
 from cartstrata.streaming.windows import start_department_windows
 
+
+def _arrivals(bronze: schemas.TableSpec, *wanted: schemas.TableSpec) -> tuple:
+    return bronze, lambda lake, rows, every: start_arrivals(lake, bronze, rows, wanted, every)
+
+
 # For each stream: the table whose rows arrive, and the job that takes them.
 _STREAMS = {
-    "sales": (SHOP_SALES, partial(start_sales, then=[tallies.update_sales_kpi])),
-    "lines": (
-        PRIOR_LINES,
-        partial(start_lines, then=[tallies.update_aisle_kpi, tallies.update_reorder_kpi]),
-    ),
-    "department-windows": (PRIOR_LINES, start_department_windows),
-    "order-edits": (ORDER_EDITS, start_order_edits),
+    "sales": _arrivals(schemas.SHOP_SALES, schemas.SALES_KPI),
+    "orders": _arrivals(schemas.ORDERS),
+    "lines": _arrivals(schemas.PRIOR_LINES, schemas.AISLE_KPI, schemas.REORDER_KPI),
+    "department-windows": (schemas.PRIOR_LINES, start_department_windows),
+    "order-edits": (schemas.ORDER_EDITS, start_order_edits),
 }
 
 
@@ -55,22 +59,21 @@ def _roll_back(arguments: argparse.Namespace) -> dict:
 
 
 def _edit(arguments: argparse.Namespace) -> dict:
-    """Apply the logs of manual edits, and rebuild silver and golden."""
+    """Apply the logs of manual edits, and update silver and golden."""
     return editing.apply_all_edits(_lake(arguments, arguments.data))
 
 
 def _load(arguments: argparse.Namespace) -> dict:
-    """Merge the bronze rows ingested since the last load into the live tables."""
+    """Load the sales, headers and lines ingested since the last load into all layers."""
     lake = _lake(arguments, arguments.data)
-    loads = {"sales": incremental.load_sales(lake), "baskets": incremental.load_baskets(lake)}
-    return {subject: [vars(load) for load in ran] for subject, ran in loads.items()}
+    return incremental.load(lake, lake.seed)
 
 
 def _stream(arguments: argparse.Namespace) -> None:
     """Keep stored tables current from the Parquet files that arrive in a folder."""
     lake = _lake(arguments, arguments.data)
     table, start = _STREAMS[arguments.name]
-    rows = lake.spark.readStream.schema(struct_of(table.columns)).parquet(arguments.inbox)
+    rows = lake.spark.readStream.schema(schemas.struct_of(table.columns)).parquet(arguments.inbox)
     start(lake, rows, every=arguments.every).awaitTermination()
 
 
@@ -80,20 +83,34 @@ def _reconcile(arguments: argparse.Namespace) -> dict:
 
 
 def _publish(arguments: argparse.Namespace) -> dict:
-    """Copy the golden tables to a share."""
+    """Release the golden tables in a share."""
     lake = _lake(arguments)
     return publish(lake, Share(lake.spark, arguments.share))
 
 
 def _query(arguments: argparse.Namespace) -> None:
     """Run a ready-made query, and show its first rows or write them all."""
-    _deliver(all_queries()[arguments.name](_session(), arguments.data), arguments.output)
+    query = all_queries()[arguments.name]
+    if arguments.lake and not runs_on_lake(query):
+        raise SystemExit(f"{arguments.name} needs input tables; give it --data in place of --lake")
+    data = _lake(arguments).last_finished() if arguments.lake else arguments.data
+    _deliver(query(_session(), data), arguments.output)
+
+
+def _dashboards(arguments: argparse.Namespace) -> None:
+    """Build the data of the dashboard pages from the stored silver and golden tables."""
+    _deliver(dashboard_rows(_lake(arguments)), arguments.output)
+
+
+def _unused(arguments: argparse.Namespace) -> list[str]:
+    """List the data folders that only old versions need, so that they can be removed."""
+    return unused_folders(_lake(arguments), arguments.keep_runs)
 
 
 def _sql(arguments: argparse.Namespace) -> None:
     """Run a Spark SQL query over the stored tables, which it knows by their names."""
     lake = _lake(arguments)
-    lake.create_views()
+    lake.last_finished().create_views()
     _deliver(lake.spark.sql(arguments.statement), arguments.output)
 
 
@@ -119,10 +136,11 @@ def _lake(arguments: argparse.Namespace, data_dir: str | None = None) -> Lake:
 
 
 def _parser() -> argparse.ArgumentParser:
-    lake = argparse.ArgumentParser(add_help=False)
-    lake.add_argument("--lake", required=True, help="root folder of the stored tables")
+    layers = argparse.ArgumentParser(add_help=False)
     for layer in LAYER_ORDER:
-        lake.add_argument(f"--{layer}", default=layer, help=f"folder name of the {layer} layer")
+        layers.add_argument(f"--{layer}", default=layer, help=f"folder name of the {layer} layer")
+    lake = argparse.ArgumentParser(add_help=False, parents=[layers])
+    lake.add_argument("--lake", required=True, help="root folder of the stored tables")
     data = argparse.ArgumentParser(add_help=False)
     data.add_argument("--data", required=True, help="folder of input tables, as <name>.parquet")
     output = argparse.ArgumentParser(add_help=False)
@@ -161,7 +179,14 @@ def _parser() -> argparse.ArgumentParser:
     command("reconcile", _reconcile, lake)
     command("publish", _publish, lake).add_argument("--share", required=True)
     command("sql", _sql, lake, output).add_argument("statement")
-    querying = command("query", _query, data, output)
+    command("dashboards", _dashboards, lake, output)
+    command("unused", _unused, lake).add_argument(
+        "--keep-runs", type=int, default=2, help="how many of the latest refreshes stay readable"
+    )
+    querying = command("query", _query, layers, output)
+    either = querying.add_mutually_exclusive_group(required=True)
+    either.add_argument("--data", help="folder of input tables, as <name>.parquet")
+    either.add_argument("--lake", help="stored layers, for a report, analysis or mining query")
     querying.add_argument("name", choices=all_queries(), metavar="name")
     command("list", _list)
     return parser

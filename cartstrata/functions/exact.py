@@ -1,28 +1,32 @@
 """Exact decimal arithmetic on amounts that are stored as doubles.
 
 Summing doubles gives results that depend on the order of the rows, and rounding them misses halves
-(5.025 is stored as 5.02499...). An amount therefore counts as the decimal that it prints as, and
-takes the cheapest of three ways that is right for it:
+(5.025 is stored as 5.02499...). An amount therefore counts as the decimal that it prints as, with
+all its digits, and a result is rounded once. It takes the cheapest way that is right for it:
 
-* An everyday amount is a whole number of cents, and needs only integer arithmetic.
-* A finer or larger one is converted to a decimal of eight places, which is several times slower.
-* From 10^14 up a double no longer holds cents. Such an amount is carried as a plain double, so that
-  it neither fails a job nor vanishes from a total.
+* Whole cents need only integer arithmetic.
+* Doubles do for a rounding or comparison that their error cannot tip.
+* Anything else is worked out in ``longhand.py``, which is far slower.
 """
 
-from pyspark.sql import Column, WindowSpec
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-AMOUNT = T.DecimalType(22, 8)
-AMOUNT_LIMIT = 1e14
-PERCENTAGE = T.DecimalType(14, 8)
-TOTAL = T.DecimalType(38, 8)
+from cartstrata.functions import longhand
+from cartstrata.functions.longhand import DOUBLE_DIGITS, GROUP_DIGITS, term, whole_term
 
 # A long holds the cents of more than 10^13 amounts below this.
 _EVERYDAY_LIMIT = 8192
 # A double holds every whole number below this.
 _WHOLE_LIMIT = 1e15
+# More than the error of a few operations on doubles, relative to the size of their operands.
+_DOUBLE_ERROR = 2e-15
+# Other amounts are summed in groups of digits, 36 digits on either side of the decimal point.
+_SUMMED_DIGITS = 36
+_GROUPS = 2 * _SUMMED_DIGITS // GROUP_DIGITS
 
 
 def is_finite(number: Column) -> Column:
@@ -35,21 +39,25 @@ def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
-def as_decimal(amount: Column) -> Column:
-    """The amount as it prints; null when it is out of range or not finite."""
-    return amount.try_cast(AMOUNT)
-
-
 def discounted_revenue(price: Column, discount_pct: Column, units: Column) -> Column:
     """Price times units less a percentage, rounded to cents with halves away from zero."""
     millionths = _hundredths(price) * units * (10_000 - _hundredths(discount_pct))
     half_beyond = (millionths + 5_000 * F.signum(millionths)).cast("long")
     by_integers = F.when(F.abs(millionths) < _WHOLE_LIMIT, whole_quotient(half_beyond, 10_000))
 
-    list_amount = as_decimal(as_decimal(price) * units)
-    by_decimals = F.round(list_amount * (100 - discount_pct.try_cast(PERCENTAGE))).cast("double")
-    by_doubles = F.round(price * units * (100 - discount_pct))
-    return F.coalesce(by_integers, by_decimals, by_doubles) / 100
+    cents = price * units * (100 - discount_pct)
+    error = F.abs(price * units) * (100 + F.abs(discount_pct)) * _DOUBLE_ERROR
+    is_beyond_digits = ~(is_finite(price) & is_finite(discount_pct))
+    is_clear = is_beyond_digits | (F.abs(cents - F.rint(cents)) + error < 0.5)
+
+    digits, exponent = longhand.printed_digits(price)
+    listed = digits.cast("decimal(17)") * (F.signum(price).cast("long") * units)
+    text = longhand.add(F.array(whole_term(listed, exponent), term(-discount_pct, listed, exponent - 2)))
+    in_longhand = F.when(F.abs(cents) < 1e37, text.cast("decimal(38,2)").cast("double"))
+    otherwise = F.when(is_clear, F.rint(cents) / 100 + 0.0).when(
+        ~is_clear, F.coalesce(in_longhand, text.cast("double"))
+    )
+    return F.coalesce(by_integers / 100, otherwise)
 
 
 def rounded_ratio(total: Column, count: Column, places: int) -> Column:
@@ -58,58 +66,88 @@ def rounded_ratio(total: Column, count: Column, places: int) -> Column:
     The quotient is cut, not rounded, one digit further on, so that it is only rounded once.
     """
     scale = 10 ** (places + 1)
-    cut = whole_quotient(total.cast(TOTAL) * scale, F.nullif(count, F.lit(0)))
+    cut = whole_quotient(total.cast("decimal(38,8)") * scale, F.nullif(count, F.lit(0)))
     return F.round(cut, -1) / scale
 
 
-def exact_difference(left: Column, right: Column) -> Column:
-    """``left - right`` without binary rounding noise, as a double."""
-    return F.coalesce((as_decimal(left) - as_decimal(right)).cast("double"), left - right)
+def exact_combination(weighted: Sequence[tuple[int, Column]]) -> Column:
+    """The sum of amounts times whole weights, without binary rounding noise, as a double."""
+    rough = sum(weight * amount for weight, amount in weighted)
+    text = longhand.add(F.array(*(term(amount, weight) for weight, amount in weighted)))
+    return F.when(is_finite(rough), text.cast("double")).otherwise(rough)
+
+
+def is_positive(weighted: Sequence[tuple[int, Column]]) -> Column:
+    """Whether ``exact_combination`` is above zero. Doubles can tell unless it is very near."""
+    rough = sum(weight * amount for weight, amount in weighted)
+    error = sum(F.abs(weight * amount) for weight, amount in weighted) * _DOUBLE_ERROR
+    cents = sum(weight * _hundredths(amount).cast("long") for weight, amount in weighted)
+    near = F.coalesce(cents, exact_combination(weighted))
+    return F.when(F.abs(rough) > error, rough).otherwise(near) > 0
 
 
 class ExactSum:
-    """The sum of an amount, held in three columns that can be stored and summed again."""
+    """The sum of a column of amounts, each ``times`` a whole number, in columns that add up again.
+
+    Amounts under 1e-20 or from 1e36 up, which no money comes near, are added to each other as
+    doubles first, so that they neither fail a job nor vanish from a total.
+    """
 
-    def __init__(self, name: str):
+    def __init__(self, amount: str, times: str | None = None):
+        self._amount, self._times = amount, times
         self.columns = {
-            f"{name}_cents": T.LongType(),
-            f"{name}_decimal": TOTAL,
-            f"{name}_oversize": T.DoubleType(),
+            f"{amount}_cents": T.LongType(),
+            f"{amount}_extreme": T.DoubleType(),
+            **{f"{amount}_digits{group}": T.LongType() for group in range(_GROUPS)},
         }
 
-    def of(self, amount: Column, times: Column | int = 1) -> list[Column]:
-        """The aggregates that fill the columns with the sum of ``amount`` by a whole ``times``."""
-        cents = _hundredths(amount) * times
-        cents = F.when(F.abs(cents) < 100 * _EVERYDAY_LIMIT, cents.cast("long"))
-        parts = [
-            cents,
-            F.when(cents.isNull(), as_decimal(amount) * times),
-            F.when(F.abs(amount) >= AMOUNT_LIMIT, amount * times),
-        ]
-        return [
-            F.sum(part).cast(kind).alias(name)
-            for part, (name, kind) in zip(parts, self.columns.items(), strict=True)
+    def parts(self) -> dict[str, Column]:
+        """What a row gives to the sum: its cents, an extreme amount, or else its digits."""
+        amount, factor = F.col(self._amount), F.expr(self._times or "1")
+        cents = _hundredths(amount) * factor
+        is_everyday = (F.abs(cents) < 100 * _EVERYDAY_LIMIT).eqNullSafe(True)
+        fits = (F.abs(amount) >= 1e-20) & (F.abs(amount * factor) < 10.0**_SUMMED_DIGITS)
+        return {
+            f"_{self._amount}_cents": F.when(is_everyday, cents.cast("long")),
+            f"_{self._amount}_extreme": F.when(~is_everyday & ~fits, amount * factor),
+            f"_{self._amount}_digits": F.when(~is_everyday & fits, _fixed_point_digits(amount)),
+        }
+
+    def aggregates(self) -> list[Column]:
+        """The sums of the ``parts`` that fill the columns."""
+        cents, extreme, digits = (f"_{self._amount}_{part}" for part in ("cents", "extreme", "digits"))
+        factor, base = f"if({self._amount} < 0, -1L, 1L) * {self._times or 1}", 10**GROUP_DIGITS
+        groups = [
+            f"(substr({digits}, {-GROUP_DIGITS * (group + 1)}, {GROUP_DIGITS})::long * {factor})"
+            for group in range(_GROUPS)
         ]
+        if self._times:
+            # Carrying once keeps large factors from overflowing the sums.
+            rests = [*(f"{group} % {base}" for group in groups[:-1]), groups[-1]]
+            carries = ["0", *(f"{group} div {base}" for group in groups[:-1])]
+            groups = list(map("{} + {}".format, rests, carries))
+        named = zip([cents, extreme, *groups], self.columns, strict=True)
+        return [F.expr(f"sum({part}) AS {name}") for part, name in named]
 
     def total(self, over: WindowSpec | None = None) -> Column:
         """The sum, or that of all sums in a window, as a double; null if no amount went into it."""
-        exact, oversize = self._parts()
-        if over is not None:
-            exact, oversize = F.sum(exact).over(over), F.sum(oversize).over(over)
-        return _sum_of_present(exact.cast("double"), oversize)
+        sums = [F.col(name) if over is None else F.sum(name).over(over) for name in self.columns]
+        return _by_parts(sums, _in_units(sums[0]).cast("double"), _text_of(sums).cast("double"))
 
     def mean(self, count: Column) -> Column:
         """The sum divided by ``count``, rounded to cents."""
-        exact, oversize = self._parts()
-        return F.when(oversize.isNull(), rounded_ratio(exact, count, 2)).otherwise(
-            F.round(F.try_divide(self.total(), count), 2)
-        )
+        sums = list(map(F.col, self.columns))
+        mean = F.transform(F.array(_text_of(sums)), lambda text: _mean_of(text, count))[0]
+        return _by_parts(sums, rounded_ratio(_in_units(sums[0]), count, 2), mean)
+
 
-    def _parts(self) -> tuple[Column, Column]:
-        cents, decimal, oversize = map(F.col, self.columns)
-        # With digits to spare, Spark does not give up a decimal place to make room for the sum.
-        exact = _sum_of_present(cents.cast("decimal(20,0)") / 100, decimal.cast("decimal(36,8)"))
-        return exact, oversize
+def sum_exactly(
+    rows: DataFrame, by: Sequence[Column | str], sums: Sequence[ExactSum], *others: Column
+) -> DataFrame:
+    """Group ``rows`` and fill the columns of the ``sums``, after any ``others`` aggregates."""
+    parts = {name: part for each in sums for name, part in each.parts().items()}
+    aggregates = [aggregate for each in sums for aggregate in each.aggregates()]
+    return rows.withColumns(parts).groupBy(*by).agg(*others, *aggregates)
 
 
 def _hundredths(amount: Column) -> Column:
@@ -118,5 +156,38 @@ def _hundredths(amount: Column) -> Column:
     return F.when((whole / 100 == amount) & (F.abs(whole) < _WHOLE_LIMIT), whole)
 
 
-def _sum_of_present(left: Column, right: Column) -> Column:
-    return F.coalesce(left + right, left, right)
+def _fixed_point_digits(amount: Column) -> Column:
+    cents = F.abs(_hundredths(amount)).cast("long").cast("string")
+    digits, exponent = longhand.printed_digits(amount)
+    leading_zeros = F.repeat(F.lit("0"), _SUMMED_DIGITS - DOUBLE_DIGITS - exponent)
+    aligned = F.coalesce(F.lpad(cents, _SUMMED_DIGITS + 2, "0"), F.concat(leading_zeros, digits))
+    return F.rpad(aligned, 2 * _SUMMED_DIGITS, "0")
+
+
+def _in_units(cents: Column) -> Column:
+    return cents.cast("decimal(20)") / 100
+
+
+def _by_parts(sums: Sequence[Column], of_cents: Column, in_longhand: Column) -> Column:
+    _, extreme, lowest_group, *_ = sums
+    only_cents = extreme.isNull() & lowest_group.isNull()
+    return F.when(only_cents, of_cents).when(~is_finite(extreme), extreme).otherwise(in_longhand)
+
+
+def _text_of(sums: Sequence[Column]) -> Column:
+    cents, extreme, *groups = sums
+    zero = F.lit(0)
+    terms = F.transform(
+        F.array(*groups),
+        lambda group, at: whole_term(F.coalesce(group, zero), at * GROUP_DIGITS - _SUMMED_DIGITS),
+    )
+    others = F.array(whole_term(F.coalesce(cents, zero), -2), term(F.coalesce(extreme, zero)))
+    return longhand.add(F.concat(terms, others))
+
+
+def _mean_of(total: Column, count: Column) -> Column:
+    """Digits beyond the third decimal cannot change a mean in cents."""
+    mills = F.regexp_replace(total, r"\.(...).*", "$1").try_cast("decimal(32)")
+    cut = F.try_divide(mills - F.try_mod(mills, count), count).cast("decimal(32)")
+    rounded = F.concat(F.round(cut, -1).cast("string"), F.lit("e-3")).cast("double")
+    return F.coalesce(rounded, F.try_divide(total.cast("double"), count))

@@ -7,37 +7,49 @@ from pyspark.sql import functions as F
 
 from cartstrata.jobs.parallel import for_each
 from cartstrata.plans import kpis
-from cartstrata.plans.baskets import enriched_lines
-from cartstrata.plans.sales import cleaned_sales
+from cartstrata.plans.baskets import lines_to_store
+from cartstrata.plans.sales import sales_to_store
 from cartstrata.schemas import (
     AISLE_KPI,
+    CATALOG_TABLES,
     CLEAN_SALES,
     ENRICHED_ORDERS,
+    ORDERS,
+    PRIOR_LINES,
     REORDER_KPI,
     SALES_KPI,
+    SHOP_SALES,
     TableSpec,
 )
-from cartstrata.sources.lake import Lake
+from cartstrata.sources.lake import Lake, Snapshot
+
+INPUTS = {
+    CLEAN_SALES: (SHOP_SALES,),
+    ENRICHED_ORDERS: (PRIOR_LINES, ORDERS, *CATALOG_TABLES),
+    SALES_KPI: (CLEAN_SALES,),
+    AISLE_KPI: (ENRICHED_ORDERS,),
+    REORDER_KPI: (ENRICHED_ORDERS,),
+}
 
 
-def _sales_kpi(lake: Lake) -> DataFrame:
-    rows = kpis.sales_by_category(lake.read(CLEAN_SALES))
+def _sales_kpi(inputs: Snapshot) -> DataFrame:
+    rows = kpis.sales_by_category(inputs.read(CLEAN_SALES))
     return rows.orderBy(F.desc("total_revenue"), *SALES_KPI.key)
 
 
-def _aisle_kpi(lake: Lake) -> DataFrame:
-    rows = kpis.orders_by_aisle(lake.read(ENRICHED_ORDERS))
+def _aisle_kpi(inputs: Snapshot) -> DataFrame:
+    rows = kpis.orders_by_aisle(inputs.read(ENRICHED_ORDERS))
     return rows.orderBy(F.desc("line_count"), *AISLE_KPI.key)
 
 
-def _reorder_kpi(lake: Lake) -> DataFrame:
-    rows = kpis.reorder_rates(kpis.reorder_tallies(lake.read(ENRICHED_ORDERS)))
+def _reorder_kpi(inputs: Snapshot) -> DataFrame:
+    rows = kpis.reorder_rates(kpis.reorder_tallies(inputs.read(ENRICHED_ORDERS)))
     return rows.orderBy(F.desc("reorder_rate"), *REORDER_KPI.key)
 
 
-_DEFINITIONS: dict[TableSpec, Callable[[Lake], DataFrame]] = {
-    CLEAN_SALES: cleaned_sales,
-    ENRICHED_ORDERS: enriched_lines,
+_DEFINITIONS: dict[TableSpec, Callable[[Snapshot], DataFrame]] = {
+    CLEAN_SALES: sales_to_store,
+    ENRICHED_ORDERS: lines_to_store,
     SALES_KPI: _sales_kpi,
     AISLE_KPI: _aisle_kpi,
     REORDER_KPI: _reorder_kpi,
@@ -45,8 +57,12 @@ _DEFINITIONS: dict[TableSpec, Callable[[Lake], DataFrame]] = {
 
 
 def build_table(lake: Lake, table: TableSpec) -> int:
-    """Replace a silver or golden table and return the number of rows written."""
-    return lake.table(table).replace(_DEFINITIONS[table](lake)).rows_written
+    """Replace a silver or golden table and return the number of rows written.
+
+    The commit notes the version of each input, which is where later merges go on from.
+    """
+    inputs = lake.snapshot(INPUTS[table])
+    return lake.table(table).replace(_DEFINITIONS[table](inputs), inputs.versions).rows_written
 
 
 def build_tables(lake: Lake, tables: Sequence[TableSpec]) -> dict[str, int]:

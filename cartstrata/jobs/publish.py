@@ -1,14 +1,12 @@
 """Sharing golden tables with outside readers, who get a folder of their own and not the lake."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartstrata.functions.dates import quarter_of
 from cartstrata.jobs.parallel import for_each
-from cartstrata.jobs.refresh import awaits_refresh
 from cartstrata.operators.edits import change_feed
 from cartstrata.operators.sums import add_up
 from cartstrata.plans import kpis
@@ -26,7 +24,7 @@ from cartstrata.schemas import (
     TableSpec,
 )
 from cartstrata.sources.lake import Lake
-from cartstrata.sources.table import MissingTable, Table
+from cartstrata.sources.share import Entry, Share
 
 REORDER_CHANGES = TableSpec(
     "golden",
@@ -49,56 +47,49 @@ SALES_KPI_HISTORY = TableSpec(
 )
 
 
-@dataclass(frozen=True)
-class Share:
-    """A folder of published tables, each with all the versions ever published."""
-
-    spark: SparkSession
-    root: str
-
-    def table(self, spec: TableSpec) -> Table:
-        if spec.layer != "golden":
-            raise ValueError(f"{spec.name} is a {spec.layer} table; only golden ones are shared")
-        return Table(self.spark, f"{self.root}/{spec.name}", spec)
-
-    def create_views(self, tables: Sequence[TableSpec] = GOLDEN_TABLES) -> None:
-        """Let this session's SQL read the latest published version of each table by its name."""
-        for spec in tables:
-            self.table(spec).read().createOrReplaceTempView(spec.name)
-
-
 def publish(
     lake: Lake, share: Share, tables: Sequence[TableSpec] = GOLDEN_TABLES
 ) -> dict[str, str]:
-    """Copy the golden tables to the share; return 'added' or 'skipped' by table name.
+    """Release the golden tables together; return 'added' or 'skipped' by table name.
 
-    A table is skipped if the share already ends with the very version that the lake holds.
+    A table is skipped if the current release has the very version that the lake holds. If all are,
+    no release is made.
     """
+    if staged := stage_changed(lake, share, tables):
+        share.release(staged)
+    return {spec.name: "added" if spec.name in staged else "skipped" for spec in tables}
+
+
+def stage_changed(lake: Lake, share: Share, tables: Sequence[TableSpec]) -> dict[str, Entry]:
+    """The first half of ``publish``, which readers of the share do not notice."""
+    lake.require_no_refresh()
+    published = {name: entry["source"] for name, entry in share.entries().items()}
+    commits = {spec: lake.table(spec).commit() for spec in tables}
+
+    def stage(spec: TableSpec) -> tuple[str, Entry]:
+        rows = lake.table(spec).read(commits[spec].version)
+        return spec.name, share.stage(spec, rows, commits[spec].fingerprint)
+
+    changed = [spec for spec in tables if published.get(spec.name) != commits[spec].fingerprint]
+    return dict(for_each(lake.spark, changed, stage))
 
-    def publish_table(spec: TableSpec) -> tuple[str, str]:
-        golden, shared = lake.table(spec), share.table(spec)
-        latest = golden.commit()
-        if awaits_refresh(latest):
-            raise MissingTable(f"{spec.name} is being refreshed; finish that run or roll it back")
-        if shared.commit().tag == latest.fingerprint:
-            return spec.name, "skipped"
-        shared.replace(golden.read(latest.version), tag=latest.fingerprint)
-        return spec.name, "added"
 
-    return dict(for_each(lake.spark, tables, publish_table))
+def publish_rows(share: Share, spec: TableSpec, rows: DataFrame) -> int:
+    """Make a release in which ``rows`` are one of the tables, and return its number."""
+    return share.release({spec.name: share.stage(spec, rows)})
 
 
-def publish_reorder_changes(share: Share, old_version: int, new_version: int) -> int:
-    """Write what changed between two published versions of the reorder table; return the count."""
-    shared = share.table(REORDER_KPI)
-    changes = change_feed(shared.read(old_version), shared.read(new_version), REORDER_KPI.key)
-    return share.table(REORDER_CHANGES).replace(changes).rows_written
+def publish_reorder_changes(share: Share, old_release: int, new_release: int) -> int:
+    """Release what changed in the reorder table between two earlier releases."""
+    old, new = (share.open(release)[REORDER_KPI.name] for release in (old_release, new_release))
+    return publish_rows(share, REORDER_CHANGES, change_feed(old, new, REORDER_KPI.key))
 
 
 def publish_sales_history(lake: Lake, share: Share) -> int:
-    """Write the quarterly states of the sales KPI, one partition each; return the row count."""
-    history = sales_kpi_by_load_quarter(lake.read(SHOP_SALES))
-    return share.table(SALES_KPI_HISTORY).replace(history).rows_written
+    """Store the quarterly states of the sales KPI, one partition each, and release them."""
+    history = lake.table(SALES_KPI_HISTORY)
+    history.replace(sales_kpi_by_load_quarter(lake.read(SHOP_SALES)))
+    return publish_rows(share, SALES_KPI_HISTORY, history.read())
 
 
 def sales_kpi_by_load_quarter(bronze: DataFrame) -> DataFrame:

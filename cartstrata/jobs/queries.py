@@ -3,6 +3,7 @@
 Each one runs its job in a scratch lake and returns what a reader of the stored result finds.
 """
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,14 +13,14 @@ from cartstrata import schemas
 from cartstrata.jobs import editing, incremental, publish, refresh
 from cartstrata.jobs.build import build_tables
 from cartstrata.jobs.ingest import ingest_tables
-from cartstrata.jobs.live import LIVE_LINES
 from cartstrata.jobs.tallies import MONTHLY_SALES
-from cartstrata.operators.edits import apply_keyed_edits
+from cartstrata.operators.edits import mark_keyed_edits
 from cartstrata.operators.joins import union_all
 from cartstrata.plans.kpis import product_tallies, reorder_rates
 from cartstrata.sources.lake import Extract, Lake
 from cartstrata.sources.landing import restore_to_scratch
 from cartstrata.sources.scratch import scratch_folder
+from cartstrata.sources.share import Share
 
 LOAD_CUTS = (datetime(2024, 1, 1), datetime(2024, 10, 1))
 
@@ -70,7 +71,7 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the workflow from the delivered files to the golden tables, and list the golden rows."""
     lake = Lake.scratch(spark)
     refresh.refresh(restore_to_scratch(Extract(spark, data_dir)), lake)
-    return refresh.golden_rows(lake)
+    return refresh.golden_rows(lake.read)
 
 
 def resume_refresh_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,12 +83,13 @@ def resume_refresh_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roll_back_stopped_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give up a second run that stopped after bronze, and list the golden rows that come back."""
+    """Give up a second run that was given the wrong lines, and list the golden rows that return."""
     lake, raw = Lake.scratch(spark), restore_to_scratch(Extract(spark, data_dir))
     refresh.refresh(raw, lake)
-    refresh.refresh(raw, lake, run_id="abandoned", through="bronze")
+    mixed_up = replace(raw, locations={schemas.PRIOR_LINES.name: f"feed={schemas.TRAIN_LINES.name}"})
+    refresh.refresh(mixed_up, lake, run_id="abandoned", through="silver")
     refresh.roll_back(lake, "abandoned")
-    return refresh.golden_rows(lake)
+    return refresh.golden_rows(lake.read)
 
 
 def publish_golden_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,6 +112,29 @@ def publish_golden_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(outcomes)
 
 
+def share_with_outside_reader(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make two releases, the second after a stop, and list what an outsider finds in the share."""
+    lake, share = Lake.scratch(spark, data_dir), _new_share(spark)
+    outsider = Share(spark, share.root)
+
+    def build(until: datetime | None) -> None:
+        incremental.take_in(lake, lake.seed, until)
+        build_tables(lake, [*schemas.SILVER_TABLES, *schemas.GOLDEN_TABLES])
+
+    def reading(name: str, release: int | None = None) -> DataFrame:
+        tables = outsider.open(release)
+        rows = refresh.golden_rows(lambda spec: tables[spec.name])
+        return rows.select(F.lit(name).alias("reading"), "*")
+
+    build(until=LOAD_CUTS[-1])
+    publish.publish(lake, share)
+    build(until=None)
+    publish.stage_changed(lake, share, schemas.GOLDEN_TABLES[:-1])
+    after_stop = reading("after_stop")
+    publish.publish(lake, share)
+    return union_all([after_stop, reading("current"), reading("previous", release=1)])
+
+
 def row_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver and golden, and list the number of rows that each write reported."""
     lake = Lake.scratch(spark, data_dir)
@@ -122,7 +147,7 @@ def shared_sales_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, share = Lake.scratch(spark, data_dir), _new_share(spark)
     build_tables(lake, [schemas.CLEAN_SALES, schemas.SALES_KPI])
     publish.publish(lake, share, [schemas.SALES_KPI])
-    share.create_views([schemas.SALES_KPI])
+    share.create_views()
     return spark.sql("SELECT * FROM kpi_sales_by_category")
 
 
@@ -140,7 +165,7 @@ def merge_order_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the log of upserts and deletes into the orders; the latest edit of an order wins."""
     lake = Lake.scratch(spark, data_dir)
     editing.edit_orders(lake)
-    return editing.flag_edited(lake.read(schemas.ORDERS))
+    return editing.flag_edited(lake.table(schemas.ORDERS).stored())
 
 
 def apply_sale_edits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,33 +199,36 @@ def kpi_sales_after_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_reorder_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share the reorder KPI before and after the order edits, and the rows that differ."""
     lake, share = Lake.scratch(spark, data_dir), _new_share(spark)
-    shared = share.table(schemas.REORDER_KPI)
-    old = shared.replace(reorder_rates(product_tallies(lake)))
+    old = publish.publish_rows(share, schemas.REORDER_KPI, reorder_rates(product_tallies(lake)))
     editing.edit_orders(lake)
-    new = shared.replace(reorder_rates(product_tallies(lake)))
-    publish.publish_reorder_changes(share, old.version, new.version)
-    return share.table(publish.REORDER_CHANGES).read()
+    new = publish.publish_rows(share, schemas.REORDER_KPI, reorder_rates(product_tallies(lake)))
+    publish.publish_reorder_changes(share, old, new)
+    return share.open()[publish.REORDER_CHANGES.name]
 
 
 def kpi_sales_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share the sales KPI as it stood after each quarter of loads."""
     share = _new_share(spark)
     publish.publish_sales_history(Lake.scratch(spark, data_dir), share)
-    return share.table(publish.SALES_KPI_HISTORY).read()
+    return share.open()[publish.SALES_KPI_HISTORY.name]
 
 
 def incremental_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load sales in three steps, and show the monthly totals with late rows in their own month."""
     lake = Lake.scratch(spark, data_dir)
-    incremental.load_sales(lake, LOAD_CUTS)
+    for until in (*LOAD_CUTS, None):
+        incremental.load(lake, lake.seed, until, [schemas.SHOP_SALES], [MONTHLY_SALES])
     return lake.read(MONTHLY_SALES)
 
 
 def incremental_order_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich basket lines in three steps; those whose header never came are shown as waiting."""
     lake = Lake.scratch(spark, data_dir)
-    incremental.load_baskets(lake, LOAD_CUTS)
-    return lake.read(LIVE_LINES).select("status", *schemas.ENRICHED_ORDERS.columns)
+    silver = schemas.ENRICHED_ORDERS
+    for until in (*LOAD_CUTS, None):
+        incremental.load(lake, lake.seed, until, [schemas.ORDERS, schemas.PRIOR_LINES], [silver])
+    status = F.when(F.col("has_header"), "enriched").otherwise("waiting")
+    return lake.table(silver).stored().select(status.alias("status"), *silver.columns)
 
 
 def _ingested(spark: SparkSession, data_dir: str, *tables: schemas.TableSpec) -> Lake:
@@ -219,8 +247,8 @@ def _built(spark: SparkSession, data_dir: str, *tables: schemas.TableSpec) -> Da
 def _orders_after(spark: SparkSession, data_dir: str, edit_kind: str) -> DataFrame:
     data = Extract(spark, data_dir)
     edits = data.read(schemas.ORDER_EDITS).where(F.col("edit_kind") == edit_kind)
-    return editing.flag_edited(apply_keyed_edits(data.read(schemas.ORDERS), edits, "order_id"))
+    return editing.flag_edited(mark_keyed_edits(data.read(schemas.ORDERS), edits, "order_id"))
 
 
-def _new_share(spark: SparkSession) -> publish.Share:
-    return publish.Share(spark, scratch_folder(spark, "share"))
+def _new_share(spark: SparkSession) -> Share:
+    return Share(spark, scratch_folder(spark, "share"))

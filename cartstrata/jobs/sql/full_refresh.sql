@@ -1,9 +1,5 @@
 -- uses: landed_sales AS shop_sales, landed_orders AS basket_orders
 -- uses: landed_prior_lines AS order_products_prior, landed_products AS products
 -- uses: landed_aisles AS aisles, landed_departments AS departments
--- uses: kpi_sales_by_category, kpi_orders_by_dept_aisle, kpi_reorder_rate
-SELECT 'kpi_sales_by_category' AS kpi_table, * FROM kpi_sales_by_category
-UNION ALL BY NAME
-SELECT 'kpi_orders_by_dept_aisle' AS kpi_table, * FROM kpi_orders_by_dept_aisle
-UNION ALL BY NAME
-SELECT 'kpi_reorder_rate' AS kpi_table, * FROM kpi_reorder_rate
+-- uses: golden_rows
+SELECT * FROM golden_rows

@@ -1,4 +1,4 @@
-"""The basket mining jobs as ready-made queries over a folder of input tables."""
+"""The basket mining jobs as ready-made queries over input tables or the layers of a lake."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,41 +6,41 @@ from cartstrata.mining import copurchase
 from cartstrata.mining.substitutes import substitutes
 from cartstrata.plans.baskets import enriched_lines
 from cartstrata.schemas import ORDERS, PRIOR_LINES, PRODUCTS
-from cartstrata.sources.lake import Extract
+from cartstrata.sources.lake import Data, source_of
 
 
-def product_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_pair_affinity(spark: SparkSession, data: Data) -> DataFrame:
     """Pairs of products that share at least ten baskets, with confidence and lift."""
-    return copurchase.product_affinity(Extract(spark, data_dir).read(PRIOR_LINES))
+    return copurchase.product_affinity(source_of(spark, data).read(PRIOR_LINES))
 
 
-def department_order_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def department_order_overlap(spark: SparkSession, data: Data) -> DataFrame:
     """The orders that each two departments share, which is why their counts cannot be added."""
-    return copurchase.department_overlap(enriched_lines(Extract(spark, data_dir)))
+    return copurchase.department_overlap(enriched_lines(source_of(spark, data)))
 
 
-def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_product_sets(spark: SparkSession, data: Data) -> DataFrame:
     """All sets of products, of any size, found in at least 0.2% of the baskets."""
-    return copurchase.product_sets(Extract(spark, data_dir).read(PRIOR_LINES))
+    return copurchase.product_sets(source_of(spark, data).read(PRIOR_LINES))
 
 
-def aisle_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def aisle_association_rules(spark: SparkSession, data: Data) -> DataFrame:
     """Rules that say which further aisle an order is likely to include."""
-    data = Extract(spark, data_dir)
-    return copurchase.aisle_rules(data.read(PRIOR_LINES), data.read(PRODUCTS))
+    source = source_of(spark, data)
+    return copurchase.aisle_rules(source.read(PRIOR_LINES), source.read(PRODUCTS))
 
 
-def copurchase_product_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def copurchase_product_rank(spark: SparkSession, data: Data) -> DataFrame:
     """How central each product is in the network of products bought together."""
-    return copurchase.product_rank(Extract(spark, data_dir).read(PRIOR_LINES))
+    return copurchase.product_rank(source_of(spark, data).read(PRIOR_LINES))
 
 
-def copurchase_product_families(spark: SparkSession, data_dir: str) -> DataFrame:
+def copurchase_product_families(spark: SparkSession, data: Data) -> DataFrame:
     """Families of products connected by strong co-purchase links, as candidates for bundles."""
-    return copurchase.product_families(Extract(spark, data_dir).read(PRIOR_LINES))
+    return copurchase.product_families(source_of(spark, data).read(PRIOR_LINES))
 
 
-def find_substitute_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def find_substitute_products(spark: SparkSession, data: Data) -> DataFrame:
     """The five products that most shoppers switch to from each product, to offer in its place."""
-    data = Extract(spark, data_dir)
-    return substitutes(data.read(PRIOR_LINES), data.read(ORDERS), data.read(PRODUCTS))
+    source = source_of(spark, data)
+    return substitutes(source.read(PRIOR_LINES), source.read(ORDERS), source.read(PRODUCTS))

@@ -1,9 +1,11 @@
 """Merging a batch into a large partitioned table while touching as little of it as possible."""
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, reduce
+from itertools import accumulate, pairwise
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartstrata.operators.skew import shuffle_tasks
@@ -15,9 +17,16 @@ BROADCAST_KEYS = 4_000_000
 _FEW_PARTITIONS = 4
 _FEW_FILES = 256
 
+# Beyond this many ranges in a filter, those closest to each other are joined.
+_RANGES = 16
+
 
 class Footprint:
-    """The partitions and keys that a batch touches. Making one takes a pass over the batch."""
+    """The partitions and keys that a batch touches. Making one takes a pass over the batch.
+
+    With ``ranged``, the name of an integer column without nulls, the batch's ranges of it are also
+    pushed into scans. These then skip row groups even in a table that is partitioned otherwise.
+    """
 
     def __init__(
         self,
@@ -25,20 +34,24 @@ class Footprint:
         partition: str,
         key: Sequence[str],
         broadcast_keys: int = BROADCAST_KEYS,
+        ranged: str | None = None,
     ):
         self._batch, self._partition, self._key_hash = batch, partition, F.xxhash64(*key)
         self._broadcast_keys = broadcast_keys
         # As text, any value survives the trip through Python; very early dates would not.
         self._partition_name = F.col(partition).cast("string")
-        sizes = batch.groupBy(partition).count().select(self._partition_name, "count")
-        self._touched = dict(sizes.collect())
+        ends = [F.min(ranged).alias("low"), F.max(ranged).alias("high")] if ranged else []
+        found = batch.groupBy(partition).agg(F.count("*").alias("rows"), *ends)
+        found = found.withColumn(partition, self._partition_name).collect()
+        self._touched = {row[partition]: row.rows for row in found}
+        self._in_ranges = _within(ranged, [row[2:] for row in found]) if ranged else F.lit(True)
 
     def in_partitions(self, stored: DataFrame) -> DataFrame:
         """The stored rows in the partitions that the batch touches; no others are read."""
         touched = self._partition_name.isin([name for name in self._touched if name is not None])
         if None in self._touched:
             touched |= self._partition_name.isNull()
-        return stored.where(touched)
+        return stored.where(touched & self._in_ranges)
 
     def candidates(self, stored: DataFrame) -> DataFrame:
         """At least the stored rows that have a key of the batch, found without shuffling any."""
@@ -65,3 +78,14 @@ class Footprint:
 
     def _matching(self, stored: DataFrame, hashes: DataFrame) -> DataFrame:
         return stored.join(hashes, self._key_hash == F.col("_key_hash"), "semi")
+
+
+def _within(column: str, ranges: list[tuple[int, int]]) -> Column:
+    """A condition that holds at least in all of ``ranges``, and leaves out their widest gaps."""
+    if not ranges:
+        return F.lit(False)
+    lows, highs = zip(*sorted(ranges), strict=True)
+    highs = list(accumulate(highs, max))
+    by_gap = sorted(range(1, len(lows)), key=lambda at: highs[at - 1] - lows[at])
+    groups = pairwise([0, *sorted(by_gap[: _RANGES - 1]), len(lows)])
+    return reduce(or_, (F.col(column).between(lows[at], highs[end - 1]) for at, end in groups))

@@ -1,6 +1,6 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
-A side is broadcast only behind a check of its size, be it Spark's own or ``broadcast_if_small``.
+A side is broadcast only behind a check of its size, be it Spark's own or ``fits_broadcast``.
 Beyond that, both sides are shuffled.
 """
 
@@ -39,15 +39,20 @@ def join_on(
     return left.join(right.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Measure flat ``rows`` of numbers and text, and mark them for a broadcast if they fit.
+def split_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join for a hot key on the right, which adaptive execution splits only in inner ones."""
+    unmatched = join_on(left, right.select(*keys).distinct(), keys, "anti")
+    return union_all([join_on(left, right, keys), unmatched])
+
+
+def fits_broadcast(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
+    """Measure flat ``rows`` of numbers and text, and tell whether they may be broadcast.
 
     Spark's default threshold is far too low where the alternative is to shuffle the largest table.
     """
     texts = [F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
     row_bytes = sum(texts, F.lit(_FIELD_BYTES * len(rows.columns)))
-    total_bytes = rows.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(rows) if total_bytes <= max_bytes else rows
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= max_bytes
 
 
 def require(rows: DataFrame, *columns: str) -> DataFrame:

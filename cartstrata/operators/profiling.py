@@ -59,6 +59,12 @@ def is_filter(max_values: int = MAX_FILTER_VALUES) -> Column:
     return F.col("data_type").isin(*FILTER_TYPES) & F.col("distinct_count").between(1, max_values)
 
 
+def filter_profile(table: DataFrame) -> DataFrame:
+    """``column_profile`` of the columns fit for a filter. Those of other types are not read."""
+    candidates = [quoted(name) for name, kind in table.dtypes if kind in FILTER_TYPES]
+    return column_profile(table.select(candidates or F.lit(0.0))).where(is_filter())
+
+
 def filter_choices(table: DataFrame, max_values: int = MAX_FILTER_VALUES) -> DataFrame:
     """Each value, null included, of each column fit for a filter, with the rows that it selects."""
     cells = [

@@ -9,7 +9,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartstrata.operators.joins import join_on, require
+from cartstrata.operators.joins import (
+    BROADCAST_BYTES,
+    fits_broadcast,
+    join_on,
+    require,
+    split_left_join,
+)
 
 LARGE_GROUP_ROWS = 50_000
 
@@ -46,13 +52,34 @@ def reduce_and_join(
     right: DataFrame,
     key: str,
     large_from: int = LARGE_GROUP_ROWS,
+    how: str = "inner",
 ) -> DataFrame:
-    """The inner join on ``key`` of ``reduce(left)``, a grouping that includes it, with ``right``.
+    """An inner or left join on ``key`` of ``reduce(left)``, a grouping by it, with ``right``.
 
     One shuffle of ``left`` serves both steps, unless a key is large on either side. Then each step
     has its own, so that copies are folded early and adaptive execution can split the join.
     """
     left, right = require(left, key), require(right, key)
     if large_groups(left.select(key).union(right.select(key)), [key], large_from).isEmpty():
-        return reduce(left.repartition(key)).join(right, key)
-    return join_on(reduce(left), right, [key])
+        return reduce(left.repartition(key)).join(right, key, how)
+    return (split_left_join if how == "left" else join_on)(reduce(left), right, [key])
+
+
+def balanced_left_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], large_from: int = LARGE_GROUP_ROWS
+) -> DataFrame:
+    """A left join that is split over many tasks whichever side has a hot key."""
+    if large_groups(require(right, *keys), keys, large_from).isEmpty():
+        return join_on(left, right, keys, "left")
+    return split_left_join(left, right, keys)
+
+
+def look_up(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], max_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """A left join that broadcasts ``right`` if it measures ``max_bytes`` or less."""
+    if fits_broadcast(right, max_bytes):
+        return left.join(F.broadcast(right), list(keys), "left").select(
+            *left.columns, *right.drop(*keys).columns
+        )
+    return balanced_left_join(left, right, keys)

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartstrata.operators.joins import broadcast_if_small, join_on, require
-from cartstrata.operators.skew import reduce_and_join
+from cartstrata.operators.footprint import Footprint
+from cartstrata.operators.joins import join_on, require
+from cartstrata.operators.skew import look_up, reduce_and_join, shuffle_tasks
 from cartstrata.schemas import AISLES, DEPARTMENTS, ENRICHED_ORDERS, ORDERS, PRIOR_LINES, PRODUCTS
-from cartstrata.sources.lake import Source
+from cartstrata.sources.lake import Source, stored_in
 
 LINE_KEY = ("order_id", "product_id")
 HEADER_COLUMNS = ("order_id", "user_id", "order_number", "order_dow", "order_hour_of_day")
@@ -14,6 +15,13 @@ NAME_COLUMNS = ("product_name", "aisle", "department")
 
 _INT_OFFSET = 2**31
 
+# Runs of 2^20 order ids share a partition, so that a batch of recent orders touches few of them.
+# The runs wrap around, which bounds the number of partitions whatever the ids look like.
+_BLOCK_BITS = 20
+_BLOCKS = 4096
+# Up to this many tasks may each write a file to every block; more gather the blocks first.
+_FEW_TASKS = 16
+
 
 def first_lines(lines: DataFrame, **aggregates: Column) -> DataFrame:
     """One line per order and product: the lowest cart position, then flag, with nulls last.
@@ -60,7 +68,7 @@ def lines_with_headers(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
 def attach_names(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Pair each line with every catalog row of its product; an unknown product has null names."""
-    return join_on(lines, catalog, ["product_id"], "left")
+    return look_up(lines, catalog, ["product_id"])
 
 
 def enrich(lines: DataFrame, orders: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -75,6 +83,40 @@ def named_catalog(source: Source) -> DataFrame:
 
 
 def enriched_lines(source: Source) -> DataFrame:
-    """The silver lines of a lake or extract, computed from its bronze tables."""
-    catalog = broadcast_if_small(named_catalog(source))
-    return enrich(source.read(PRIOR_LINES), source.read(ORDERS), catalog)
+    """The silver lines: read if ``source`` stores them, or else computed from its bronze tables."""
+    if stored_in(source, ENRICHED_ORDERS):
+        return source.read(ENRICHED_ORDERS)
+    return enrich(source.read(PRIOR_LINES), source.read(ORDERS), named_catalog(source))
+
+
+def lines_to_store(source: Source) -> DataFrame:
+    """The silver lines with their private columns, and the lines that wait for a header."""
+    headers = marked_headers(source.read(ORDERS))
+    lines = reduce_and_join(source.read(PRIOR_LINES), first_lines, headers, "order_id", how="left")
+    lines = in_blocks(lines)
+    if shuffle_tasks(lines) > _FEW_TASKS:
+        lines = lines.hint("rebalance", "order_block")
+    return name_released(lines, named_catalog(source))
+
+
+def marked_headers(orders: DataFrame) -> DataFrame:
+    """The header columns with ``has_header``, which a left join leaves null in waiting lines."""
+    return orders.select(*HEADER_COLUMNS, F.lit(True).alias("has_header"))
+
+
+def name_released(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``attach_names`` for lines with a header; waiting ones stay single and unnamed."""
+    named = catalog.withColumn("has_header", F.lit(True))
+    return look_up(lines, named, ["product_id", "has_header"])
+
+
+def in_blocks(rows: DataFrame) -> DataFrame:
+    """Add ``order_block``, the partition of the silver table that holds a row's order."""
+    block = F.pmod(F.shiftright("order_id", _BLOCK_BITS), F.lit(_BLOCKS))
+    return rows.withColumn("order_block", block.cast("int"))
+
+
+def order_footprint(rows: DataFrame) -> Footprint:
+    """The blocks and ids of the orders that ``rows`` belong to."""
+    ids = in_blocks(require(rows, "order_id").select("order_id"))
+    return Footprint(ids, "order_block", ["order_id"], ranged="order_id")

@@ -10,11 +10,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartstrata.functions.exact import ExactSum, rounded_ratio
+from cartstrata.functions.exact import ExactSum, rounded_ratio, sum_exactly
 from cartstrata.operators.sums import add_up
-from cartstrata.plans.baskets import attach_names, lines_with_headers, named_catalog
-from cartstrata.schemas import AISLE_KPI, LONG, ORDERS, PRIOR_LINES, REORDER_KPI, SALES_KPI
-from cartstrata.sources.lake import Source
+from cartstrata.plans.baskets import NAME_COLUMNS, attach_names, lines_with_headers, named_catalog
+from cartstrata.schemas import (
+    AISLE_KPI,
+    ENRICHED_ORDERS,
+    LONG,
+    ORDERS,
+    PRIOR_LINES,
+    REORDER_KPI,
+    SALES_KPI,
+)
+from cartstrata.sources.lake import Source, stored_in
 
 # A reorder rate is published for products with at least this many lines.
 MIN_TIMES_ORDERED = 10
@@ -27,12 +35,8 @@ REORDER_TALLIES = {"times_ordered": LONG, "flag_count": LONG, "flag_sum": LONG}
 
 def sales_tallies(sales: DataFrame, by: Sequence[str]) -> DataFrame:
     """The sums behind the sales measures, for each group of silver sales."""
-    return sales.groupBy(*by).agg(
-        F.count("*").alias("sale_count"),
-        F.sum("units_sold").alias("total_units"),
-        *REVENUE.of(F.col("revenue")),
-        *PRICE.of(F.col("price")),
-    )
+    counts = [F.count("*").alias("sale_count"), F.sum("units_sold").alias("total_units")]
+    return sum_exactly(sales, by, [REVENUE, PRICE], *counts)
 
 
 def sales_measures(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -78,8 +82,11 @@ def reorder_tallies(enriched: DataFrame, by: Sequence[str] = REORDER_KPI.key) ->
 def product_tallies(source: Source) -> DataFrame:
     """``reorder_tallies`` for each catalog row, with its names, without building silver.
 
-    Lines are counted before they are named, so they are never shuffled by product.
+    Lines are counted before they are named, so they are never shuffled by product. Where silver is
+    stored already it is read instead, and equal catalog rows then come as one.
     """
+    if stored_in(source, ENRICHED_ORDERS):
+        return reorder_tallies(source.read(ENRICHED_ORDERS), ["product_id", *NAME_COLUMNS])
     lines = lines_with_headers(source.read(PRIOR_LINES), source.read(ORDERS))
     return attach_names(reorder_tallies(lines, ["product_id"]), named_catalog(source))
 

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartstrata.functions.dates import parse_sale_date
+from cartstrata.functions.dates import month_of, parse_sale_date
 from cartstrata.functions.exact import discounted_revenue
 from cartstrata.schemas import CLEAN_SALES, LOADED_AT, SHOP_SALES
-from cartstrata.sources.lake import Source
+from cartstrata.sources.lake import Source, stored_in
 
 LABELS = ("product_category", "customer_segment")
 # What a silver sale says of itself, without the columns that cleaning and loading add.
@@ -59,5 +59,18 @@ def clean(bronze: DataFrame) -> DataFrame:
 
 
 def cleaned_sales(source: Source) -> DataFrame:
-    """The silver sales of a lake or extract, computed from its bronze table."""
+    """The silver sales: read if ``source`` stores them, or else computed from its bronze table."""
+    if stored_in(source, CLEAN_SALES):
+        return source.read(CLEAN_SALES)
     return clean(source.read(SHOP_SALES))
+
+
+def in_months(sales: DataFrame) -> DataFrame:
+    """Add ``order_month``, the partition of the silver table that holds a sale."""
+    return sales.withColumn("order_month", month_of(parse_sale_date(F.col("sale_date"))))
+
+
+def sales_to_store(source: Source) -> DataFrame:
+    """The silver sales with their private columns, gathered so that a month makes few files."""
+    sales = in_months(merge_repeats(usable_sales(source.read(SHOP_SALES))))
+    return add_date_and_revenue(sales.hint("rebalance", "order_month"))

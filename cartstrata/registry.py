@@ -14,6 +14,8 @@ from importlib import import_module, resources
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartstrata.sources.lake import Data
+
 Query = Callable[[SparkSession, str], DataFrame]
 
 PACKAGES = (
@@ -42,6 +44,11 @@ def all_queries() -> dict[str, Query]:
     }
 
 
+def runs_on_lake(query: Query) -> bool:
+    """Whether a query also takes a snapshot of a lake in place of the data folder."""
+    return Data in inspect.get_annotations(query).values()
+
+
 def all_sql() -> dict[str, str]:
     """A self-contained statement for each query whose result SQL can state."""
     return {name: sql_for(name) for name in all_queries() if name in _statements()}

@@ -27,7 +27,12 @@ def orders_by_department(enriched: DataFrame) -> DataFrame:
 def aisle_treemap(product_tallies: DataFrame) -> DataFrame:
     """Each aisle's lines, with its share of its department and of the store, and its rank."""
     aisles = require(product_tallies, "product_id").groupBy("department", "aisle")
-    aisles = aisles.agg(F.sum("times_ordered").alias("line_count"))
+    return aisle_shares(aisles.agg(F.sum("times_ordered").alias("line_count")))
+
+
+def aisle_shares(aisles: DataFrame) -> DataFrame:
+    """The same from the ``line_count`` of each aisle, as the golden aisle table has it."""
+    aisles = aisles.select("department", "aisle", "line_count").where("line_count > 0")
     department, size = Window.partitionBy("department"), F.col("line_count")
     return aisles.withColumns(
         {

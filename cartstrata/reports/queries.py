@@ -1,101 +1,111 @@
-"""The reports as ready-made queries over a folder of input tables."""
+"""The reports as ready-made queries over input tables or the layers of a lake."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartstrata import schemas
+from cartstrata.jobs.refresh import refresh
 from cartstrata.operators import profiling
 from cartstrata.plans import kpis
 from cartstrata.plans.baskets import enriched_lines
 from cartstrata.plans.sales import cleaned_sales
 from cartstrata.reports import departments, reorders, summary
 from cartstrata.reports.browse import browse
-from cartstrata.sources.lake import Extract, Lake
+from cartstrata.reports.dashboards import dashboard_rows
+from cartstrata.sources.lake import Data, Extract, Lake, source_of, stored_in
+from cartstrata.sources.landing import restore_to_scratch
 
 SEARCH_TERMS = ("smoked", "CRÈME", "100%")
 ORDER_FILTERS = {"eval_set": "train", "order_dow": 0}
 
 
-def report_executive_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_executive_totals(spark: SparkSession, data: Data) -> DataFrame:
     """The headline figures: revenue, units, mean price, orders and products."""
-    data = Extract(spark, data_dir)
-    return summary.executive_totals(cleaned_sales(data), enriched_lines(data))
+    source = source_of(spark, data)
+    return summary.executive_totals(cleaned_sales(source), enriched_lines(source))
 
 
-def report_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_sales_totals(spark: SparkSession, data: Data) -> DataFrame:
     """Revenue, units and mean price of the shop alone, without reading the basket tables."""
-    return summary.sales_totals(cleaned_sales(Extract(spark, data_dir)))
+    return summary.sales_totals(cleaned_sales(source_of(spark, data)))
 
 
-def report_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_revenue_share(spark: SparkSession, data: Data) -> DataFrame:
     """How revenue is divided among the product categories."""
-    return summary.revenue_share(cleaned_sales(Extract(spark, data_dir)))
+    return summary.revenue_share(cleaned_sales(source_of(spark, data)))
 
 
-def report_top_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_top_category(spark: SparkSession, data: Data) -> DataFrame:
     """The category with the most revenue and the one with the highest mean price."""
-    return summary.top_categories(kpis.sales_by_category(cleaned_sales(Extract(spark, data_dir))))
+    return summary.top_categories(kpis.sales_by_category(cleaned_sales(source_of(spark, data))))
 
 
-def report_orders_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_orders_by_department(spark: SparkSession, data: Data) -> DataFrame:
     """Lines, orders and products per department, with the true and the summed order count."""
-    return departments.orders_by_department(enriched_lines(Extract(spark, data_dir)))
+    return departments.orders_by_department(enriched_lines(source_of(spark, data)))
 
 
-def report_aisle_treemap(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_aisle_treemap(spark: SparkSession, data: Data) -> DataFrame:
     """The size of each aisle within its department and within the store."""
-    return departments.aisle_treemap(kpis.product_tallies(Extract(spark, data_dir)))
+    return departments.aisle_treemap(kpis.product_tallies(source_of(spark, data)))
 
 
-def report_catalog_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_catalog_tree(spark: SparkSession, data: Data) -> DataFrame:
     """The department, aisle and product hierarchy with exact counts at every level."""
-    return departments.catalog_tree(enriched_lines(Extract(spark, data_dir)))
+    return departments.catalog_tree(enriched_lines(source_of(spark, data)))
 
 
-def report_catalog_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_catalog_counts(spark: SparkSession, data: Data) -> DataFrame:
     """The aisles and products that each department lists, and how many of them sell."""
-    data = Extract(spark, data_dir)
+    source = source_of(spark, data)
     return departments.catalog_counts(
-        data.read(schemas.PRODUCTS), data.read(schemas.DEPARTMENTS), data.read(schemas.PRIOR_LINES)
+        source.read(schemas.PRODUCTS), source.read(schemas.DEPARTMENTS), source.read(schemas.PRIOR_LINES)
     )
 
 
-def report_top_reorder(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_top_reorder(spark: SparkSession, data: Data) -> DataFrame:
     """The 25 products with the highest reorder rate."""
-    return reorders.top_reordered(_reorder_kpi(spark, data_dir))
+    return reorders.top_reordered(_reorder_kpi(spark, data))
 
 
-def report_volume_vs_reorder(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_volume_vs_reorder(spark: SparkSession, data: Data) -> DataFrame:
     """The points of the volume against loyalty scatter, and their correlation."""
-    return reorders.volume_against_reorder(_reorder_kpi(spark, data_dir))
+    return reorders.volume_against_reorder(_reorder_kpi(spark, data))
 
 
-def report_product_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_product_search(spark: SparkSession, data: Data) -> DataFrame:
     """The reorder figures of products whose names contain one of the search terms."""
-    return reorders.search_products(_reorder_kpi(spark, data_dir), SEARCH_TERMS)
+    return reorders.search_products(_reorder_kpi(spark, data), SEARCH_TERMS)
 
 
-def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_dashboards_from_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the workflow, then build the three dashboard pages from its silver and golden tables."""
+    lake = Lake.scratch(spark)
+    refresh(restore_to_scratch(Extract(spark, data_dir)), lake)
+    return dashboard_rows(Lake(spark, lake.root))
+
+
+def profile_columns(spark: SparkSession, data: Data) -> DataFrame:
     """Exact counts for each column of the editable tables, and whether it can be a filter."""
-    tables = Extract(spark, data_dir).as_stored(schemas.EDITABLE_TABLES)
+    tables = source_of(spark, data).as_stored(schemas.EDITABLE_TABLES)
     profiles = profiling.per_table(tables, profiling.column_profile)
     return profiles.withColumn("is_filter", profiling.is_filter())
 
 
-def profile_categoricals(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_categoricals(spark: SparkSession, data: Data) -> DataFrame:
     """The columns of all seven source tables that have few enough values to be filters."""
-    tables = Extract(spark, data_dir).as_stored(schemas.BRONZE_TABLES)
-    return profiling.per_table(tables, profiling.column_profile).where(profiling.is_filter())
+    tables = source_of(spark, data).as_stored(schemas.BRONZE_TABLES)
+    return profiling.per_table(tables, profiling.filter_profile)
 
 
-def profile_filter_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_filter_values(spark: SparkSession, data: Data) -> DataFrame:
     """The choices of each drop-down filter on the editable tables, with the rows they select."""
-    tables = Extract(spark, data_dir).as_stored(schemas.EDITABLE_TABLES)
+    tables = source_of(spark, data).as_stored(schemas.EDITABLE_TABLES)
     return profiling.per_table(tables, profiling.filter_choices)
 
 
-def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_column_cardinality(spark: SparkSession, data: Data) -> DataFrame:
     """A cheap profile of all seven source tables, with estimated numbers of distinct values."""
-    tables = Extract(spark, data_dir).as_stored(schemas.BRONZE_TABLES)
+    tables = source_of(spark, data).as_stored(schemas.BRONZE_TABLES)
     return profiling.per_table(tables, profiling.estimated_profile)
 
 
@@ -105,11 +115,14 @@ def browse_filtered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return browse(orders.read().drop(schemas.LOADED_AT), ORDER_FILTERS)
 
 
-def browse_uncategorised_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def browse_uncategorised_sales(spark: SparkSession, data: Data) -> DataFrame:
     """All pages of the sales that have no category, for someone to file by hand."""
-    sales = Extract(spark, data_dir).read(schemas.SHOP_SALES)
+    sales = source_of(spark, data).read(schemas.SHOP_SALES)
     return browse(sales, {"product_category": None})
 
 
-def _reorder_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.reorder_rates(kpis.product_tallies(Extract(spark, data_dir)))
+def _reorder_kpi(spark: SparkSession, data: Data) -> DataFrame:
+    source = source_of(spark, data)
+    if stored_in(source, schemas.REORDER_KPI):
+        return source.read(schemas.REORDER_KPI)
+    return kpis.reorder_rates(kpis.product_tallies(source))

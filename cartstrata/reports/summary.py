@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartstrata.functions.exact import sum_exactly
 from cartstrata.operators.joins import union_all
 from cartstrata.operators.sums import add_up
 from cartstrata.plans import kpis
@@ -31,7 +32,7 @@ def executive_totals(sales: DataFrame, enriched: DataFrame) -> DataFrame:
 
 def revenue_share(sales: DataFrame) -> DataFrame:
     """Each category's revenue and its percentage of all revenue; null if that total is zero."""
-    categories = sales.groupBy(*SALES_KPI.key).agg(*kpis.REVENUE.of(F.col("revenue")))
+    categories = sum_exactly(sales, SALES_KPI.key, [kpis.REVENUE])
     revenue = kpis.REVENUE.total()
     overall = add_up(categories.groupBy(), kpis.REVENUE.columns).select(revenue).scalar()
     return categories.select(

@@ -4,7 +4,7 @@ Every write is checked against these declarations, and every read uses them, so
 inferred and columns are matched by name. Tables private to one job are declared beside that job.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import types as T
 
@@ -17,17 +17,30 @@ STRING = T.StringType()
 TIME = T.TimestampNTZType()
 
 LOADED_AT = "ingestion_date"
+# What manual edits did to a row, if anything.
+EDIT_STATE = "edit_state"
+MADE, REMOVED = "made", "removed"
 
 
 @dataclass(frozen=True, eq=False)
 class TableSpec:
-    """One stored table. ``key`` names the columns by which a merge replaces rows."""
+    """One stored table. ``key`` names the columns by which a merge replaces rows.
+
+    The jobs that maintain a table may store more than its readers see: the ``private`` columns,
+    and rows that do not meet the SQL condition ``shown``.
+    """
 
     layer: str
     name: str
     columns: dict[str, T.DataType]
     partition_by: str | None = None
     key: tuple[str, ...] = ()
+    private: dict[str, T.DataType] = field(default_factory=dict)
+    shown: str = "true"
+
+    @property
+    def stored_columns(self) -> dict[str, T.DataType]:
+        return self.columns | self.private
 
     @property
     def fields(self) -> dict[str, T.DataType]:
@@ -44,7 +57,13 @@ def _bronze(name: str, **fields: T.DataType) -> TableSpec:
     return TableSpec("bronze", name, {**fields, LOADED_AT: TIME})
 
 
-SHOP_SALES = _bronze(
+def _editable(name: str, **fields: T.DataType) -> TableSpec:
+    """A bronze table that hides the rows which edits remove, so that these can be undone."""
+    shown = f"{EDIT_STATE} IS DISTINCT FROM '{REMOVED}'"
+    return replace(_bronze(name, **fields), private={EDIT_STATE: STRING}, shown=shown)
+
+
+SHOP_SALES = _editable(
     "shop_sales",
     sale_date=STRING,
     product_category=STRING,
@@ -54,24 +73,22 @@ SHOP_SALES = _bronze(
     marketing_spend=DOUBLE,
     units_sold=INT,
 )
-AISLES = _bronze("aisles", aisle_id=LONG, aisle=STRING)
-DEPARTMENTS = _bronze("departments", department_id=LONG, department=STRING)
+AISLES = _editable("aisles", aisle_id=LONG, aisle=STRING)
+DEPARTMENTS = _editable("departments", department_id=LONG, department=STRING)
 PRODUCTS = _bronze(
     "products", product_id=LONG, product_name=STRING, aisle_id=LONG, department_id=LONG
 )
-ORDERS = TableSpec(
-    "bronze",
-    "basket_orders",
-    {
-        "order_id": LONG,
-        "user_id": LONG,
-        "eval_set": STRING,
-        "order_number": INT,
-        "order_dow": INT,
-        "order_hour_of_day": INT,
-        "days_since_prior_order": DOUBLE,
-        LOADED_AT: TIME,
-    },
+ORDERS = replace(
+    _editable(
+        "basket_orders",
+        order_id=LONG,
+        user_id=LONG,
+        eval_set=STRING,
+        order_number=INT,
+        order_dow=INT,
+        order_hour_of_day=INT,
+        days_since_prior_order=DOUBLE,
+    ),
     partition_by="eval_set",
     key=("order_id",),
 )
@@ -113,6 +130,9 @@ CLEAN_SALES = TableSpec(
         "revenue": DOUBLE,
         LOADED_AT: TIME,
     },
+    partition_by="order_month",
+    # The date as it was written is part of what tells one sale from another.
+    private={"sale_date": STRING, "order_month": DATE},
 )
 ENRICHED_ORDERS = TableSpec(
     "silver",
@@ -129,6 +149,11 @@ ENRICHED_ORDERS = TableSpec(
         "order_hour_of_day": INT,
         "reordered": INT,
     },
+    partition_by="order_block",
+    key=("order_block", "order_id"),
+    # A line waits here unseen until its header comes, and its position lets a better one win.
+    private={"has_header": BOOLEAN, "add_to_cart_order": INT, "order_block": INT},
+    shown="has_header",
 )
 
 SALES_KPI = TableSpec(
@@ -156,7 +181,8 @@ REORDER_KPI = TableSpec(
     key=("product_id", "product_name"),
 )
 
-BASKET_TABLES = (ORDERS, PRIOR_LINES, TRAIN_LINES, PRODUCTS, AISLES, DEPARTMENTS)
+CATALOG_TABLES = (PRODUCTS, AISLES, DEPARTMENTS)
+BASKET_TABLES = (ORDERS, PRIOR_LINES, TRAIN_LINES, *CATALOG_TABLES)
 BRONZE_TABLES = (SHOP_SALES, *BASKET_TABLES)
 SILVER_TABLES = (CLEAN_SALES, ENRICHED_ORDERS)
 GOLDEN_TABLES = (SALES_KPI, AISLE_KPI, REORDER_KPI)

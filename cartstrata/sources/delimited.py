@@ -5,17 +5,17 @@ unreadable numbers become null and surplus fields are ignored, so a malformed li
 load.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
 from cartstrata import schemas
 from cartstrata.functions.text import is_unreadable, parse_field
-from cartstrata.schemas import STRING, TableSpec, struct_of
+from cartstrata.operators.skew import look_up
+from cartstrata.schemas import STRING, TableSpec
 
 
 @dataclass(frozen=True)
@@ -30,16 +30,29 @@ class Feed:
     def field_count(self) -> int:
         return len(self.table.fields) + self.ends_in_separator
 
-    @property
-    def dialect(self) -> dict[str, str]:
-        """Options for Spark's CSV parser: a quote within quotes is written twice."""
-        return {"sep": self.separator, "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+    def split(self, lines: DataFrame, line: str) -> DataFrame:
+        """``lines`` with the column ``line`` replaced by one text column for each field."""
+        others = [column for column in lines.columns if column != line]
+        plain = F.split(line, self.separator, len(self.table.fields) + 1)
+        quoted = self.parse(F.when(F.col(line).contains('"'), F.col(line)), list(self.table.fields))
+        fields = [
+            F.when(F.col("quoted").isNull(), F.nullif(F.get("plain", place), F.lit("")))
+            .otherwise(F.col("quoted")[name])
+            .alias(name)
+            for place, name in enumerate(self.table.fields)
+        ]
+        both = lines.select(*others, plain.alias("plain"), quoted.alias("quoted"))
+        return both.select(*others, *fields)
 
-    @property
-    def text_schema(self) -> T.StructType:
-        """All fields of a line as text. A line that fits it takes the parser's fast path."""
-        names = [*self.table.fields, "after_last_separator"][: self.field_count]
-        return struct_of(dict.fromkeys(names, STRING))
+    def parse(self, line: Column, names: Sequence[str]) -> Column:
+        """The first fields of a line, by Spark's CSV parser. A quote within quotes comes twice.
+
+        The parser fails on a line with very many fields, so the surplus is cut off beforehand.
+        """
+        one_field = f'(?:"(?:[^"]++|"")*+")?[^{self.separator}]*+{self.separator}?'
+        needed = F.regexp_extract(line, rf"\A(?:{one_field}){{{len(names)}}}", 0)
+        dialect = {"sep": self.separator, "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+        return F.from_csv(needed, ", ".join(f"{name} string" for name in names), dialect)
 
     def typed_fields(self) -> list[Column]:
         fields = self.table.fields.items()
@@ -66,11 +79,13 @@ class RawFolder:
     """Where files are delivered: those of a feed lie anywhere under ``feed=<table name>/``.
 
     ``locations`` maps a table name to another file, folder or glob, relative to ``root``.
+    ``deliveries`` has the ``file_name`` of each file that lies in pieces in a ``delivery=`` folder.
     """
 
     spark: SparkSession
     root: str
     locations: Mapping[str, str] = field(default_factory=dict)
+    deliveries: DataFrame | None = None
 
     def __post_init__(self) -> None:
         if unknown := sorted(self.locations.keys() - FEEDS.keys()):
@@ -86,9 +101,12 @@ class RawFolder:
     def watch(self, table: TableSpec, files_per_batch: int) -> DataFrame:
         """The same rows as a stream of new files, each row with the ``file_name`` it came in."""
         reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-        return self._texts(reader, table).select(
-            _delivery_name().alias("file_name"), *FEEDS[table.name].typed_fields()
-        )
+        rows = self._texts(reader, table)
+        name = F.url_decode(F.replace(F.substring_index("uri", "/", -1), F.lit("+"), F.lit("%2B")))
+        if self.deliveries is not None:
+            rows = rows.withColumn("delivery", F.regexp_extract("uri", "/delivery=([^/]+)/", 1))
+            rows, name = look_up(rows, self.deliveries, ["delivery"]), F.coalesce("file_name", name)
+        return rows.select(name.alias("file_name"), *FEEDS[table.name].typed_fields())
 
     def unreadable_numbers(self, table: TableSpec) -> DataFrame:
         """Each text that a load would turn into a null number, with the count of its lines."""
@@ -106,20 +124,8 @@ class RawFolder:
         )
 
     def _texts(self, reader: DataFrameReader | DataStreamReader, table: TableSpec) -> DataFrame:
-        feed = FEEDS[table.name]
-        reader = reader.options(header=True, recursiveFileLookup=True, **feed.dialect)
-        return reader.schema(feed.text_schema).csv(self.path(table))
-
-
-def _delivery_name() -> Column:
-    """A file's name, or that of the ``file_name=`` folder which holds it as one of its pieces.
-
-    Such a name is escaped twice: as a partition value, and again in the file's URI.
-    """
-    folder = F.regexp_extract("_metadata.file_path", "/file_name=([^/]+)/", 1)
-    in_uri = F.when(folder != "", _unescape(folder)).otherwise(F.col("_metadata.file_name"))
-    return _unescape(in_uri)
-
-
-def _unescape(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+        """The reader only skips headers and blank lines, since no line contains its separator."""
+        reader = reader.options(header=True, recursiveFileLookup=True, sep="\r", quote="")
+        lines = reader.schema("line string").csv(self.path(table))
+        lines = lines.withColumn("uri", F.col("_metadata.file_path"))
+        return FEEDS[table.name].split(lines, "line")

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder reached through Hadoop, so that it may be local, on HDFS or in an object store."""
+    """A folder reached through Hadoop, so that it may be on any file system that Spark reads."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
@@ -31,6 +31,14 @@ class Folder:
         """The number of files ending in ``suffix``."""
         return len(self._list(suffix))
 
+    def file_count(self) -> int:
+        """The number of files at any depth."""
+        return self._fs.getContentSummary(self._root).getFileCount()
+
+    def move_to(self, path: str) -> None:
+        if not self._fs.rename(self._root, self._new_path(path)):
+            raise OSError(f"could not move {self.path} to {path}")
+
     def names(self, suffix: str) -> list[str]:
         """The names of the files ending in ``suffix``, without it."""
         return [file.getPath().getName().removesuffix(suffix) for file in self._list(suffix)]
@@ -43,7 +51,10 @@ class Folder:
             stream.close()
 
     def write_new(self, name: str, content: str | bytes) -> None:
-        """Make a file appear whole or not at all; an existing file is never replaced."""
+        """Make a file appear whole or not at all, and refuse to replace one that exists.
+
+        Only HDFS also refuses one that appears at the same moment, so this is no lock.
+        """
         draft, target = self._child(f"{uuid.uuid4().hex}.draft"), self._child(name)
         stream = self._fs.create(draft, False)
         try:

@@ -1,15 +1,23 @@
 """The place where the layers live: one folder per layer, one table folder in it per table."""
 
-from collections.abc import Iterable
+import json
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartstrata.schemas import INPUT_TABLES, WORKFLOW_TABLES, TableSpec, struct_of
+from cartstrata.schemas import GOLDEN_TABLES, INPUT_TABLES, WORKFLOW_TABLES, TableSpec, struct_of
 from cartstrata.sources.ledger import Ledger
 from cartstrata.sources.scratch import scratch_folder
-from cartstrata.sources.table import Table
+from cartstrata.sources.table import Commit, Notes, Table
+
+# The note on a table that a refresh has emptied. It lists the versions from before that run.
+AWAITS_REFRESH = "awaits refresh"
+
+
+class RefreshUnderWay(RuntimeError):
+    """A refresh has reset the tables and not yet filled them."""
 
 
 @dataclass(frozen=True)
@@ -45,12 +53,14 @@ class Lake:
 
     With a ``seed``, the input tables start out as those of an extract, without being copied.
     Writing such a table makes a new version in the lake and leaves the extract as it is.
+    Commits are signed with the name of the ``writer``, if there is one.
     """
 
     spark: SparkSession
     root: str
     layers: Layers = Layers()
     seed: Extract | None = None
+    writer: str | None = None
 
     @classmethod
     def scratch(cls, spark: SparkSession, data_dir: str | None = None) -> "Lake":
@@ -61,15 +71,27 @@ class Lake:
     def table(self, spec: TableSpec) -> Table:
         path = f"{self.root}/{getattr(self.layers, spec.layer)}/{spec.name}"
         seed = self.seed.path(spec) if self.seed and spec in INPUT_TABLES else None
-        return Table(self.spark, path, spec, seed)
+        return Table(self.spark, path, spec, seed, self.writer)
 
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()
 
-    def create_views(self, tables: Iterable[TableSpec] = WORKFLOW_TABLES) -> None:
-        """Let this session's SQL read the present version of each table by its name."""
-        for spec in tables:
-            self.read(spec).createOrReplaceTempView(spec.name)
+    def snapshot(self, tables: Iterable[TableSpec]) -> "Snapshot":
+        """The present versions of ``tables``."""
+        return Snapshot(self, {spec.name: self.table(spec).commit().version for spec in tables})
+
+    def last_finished(self) -> "Snapshot":
+        """The workflow tables as they are or, during a refresh, as they were before it."""
+        commits = {spec.name: self.table(spec).commit() for spec in WORKFLOW_TABLES}
+        for commit in commits.values():
+            if AWAITS_REFRESH in commit.notes:
+                return Snapshot(self, json.loads(commit.notes[AWAITS_REFRESH]))
+        return Snapshot(self, {name: commit.version for name, commit in commits.items()})
+
+    def require_no_refresh(self) -> None:
+        """Stop a job that would build on half-filled tables. A refresh fills golden last."""
+        if any(AWAITS_REFRESH in self.table(spec).commit().notes for spec in GOLDEN_TABLES):
+            raise RefreshUnderWay(f"{self.root} is being refreshed; finish that run or roll it back")
 
     def job_folder(self, job: str) -> str:
         """Where ``job`` keeps what is not a table: its progress, checkpoint or fitted model."""
@@ -80,4 +102,63 @@ class Lake:
         return Ledger(self.spark, self.job_folder(job))
 
 
-Source = Extract | Lake
+@dataclass(frozen=True)
+class Snapshot:
+    """Tables of a lake at fixed ``versions``, by name. Later writes do not change what it reads.
+
+    The notes of a derived table list the versions that it has ``covered`` in the same form.
+    """
+
+    lake: Lake
+    versions: Mapping[str, int]
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.lake.spark
+
+    def read(self, spec: TableSpec) -> DataFrame:
+        return self.lake.table(spec).read(self.versions[spec.name])
+
+    def as_stored(self, specs: Iterable[TableSpec]) -> dict[str, DataFrame]:
+        return {spec.name: self.read(spec) for spec in specs}
+
+    def create_views(self) -> None:
+        """Let this session's SQL read each workflow table that has been written by its name."""
+        for spec in WORKFLOW_TABLES:
+            if self.versions.get(spec.name):
+                self.read(spec).createOrReplaceTempView(spec.name)
+
+    def has_changed(self, spec: TableSpec, covered: Notes) -> bool:
+        if not self.extends(spec, covered):
+            return True
+        old, new = self._commits(spec, covered)
+        return old.writes != new.writes
+
+    def extends(self, spec: TableSpec, covered: Notes) -> bool:
+        """Whether the table has had nothing but appends and merges since it was covered."""
+        if spec.name not in covered:
+            return False
+        old, new = self._commits(spec, covered)
+        return new.extends(old)
+
+    def changes(self, spec: TableSpec, covered: Notes) -> tuple[DataFrame, DataFrame | None]:
+        """The rows that those appends and merges added, and those they took away, if any."""
+        return self.lake.table(spec).changes_between(*self._commits(spec, covered))
+
+    def _commits(self, spec: TableSpec, covered: Notes) -> tuple[Commit, Commit]:
+        table = self.lake.table(spec)
+        return table.commit(covered[spec.name]), table.commit(self.versions[spec.name])
+
+
+Source = Extract | Lake | Snapshot
+# What a query that only reads can run on: the folder of an extract, or the layers of a lake.
+Data = str | Snapshot
+
+
+def source_of(spark: SparkSession, data: Data) -> Extract | Snapshot:
+    return data if isinstance(data, Snapshot) else Extract(spark, data)
+
+
+def stored_in(source: Source, spec: TableSpec) -> bool:
+    """Whether ``source`` has a derived table ready, which then need not be computed again."""
+    return isinstance(source, Snapshot) and bool(source.versions.get(spec.name))

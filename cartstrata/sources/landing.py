@@ -37,9 +37,11 @@ def restore_files(
     """Write archived lines back out as a raw folder, which must not exist yet.
 
     A delivery becomes a folder of pieces, each with a header, so that one huge file is written
-    and read by many tasks. Every feed gets a folder, even if it has no lines.
+    and read by many tasks. That folder is named by a digest, since a file's own name may be too
+    long, empty or reserved. Every feed gets a folder, even if it has no lines.
     """
-    piece = ["feed", "file_name", "piece"]
+    landing = landing.withColumn("delivery", F.sha2("file_name", 256))
+    piece = ["feed", "delivery", "piece"]
     text = F.col("line_text")
     lines = data_lines(landing).withColumn("piece", F.expr(f"line_no div {lines_per_piece}"))
     # Spark's reader skips a line of only tabs or other control characters unless it is quoted.
@@ -57,7 +59,8 @@ def restore_files(
         .write.partitionBy(*piece)
         .text(raw_dir)
     )
-    raw = RawFolder(landing.sparkSession, raw_dir)
+    deliveries = landing.select("delivery", "file_name").distinct()
+    raw = RawFolder(landing.sparkSession, raw_dir, deliveries=deliveries)
     for feed in FEEDS.values():
         Folder(raw.spark, raw.path(feed.table)).create()
     return raw

@@ -2,6 +2,7 @@
 
 import re
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +13,7 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new empty folder that all executors can reach, kept until the application ends."""
-    return Folder(spark, _shared_root(spark)).new_temporary_child(label)
+    return Folder(spark, _shared_root(spark)).new_temporary_child(f"cartstrata-{label}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -47,5 +48,5 @@ def _shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="cartstrata-"))
-    return context.getCheckpointDir()
+    # A local session has only this machine.
+    return Path(tempfile.gettempdir()).as_uri()

@@ -14,7 +14,8 @@ import hashlib
 import json
 import logging
 import uuid
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -28,11 +29,18 @@ log = logging.getLogger(__name__)
 
 CHANGE = "merge_action"
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
+SEEDED_FROM = "seeded from"
+
+Notes = Mapping[str, str | int]
+Narrowing = Callable[[DataFrame], DataFrame]
 
 _VERSION = "version"
 _COMPACT_FROM_WRITES = 32
 # Spark files empty text under the same partition folder as null, so it needs a name of its own.
 _EMPTY_PARTITION = "__EMPTY_TEXT__"
+# Text that is too long for a folder name, or looks like one of these, shares a folder and is
+# stored in a column instead. Escaping may triple a name, and file systems allow 255 bytes.
+_OTHER_PARTITION, _IN_FULL, _MAX_PARTITION_BYTES = "__OTHER_TEXT__", "partition_in_full", 64
 
 
 class SchemaMismatch(ValueError):
@@ -54,12 +62,17 @@ class Write:
 
 @dataclass(frozen=True)
 class Commit:
-    """One version of a table. ``tag`` is the writer's own note of what the version contains."""
+    """One version of a table.
+
+    In ``notes`` jobs record how far they have come, together with the rows that took them there.
+    An append or merge keeps the notes before it, and a replacement starts afresh.
+    """
 
     version: int
     rows_written: int
     writes: tuple[Write, ...]
-    tag: str | None = None
+    notes: Notes = field(default_factory=dict)
+    writer: str | None = None
 
     @property
     def rows_stored(self) -> int:
@@ -71,13 +84,29 @@ class Commit:
         """A short text that is equal for two versions only if they consist of the same files."""
         return hashlib.sha256(" ".join(write.folder for write in self.writes).encode()).hexdigest()
 
+    def extends(self, earlier: "Commit") -> bool:
+        """Whether this is ``earlier``, or came of it by appends and merges alone."""
+        if earlier.version == 0:
+            return self.version == 0
+        return self.writes[: len(earlier.writes)] == earlier.writes
 
-class Table:
-    """The versions of one declared table. An existing Parquet table can ``seed`` version 0."""
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, seed: str | None = None):
+class Table:
+    """The versions of one declared table. An existing Parquet table can ``seed`` version 0.
+
+    Commits are signed with the name of the ``writer``, if there is one.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        spec: TableSpec,
+        seed: str | None = None,
+        writer: str | None = None,
+    ):
         self.spark, self.path, self.spec = spark, path, spec
-        self._seed = seed
+        self._seed, self._writer = seed, writer
         self._commits = Folder(spark, f"{path}/commits")
 
     def commit(self, version: int | None = None) -> Commit:
@@ -86,91 +115,110 @@ class Table:
         version = latest if version is None else version
         if not 0 <= version <= latest:
             raise MissingTable(f"{self.path} has no version {version}")
-        return self._load_commit(version) if version else Commit(0, 0, ())
+        if version:
+            return self._load_commit(version)
+        return Commit(0, 0, (), {SEEDED_FROM: self._seed} if self._seed else {})
 
     def history(self) -> list[Commit]:
         """The records of all versions, oldest first."""
         return [self._load_commit(version) for version in range(1, self.commit().version + 1)]
 
+    def exists(self) -> bool:
+        """Whether any version has been written."""
+        return self._commits.count(".json") > 0
+
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the latest. Later writes do not change the result."""
+        return self._as_shown(self.stored(version))
+
+    def stored(self, version: int | None = None, narrow: Narrowing | None = None) -> DataFrame:
+        """Like ``read``, but with the private columns and the rows that are not shown.
+
+        ``narrow`` filters rows by their key. It is applied to the files, before anything is
+        shuffled to find out which rows merges have replaced.
+        """
         commit = self.commit(version)
         if commit.version:
-            return self._current_rows(commit.writes)
+            return self._current_rows(commit.writes, narrow)
         if self._seed is None:
             raise MissingTable(f"{self.path} has not been written")
-        return self.spark.read.schema(struct_of(self.spec.columns)).parquet(self._seed)
+        rows = self.spark.read.schema(struct_of(self.spec.columns)).parquet(self._seed)
+        return self._checked(narrow(rows) if narrow else rows)
 
     def written_by(self, commit: Commit) -> DataFrame:
         """The rows that one commit added or updated."""
-        return self._current_rows(commit.writes[-1:] if commit.rows_written else ())
+        return self._as_shown(self._current_rows(commit.writes[-1:] if commit.rows_written else ()))
 
     def changes_between(self, old: Commit, new: Commit) -> tuple[DataFrame, DataFrame | None]:
-        """The rows to add to the old version to get the new one, and those to take away, if any."""
+        """The rows to add to a version to get one that extends it, and those to take away, if any."""
         later = new.writes[len(old.writes) :]
-        if old.writes + later != new.writes:
-            return self._current_rows(new.writes), self._current_rows(old.writes)
+        added = self._as_shown(self._current_rows(later))
         if not old.writes or not any(write.supersedes for write in later):
-            return self._current_rows(later), None
-        before, replaced = self._current_rows(old.writes), self._replaced_keys(later)
+            return added, None
+        replaced, narrow = self._replaced_keys(later), None
         if self.spec.partition_by in self.spec.key:
-            before = Footprint(replaced, self.spec.partition_by, self.spec.key).candidates(before)
-        removed = join_on(before, replaced, self.spec.key, "semi", match_nulls=True)
-        return self._current_rows(later), removed
+            narrow = Footprint(replaced, self.spec.partition_by, self.spec.key).candidates
+        before = self._current_rows(old.writes, narrow)
+        return added, self._as_shown(join_on(before, replaced, self.spec.key, "semi", True))
 
     def create(self) -> "Table":
         """Store the table if that has not happened yet: as a copy of its seed, or else empty."""
-        if self.commit().version == 0:
-            if self._seed is None:
-                self.truncate()
-            else:
-                self.replace(self.read())
+        if not self.exists():
+            self.restore(0)
         return self
 
-    def truncate(self, tag: str | None = None) -> Commit:
+    def truncate(self, notes: Notes | None = None) -> Commit:
         """Make an empty version the latest."""
-        return self._record(Commit(self.commit().version + 1, 0, (), tag))
+        return self._commit_files((), notes or {})
 
     def restore(self, version: int) -> Commit:
-        """Make the content of an earlier version the latest again."""
-        if version == 0 and self._seed:
-            return self.replace(self.read(0))
+        """Make the content and notes of an earlier version the latest again."""
         earlier = self.commit(version)
-        return self._record(Commit(self.commit().version + 1, 0, earlier.writes, earlier.tag))
+        if version == 0 and self._seed:
+            return self.replace(self.read(0), earlier.notes)
+        return self._commit_files(earlier.writes, earlier.notes)
 
-    def replace(self, rows: DataFrame, tag: str | None = None) -> Commit:
+    def replace(self, rows: DataFrame, notes: Notes | None = None) -> Commit:
         """Make ``rows`` the whole content of a new version."""
-        self._check(rows)
-        return self._write(rows, self.commit().version + 1, (), tag)
+        return self._write(self._checked(rows), Commit(self.commit().version, 0, ()), notes)
 
-    def append(self, rows: DataFrame, tag: str | None = None) -> Commit:
+    def append(self, rows: DataFrame, notes: Notes | None = None) -> Commit:
         """Add ``rows`` in a new version."""
-        self._check(rows)
-        base = self._base_to_extend()
-        return self._write(rows, base.version + 1, base.writes, tag)
+        return self._write(self._checked(rows), self._base_to_extend(), notes)
 
-    def merge(self, changes: DataFrame, tag: str | None = None) -> Commit:
+    def merge(self, changes: DataFrame, notes: Notes | None = None) -> Commit:
         """Apply rows marked in ``merge_action``; only these rows are written.
 
         An 'insert' adds its row. The 'update' rows of a key take the place of all its stored rows,
         if there are any. A 'delete' removes them.
         """
-        self._check(changes.drop(CHANGE))
         if not self.spec.key or CHANGE not in changes.columns:
             raise SchemaMismatch(f"a merge into {self.spec.name} needs a key and {CHANGE}")
-        base = self._base_to_extend()
-        return self._write(changes, base.version + 1, base.writes, tag)
+        return self._write(self._checked(changes, CHANGE), self._base_to_extend(), notes)
 
-    def upsert(self, rows: DataFrame, tag: str | None = None) -> Commit:
+    def upsert(self, rows: DataFrame, notes: Notes | None = None) -> Commit:
         """Put ``rows`` in the place of the stored rows with the same key."""
-        return self.merge(rows.withColumn(CHANGE, F.lit(UPDATE)), tag)
+        return self.merge(rows.withColumn(CHANGE, F.lit(UPDATE)), notes)
 
     def compact(self) -> Commit:
         """Fold all appends and merges into one folder, which is cheaper to read."""
         latest = self.commit()
-        rows = self.read(latest.version)
         layout = [self.spec.partition_by] if self.spec.partition_by else []
-        return self.replace(rows.hint("rebalance", *layout), latest.tag)
+        return self.replace(self.stored(latest.version).hint("rebalance", *layout), latest.notes)
+
+    def folders_unused_from(self, version: int) -> list[str]:
+        """The data folders, of failed writes too, that no version from ``version`` on needs."""
+        history = self.history()
+        used = {write.folder for commit in history[max(version, 1) - 1 :] for write in commit.writes}
+        folders = [
+            f"{_VERSION}={commit.version}/{attempt}"
+            for commit in history
+            for attempt in Folder(self.spark, self._data(f"{_VERSION}={commit.version}")).names("")
+        ]
+        return [self._data(folder) for folder in folders if folder not in used]
+
+    def _data(self, folder: str) -> str:
+        return f"{self.path}/data/{folder}"
 
     def _base_to_extend(self) -> Commit:
         """Compacts only once the table has doubled, which keeps the cost per row constant."""
@@ -180,26 +228,38 @@ class Table:
             return self.compact()
         return latest
 
-    def _check(self, rows: DataFrame) -> None:
-        declared = [(name, kind.simpleString()) for name, kind in self.spec.columns.items()]
-        if sorted(rows.dtypes) != sorted(declared):
+    def _checked(self, rows: DataFrame, *marks: str) -> DataFrame:
+        """``rows`` in the declared order of columns, with null for private ones that they lack."""
+        absent = {name: kind for name, kind in self.spec.private.items() if name not in rows.columns}
+        if absent:
+            rows = rows.withColumns({name: F.lit(None).cast(kind) for name, kind in absent.items()})
+        declared = [(name, kind.simpleString()) for name, kind in self.spec.stored_columns.items()]
+        if sorted(column for column in rows.dtypes if column[0] not in marks) != sorted(declared):
             raise SchemaMismatch(f"{self.spec.name} declares {declared}, but got {rows.dtypes}")
+        return rows.select(*self.spec.stored_columns, *marks)
 
-    def _write(
-        self, rows: DataFrame, version: int, kept: tuple[Write, ...], tag: str | None
-    ) -> Commit:
-        marks = [CHANGE] if CHANGE in rows.columns else []
-        superseding = F.col(CHANGE) != INSERT if marks else F.lit(False)
+    def _as_shown(self, stored: DataFrame) -> DataFrame:
+        return stored.where(self.spec.shown).select(*self.spec.columns)
+
+    def _write(self, rows: DataFrame, base: Commit, notes: Notes | None) -> Commit:
+        superseding = F.col(CHANGE) != INSERT if CHANGE in rows.columns else F.lit(False)
         counts = Observation()
-        rows = self._rename_partition(rows.select(*self.spec.columns, *marks), "", _EMPTY_PARTITION)
         rows = rows.observe(
-            counts, F.count("*").alias("rows"), F.count_if(superseding).alias("superseding")
+            counts,
+            F.count("*").alias("rows"),
+            F.count_if(F.expr(self.spec.shown)).alias("shown"),
+            F.count_if(superseding).alias("superseding"),
         )
+        version = base.version + 1
         folder = f"{_VERSION}={version}/attempt=a{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/data/{folder}", partitionBy=self.spec.partition_by)
+        self._name_folders(rows).write.parquet(self._data(folder), partitionBy=self.spec.partition_by)
         seen = counts.get
         added = (Write(folder, seen["rows"], seen["superseding"] > 0),) if seen["rows"] else ()
-        return self._record(Commit(version, seen["rows"], kept + added, tag))
+        notes = {**base.notes, **(notes or {})}
+        return self._record(Commit(version, seen["shown"], base.writes + added, notes, self._writer))
+
+    def _commit_files(self, writes: tuple[Write, ...], notes: Notes) -> Commit:
+        return self._record(Commit(self.commit().version + 1, 0, writes, notes, self._writer))
 
     def _record(self, commit: Commit) -> Commit:
         self._commits.write_new(f"{commit.version:08d}.json", json.dumps(asdict(commit)))
@@ -210,35 +270,49 @@ class Table:
         record = json.loads(self._commits.read_text(f"{version:08d}.json"))
         return Commit(**{**record, "writes": tuple(Write(**write) for write in record["writes"])})
 
-    def _current_rows(self, writes: tuple[Write, ...]) -> DataFrame:
-        rows = self._scan(writes)
+    def _current_rows(self, writes: tuple[Write, ...], narrow: Narrowing | None = None) -> DataFrame:
+        rows = self._scan(writes, narrow)
         if any(write.supersedes for write in writes):
             rows = rows.where(~F.col(CHANGE).eqNullSafe(DELETE))
         if any(write.supersedes for write in writes[1:]):
-            replaced = self._replaced_keys(writes[1:])
+            replaced = self._replaced_keys(writes[1:], narrow)
             rows = join_on(rows, replaced, self.spec.key, "left", match_nulls=True)
             rows = rows.where(F.col(_VERSION) >= F.coalesce("replaced_in", F.lit(0)))
-        return rows.select(*self.spec.columns)
+        return rows.select(*self.spec.stored_columns)
 
-    def _replaced_keys(self, writes: tuple[Write, ...]) -> DataFrame:
+    def _replaced_keys(self, writes: tuple[Write, ...], narrow: Narrowing | None = None) -> DataFrame:
         return (
-            self._scan(tuple(write for write in writes if write.supersedes))
+            self._scan(tuple(write for write in writes if write.supersedes), narrow)
             .where(F.col(CHANGE) != INSERT)
             .groupBy(*self.spec.key)
             .agg(F.max(_VERSION).alias("replaced_in"))
         )
 
-    def _scan(self, writes: tuple[Write, ...]) -> DataFrame:
-        columns = {**self.spec.columns, CHANGE: STRING, _VERSION: INT}
+    def _scan(self, writes: tuple[Write, ...], narrow: Narrowing | None) -> DataFrame:
+        columns = {**self.spec.stored_columns, _IN_FULL: STRING, CHANGE: STRING, _VERSION: INT}
         if not writes:
             no_row = F.lit(None).cast(struct_of(columns)).alias("row")
             return self.spark.range(1).select(no_row).select("row.*").limit(0)
-        reader = self.spark.read.schema(struct_of(columns)).option("basePath", f"{self.path}/data")
-        rows = reader.parquet(*(f"{self.path}/data/{write.folder}" for write in writes))
-        return self._rename_partition(rows, _EMPTY_PARTITION, "")
+        reader = self.spark.read.schema(struct_of(columns)).option("basePath", self._data(""))
+        rows = self._read_folder_names(reader.parquet(*(self._data(w.folder) for w in writes)))
+        return narrow(rows) if narrow else rows
+
+    def _name_folders(self, rows: DataFrame) -> DataFrame:
+        name = self.spec.partition_by
+        if self.spec.columns.get(name) != STRING:
+            return rows
+        value = F.col(name)
+        unfit = (F.octet_length(value) > _MAX_PARTITION_BYTES) | value.rlike(r"\A__|\x00")
+        folder = F.when(value == "", _EMPTY_PARTITION).when(unfit, _OTHER_PARTITION).otherwise(value)
+        return rows.withColumns({name: folder, _IN_FULL: F.when(unfit, value)})
 
-    def _rename_partition(self, rows: DataFrame, old: str, new: str) -> DataFrame:
+    def _read_folder_names(self, rows: DataFrame) -> DataFrame:
+        """The shared folder is scanned apart, so that a filter still prunes all the others."""
         name = self.spec.partition_by
         if self.spec.columns.get(name) != STRING:
             return rows
-        return rows.withColumn(name, F.when(F.col(name) == old, new).otherwise(F.col(name)))
+        folder = F.col(name)
+        shared = folder.eqNullSafe(_OTHER_PARTITION)
+        value = F.when(folder == _EMPTY_PARTITION, "").otherwise(folder)
+        in_full = rows.where(shared).withColumn(name, F.col(_IN_FULL))
+        return rows.where(~shared).withColumn(name, value).union(in_full)

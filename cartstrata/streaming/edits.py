@@ -4,32 +4,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartstrata.jobs.editing import edited_tag
-from cartstrata.operators.edits import latest_edits
-from cartstrata.operators.joins import join_on
-from cartstrata.schemas import LOADED_AT, ORDER_EDITS, ORDERS, TIME, TableSpec
+from cartstrata.jobs.editing import as_loaded, record_edits, stamp_made_rows
+from cartstrata.jobs.live import catch_up
+from cartstrata.operators.edits import mark_keyed_edits
+from cartstrata.operators.joins import join_on, require, union_all
+from cartstrata.plans.baskets import in_blocks, order_footprint
+from cartstrata.schemas import ORDER_EDITS, ORDERS
 from cartstrata.sources.lake import Lake
 from cartstrata.sources.table import CHANGE, DELETE, UPDATE
 from cartstrata.streaming import runner
 
-WINNING_EDITS = TableSpec("bronze", "winning_order_edits", ORDER_EDITS.columns, key=("order_id",))
-
 
 def start_order_edits(lake: Lake, edits: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Merge each batch of edits into the stored orders, in one commit that writes only its rows.
+    """Merge each batch of edits into the stored orders, in one commit that writes only its orders.
 
-    The winning edit of every order is kept, deletes too. An older edit that arrives later loses to
-    it, and so neither overwrites a newer row nor brings back a deleted order.
+    These are worked out from all their recorded edits. An older edit that arrives later therefore
+    neither overwrites a newer row nor brings back a deleted order. Silver and golden follow.
     """
-    orders, winners = lake.table(ORDERS).create(), lake.table(WINNING_EDITS).create()
+    orders = lake.table(ORDERS).create()
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        rivals = join_on(winners.read(), batch.select("order_id").distinct(), ["order_id"], "semi")
-        commit = winners.upsert(latest_edits(batch.unionByName(rivals), "order_id"))
-        action = F.when(F.col("edit_kind") == "delete", DELETE).otherwise(UPDATE)
-        changes = winners.written_by(commit).select(
-            *ORDERS.fields, F.lit(None).cast(TIME).alias(LOADED_AT), action.alias(CHANGE)
-        )
-        orders.merge(changes, edited_tag(orders))
+        lake.require_no_refresh()
+        ids = require(batch, "order_id").select("order_id").distinct()
+        footprint = order_footprint(ids)
+
+        def of_these_orders(rows: DataFrame) -> DataFrame:
+            near = footprint.candidates(in_blocks(rows)).drop("order_block")
+            return join_on(near, ids, ["order_id"], "semi")
+
+        rivals = record_edits(lake, ORDER_EDITS, batch).stored(narrow=of_these_orders)
+        loaded = as_loaded(orders.stored(narrow=of_these_orders))
+        edited = stamp_made_rows(mark_keyed_edits(loaded, rivals, "order_id"))
+        changes = [edited.withColumn(CHANGE, F.lit(UPDATE)), ids.withColumn(CHANGE, F.lit(DELETE))]
+        orders.merge(union_all(changes))
+        catch_up(lake)
 
     return runner.start(edits, lake, "order-edits-stream", handle, every)

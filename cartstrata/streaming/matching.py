@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartstrata.functions.dates import as_utc_instant, zoneless
-from cartstrata.operators.joins import union_all
+from cartstrata.operators.joins import join_on, union_all
 from cartstrata.schemas import BOOLEAN, INT, LOADED_AT, LONG, TIME, TableSpec
 from cartstrata.sources.lake import Lake
+from cartstrata.sources.scratch import materialize
+from cartstrata.sources.table import Notes
 from cartstrata.streaming import runner
-from cartstrata.streaming.salting import SALT, Salting
+from cartstrata.streaming.salting import LEFT_SALT, RIGHT_SALT, RIGHT_SALTS, Salting
 
 MATCHED_LINES = TableSpec(
     "silver",
@@ -56,11 +58,12 @@ def start_matching(
     """
     lines = lines.select("order_id", "product_id", "add_to_cart_order", LOADED_AT)
     orders = orders.select("order_id", "user_id", LOADED_AT)
-    line = _watermarked(salting.spread(lines, "order_id"), heartbeats, lateness).alias("line")
-    header = _watermarked(salting.copy(orders, "order_id"), heartbeats, lateness).alias("header")
+    line = _watermarked(salting.left(lines, "order_id"), heartbeats, lateness).alias("line")
+    header = _watermarked(salting.right(orders, "order_id"), heartbeats, lateness).alias("header")
     condition = F.expr(
         f"""line.order_id IS NOT NULL
-        AND line.order_id = header.order_id AND line.{SALT} = header.{SALT}
+        AND line.order_id = header.order_id
+        AND line.{LEFT_SALT} = header.{LEFT_SALT} AND line.{RIGHT_SALT} = header.{RIGHT_SALT}
         AND header.instant >= line.instant - INTERVAL {within_hours} HOURS
         AND header.instant <= line.instant + INTERVAL {within_hours} HOURS"""
     )
@@ -72,20 +75,37 @@ def start_matching(
         F.col(f"header.{LOADED_AT}").isNotNull().alias("matched"),
         "user_id",
         F.col(f"header.{LOADED_AT}").alias("order_ingested_at"),
-        f"line.{SALT}",
+        f"line.{LEFT_SALT}",
+        f"line.{RIGHT_SALT}",
+        RIGHT_SALTS,
     )
     table = lake.table(MATCHED_LINES)
 
-    def append(batch: DataFrame, tag: str) -> None:
+    def append(batch: DataFrame, notes: Notes) -> None:
         # Within the stream, the optimizer would move this filter ahead of the watermark.
-        table.append(batch.where(F.col(SALT) >= 0).drop(SALT), tag)
+        rows = batch.where(F.col(LEFT_SALT) >= 0)
+        if salting.hot is not None:
+            rows = _unmatched_once(materialize(rows))
+        table.append(rows.select(*MATCHED_LINES.columns), notes)
 
     return runner.start(pairs, lake, "line-matching", runner.once(table, append), every)
 
 
+def _unmatched_once(pairs: DataFrame) -> DataFrame:
+    """A line is unmatched only if all its copies are. They share a time, and so come in one batch."""
+    line = ["order_id", "product_id", "add_to_cart_order", "line_ingested_at"]
+    settled = F.col("matched") | (F.col(RIGHT_SALTS) == 1)
+    misses = pairs.where(~settled).groupBy(*line, RIGHT_SALTS).agg(F.count_distinct(RIGHT_SALT))
+    everywhere = misses.where(F.col(RIGHT_SALTS) == misses[-1]).select(line)
+    first_copies = pairs.where(~settled & (F.col(RIGHT_SALT) == 0))
+    unmatched = join_on(first_copies, everywhere, line, "semi", match_nulls=True)
+    return pairs.where(settled).union(unmatched)
+
+
 def _watermarked(rows: DataFrame, heartbeats: DataFrame, lateness: str) -> DataFrame:
     """Heartbeats get a salt that no real row has, so they never match one."""
-    beats = heartbeats.withColumns({"order_id": F.lit(0).cast(LONG), SALT: F.lit(-1)})
+    salts = dict.fromkeys((LEFT_SALT, RIGHT_SALT), F.lit(-1))
+    beats = heartbeats.withColumns({"order_id": F.lit(0).cast(LONG), **salts})
     instant = as_utc_instant(F.col(LOADED_AT) + F.lit(_CLOCK_AHEAD))
     timed = union_all([rows, beats]).withColumn("instant", instant)
     return timed.withWatermark("instant", lateness)

@@ -7,11 +7,17 @@ import math
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartstrata import schemas
-from cartstrata.jobs import tallies
-from cartstrata.jobs.editing import flag_edited
-from cartstrata.jobs.live import LIVE_LINES, LIVE_SALES, released
+from cartstrata.functions.dates import zoneless
+from cartstrata.jobs import incremental
+from cartstrata.jobs.build import build_tables
+from cartstrata.jobs.editing import apply_all_edits, flag_edited
+from cartstrata.jobs.queries import LOAD_CUTS
+from cartstrata.jobs.refresh import golden_rows
+from cartstrata.operators.joins import union_all
+from cartstrata.sources.files import Folder
 from cartstrata.sources.lake import Lake
 from cartstrata.sources.landing import restore_to_scratch
 from cartstrata.streaming import edits, ingest, layers, matching, windows
@@ -23,7 +29,7 @@ def stream_ingest_orders_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the order files into bronze as they land, each exactly once."""
     lake = Lake.scratch(spark, data_dir)
     raw = restore_to_scratch(lake, schemas.ORDERS.name)
-    file_count = len(raw.read(schemas.ORDERS).inputFiles())
+    file_count = Folder(spark, raw.path(schemas.ORDERS)).file_count()
     files_per_batch = max(math.ceil(file_count / BATCHES), 1)
     ingest.start_order_ingest(lake, raw, files_per_batch).awaitTermination()
     return lake.read(ingest.LANDED_ORDERS).drop(schemas.LOADED_AT)
@@ -31,36 +37,36 @@ def stream_ingest_orders_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean sales as they arrive and append each distinct one to silver once."""
-    return _after_sales(spark, data_dir).read(LIVE_SALES).select(*schemas.CLEAN_SALES.fields)
+    return _streamed(spark, data_dir, schemas.SHOP_SALES, schemas.CLEAN_SALES).drop(schemas.LOADED_AT)
 
 
 def stream_kpi_sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the golden sales table current while sales arrive."""
-    return _after_sales(spark, data_dir, tallies.update_sales_kpi).read(schemas.SALES_KPI)
+    return _streamed(spark, data_dir, schemas.SHOP_SALES, schemas.SALES_KPI)
 
 
 def stream_enrich_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich basket lines as they arrive, and upsert them into silver."""
-    return released(_after_lines(spark, data_dir).read(LIVE_LINES))
+    return _streamed(spark, data_dir, schemas.PRIOR_LINES, schemas.ENRICHED_ORDERS)
 
 
 def stream_kpi_orders_by_dept_aisle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the golden aisle table, with its exact distinct counts, current while lines arrive."""
-    return _after_lines(spark, data_dir, tallies.update_aisle_kpi).read(schemas.AISLE_KPI)
+    return _streamed(spark, data_dir, schemas.PRIOR_LINES, schemas.AISLE_KPI)
 
 
 def stream_kpi_reorder_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the golden reorder table current, admitting each product at its tenth line."""
-    return _after_lines(spark, data_dir, tallies.update_reorder_kpi).read(schemas.REORDER_KPI)
+    return _streamed(spark, data_dir, schemas.PRIOR_LINES, schemas.REORDER_KPI)
 
 
 def stream_match_lines_to_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match arriving lines to the headers that arrive within two days of them."""
     lake, last_beat = Lake.scratch(spark, data_dir), matching.heartbeat(spark)
-    heartbeats, lines = Inbox(last_beat), lake.read(schemas.PRIOR_LINES)
-    salting = Salting.fitted_to(lines, "order_id")
+    lines, orders = lake.read(schemas.PRIOR_LINES), lake.read(schemas.ORDERS)
+    heartbeats, salting = Inbox(last_beat), Salting.fitted_to(lines, orders, "order_id")
     replay(
-        [lines, lake.read(schemas.ORDERS)],
+        [lines, orders],
         partial(matching.start_matching, lake, heartbeats=heartbeats.stream, salting=salting),
         batches=batches_to_fit_state(lines),
         with_last_batch=lambda: heartbeats.deliver(last_beat),
@@ -79,16 +85,35 @@ def stream_order_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply edits and deletes to the stored orders in the order of their arrival."""
     lake = Lake.scratch(spark, data_dir)
     replay([lake.read(schemas.ORDER_EDITS)], partial(edits.start_order_edits, lake), "edit_id")
-    return flag_edited(lake.read(schemas.ORDERS))
-
-
-def _after_sales(spark: SparkSession, data_dir: str, *then: layers.GoldenUpdate) -> Lake:
-    lake = Lake.scratch(spark, data_dir)
-    replay([lake.read(schemas.SHOP_SALES)], partial(layers.start_sales, lake, then=then))
-    return lake
-
-
-def _after_lines(spark: SparkSession, data_dir: str, *then: layers.GoldenUpdate) -> Lake:
+    return flag_edited(lake.table(schemas.ORDERS).stored())
+
+
+def keep_lake_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The golden rows of one lake after a batch build, a load, streams and the manual edits."""
+    lake, (built_until, loaded_until), stages = Lake.scratch(spark, data_dir), LOAD_CUTS, []
+
+    def record(stage: str) -> None:
+        stages.append(golden_rows(lake.read).select(F.lit(stage).alias("stage"), "*"))
+
+    incremental.take_in(lake, lake.seed, built_until)
+    build_tables(lake, [*schemas.SILVER_TABLES, *schemas.GOLDEN_TABLES])
+    record("built")
+    incremental.load(lake, lake.seed, loaded_until)
+    record("loaded")
+    for table in incremental.ARRIVING_TABLES:
+        rest = lake.seed.read(table).where(F.col(schemas.LOADED_AT) >= zoneless(loaded_until))
+        replay([rest], partial(layers.start_arrivals, lake, table), batches=2)
+    record("streamed")
+    apply_all_edits(lake)
+    record("edited")
+    return union_all(stages)
+
+
+def _streamed(
+    spark: SparkSession, data_dir: str, bronze: schemas.TableSpec, wanted: schemas.TableSpec
+) -> DataFrame:
+    """The table ``wanted`` in a lake whose ``bronze`` table began empty and came as a stream."""
     lake = Lake.scratch(spark, data_dir)
-    replay([lake.read(schemas.PRIOR_LINES)], partial(layers.start_lines, lake, then=then))
-    return lake
+    lake.table(bronze).truncate()
+    replay([lake.seed.read(bronze)], partial(layers.start_arrivals, lake, bronze, wanted=[wanted]))
+    return lake.read(wanted)

@@ -1,48 +1,70 @@
-"""Spreading the keys of a join between two streams, which adaptive execution does not reach."""
+"""Spreading the keys of a join between two streams, which adaptive execution does not reach.
+
+Each key has a grid of state partitions. A left row draws one row of the grid and is copied along
+it, and a right row does the same with a column. Every pair thus meets in exactly one cell.
+"""
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartstrata.operators.joins import require
-from cartstrata.operators.skew import LARGE_GROUP_ROWS, large_groups
-
-SALT = "salt"
+from cartstrata.operators.joins import require, union_all
+from cartstrata.operators.skew import LARGE_GROUP_ROWS, large_groups, look_up
+from cartstrata.sources.scratch import materialize
 
-_MAX_HOT_KEYS = 1000
+LEFT_SALT, RIGHT_SALT = "left_salt", "right_salt"
+LEFT_SALTS, RIGHT_SALTS = "left_salts", "right_salts"
 
 
 @dataclass(frozen=True)
 class Salting:
-    """Over how many state partitions the rows of one key go. Keep it for the life of a checkpoint.
+    """The size of each key's grid. Keep it for the life of a checkpoint.
 
-    Any key gets ``salts``, in case it turns out large; the known ``hot_keys`` get ``hot_salts``.
+    Any key gets ``salts`` on the left, in case it turns out large. The table ``hot``, of any size,
+    gives known keys their own ``left_salts`` and ``right_salts``.
     """
 
     salts: int = 4
-    hot_keys: tuple[int, ...] = ()
-    hot_salts: int = 256
+    hot: DataFrame | None = None
 
     @classmethod
-    def fitted_to(cls, rows: DataFrame, key: str, large_from: int = LARGE_GROUP_ROWS) -> "Salting":
-        """For a replay, whose ``rows`` are known beforehand: spread just the largest keys."""
-        large = large_groups(require(rows, key), [key], large_from)
-        sizes = dict(large.orderBy(F.desc("estimated_rows")).take(_MAX_HOT_KEYS))
-        return cls(1, tuple(sizes), 1 + max(sizes.values(), default=0) // large_from)
+    def fitted_to(
+        cls, left: DataFrame, right: DataFrame, key: str, large_from: int = LARGE_GROUP_ROWS
+    ) -> "Salting":
+        """For a replay, whose rows are known beforehand: spread every key as far as it needs."""
+        needed = (1 + F.col("estimated_rows") / large_from).cast("int")
+        sides = {LEFT_SALTS: left, RIGHT_SALTS: right}
+        large = union_all(
+            large_groups(require(rows, key), [key], large_from).select(key, needed.alias(name))
+            for name, rows in sides.items()
+        )
+        hot = materialize(large.groupBy(key).agg(*(F.max(name).alias(name) for name in sides)))
+        return cls(1, None if hot.isEmpty() else hot)
 
-    def spread(self, rows: DataFrame, key: str) -> DataFrame:
-        """Give each row one of its key's salts. Null keys meet nothing, and so may go anywhere.
+    def left(self, rows: DataFrame, key: str) -> DataFrame:
+        """Add both salts to the left side. Null keys meet nothing, and so may go anywhere.
 
-        Use it straight after the source, which a retried task reads in the same order, so that the
-        seeded draw repeats. Unlike a hash, it also spreads copies of one row.
+        Use this straight after the source, which a retried task reads in the same order, so that
+        the seeded draw repeats. Unlike a hash, it also spreads copies of one row.
         """
-        salts = F.when(F.col(key).isNull(), 2**31 - 1).otherwise(self._salts_of(key))
-        return rows.withColumn(SALT, (F.rand(seed=0) * salts).cast("int"))
+        rows = self._with_grid(rows, key)
+        choices = F.when(F.col(key).isNull(), 2**31 - 1).otherwise(F.col(LEFT_SALTS))
+        drawn = rows.withColumn(LEFT_SALT, (F.rand(seed=0) * choices).cast("int"))
+        return _copied(drawn, RIGHT_SALT, RIGHT_SALTS).drop(LEFT_SALTS)
+
+    def right(self, rows: DataFrame, key: str) -> DataFrame:
+        """The same for the right side, whose rows without a key are of no use."""
+        rows = self._with_grid(require(rows, key), key)
+        drawn = rows.withColumn(RIGHT_SALT, (F.rand(seed=0) * F.col(RIGHT_SALTS)).cast("int"))
+        return _copied(drawn, LEFT_SALT, LEFT_SALTS).drop(LEFT_SALTS, RIGHT_SALTS)
+
+    def _with_grid(self, rows: DataFrame, key: str) -> DataFrame:
+        usual = {LEFT_SALTS: self.salts, RIGHT_SALTS: 1}
+        if self.hot is None:
+            return rows.withColumns({name: F.lit(count) for name, count in usual.items()})
+        return look_up(rows, self.hot, [key]).fillna(usual)
 
-    def copy(self, rows: DataFrame, key: str) -> DataFrame:
-        """Repeat each row for all salts of its key: the other side of a join with ``spread``."""
-        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._salts_of(key) - 1)))
 
-    def _salts_of(self, key: str) -> Column:
-        return F.when(F.col(key).isin(list(self.hot_keys)), self.hot_salts).otherwise(self.salts)
+def _copied(rows: DataFrame, salt: str, count: str) -> DataFrame:
+    return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), F.col(count) - 1)))

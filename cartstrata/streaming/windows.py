@@ -8,6 +8,7 @@ from cartstrata.operators.joins import join_on
 from cartstrata.operators.sums import add_up, changed_totals
 from cartstrata.schemas import DATE, LOADED_AT, LONG, PRODUCTS, TableSpec
 from cartstrata.sources.lake import Lake
+from cartstrata.sources.table import Notes
 from cartstrata.streaming import runner
 
 _COUNTS = {"line_count": LONG, "reordered_lines": LONG}
@@ -30,9 +31,9 @@ def start_department_windows(
     """
     table = lake.table(DEPARTMENT_WINDOWS)
 
-    def add(batch: DataFrame, tag: str) -> None:
+    def add(batch: DataFrame, notes: Notes) -> None:
         arrived = window_counts(batch, lake.read(PRODUCTS), days)
-        table.upsert(changed_totals(table.read(), arrived, DEPARTMENT_WINDOWS.key), tag)
+        table.upsert(changed_totals(table.read(), arrived, DEPARTMENT_WINDOWS.key), notes)
 
     return runner.start(lines, lake, "department-windows", runner.once(table, add), every)
 

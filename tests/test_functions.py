@@ -1,14 +1,20 @@
-"""Column expressions, against Python's own decimals and calendar."""
+"""Column expressions, against Python's own fractions and calendar."""
 
 from datetime import date, datetime
-from decimal import ROUND_HALF_UP, Decimal
+from fractions import Fraction
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from cartstrata.functions.dates import as_utc_instant, month_of, parse_sale_date, quarter_of
-from cartstrata.functions.exact import ExactSum, discounted_revenue, rounded_ratio
+from cartstrata.functions.exact import (
+    ExactSum,
+    discounted_revenue,
+    is_positive,
+    rounded_ratio,
+    sum_exactly,
+)
 from cartstrata.functions.text import contains_ignoring_case, distinct_words, parse_field
 from cartstrata.schemas import DOUBLE, INT, LONG
 from tests.support import assert_rows, frame, settings
@@ -20,20 +26,25 @@ def evaluate(spark, schema, rows, expression):
 
 
 def printed(number):
-    return Decimal(repr(number))
+    return Fraction(repr(number))
 
 
 def to_cents(amount):
-    return float(amount.quantize(Decimal("0.01"), ROUND_HALF_UP))
+    return int(100 * amount + Fraction(1 if amount > 0 else -1, 2)) / 100
 
 
 def random_amount(random):
-    return round(random.uniform(-1, 1) * 10 ** random.randrange(8), random.choice([0, 2, 2, 3, 7]))
+    size = random.uniform(-1, 1)
+    everyday = round(size * 10 ** random.randrange(8), random.choice([0, 2, 2, 3, 7]))
+    huge = float(f"{size:.14f}e{random.randrange(14, 24)}")
+    return random.choice([everyday, everyday, size * 10 ** random.randrange(-12, 16), huge])
 
 
 def test_revenue_is_that_of_decimal_arithmetic(spark):
     random = Random(1)
     halves = [(10.05, 50.0, 1), (10.05, 50.0, -1), (1.005, 0.0, 1), (0.01, 50.0, 2**31 - 1)]
+    halves += [(5.0249999999999995, 0.0, 1), (10.05, 50.000000001, 1), (5.025, 1e-300, 1)]
+    halves += [(33.333333333333336, 0.0, 3_000_000), (1e-300, 1e300, 50), (1e200, 100.0, 3)]
     sales = halves + [
         (random_amount(random), random.choice([0.0, 50.0, 12.5, 33.333, -7.25, 140.0]), units)
         for units in random.choices(range(-9, 5000), k=3000)
@@ -56,20 +67,40 @@ def test_a_free_return_is_zero_and_not_minus_zero(spark):
 def test_sums_and_means_are_those_of_decimal_arithmetic(spark):
     random = Random(2)
     groups = {number: [random_amount(random) for _ in range(1 + number)] for number in range(60)}
+    groups |= {63: [5.0249999999999995], 64: [1e20, 0.015, -1e20], 65: [10.05, -1e-300]}
     groups |= {60: [50.0, 10.05], 61: [-50.0, -10.05], 62: [0.1, 0.2, -0.3]}
     rows = frame(spark, "g int, x double", [(g, x) for g, values in groups.items() for x in values])
     amount = ExactSum("x")
-    sums = rows.groupBy("g").agg(F.count("*").alias("n"), *amount.of(F.col("x")))
+    sums = sum_exactly(rows, ["g"], [amount], F.count("*").alias("n"))
 
     totals = {group: sum(map(printed, values)) for group, values in groups.items()}
     expected = [(g, float(total), to_cents(total / len(groups[g]))) for g, total in totals.items()]
     assert_rows(sums.select("g", amount.total(), amount.mean(F.col("n"))), expected, tolerance=0)
 
 
+def test_sums_of_multiples_are_those_of_decimal_arithmetic(spark):
+    random, listed = Random(3), ExactSum("x", times="u")
+    rows = [(n % 99, random_amount(random), random.choice([0, 3, -(2**31)])) for n in range(300)]
+    sums = sum_exactly(frame(spark, "g int, x double, u int", rows), ["g"], [listed])
+    expected = [(g, float(sum(printed(x) * u for _, x, u in rows[g::99]))) for g in range(99)]
+    assert_rows(sums.select("g", listed.total()), expected, tolerance=0)
+
+
+def test_an_amount_on_a_limit_is_not_beyond_it(spark):
+    on_limit = [(0.9, 0.3, 0.1), (0.900000000009, 0.300000000003, 0.100000000001), (9e22, 3e22, 1e22)]
+    beyond = [(0.9000000000000001, 0.3, 0.1), (1.2, 0.3, 1e-300), (7.0, 0.3, 0.1)]
+
+    def exceeds(price, upper, lower):
+        return is_positive([(1, price), (-4, upper), (3, lower)])
+
+    found = evaluate(spark, "p double, u double, l double", on_limit + beyond, exceeds)
+    assert found == [False] * 3 + [True] * 3
+
+
 def test_a_sum_keeps_huge_amounts_and_is_null_without_any(spark):
     rows = frame(spark, "g int, x double", [(1, 1e300), (1, 2.5), (2, None)])
     amount = ExactSum("x")
-    sums = rows.groupBy("g").agg(*amount.of(F.col("x")))
+    sums = sum_exactly(rows, ["g"], [amount])
     assert_rows(sums.select("g", amount.total()), [(1, 1e300), (2, None)])
 
 

@@ -3,6 +3,7 @@
 from cartstrata.audits.quarantine import QUARANTINE, quarantine
 from cartstrata.schemas import AISLES, LANDING_LINES
 from cartstrata.sources.landing import restore_files
+from cartstrata.streaming.ingest import LANDED_ORDERS, start_order_ingest
 from tests.support import assert_rows, frame
 
 
@@ -18,12 +19,27 @@ def test_a_long_file_is_restored_in_pieces_without_losing_a_line(spark, tmp_path
     assert_rows(raw.read(AISLES), [(number, f"aisle {number}") for number in range(20)])
 
 
+def test_no_line_or_file_name_stops_a_load_or_loses_a_row(spark, lake, tmp_path):
+    # Deliberately awkward names and lines.
+    names = ["", "deep/" * 60 + "orders.csv", "orders.csv._COPYING_", "_hidden", ".", "a b%2F"]
+    sets = {"1;7;prior" + ";" * 25_000: "prior", '2;7;"a;""b"' + ';"x"' * 25_000: 'a;"b'}
+    sets |= {"3;7;" + "long" * 75: "long" * 75, '4;7;""': None, "#5\0;7; x ": " x "}
+    rows = [(name, no, "basket_orders", line) for name in names for no, line in enumerate(sets, 2)]
+    raw = restore_files(frame(spark, LANDING_LINES, rows), str(tmp_path / "raw"))
+    start_order_ingest(lake, raw).awaitTermination()
+    assert_rows(
+        lake.read(LANDED_ORDERS).select("file_name", "user_id", "eval_set"),
+        [(name, 7, eval_set) for name in names for eval_set in sets.values()],
+    )
+
+
 def test_each_failing_line_gets_its_first_reason(spark, lake):
     # Deliberately malformed lines, with the reason and the column that each should get.
     verdicts = {
         "1;Tea;2;3": ("too_few_fields", None),
         'x;"Tea;2;3;"': ("too_few_fields", None),
         "x;Tea;green;2;3;": ("too_many_fields", None),
+        '1;"Tea"' + ";" * 25_000: ("too_many_fields", None),
         "1;Tea;2.0;x;": ("bad_number", "aisle_id"),
         "9223372036854775808;Tea;2;3;": ("bad_number", "product_id"),
     }

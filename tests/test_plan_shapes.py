@@ -5,13 +5,21 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from cartstrata.jobs.live import catch_up, restated_orders
 from cartstrata.operators.footprint import Footprint
-from cartstrata.operators.joins import broadcast_if_small, join_on
-from cartstrata.operators.skew import gathered_by, large_groups, reduce_and_join
+from cartstrata.operators.joins import join_on
+from cartstrata.operators.skew import (
+    balanced_left_join,
+    gathered_by,
+    large_groups,
+    look_up,
+    reduce_and_join,
+)
 from cartstrata.plans import baskets, kpis
 from cartstrata.plans.sales import cleaned_sales
 from cartstrata.reports.browse import matching_rows
-from cartstrata.schemas import ORDERS, PRIOR_LINES
+from cartstrata.reports.queries import profile_categoricals
+from cartstrata.schemas import BASKET_TABLES, ENRICHED_ORDERS, ORDERS, PRIOR_LINES
 from cartstrata.sources.lake import Extract
 from tests.support import assert_matches_sql, assert_rows, executed_plan, frame, settings
 
@@ -74,6 +82,41 @@ def test_reduce_and_join_splits_a_hot_key_and_gives_the_same_rows(spark, lopside
     assert_rows(split, gathered.collect())
 
 
+def test_a_hot_key_on_the_right_of_a_left_join_is_split(spark, lopsided):
+    left = spark.range(-5, 900).toDF("key")
+    joined = balanced_left_join(left, lopsided, ["key"], large_from=2000)
+    assert "skew=true" in executed_plan(joined)
+    assert_rows(joined, left.join(lopsided, "key", "left").collect())
+
+
+def test_a_merge_reads_only_what_its_batch_touches(spark, lake):
+    ids = [block * 2**20 + number for block in range(4) for number in range(5)]
+    for spec in BASKET_TABLES:
+        lake.table(spec).create()
+    lake.table(ORDERS).append(frame(spark, ORDERS, [(order, 1) for order in ids]))
+    for product in (7, 8):
+        lake.table(PRIOR_LINES).append(frame(spark, PRIOR_LINES, [(order, product) for order in ids]))
+        catch_up(lake, [ENRICHED_ORDERS])
+
+    batch = frame(spark, PRIOR_LINES, [(2**21, 9)])
+    merge = restated_orders(lake.table(ENRICHED_ORDERS), lake.last_finished(), batch, batch)
+    assert_rows(merge.select("order_id", "product_id"), [(2**21, product) for product in (7, 8, 9)])
+    steps = executed_plan(merge).splitlines()
+    of_silver = [at for at, step in enumerate(steps) if "silver/enrich_orders" in step]
+    of_headers = [at for at, step in enumerate(steps) if "bronze/basket_orders" in step]
+    assert len(of_silver) == 2 and of_headers
+    assert all(re.search(r"PartitionFilters: \[[^]]*order_block[^]]* = 2", steps[at]) for at in of_silver)
+    assert all(f"LessThanOrEqual(order_id,{2**21})" in steps[at] for at in of_headers)
+    for scan in of_silver + of_headers:
+        above = next(step for step in steps[scan::-1] if re.search("Join|Exchange hash", step))
+        assert re.search("BroadcastHashJoin .* LeftSemi", above)
+
+
+def test_the_search_for_filters_reads_only_columns_that_can_be_one(spark, small_data):
+    read = re.findall(r"ReadSchema: struct<(.*)>", executed_plan(profile_categoricals(spark, small_data)))
+    assert set(re.findall(r":(\w+)", ",".join(read))) == {"string", "int"}
+
+
 def test_ordinary_lines_meet_their_headers_in_one_shuffle_each(spark, small_data):
     data = Extract(spark, small_data)
     lines = baskets.lines_with_headers(data.read(PRIOR_LINES), data.read(ORDERS))
@@ -83,8 +126,9 @@ def test_ordinary_lines_meet_their_headers_in_one_shuffle_each(spark, small_data
 @pytest.mark.parametrize("max_bytes, broadcasts", [(10**6, True), (1000, False)])
 def test_only_a_small_catalog_is_broadcast(spark, small_data, max_bytes, broadcasts):
     data = Extract(spark, small_data)
-    catalog = broadcast_if_small(baskets.named_catalog(data), max_bytes)
-    enriched = baskets.enrich(data.read(PRIOR_LINES), data.read(ORDERS), catalog)
+    lines = baskets.lines_with_headers(data.read(PRIOR_LINES), data.read(ORDERS))
+    enriched = look_up(lines, baskets.named_catalog(data), ["product_id"], max_bytes)
+    enriched = enriched.select(*ENRICHED_ORDERS.columns)
     assert ("Broadcast" in executed_plan(enriched)) == broadcasts
     assert_matches_sql(enriched, "enrich_orders", small_data)
 

@@ -3,16 +3,16 @@
 from datetime import datetime, timedelta
 from functools import partial
 
+import pytest
 from pyspark.sql import functions as F
 
 from cartstrata import RawFolder, cli, schemas
 from cartstrata.functions.dates import zoneless
-from cartstrata.jobs import tallies
+from cartstrata.jobs.build import build_tables
 from cartstrata.jobs.editing import flag_edited
-from cartstrata.jobs.live import LIVE_LINES, LIVE_SALES, released
 from cartstrata.streaming import edits, ingest, layers, matching, windows
-from cartstrata.streaming.replay import Inbox
-from cartstrata.streaming.salting import SALT, Salting
+from cartstrata.streaming.replay import Inbox, replay
+from cartstrata.streaming.salting import LEFT_SALT, RIGHT_SALT, Salting
 from tests.support import assert_holds_batch_result, assert_rows, frame, run_with_crashes
 
 
@@ -25,21 +25,26 @@ def feed_in_disorder(rows, start):
     return run_with_crashes(lambda: start(inbox.stream).awaitTermination())
 
 
+def stream_into_empty(lake, bronze, wanted):
+    rows = lake.read(bronze)
+    lake.table(bronze).truncate()
+    crashes = feed_in_disorder(rows, partial(layers.start_arrivals, lake, bronze, wanted=wanted))
+    assert_rows(lake.read(bronze), rows.collect())
+    return crashes
+
+
 def test_sales_stream(messy_lake, messy_data):
-    start = partial(layers.start_sales, messy_lake, then=[tallies.update_sales_kpi])
-    assert feed_in_disorder(messy_lake.read(schemas.SHOP_SALES), start) == 6
-    silver = messy_lake.read(LIVE_SALES).select(*schemas.CLEAN_SALES.fields)
+    assert stream_into_empty(messy_lake, schemas.SHOP_SALES, [schemas.SALES_KPI]) == 8
+    silver = messy_lake.read(schemas.CLEAN_SALES).drop(schemas.LOADED_AT)
     assert_holds_batch_result(silver, "clean_sales", messy_data)
     golden = messy_lake.read(schemas.SALES_KPI)
     assert_holds_batch_result(golden, "kpi_sales_by_category", messy_data)
 
 
 def test_lines_stream(messy_lake, messy_data):
-    updates = [tallies.update_aisle_kpi, tallies.update_reorder_kpi]
-    start = partial(layers.start_lines, messy_lake, then=updates)
-    assert feed_in_disorder(messy_lake.read(schemas.PRIOR_LINES), start) == 10
-    assert_holds_batch_result(released(messy_lake.read(LIVE_LINES)), "enrich_orders", messy_data)
-    for spec in (schemas.AISLE_KPI, schemas.REORDER_KPI):
+    wanted = [schemas.ENRICHED_ORDERS, schemas.AISLE_KPI, schemas.REORDER_KPI]
+    assert stream_into_empty(messy_lake, schemas.PRIOR_LINES, wanted) == 12
+    for spec in wanted:
         assert_holds_batch_result(messy_lake.read(spec), spec.name, messy_data)
 
 
@@ -51,9 +56,12 @@ def test_department_windows_count_lines_however_late(messy_lake, messy_data):
 
 
 def test_order_edits_stream(messy_lake, messy_data):
+    messy_lake.table(schemas.ORDERS).create()
+    build_tables(messy_lake, [schemas.ENRICHED_ORDERS, schemas.REORDER_KPI])
     start = partial(edits.start_order_edits, messy_lake)
-    assert feed_in_disorder(messy_lake.read(schemas.ORDER_EDITS), start) == 4
-    orders = flag_edited(messy_lake.read(schemas.ORDERS))
+    assert feed_in_disorder(messy_lake.read(schemas.ORDER_EDITS), start) == 10
+    assert_holds_batch_result(messy_lake.read(schemas.REORDER_KPI), "edited_reorder_kpi", messy_data)
+    orders = flag_edited(messy_lake.table(schemas.ORDERS).stored())
     assert_holds_batch_result(orders, "merge_order_edits", messy_data)
 
 
@@ -68,11 +76,14 @@ def test_each_order_file_is_ingested_once(spark, lake, tmp_path):
     assert_rows(landed, [("monday.csv", 1, "prior"), ("late friday+1.csv", 1, "prior")] * 2)
 
 
-def test_matching_keeps_its_waiting_rows_through_crashes(spark, messy_lake, messy_data):
+@pytest.mark.parametrize("all_keys_hot", [False, True])
+def test_matching_keeps_its_waiting_rows_through_crashes(spark, messy_lake, messy_data, all_keys_hot):
     lines, orders = messy_lake.read(schemas.PRIOR_LINES), messy_lake.read(schemas.ORDERS)
     feeds = [lines, orders, matching.heartbeat(spark)]
     inboxes = [Inbox(feed) for feed in feeds]
-    start = partial(matching.start_matching, messy_lake, *(inbox.stream for inbox in inboxes))
+    salting = Salting.fitted_to(lines, orders, "order_id", large_from=1) if all_keys_hot else Salting()
+    streams = [inbox.stream for inbox in inboxes]
+    start = partial(matching.start_matching, messy_lake, *streams, salting=salting)
     early = F.col(schemas.LOADED_AT) < zoneless(datetime(2024, 1, 1))
     for span in (early, ~early):
         for inbox, feed in zip(inboxes, feeds, strict=True):
@@ -101,16 +112,35 @@ def test_matching_lets_go_of_a_line_once_no_header_can_come(spark, lake):
     assert held_and_written(49) == (2 + 2, [(1, False)])
 
 
-def test_salting_spreads_a_hot_key_and_loses_no_pair(spark):
-    key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 3 == 1, F.col("id"))
-    lines, headers = spark.range(9000).withColumn("key", key), spark.range(20).toDF("key")
-    salting = Salting.fitted_to(lines, "key", large_from=320)
-    spread, copied = salting.spread(lines, "key"), salting.copy(headers, "key")
+def test_salting_spreads_any_number_of_hot_keys_on_both_sides_and_loses_no_pair(spark):
+    def keyed(rows, keys):
+        return spark.range(rows).select((F.col("id") % keys).alias("key"))
+
+    lines = keyed(1100 * 60, 1100).union(keyed(500, 1).select(F.lit(None)))
+    headers = keyed(1100, 1100).union(keyed(600, 1))
+    salting = Salting.fitted_to(lines, headers, "key", large_from=10)
+    left, right = salting.left(lines, "key"), salting.right(headers, "key")
+
+    cell = ["key", LEFT_SALT, RIGHT_SALT]
+    assert all(side.groupBy(cell).count().agg(F.max("count")).first()[0] < 30 for side in (left, right))
+    pairs = left.join(right, cell).groupBy("key").count()
+    assert_rows(pairs, lines.join(headers, "key").groupBy("key").count().collect())
+
+
+def test_a_replay_reads_its_source_no_more_once_it_has_begun(spark, tmp_path):
+    spark.range(100).write.parquet(str(tmp_path / "source"))
+    batches = []
+
+    def start(stream):
+        # Deliberately corrupted, so that another scan of the source would fail.
+        for file in (tmp_path / "source").glob("*.parquet"):
+            file.write_bytes(b"not parquet")
+        writer = stream.writeStream.foreachBatch(lambda rows, _: batches.append(sorted(rows.collect())))
+        return writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "progress"))
 
-    assert salting.hot_keys == (0,)
-    assert spread.groupBy("key", SALT).count().agg(F.max("count")).first()[0] < 640
-    pairs = spread.join(copied, ["key", SALT]).drop(SALT)
-    assert_rows(pairs, lines.join(headers, "key").collect())
+    replay([spark.read.parquet(str(tmp_path / "source"))], start, "id", batches=6)
+    assert len(batches) == 6
+    assert sum(batches, []) == [(number,) for number in range(100)]
 
 
 def test_the_command_line_catches_up_with_an_inbox(spark, lake, tmp_path):

@@ -38,7 +38,7 @@ def test_rows_must_have_the_declared_columns(spark, table, schema):
 
 
 def test_columns_are_matched_by_name_and_any_partition_value_comes_back(spark, table):
-    shelves = [None, "", " ", "007", "a/b=c%", "Ü"]
+    shelves = [None, "", " ", "007", "a/b=c%", "Ü", "%" * 64, "x" * 300, "a\0", "__EMPTY_TEXT__"]
     commit = table.replace(frame(spark, "shelf string, id int", [(name, 1) for name in shelves]))
     assert commit.rows_written == len(shelves)
     assert_rows(table.read(), [(1, name) for name in shelves])

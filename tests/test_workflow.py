@@ -2,18 +2,23 @@
 
 import json
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
 from cartstrata import Lake, Layers, RawFolder, cli, refresh, schemas
 from cartstrata.audits.reconcile import LayersOutOfBalance, reconcile
-from cartstrata.jobs.build import build_table
-from cartstrata.jobs.publish import Share, publish
-from cartstrata.jobs.refresh import golden_rows, roll_back
+from cartstrata.jobs.build import build_table, build_tables
+from cartstrata.jobs.publish import publish, stage_changed
+from cartstrata.jobs.refresh import golden_rows, roll_back, unused_folders
 from cartstrata.plans import kpis
+from cartstrata.reports.dashboards import dashboard_rows
+from cartstrata.sources.lake import RefreshUnderWay
+from cartstrata.sources.share import Share
 from cartstrata.sources.table import MissingTable
-from tests.support import assert_rows, frame, run_with_crashes
+from tests.support import assert_rows, frame, run_with_crashes, write_extract
 
 # Made up for the test, with deliberately malformed lines.
 FILES = {
@@ -64,6 +69,13 @@ def built(spark, raw, tmp_path_factory):
     return lake
 
 
+def corrupt(*folders):
+    """Deliberately break the data files in ``folders``, so that reading any of them fails."""
+    for folder in folders:
+        for file in Path(folder).rglob("*.parquet"):
+            file.write_bytes(b"not parquet")
+
+
 def test_bronze_keeps_every_line_as_far_as_it_can_be_read(built):
     products = [
         (1, "Banana", 24, 4),
@@ -142,17 +154,77 @@ def test_a_failed_run_starts_no_later_layer_and_can_be_rolled_back(spark, raw, b
     with pytest.raises(AnalysisException, match="not-delivered"):
         refresh(incomplete, lake, run_id="bad")
     assert lake.read(schemas.CLEAN_SALES).isEmpty()
-    with pytest.raises(MissingTable, match="being refreshed"):
+    with pytest.raises(RefreshUnderWay, match="being refreshed"):
         publish(lake, Share(spark, f"{lake.root}/share"))
+    assert_rows(golden_rows(lake.last_finished().read), golden_rows(built.read).collect())
 
     roll_back(lake, "bad")
-    assert_rows(golden_rows(lake), golden_rows(built).collect())
+    assert_rows(golden_rows(lake.read), golden_rows(built.read).collect())
     with pytest.raises(ValueError, match="rolled back"):
         refresh(raw, lake, run_id="bad")
     with pytest.raises(ValueError, match="no run"):
         roll_back(lake, "unknown")
 
 
+def test_a_superseded_run_cannot_be_rolled_back_and_its_files_can_be_retired(raw, built, lake):
+    refresh(raw, lake, run_id="bad", through="bronze")
+    refresh(raw, lake, run_id="good")
+    with pytest.raises(ValueError, match="superseded"):
+        roll_back(lake, "bad")
+
+    def rows_in(folders):
+        files = [file for folder in folders for file in Path(folder).rglob("*.parquet")]
+        return sum(pq.read_metadata(file).num_rows for file in files)
+
+    assert rows_in(unused_folders(lake, keep_runs=2)) == 0
+    refresh(raw, lake, run_id="unfinished", through="bronze")
+    unused = unused_folders(lake, keep_runs=1)
+    assert rows_in(unused) == sum(built.read(spec).count() for spec in schemas.BRONZE_TABLES)
+    corrupt(*unused)
+    for spec in schemas.WORKFLOW_TABLES:
+        assert len(lake.last_finished().read(spec).collect()) == built.read(spec).count()
+
+
+def test_streams_and_loads_go_on_from_a_refresh(spark, raw, lake, tmp_path):
+    refresh(raw, lake)
+    repeat, new = ("16-01-2023", "Toys", 19.99, 0.0, "Occasional", 5.0, 2), (None, "Toys", 4.5, 0.0)
+    arrivals = {
+        "sales": (schemas.SHOP_SALES, [repeat, (*new, None, None, 1)]),
+        "lines": (schemas.PRIOR_LINES, [(2, 1, 0, 0), (4, 1, 1, 1)]),
+    }
+    for name, (spec, rows) in arrivals.items():
+        frame(spark, spec, rows).write.parquet(str(tmp_path / name))
+        cli.main(["stream", name, "--lake", lake.root, "--inbox", str(tmp_path / name)])
+    late = {schemas.ORDERS: [(99, 300)] + [(4, 300)] * 6, schemas.SHOP_SALES: [(*new, None, None, 2)]}
+    cli.main(["load", "--lake", lake.root, "--data", write_extract(tmp_path / "late", late)])
+
+    assert ("Toys", 53.48, 5, 9.66) in lake.read(schemas.SALES_KPI).collect()
+    assert_rows(lake.read(schemas.REORDER_KPI), [(1, "Banana", 10, 0.7)])
+    reconcile(lake)
+    derived = [*schemas.SILVER_TABLES, *schemas.GOLDEN_TABLES]
+    merged = lake.snapshot(derived)
+    assert [len(lake.table(spec).commit().writes) for spec in schemas.SILVER_TABLES] == [3, 3]
+    build_tables(lake, derived)
+    for spec in derived:
+        in_one_batch = lake.read(spec).drop(schemas.LOADED_AT).collect()
+        assert_rows(merged.read(spec).drop(schemas.LOADED_AT), in_one_batch)
+
+
+def test_reports_on_a_lake_read_no_bronze(spark, raw, lake, tmp_path):
+    refresh(raw, lake)
+    corrupt(f"{lake.root}/bronze")
+    totals = dashboard_rows(lake).where("report = 'report_executive_totals'").first()
+    assert (totals.total_revenue, totals.total_units, totals.distinct_orders) == (316.01, 11, 3)
+    assert dashboard_rows(lake).count() == 1 + 4 + 3 + 3
+
+    output = str(tmp_path / "treemap")
+    cli.main(["query", "report_aisle_treemap", "--lake", lake.root, "--output", output])
+    sizes = spark.read.parquet(output).select("aisle", "line_count")
+    assert_rows(sizes, [("fresh fruits", 3), (None, 2), ("milk", 1)])
+    with pytest.raises(SystemExit, match="needs input tables"):
+        cli.main(["query", "full_refresh", "--lake", lake.root])
+
+
 def test_a_run_leaves_other_layers_alone(spark, raw, lake):
     lake.table(schemas.AISLES).replace(frame(spark, schemas.AISLES, [(1, "kept")]))
     trial = Lake(spark, lake.root, Layers("trial_bronze", "trial_silver", "trial_golden"))
@@ -181,7 +253,20 @@ def test_publishing_adds_new_versions_and_keeps_the_old(spark, built, lake, tmp_
         build_table(lake, spec)
         statuses += [publish(lake, share, [spec])[spec.name] for _ in range(2)]
     assert statuses == ["added", "skipped", "added", "skipped"]
-    assert [share.table(spec).read(version).count() for version in (1, 2)] == [4, 1]
+    assert [share.open(release)[spec.name].count() for release in (1, 2)] == [4, 1]
+
+
+def test_an_outsider_reads_one_whole_release_without_the_library(spark, raw, built, lake, tmp_path):
+    root = tmp_path / "share"
+    publish(built, Share(spark, str(root)))
+    lake.table(schemas.SALES_KPI).replace(frame(spark, schemas.SALES_KPI, [("unreleased",)]))
+    stage_changed(lake, Share(spark, str(root)), [schemas.SALES_KPI])
+
+    assert "releases/N.json" in (root / "README.txt").read_text()
+    tables = json.loads(max(root.glob("releases/*.json")).read_text())["tables"]
+    assert list(tables) == [spec.name for spec in schemas.GOLDEN_TABLES]
+    for spec in schemas.GOLDEN_TABLES:
+        assert pq.read_table(root / tables[spec.name]["path"]) == built.read(spec).toArrow()
 
 
 def test_only_built_golden_tables_are_published(spark, built, lake, tmp_path):
