@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartstrata import schemas
-from cartstrata.audits import catalog, delays, histories, keys, sales
+from cartstrata.audits import catalog, delays, duplicates, histories, keys, sales
 from cartstrata.audits.quarantine import QUARANTINE, quarantine
 from cartstrata.audits.reconcile import reconcile
 from cartstrata.jobs.build import build_tables
@@ -19,6 +19,11 @@ def quarantine_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read(QUARANTINE)
 
 
+def consolidate_duplicate_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map products listed under several ids to one, with the orders that are split among them."""
+    return duplicates.consolidate(Lake.scratch(spark, data_dir))
+
+
 def audit_sales_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every bronze sale by month of loading: dropped and why, or kept and lacking."""
     return sales.cleaning_account(Extract(spark, data_dir).read(schemas.SHOP_SALES))
