@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cartstrata.llm.batches import balanced_slices, ranges
 from cartstrata.llm.workers import prepare_workers
 from cartstrata.operators.joins import join_on, union_all
+from cartstrata.operators.skew import shuffle_tasks
 from cartstrata.sources.scratch import materialize
 
 MAX_RADIUS = 8
@@ -53,7 +54,9 @@ def near_links(fingerprints: DataFrame, radius: int, max_bucket: int = 4096) ->
     def finer_masks(mask: int) -> list[int]:
         return [mask | more for more in covering_masks(~mask, radius)]
 
-    rows = _buckets(fingerprints.withColumn("masks", F.lit(covering_masks(_ALL_BITS, radius))))
+    # A file of fingerprints is tiny for the work that it makes, so its size must not set the tasks.
+    spread = fingerprints.repartition(shuffle_tasks(fingerprints), "fingerprint")
+    rows = _buckets(spread.withColumn("masks", F.lit(covering_masks(_ALL_BITS, radius))))
     settled = []
     while not (crowded := _crowded(rows, max_bucket)).isEmpty():
         settled.append(join_on(rows, crowded, _BUCKET, "anti"))
