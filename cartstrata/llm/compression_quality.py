@@ -24,7 +24,7 @@ _BAD, _GOOD = 0, 1
 _WINDOW_BYTES = 512
 # So that a few long texts do not fill a dictionary, each offers it only so many windows.
 _WINDOWS_PER_TEXT = 8
-# A window that shrinks below this share by itself has nothing to teach, yet would fill a dictionary.
+# A window that shrinks below this share by itself teaches nothing, yet would fill a dictionary.
 _MIN_TEACHING_RATIO = 0.3
 _DICTIONARY_BYTES = 2**17
 _LEVEL = 5
@@ -78,7 +78,8 @@ def fit_compression_classifier(
     labels = materialize(join_on(labels, texts.select("id"), ["id"], "semi"))
     counts = dict(labels.groupBy("label").count().collect())
     # The draw comes to two times ``rows_per_label``; the limit makes a sure bound of that.
-    drawn = sample_per_label(labels, "label", counts, "id", rows_per_label).limit(4 * rows_per_label)
+    drawn = sample_per_label(labels, "label", counts, "id", rows_per_label)
+    drawn = drawn.limit(4 * rows_per_label)
     sample = materialize(texts.join(F.broadcast(drawn), "id").dropDuplicates(["id", "label"]))
 
     halves = [sample.where(F.pmod(F.xxhash64("text"), 2) == half) for half in (0, 1)]
@@ -112,7 +113,7 @@ def _dictionaries(windows: set[tuple[int, bytes]]) -> tuple[bytes, bytes]:
 
 
 def _dictionary(windows: set[bytes]) -> bytes:
-    useful = (each for each in windows if len(zlib.compress(each)) > _MIN_TEACHING_RATIO * len(each))
+    useful = (it for it in windows if len(zlib.compress(it)) > _MIN_TEACHING_RATIO * len(it))
     shuffled = sorted(useful, key=lambda window: (zlib.crc32(window[::-1]), window))
     if sum(map(len, shuffled)) < _DICTIONARY_BYTES // 16:
         # Too little to train on; zstandard also takes plain text as a dictionary.

@@ -80,7 +80,8 @@ class DualTreeSearch:
     def results(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Query ids, data ids and scores; for each query the best first, ties to the lower id."""
         found = self._scores != _NO_SCORE
-        return np.repeat(self._queries.ids, found.sum(axis=1)), self._ids[found], self._scores[found]
+        query_ids = np.repeat(self._queries.ids, found.sum(axis=1))
+        return query_ids, self._ids[found], self._scores[found]
 
     def _descend(self, node: int, frontier: np.ndarray) -> list[tuple[int, np.ndarray]]:
         """Prune the data nodes of a query node, whose centres it has seen, and open the wider."""
@@ -134,7 +135,7 @@ class DualTreeSearch:
 
 
 def _cover(points: np.ndarray, radius: float) -> np.ndarray:
-    """The centre of each point, where every point not within ``radius`` of an earlier one is one."""
+    """The centre of each point: the first centre within ``radius`` of it, or else itself."""
     centres, squares = np.empty(len(points), np.int64), (points * points).sum(axis=1)
     left = np.arange(len(points))
     while len(left):

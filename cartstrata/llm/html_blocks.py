@@ -59,7 +59,7 @@ class Element:
 class Block:
     """Text between two block boundaries, within ``element`` and no deeper one.
 
-    ``link_share`` of it lies in links, and it is ``distance`` steps of the tree from the last block.
+    ``link_share`` of it lies in links, and it is ``distance`` tree steps from the block before.
     """
 
     text: str

@@ -43,7 +43,7 @@ class NgramHasher:
     bits: int = 16
 
     def counts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The sparse count matrix of ``texts``: row offsets, buckets and counts. No row is empty."""
+        """The sparse count matrix as row offsets, buckets and counts. No text has an empty row."""
         points, sizes = code_points(pc.utf8_lower(texts))
         points = np.where((points > 127) | ((points >= 97) & (points <= 122)), points, _GAP)
         points = np.insert(points, np.repeat(offsets_of(sizes), 2)[1:-1], _GAP)

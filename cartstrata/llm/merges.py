@@ -71,7 +71,7 @@ class MergeTable:
         return symbols[1:-1]
 
     def _merge_in_step(self, words: np.ndarray, sizes: np.ndarray, height: int) -> np.ndarray:
-        """``_merge_one`` for many words at once: level ``d`` holds that level of all their trees."""
+        """``_merge_one`` for many words at once, with one array for each level of all the trees."""
         width = 1 << height
         places = ranges(np.arange(len(sizes)) * width + 1, sizes)
         symbols = np.full(len(sizes) * width, _GONE)

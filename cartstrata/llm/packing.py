@@ -98,7 +98,7 @@ def sequences(packed: DataFrame) -> DataFrame:
 
 
 def _cut(documents: pa.Array, max_tokens: int, end_id: int) -> pa.Array:
-    ending = [pa.scalar(part, documents.type) for part in (np.array(end_id, ID_TYPE).tobytes(), b"")]
+    ending = [pa.scalar(it, documents.type) for it in (np.array(end_id, ID_TYPE).tobytes(), b"")]
     data, offsets = flat_bytes(pc.binary_join_element_wise(documents, *ending))
     sizes = np.diff(offsets) // ID_TYPE.itemsize
     counts = -(-sizes // max_tokens)

@@ -106,9 +106,7 @@ def _merged(spans: Column) -> Column:
     lasts = F.filter(
         spans, lambda span, at: (at == F.size(spans) - 1) | (F.get(spans, at + 1).start > span.end)
     )
-    return F.zip_with(
-        firsts, lasts, lambda first, last: F.struct(first.start.alias("start"), last.end.alias("end"))
-    )
+    return F.zip_with(firsts, lasts, lambda first, last: first.withField("end", last.end))
 
 
 def _suspects(texts: DataFrame, window: int, gram: int) -> DataFrame:
@@ -130,9 +128,8 @@ def _distinct_passages(texts: DataFrame, suspects: DataFrame) -> DataFrame:
     distinct = suspects.groupBy("passage", "anchor", "length").agg(
         F.min(F.struct("key", "start")).alias("place"), F.sum("copies").alias("copies")
     )
-    wanted = distinct.groupBy("place.key").agg(
-        F.collect_list(F.struct("place.start", "length", "passage", "anchor", "copies")).alias("cut")
-    )
+    described = F.struct("place.start", "length", "passage", "anchor", "copies")
+    wanted = distinct.groupBy("place.key").agg(F.collect_list(described).alias("cut"))
     return (
         join_on(texts.select("key", "data"), wanted, ["key"])
         .select("data", "cut")

@@ -1,7 +1,6 @@
 """Counting tokens without ever holding or moving the tokens of a whole text."""
 
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -11,11 +10,10 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from cartstrata.llm.batches import balanced_slices, batch_function, text_of
-from cartstrata.llm.tokenizer_files import share_definition, splits_at_word_ends
+from cartstrata.llm.tokenizer_files import WORD_END, share_definition, splits_at_word_ends
 
 # The library needs some hundred times the size of the texts that it is encoding.
 _ENCODE_BYTES = 2**17
-_WORD_END = re.compile(r"\S(?=[ \t-\r])")
 
 
 def count_tokens(
@@ -48,7 +46,7 @@ def count_tokens(
 
 def _parts(text: str, part_chars: int) -> Iterator[str]:
     start = 0
-    while word_end := _WORD_END.search(text, start + part_chars):
+    while word_end := WORD_END.search(text, start + part_chars):
         yield text[start : word_end.end()]
         start = word_end.end()
     yield text[start:]

@@ -2,11 +2,15 @@
 
 import json
 import os
+import re
 from pathlib import Path
 
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
+# The last character of a word: any before white space, or a letter or digit before punctuation.
+WORD_END = re.compile(r"\S(?=[ \t-\r])|[^\W_](?=[.,;:!?+/=，、。])")
+
 # The split pattern of vocabularies with word ends, which keeps no white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # Steps of normalizing and pre-tokenizing that never look across the end of a word.
@@ -21,8 +25,6 @@ _WORDWISE_STEPS = (
 _WORD_SPLITTERS = (
     {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
     {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
-    {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
 )
 
 
@@ -40,11 +42,11 @@ def share_definition(spark: SparkSession, path: str) -> Broadcast:
 
 
 def splits_at_word_ends(definition: str) -> bool:
-    """Whether a text keeps its tokens when it is cut between a word and the space after it."""
+    """Whether a text keeps its tokens when it is cut after any ``WORD_END``."""
     parts = json.loads(definition)
     steps = _steps(parts["normalizer"]) + _steps(parts["pre_tokenizer"])
     spans_words = any(
-        token["rstrip"] or token["content"].split() != [token["content"]]
+        token["rstrip"] or token["single_word"] or WORD_END.search(token["content"])
         for token in parts["added_tokens"]
     )
     return (

@@ -68,7 +68,8 @@ def _usable(rows: DataFrame, id_column: str, vector: str) -> DataFrame:
     rows = rows.select(F.col(id_column).cast("long"), F.col(vector).cast("array<long>"))
     squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
     usable = F.col("id").isNotNull() & (squared_length < _MAX_SQUARED_LENGTH)
-    return rows.toDF("id", "vector").where(usable).groupBy("id").agg(F.min("vector").alias("vector"))
+    by_id = rows.toDF("id", "vector").where(usable).groupBy("id")
+    return by_id.agg(F.min("vector").alias("vector"))
 
 
 def _own(blocks: int) -> Column:

@@ -41,7 +41,7 @@ def check_supported(definition: str) -> None:
     options = [name for name in _UNSUPPORTED_OPTIONS if parts["model"].get(name)]
     options += [
         name
-        for name in ("normalized", "single_word", "lstrip")
+        for name in ("normalized", "lstrip")
         if any(token[name] for token in parts["added_tokens"])
     ]
     if options:

@@ -19,7 +19,7 @@ _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 def prepare_workers(spark: SparkSession) -> None:
     """Ship the code and, unless the session has a limit of its own, keep Arrow batches small.
 
-    Texts fill Spark's default of 64 MB, and every task holds a batch several times outside the heap.
+    Texts fill Spark's default of 64 MB, and a task holds a batch several times outside the heap.
     """
     if spark.conf.get(_BATCH_LIMIT, None) is None:
         spark.conf.set(_BATCH_LIMIT, "3m")

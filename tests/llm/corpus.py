@@ -15,8 +15,9 @@ ODD_TEXTS = [
     "it's THEY'RE we'll 12345 3.14, #$%&*|<>",
     "<|endoftext|>",
     "a<|endoftext|>b <|startoftext|> <|ENDOFTEXT|>  <|endoftext|>\n c",
-    "ΟΔΟΣ İstanbul straße é ́x ǅ ﬁ",
-    "日本語のテキスト。 😀👍🏽 \x00 \x1c\x1f x  y   z\u0085 ​ w　\n\nv à  b",
+    "ΟΔΟΣ İstanbul straße e\u0301 \u0301x ǅ ﬁ",
+    "日本語のテキスト。 😀👍🏽 \x00 \x1c\x1f",
+    "x\u00a0 y\u2003  z\u0085 \u200b w\u3000\n\nv à  b",
     "same line\nsame line\n \n \nsame line \nsame line",
 ]
 

@@ -36,7 +36,7 @@ LAYOUTS = {
     "with teasers": f"""<div class=entry-content>{BODY}</div>
         <div><article><h3><a href=/next>Next</a></h3><p>Read on.</article></div>""",
     "unnamed comments": f"""<div><div>{BODY}</div>
-        <div>{f"<div><div><a href=/u>Reader</a> wrote</div><p>{NOISE}</p></div>" * 6}</div></div>""",
+        <div>{f"<div><div><a href=/u>Reader</a> wrote</div><p>{NOISE}</div>" * 6}</div></div>""",
 }
 
 

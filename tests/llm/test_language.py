@@ -13,14 +13,14 @@ from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, rows_of
 
 # Two made-up languages.
 SYLLABLES = {"xa": "ka lo mi ne su ta".split(), "xb": "ör üb sch zt äq wy".split()}
+EXAMPLES = [
+    (seed, prose(seed, 60, syllables), language)
+    for language, syllables in SYLLABLES.items()
+    for seed in range(10)
+]
 
 
-def training_rows(spark, rows=None):
-    rows = rows if rows is not None else [
-        (seed, prose(seed, 60, syllables), language)
-        for language, syllables in SYLLABLES.items()
-        for seed in range(10)
-    ]
+def training_rows(spark, rows=EXAMPLES):
     return spark.createDataFrame(rows, "doc_id long, text string, lang string")
 
 
@@ -48,7 +48,8 @@ def test_the_score_is_the_naive_bayes_posterior(spark):
 def test_odd_texts_get_a_language_only_if_they_have_a_letter(spark):
     mostly_late = prose(1, 3000, SYLLABLES["xa"]) + prose(1, 100_000, SYLLABLES["xb"])
     texts = [*ODD_TEXTS, "123 !? 😀", mostly_late]
-    rows = sorted(fit_language_model(training_rows(spark)).predict(documents(spark, texts)).collect())
+    model = fit_language_model(training_rows(spark))
+    rows = sorted(model.predict(documents(spark, texts)).collect())
     for row in rows:
         if any(map(str.isalpha, row.text or "")):
             assert row.lang_pred in SYLLABLES and 0.5 <= row.score <= 1
@@ -78,7 +79,7 @@ def test_a_model_too_large_to_broadcast_is_refused(spark):
 
 
 def test_the_sample_bounds_common_labels_and_keeps_rare_ones_whole(spark):
-    rows = spark.range(5020).withColumn("label", F.when(F.col("id") < 20, "rare").otherwise("usual"))
+    rows = spark.range(5020).withColumn("label", F.expr("if(id < 20, 'rare', 'usual')"))
     sample = sample_per_label(rows, "label", {"rare": 20, "usual": 5000}, "id", 500)
     sizes = dict(sample.groupBy("label").count().collect())
     assert sizes == {"rare": 20, "usual": pytest.approx(500, rel=0.15)}

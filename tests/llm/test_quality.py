@@ -113,7 +113,7 @@ def test_held_out_labels_have_no_part_in_the_scores(spark, small_data, tmp_path)
     labels = queries.read_table(spark, small_data, "labels")
     flipped = F.when(held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
     labels.withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
-    queries.read_table(spark, small_data, "documents").write.parquet(f"{tmp_path}/documents.parquet")
+    (tmp_path / "documents.parquet").symlink_to(f"{small_data}/documents.parquet")
     before, after = (queries.quality_scores(spark, str(path)) for path in (small_data, tmp_path))
     assert sorted(before.collect()) == sorted(after.collect())
 

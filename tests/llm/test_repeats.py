@@ -105,7 +105,8 @@ def test_random_texts_match_brute_force_even_when_anchors_are_crowded(
 ):
     chance = random.Random(window)
     texts = ["".join(chance.choices("abé", k=chance.randint(0, 90))) for _ in range(150)] + ["cb"]
-    assert found(spark, texts, window, max_group_bytes=max_group_bytes) == brute_force(texts, window)
+    expected = brute_force(texts, window)
+    assert found(spark, texts, window, max_group_bytes=max_group_bytes) == expected
 
 
 def test_the_kept_text_has_no_halves_of_characters(spark):

@@ -29,6 +29,13 @@ def library_ids(path: str, texts: list[str | None]) -> list[list[int]]:
     return [encoding.ids for encoding in encodings]
 
 
+def jumbles(seed: int) -> list[str]:
+    chance = random.Random(seed)
+    alphabet = [*"".join(filter(None, ODD_TEXTS)), *map(chr, range(0x80, 0x3100, 41))]
+    alphabet += ".,;:!?+/=，、。'\u0338" * 5
+    return ["".join(chance.choices(alphabet, k=chance.randint(0, 40))) for _ in range(400)]
+
+
 def unpacked(values: list[bytes]) -> list[list[int]]:
     return [np.frombuffer(value, "<u4").tolist() for value in values]
 
@@ -40,8 +47,9 @@ def test_batches_are_bounded_in_bytes_and_an_oversized_item_is_alone():
 
 @pytest.mark.parametrize("part_chars", [0, 8192])
 def test_counts_equal_the_library_wherever_texts_are_cut(spark, tokenizer_file, part_chars):
-    counted = count_tokens(documents(spark, TEXTS), tokenizer_file, part_chars=part_chars)
-    assert in_order(counted, "n_tokens") == list(map(len, library_ids(tokenizer_file, TEXTS)))
+    texts = TEXTS + jumbles(0)
+    counted = count_tokens(documents(spark, texts), tokenizer_file, part_chars=part_chars)
+    assert in_order(counted, "n_tokens") == list(map(len, library_ids(tokenizer_file, texts)))
 
 
 def test_a_tokenizer_whose_tokens_span_words_gets_whole_texts(spark, tmp_path):
@@ -72,10 +80,7 @@ def test_random_characters_encode_like_the_library_while_the_memo_overflows(
 ):
     monkeypatch.setattr(vocabulary, "_MEMO_BYTES", 3000)
     encoder = vocabulary.Encoder(Tokenizer.from_file(tokenizer_file).to_str())
-    chance = random.Random(3)
-    alphabet = [*"".join(filter(None, ODD_TEXTS)), *map(chr, range(0x80, 0x3100, 41))]
-    for _ in range(5):
-        texts = ["".join(chance.choices(alphabet, k=chance.randint(0, 40))) for _ in range(400)]
+    for texts in map(jumbles, range(5)):
         encoded = encoder.encode(pa.array(texts)).to_pylist()
         assert unpacked(encoded) == library_ids(tokenizer_file, texts)
     assert encoder.encode(pa.array(["", ""])).to_pylist() == [b"", b""]
@@ -108,7 +113,8 @@ def test_null_and_unknown_ids_decode_to_nothing(spark, tokenizer_file):
 def test_null_ids_repeated_rows_clashing_columns_and_empty_tables(spark):
     path = tokenizer_path(queries.BYTE_TOKENIZER)
     docs = rows_of(spark, [(None, "a b"), (1, "a b"), (1, "a b")])
-    docs = docs.withColumns(dict.fromkeys(["n_tokens", "token_ids", "decoded", "other"], F.lit("x")))
+    names = ["n_tokens", "token_ids", "decoded", "other"]
+    docs = docs.withColumns(dict.fromkeys(names, F.lit("x")))
     for rows, expected in ((docs, 3), (docs.limit(0), 0)):
         result = bpe.decode(bpe.encode(count_tokens(rows, path), path), path)
         found = result.select("n_tokens", bpe.count_ids(), "decoded", "other").collect()

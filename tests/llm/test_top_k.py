@@ -41,7 +41,8 @@ def test_nodes_cover_their_points_and_nest_with_shrinking_radii():
 
 
 @pytest.mark.parametrize(
-    ("dimensions", "noise", "most_scored"), [(3, 20, 0.25), (64, 3, 0.25), (8, 0, 0.1), (64, 900, 1)]
+    ("dimensions", "noise", "most_scored"),
+    [(3, 20, 0.25), (64, 3, 0.25), (8, 0, 0.1), (64, 900, 1)],
 )
 def test_the_search_is_exact_and_prunes_where_vectors_cluster(dimensions, noise, most_scored):
     vectors, ids = clustered(3000, dimensions, noise), np.random.default_rng(1).permutation(3000)
