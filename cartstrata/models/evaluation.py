@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
+from cartstrata.operators.ordered import ordered_scan
 
-_SCORE_STEPS = 10_000
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -29,14 +29,11 @@ def report(job: str, metric: str, model: float | None, baseline: float | None) -
 def area_under_roc(rows: DataFrame, score: str) -> float | None:
     """The chance that a row with ``label`` 1 outscores one with 0; ``None`` without such a pair.
 
-    Scores run from 0 to 1 and are compared to four places, so a histogram of fixed size does the
-    work of a sort of all rows. Ties count half.
+    Ties count half. Only the distinct scores are sorted, and by many tasks.
     """
-    step = F.round(F.col(score) * _SCORE_STEPS).alias("step")
-    histogram = rows.groupBy(step).agg(*(F.count_if(F.col("label") == label) for label in (0, 1)))
-    wins, all_misses, all_hits = 0.0, 0, 0
-    for _, misses, hits in sorted(histogram.collect()):
-        wins += hits * (all_misses + misses / 2)
-        all_misses += misses
-        all_hits += hits
-    return wins / (all_hits * all_misses) if all_hits and all_misses else None
+    misses, hits = F.col("misses"), F.col("hits")
+    counts = [F.count_if(F.col("label") == label).cast("double") for label in (0, 1)]
+    scores = rows.groupBy(score).agg(*counts).toDF("score", "misses", "hits")
+    scores = ordered_scan(scores, [], ["score"], totals={"misses_so_far": "misses"})
+    wins = F.sum(hits * (F.col("misses_so_far") - misses / 2))
+    return scores.agg(F.try_divide(wins, F.sum(hits) * F.sum(misses))).first()[0]

@@ -8,7 +8,7 @@ the gaps between owned places, which is exact and never scores all shoppers agai
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
+from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,8 +26,8 @@ RECOMMENDATIONS = TableSpec(
     {"user_id": LONG, "place": INT, "product_id": LONG, "score": DOUBLE},
 )
 
-# Taste is a vector over this many of the most bought products. Any product can be recommended.
-_TASTE_DIMENSIONS = 2048
+# Every product is hashed to one of this many dimensions of taste, which fixes the model's size.
+_TASTE_DIMENSIONS = 2**15
 # A group's shares are pulled towards the overall ones as if by this many average shoppers.
 _PRIOR_SHOPPERS = 50
 _SEED = 1
@@ -47,7 +47,7 @@ def recommend(lake: Lake, places: int = 10, groups: int = 8) -> Evaluation:
     bought_next = _products_of_shoppers(orders, lake.read(TRAIN_LINES))
 
     def by_taste() -> DataFrame:
-        grouped = materialize(join_on(owned, _taste_groups(owned, popularity, groups), ["user_id"]))
+        grouped = materialize(join_on(owned, _taste_groups(owned, groups), ["user_id"]))
         picks = first_unowned(grouped, _group_rankings(grouped, popularity, groups), places)
         lake.table(RECOMMENDATIONS).replace(picks.select(*RECOMMENDATIONS.columns))
         return lake.read(RECOMMENDATIONS)
@@ -94,15 +94,14 @@ def _products_of_shoppers(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return bought.select("user_id", "product_id").distinct()
 
 
-def _taste_groups(owned: DataFrame, popularity: DataFrame, groups: int) -> DataFrame:
-    if popularity.isEmpty():
+def _taste_groups(owned: DataFrame, groups: int) -> DataFrame:
+    if owned.isEmpty():
         return owned.select("user_id", F.lit(0).alias("taste"))
-    dimensions = popularity.where(F.col("rank") <= _TASTE_DIMENSIONS)
-    described = join_on(owned, F.broadcast(dimensions), ["product_id"], "left")
-    tokens = F.sort_array(F.collect_list(F.col("rank").cast("string"))).alias("tokens")
-    shoppers = materialize(described.groupBy("user_id").agg(tokens).sortWithinPartitions("user_id"))
+    # Hashing before the products are gathered bounds the list of a shopper who buys everything.
+    tokens = F.collect_set(F.pmod(F.xxhash64("product_id"), 16 * _TASTE_DIMENSIONS)).alias("tokens")
+    shoppers = materialize(owned.groupBy("user_id").agg(tokens).sortWithinPartitions("user_id"))
     stages = [
-        CountVectorizer(inputCol="tokens", outputCol="bought", vocabSize=_TASTE_DIMENSIONS),
+        HashingTF(inputCol="tokens", outputCol="bought", numFeatures=_TASTE_DIMENSIONS),
         IDF(inputCol="bought", outputCol="weighted"),
         Normalizer(inputCol="weighted", outputCol="features"),
         KMeans(k=groups, seed=_SEED, maxIter=15, predictionCol="taste"),

@@ -1,33 +1,46 @@
 """Predicting the units of a sale from its date, labels, price, discount and marketing spend.
 
-The model is a ridge regression of log units. Each category has its own response to price, discount
-and spend on top of a shared one, so rare and unseen categories fall back on the shared response.
+Log units are linear in the numbers, with a response of its own for every category. That response is
+pulled towards a shared one, so rare and unseen categories fall back on it. Segment, weekday and
+month then each add their mean residual. The model is a set of tables with one row per label, so it
+has room for any number of these.
 """
 
 import math
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import Interaction, OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartstrata.functions.exact import is_finite
 from cartstrata.functions.text import fold_label
 from cartstrata.models.evaluation import Evaluation, report
 from cartstrata.operators.joins import join_on, require
-from cartstrata.plans.sales import LABELS, SALE_COLUMNS
+from cartstrata.operators.regression import least_squares
+from cartstrata.plans.sales import SALE_COLUMNS
 from cartstrata.sources.lake import Lake
 from cartstrata.sources.scratch import materialize
 
-_LEVELS = [*(f"{label}_level" for label in LABELS), "weekday_level", "month_level"]
-_NUMBERS = ["log_price", "discount_tenths", "log_spend"]
+_NUMBERS = ("log_price", "discount_tenths", "log_spend")
+_LEVELS = ("segment", "weekday", "month", "missing_numbers")
 _MAX_LOG_UNITS = math.log(2**31)
-# Rarer values of a label count as unseen, so the model has a fixed size however dirty the labels.
-_MAX_VALUES = 200
+# How much evidence, in rows, it takes to move an estimate halfway from what it falls back on.
+_PRIOR_ROWS = 1.0
+
+
+@dataclass(frozen=True)
+class UnitsModel:
+    """The ``shared`` response, the categories' ``departures`` from it, and level ``effects``."""
+
+    shared: DataFrame
+    departures: DataFrame
+    effects: DataFrame
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "UnitsModel":
+        return cls(*(spark.read.parquet(f"{path}/{part.name}") for part in fields(cls)))
 
 
 @dataclass(frozen=True)
@@ -35,39 +48,47 @@ class UnitsOutcome:
     """The held-out sales with ``predicted_units``, where the model is stored, and its error."""
 
     predictions: DataFrame
-    model_path: str | None
+    model_path: str
     evaluation: Evaluation
 
 
-def fit(training: DataFrame) -> PipelineModel | None:
-    """Fit the model to dated silver sales; ``None`` if there are none."""
-    row_count = training.count()
-    if row_count == 0:
-        return None
-    inputs = _with_inputs(training)
-    indexes = [f"{level}_index" for level in _LEVELS]
-    dummies = [f"{level}_dummies" for level in _LEVELS]
-    numbers = [*_NUMBERS, *(f"{name}_missing" for name in _NUMBERS)]
-    indexer = StringIndexer(inputCols=_LEVELS, outputCols=indexes, handleInvalid="keep")
-    stages = [
-        indexer.fit(_common_values(inputs)),
-        OneHotEncoder(inputCols=indexes, outputCols=dummies),
-        VectorAssembler(inputCols=numbers, outputCol="shared"),
-        Interaction(inputCols=[dummies[0], "shared"], outputCol="per_category"),
-        VectorAssembler(inputCols=[*dummies, "shared", "per_category"], outputCol="features"),
-        LinearRegression(labelCol="log_units", regParam=0.5 / row_count, standardization=False),
-    ]
-    log_units = F.log1p(F.greatest("units_sold", F.lit(0)))
-    return Pipeline(stages=stages).fit(inputs.withColumn("log_units", log_units))
+def fit(training: DataFrame, path: str) -> UnitsModel:
+    """Fit the model to dated silver sales, and store it in the new folder ``path``."""
+
+    def store(name: str, table: DataFrame) -> DataFrame:
+        table.write.parquet(f"{path}/{name}")
+        return table.sparkSession.read.schema(table.schema).parquet(f"{path}/{name}")
+
+    log_units, numbers = F.log1p(F.greatest("units_sold", F.lit(0))), list(map(F.col, _NUMBERS))
+    slopes = {f"{name}_slope": number for name, number in zip(_NUMBERS, numbers, strict=True)}
+    means = [F.avg(name).alias(f"{name}_mean") for name in _NUMBERS]
+
+    def respond(rows: DataFrame, by: list[str], target: Column, name: str) -> DataFrame:
+        fits = least_squares(require(rows, *_NUMBERS), by, slopes, target, _PRIOR_ROWS, means)
+        return fits.select(*by, F.struct(fits.drop(*by).columns).alias(name))
 
+    rows = _with_inputs(training)
+    shared = store("shared", respond(rows, [], log_units, "shared"))
+    rows = rows.withColumn("shared", shared.scalar())
+    unexplained = log_units - _linear("shared", numbers)
+    departures = store("departures", respond(rows, ["category"], unexplained, "own"))
+    residual = log_units - F.col("response")
+    residuals = _with_response(rows, departures).withColumn("residual", residual)
+    effect = F.sum("residual") / (F.count("*") + _PRIOR_ROWS)
+    levels = residuals.unpivot("residual", _LEVELS, "kind", "level").groupBy("kind", "level")
+    return UnitsModel(shared, departures, store("effects", levels.agg(effect.alias("effect"))))
 
-def score(model: PipelineModel | None, sales: DataFrame) -> DataFrame:
-    """Add ``predicted_units``, which is finite and never negative, and 0 without a model."""
-    if model is None:
-        return sales.withColumn("predicted_units", F.lit(0.0))
-    log_units = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_MAX_LOG_UNITS))
-    scored = model.transform(_with_inputs(sales))
-    return scored.select(*sales.columns, F.expm1(log_units).alias("predicted_units"))
+
+def score(model: UnitsModel, sales: DataFrame) -> DataFrame:
+    """Add ``predicted_units``, which is finite and never negative, and 0 if nothing was learned."""
+    rows = _with_inputs(sales).withColumn("shared", model.shared.scalar())
+    rows = _with_response(rows, model.departures)
+    for kind in _LEVELS:
+        effects = model.effects.where(F.col("kind") == kind).drop("kind").toDF(kind, "effect")
+        rows = join_on(rows, effects, [kind], "left", match_nulls=True)
+        rows = rows.withColumn("response", F.expr("response + zeroifnull(effect)")).drop("effect")
+    log_units = F.least(F.greatest("response", F.lit(0.0)), F.lit(_MAX_LOG_UNITS))
+    return rows.select(*sales.columns, F.expm1(log_units).alias("predicted_units"))
 
 
 def train_and_judge(lake: Lake, sales: DataFrame, held_out_from: date) -> UnitsOutcome:
@@ -75,40 +96,39 @@ def train_and_judge(lake: Lake, sales: DataFrame, held_out_from: date) -> UnitsO
     dated = materialize(require(sales, "order_date").select(*SALE_COLUMNS))
     is_training = F.col("order_date") < held_out_from
     training = dated.where(is_training)
-    model, model_path = fit(training), None
-    if model is not None:
-        model_path = f"{lake.job_folder('units-model')}/{uuid.uuid4().hex}"
-        model.save(model_path)
-    predictions = materialize(score(model, dated.where(~is_training)))
-    return UnitsOutcome(predictions, model_path, _judge(predictions, training))
-
-
-def _common_values(inputs: DataFrame) -> DataFrame:
-    counts = inputs.unpivot([], _LEVELS, "level", "value").groupBy("level", "value").count()
-    place = F.row_number().over(Window.partitionBy("level").orderBy(F.desc("count"), "value"))
-    common = counts.withColumn("place", place).where(F.col("place") <= _MAX_VALUES)
-    return common.groupBy("place").pivot("level", _LEVELS).agg(F.max("value"))
+    path = f"{lake.job_folder('units-model')}/{uuid.uuid4().hex}"
+    predictions = materialize(score(fit(training, path), dated.where(~is_training)))
+    return UnitsOutcome(predictions, path, _judge(predictions, training))
 
 
 def _with_inputs(sales: DataFrame) -> DataFrame:
-    """Spellings of a label fall together; a missing or impossible number gets a flag instead."""
+    """Spellings of a label fall together, and an impossible number counts as missing."""
     price, discount, spend = F.col("price"), F.col("discount"), F.col("marketing_spend")
-    labels = [fold_label(F.col(label)) for label in LABELS]
-    levels = [*labels, F.dayofweek("order_date"), F.month("order_date")]
-    # The prefix keeps a level from being null or empty, which the encoders do not accept.
-    inputs = {
-        name: F.concat_ws("", F.lit("="), level.cast("string"))
-        for name, level in zip(_LEVELS, levels, strict=True)
-    }
     numbers = [
         F.when(is_finite(price), F.log(price)),
         F.when(discount.between(0, 100), discount / 10),
         F.when(is_finite(spend) & (spend >= 0), F.log1p(spend)),
     ]
-    for name, number in zip(_NUMBERS, numbers, strict=True):
-        inputs[name] = F.coalesce(number, F.lit(0.0))
-        inputs[f"{name}_missing"] = number.isNull().cast("double")
-    return sales.withColumns(inputs)
+    levels = [
+        fold_label(F.col("customer_segment")),
+        F.dayofweek("order_date").cast("string"),
+        F.month("order_date").cast("string"),
+        F.array(*(number.isNull() for number in numbers)).cast("string"),
+    ]
+    inputs = dict(zip((*_NUMBERS, *_LEVELS), (*numbers, *levels), strict=True))
+    return sales.withColumns({"category": fold_label(F.col("product_category")), **inputs})
+
+
+def _with_response(rows: DataFrame, departures: DataFrame) -> DataFrame:
+    """Add the log units that category and numbers suggest; a missing number counts as usual."""
+    rows = join_on(rows, departures, ["category"], "left", match_nulls=True)
+    numbers = [F.coalesce(name, f"own.{name}_mean", f"shared.{name}_mean") for name in _NUMBERS]
+    return rows.withColumn("response", _linear("shared", numbers) + _linear("own", numbers))
+
+
+def _linear(fit: str, numbers: list[Column]) -> Column:
+    terms = [F.col(f"{fit}.{name}_slope") * number for name, number in zip(_NUMBERS, numbers)]
+    return F.coalesce(sum(terms, F.col(f"{fit}.intercept")), F.lit(0.0))
 
 
 def _judge(predictions: DataFrame, training: DataFrame) -> Evaluation:

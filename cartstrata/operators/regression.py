@@ -12,12 +12,18 @@ _COLLINEAR_BELOW = 1e-11
 
 
 def least_squares(
-    rows: DataFrame, by: Sequence[str], features: Mapping[str, Column], target: Column
+    rows: DataFrame,
+    by: Sequence[str],
+    features: Mapping[str, Column],
+    target: Column,
+    ridge: float = 0.0,
+    aggregates: Sequence[Column] = (),
 ) -> DataFrame:
     """Per group: ``row_count``, ``intercept`` and one coefficient named after each feature.
 
     Each group shrinks to its means and covariances before the shuffle, so its size does not
-    matter. The coefficients are null where the fit has no unique solution.
+    matter. The coefficients are null where the fit has no unique solution. With a ``ridge``,
+    the penalty on each squared slope, it always has one. Further ``aggregates`` become columns too.
     """
     size = len(features)
     variables = [f"_x{i}" for i in range(size + 1)]
@@ -30,7 +36,11 @@ def least_squares(
             F.covar_pop(variables[i], variables[j]).alias(_cell(0, i, j))
             for j in range(i, size + 1)
         ]
-    fits = _solve(rows.withColumns(values).groupBy(*by).agg(*moments), size)
+    groups = rows.withColumns(values).groupBy(*by).agg(*aggregates, *moments)
+    kept = groups.columns[: len(by) + len(aggregates)]
+    variances = [_cell(0, i, i) for i in range(size)]
+    penalty = F.try_divide(F.lit(ridge), "row_count")
+    fits = _solve(groups.withColumns({name: F.col(name) + penalty for name in variances}), size)
 
     slopes = [F.col(f"_slope{i}") for i in range(size)]
     intercept = F.col(f"_mean{size}") - sum(s * F.col(f"_mean{i}") for i, s in enumerate(slopes))
@@ -38,10 +48,10 @@ def least_squares(
         F.col(f"_varies{i}") & (F.col(_cell(i, i, i)) > _COLLINEAR_BELOW * F.col(_cell(0, i, i)))
         for i in range(size)
     ]
-    unique = reduce(and_, independent)
+    unique = F.lit(ridge > 0) | reduce(and_, independent)
     coefficients = zip(["intercept", *features], [intercept, *slopes], strict=True)
     return fits.select(
-        *by, "row_count", *(F.when(unique, value).alias(name) for name, value in coefficients)
+        *kept, "row_count", *(F.when(unique, value).alias(name) for name, value in coefficients)
     )
 
 

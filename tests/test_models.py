@@ -1,13 +1,13 @@
 """The models: accuracy on held-out rows, and that no answer leaks into its own prediction."""
 
 from collections import Counter, defaultdict
-from itertools import product
+from datetime import date
+from itertools import islice, product
 from random import Random
 
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from cartstrata import Extract, Lake, schemas
@@ -30,11 +30,34 @@ def with_other_units_from(sales, day):
     return sales.withColumn("units_sold", F.when(later, 999).otherwise(F.col("units_sold")))
 
 
+def as_reported(evaluation, model, baseline):
+    """Figures worked out from a job's rows, after checking that the job reported the same."""
+    assert (evaluation.model, evaluation.baseline) == pytest.approx((model, baseline))
+    return model, baseline
+
+
+def test_each_of_many_categories_gets_its_own_fit(spark, tmp_path):
+    rows = [
+        (date(2024, 1, 1), f"c{n}", 5.0, 100.0 * cut, "Guest", 0.0, 100 + n * (n % 2 == cut))
+        for n in range(300)
+        for cut in (0, 1)
+    ]
+    sales = frame(spark, schemas.CLEAN_SALES, rows * 3).select(*SALE_COLUMNS)
+    scored = units.score(units.fit(sales, str(tmp_path / "model")), sales).collect()
+    assert all(row.predicted_units == pytest.approx(row.units_sold, rel=0.01) for row in scored)
+
+
 def test_units_beat_the_category_mean_and_the_stored_model_repeats_them(spark, medium_data, lake):
     sales = cleaned_sales(Extract(spark, medium_data))
     outcome = units.train_and_judge(lake, sales, UNITS_HELD_OUT_FROM)
-    assert outcome.evaluation.model <= 0.8 * outcome.evaluation.baseline
-    stored = PipelineModel.load(outcome.model_path)
+    found = outcome.predictions.toPandas().fillna({"product_category": "none"})
+    earlier = sales.where(F.col("order_date") < UNITS_HELD_OUT_FROM).toPandas()
+    means = earlier.groupby(earlier.product_category.fillna("none")).units_sold.mean()
+    by_category = found.product_category.map(means).fillna(earlier.units_sold.mean())
+    errors = [(it - found.units_sold).abs().mean() for it in (found.predicted_units, by_category)]
+    model, baseline = as_reported(outcome.evaluation, *errors)
+    assert model <= 0.8 * baseline
+    stored = units.UnitsModel.load(spark, outcome.model_path)
     again = units.score(stored, outcome.predictions.select(*SALE_COLUMNS))
     assert_rows(again, outcome.predictions.collect())
 
@@ -52,8 +75,14 @@ def test_predicted_units_ignore_the_held_out_answers(messy_lake):
 
 def test_the_forecast_beats_the_recent_mean(spark, large_data):
     sales = cleaned_sales(Extract(spark, large_data))
-    _, evaluation = forecast.forecast_units(sales, FORECAST_FROM)
-    assert evaluation.model <= 0.8 * evaluation.baseline
+    rows, evaluation = forecast.forecast_units(sales, FORECAST_FROM)
+    select = f"""SELECT product_category, sum(units_sold) / 28 FROM it
+        WHERE DATE '{FORECAST_FROM}' - order_date BETWEEN 1 AND 28 GROUP BY 1"""
+    found, recent = rows.toPandas(), dict(sql_rows(large_data, "clean_sales", select))
+    guesses = [found.forecast_units, found.product_category.map(recent).fillna(0)]
+    errors = [(guess - found.actual_units).abs().sum() for guess in guesses]
+    model, baseline = as_reported(evaluation, *errors)
+    assert model <= 0.8 * baseline
 
 
 def test_the_forecast_ignores_the_future(messy_lake):
@@ -68,7 +97,7 @@ def test_the_forecast_ignores_the_future(messy_lake):
 
 def test_area_under_roc_is_the_share_of_pairs_ranked_right(spark):
     random = Random(8)
-    rows = [(random.choice([0, 1, None]), random.randrange(11) / 10) for _ in range(200)]
+    rows = [(random.choice([0, 1, None]), 0.5 + random.randrange(11) / 1e9) for _ in range(200)]
     misses, hits = ([score for label, score in rows if label == wanted] for wanted in (0, 1))
     expected = np.mean([(hit > miss) + (hit == miss) / 2 for hit, miss in product(hits, misses)])
     scored = frame(spark, "label int, score double", rows)
@@ -77,8 +106,20 @@ def test_area_under_roc_is_the_share_of_pairs_ranked_right(spark):
 
 
 def test_next_order_model_beats_the_shoppers_own_shares(spark, medium_data):
-    evaluation = reorders.predict_reorders(Lake.scratch(spark, medium_data))
-    assert evaluation.model > evaluation.baseline
+    lake = Lake.scratch(spark, medium_data)
+    evaluation = reorders.predict_reorders(lake)
+    found = lake.read(reorders.NEXT_ORDER_PREDICTIONS).where("label IS NOT NULL").toPandas()
+    with_orders = HISTORY.replace("DISTINCT", "DISTINCT order_id,")
+    history = pd.DataFrame(duck_rows(medium_data, with_orders))
+    shares = history.groupby([1, 2]).size() / history.groupby(1)[0].nunique()
+
+    def area(scores):
+        hits = found.label.to_numpy() == 1
+        return (scores.rank().to_numpy()[hits].mean() - (hits.sum() + 1) / 2) / (~hits).sum()
+
+    own_shares = shares.loc[list(zip(found.user_id, found.product_id, strict=True))]
+    model, baseline = as_reported(evaluation, area(found.probability), area(own_shares))
+    assert model > baseline
 
 
 def test_next_order_rows_are_whole_and_ignore_the_shoppers_own_answers(messy_lake, messy_data):
@@ -146,8 +187,32 @@ def test_recommendations_are_new_complete_and_in_order(messy_lake, messy_data):
 
 
 def test_recommendations_hit_about_as_often_as_best_sellers_or_more(spark, medium_data):
-    evaluation = recommend.recommend(Lake.scratch(spark, medium_data))
-    assert evaluation.model >= 0.9 * evaluation.baseline > 0
+    lake = Lake.scratch(spark, medium_data)
+    evaluation = recommend.recommend(lake)
+    owned = set(duck_rows(medium_data, HISTORY))
+    later = set(duck_rows(medium_data, HISTORY.replace("prior", "train")))
+    buyers = Counter(item for _, item in owned)
+    ranking = sorted(buyers, key=lambda item: (-buyers[item], item))
+    best_sellers = [
+        (shopper, item)
+        for shopper in {shopper for shopper, _ in owned}
+        for item in islice((item for item in ranking if (shopper, item) not in owned), 10)
+    ]
+    picks = lake.read(recommend.RECOMMENDATIONS).select("user_id", "product_id").collect()
+    model, baseline = as_reported(evaluation, *(len(later & set(p)) for p in (picks, best_sellers)))
+    assert model >= 0.9 * baseline > 0
+
+
+def test_taste_is_also_learned_from_products_far_down_the_ranking(spark, lake):
+    staples, niches = range(2100), [range(5000, 5012), range(6000, 6012)]
+    unowned = {shopper: niches[shopper % 2][shopper // 2] for shopper in range(24)}
+    lines = [(n, it) for n in unowned for it in (*staples, *niches[n % 2]) if it != unowned[n]]
+    lake.table(schemas.PRIOR_LINES).replace(frame(spark, schemas.PRIOR_LINES, lines))
+    lake.table(schemas.ORDERS).replace(frame(spark, schemas.ORDERS, [(n, n) for n in unowned]))
+    lake.table(schemas.TRAIN_LINES).create()
+    recommend.recommend(lake, places=1, groups=2)
+    picks = lake.read(recommend.RECOMMENDATIONS).select("user_id", "product_id")
+    assert_rows(picks, unowned.items())
 
 
 def test_segments_are_tight_and_their_distances_true(spark, medium_data):
@@ -170,8 +235,11 @@ def test_segments_are_tight_and_their_distances_true(spark, medium_data):
 
 def test_most_aisles_are_suggested_correctly(spark, large_data):
     data = Extract(spark, large_data)
-    _, evaluation = aisles.suggest_aisles(data.read(schemas.PRODUCTS), data.read(schemas.AISLES))
-    assert evaluation.model >= 0.6
+    rows, evaluation = aisles.suggest_aisles(data.read(schemas.PRODUCTS), data.read(schemas.AISLES))
+    known = rows.where("known_aisle_id IS NOT NULL").toPandas()
+    right = (known.known_aisle_id == known.suggested_aisle_id).mean()
+    as_reported(evaluation, right, known.known_aisle_id.value_counts(normalize=True).max())
+    assert right >= 0.6
 
 
 def test_a_product_does_not_vote_for_its_own_aisle(spark):
