@@ -1,83 +1,129 @@
 """Products that shoppers buy in place of one another.
 
-The evidence is a *switch*: a shopper takes one product from an aisle, and on their next visit to
-that aisle takes one other product and not the first. Visits with several products of the aisle say
-nothing about which replaced which. Each visit gives at most one switch, so the work is linear.
+Two kinds of evidence each estimate how likely a shopper is to take a substitute, and the stronger
+one counts:
+
+* *Switches.* Between two visits to an aisle, a shopper drops a product and takes up another. Only
+  the switches beyond what the other's popularity explains are evidence.
+* *Kinds.* Products of an aisle whose names share a phrase are of a kind, and a product is as likely
+  as its share of that kind's orders suggests. The whole aisle is the widest kind, so without other
+  evidence its best sellers are offered.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartstrata.operators.joins import join_on, require
+from cartstrata.functions.text import distinct_words
+from cartstrata.operators.joins import join_on, require, union_all
 from cartstrata.operators.ordered import ordered_scan
 from cartstrata.sources.scratch import materialize
 
-
-def successive_choices(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
-    """A shopper's only product from an aisle, with their only one on the next visit to it."""
-    visit = ["user_id", "order_number"]
-    headers = require(orders, *visit).select("order_id", *visit).distinct()
-    aisles = products.groupBy("product_id").agg(F.min("aisle_id").alias("aisle_id"))
-    bought = join_on(lines.select("order_id", "product_id"), headers, ["order_id"])
-    bought = join_on(bought, require(aisles, "aisle_id"), ["product_id"])
-
-    only_product = F.when(F.min("product_id") == F.max("product_id"), F.min("product_id"))
-    choices = bought.groupBy(*visit, "aisle_id").agg(only_product.alias("next_id"))
-    choices = ordered_scan(
-        choices, ["user_id", "aisle_id"], ["order_number"], previous={"product_id": "next_id"}
-    )
-    return require(choices, "product_id", "next_id").drop("order_number")
+_SHELF = ["user_id", "aisle_id"]
+# Switches count from this many standard deviations above chance on.
+_DEVIATIONS = 3
+# How far a product's share is taken within its kind rather than within its aisle, from 0 to 1.
+_KIND_WEIGHT = 0.75
 
 
 def substitutes(
-    lines: DataFrame,
-    orders: DataFrame,
-    products: DataFrame,
-    places: int = 5,
-    min_shoppers: int = 3,
+    lines: DataFrame, orders: DataFrame, products: DataFrame, places: int = 5
 ) -> DataFrame:
-    """For each product, the ``places`` products that the most of its buyers have switched to.
+    """For each product with an aisle, sold or not, the ``places`` best ones to offer in its place.
 
-    ``switch_rate`` is the share of the product's next visits that went to the substitute, and
-    ``stay_rate`` the share that stayed, so the two show where missing reorders go. ``lift`` is the
-    substitute's share of the product's switches over its share of the aisle's other choices: near 1
-    for a replacement that is simply popular, and higher for one that is particular to the product.
+    ``evidence`` tells whether the ``score`` comes from switches, a name or just the aisle.
     """
-    switches = _switches(materialize(successive_choices(lines, orders, products)), min_shoppers)
-    ranking = Window.partitionBy("product_id").orderBy(
-        F.desc("shopper_count"), F.desc("switch_count"), "substitute_id"
-    )
-    ranked = switches.withColumn("place", F.row_number().over(ranking))
-    return ranked.where(F.col("place") <= places).select(
-        "product_id", "place", *switches.drop("product_id").columns
-    )
+    catalog = require(products, "product_id", "aisle_id").groupBy("product_id")
+    catalog = catalog.agg(F.min("aisle_id").alias("aisle_id"), F.min("product_name").alias("name"))
+    bought = materialize(purchases(lines, orders, catalog))
+    volumes = bought.groupBy("product_id").agg(F.count("*").alias("volume"))
+    catalog = materialize(join_on(catalog, volumes, ["product_id"], "left"))
+
+    scored = union_all([_by_switches(switches(bought)), _by_kinds(catalog, places)])
+    best = scored.groupBy("product_id", "substitute_id", "aisle_id")
+    best = best.agg(F.max(F.struct("score", "evidence")).alias("best")).select("*", "best.*")
+    ranking = Window.partitionBy("product_id").orderBy(F.desc("score"), "substitute_id")
+    place = F.row_number().over(ranking).alias("place")
+    ranked = best.select("product_id", place, "substitute_id", "aisle_id", "score", "evidence")
+    return ranked.where(F.col("place") <= places)
+
+
+def purchases(lines: DataFrame, orders: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The distinct products of each shopper's numbered orders, with their aisles."""
+    visit = ["user_id", "order_number"]
+    headers = require(orders, *visit).select("order_id", *visit)
+    bought = join_on(lines.select("order_id", "product_id"), headers.distinct(), ["order_id"])
+    bought = join_on(bought, catalog.select("product_id", "aisle_id"), ["product_id"])
+    return bought.drop("order_id").distinct()
 
 
-def _switches(choices: DataFrame, min_shoppers: int) -> DataFrame:
-    stayed, visits = F.col("product_id") == F.col("next_id"), F.count("*")
-    pairs = (
-        choices.where(~stayed)
-        .groupBy("aisle_id", "product_id", "next_id")
-        .agg(visits.alias("switch_count"), F.count_distinct("user_id").alias("shopper_count"))
-        .where(F.col("shopper_count") >= min_shoppers)
+def switches(bought: DataFrame) -> DataFrame:
+    """Each product that a shopper dropped between two visits to an aisle, with one taken up.
+
+    Where several come and go at once, they are matched one to one in an arbitrary but fixed order.
+    That keeps the work linear, and favours no pair.
+    """
+    visits = bought.select(*_SHELF, "order_number").distinct()
+    visits = ordered_scan(visits, _SHELF, ["order_number"], number="visit")
+    bought = join_on(bought, visits, [*_SHELF, "order_number"])
+    # Step n leads to visit n. A product that is in both of its visits cancels out.
+    steps = bought.select(*_SHELF, "product_id", F.expr("stack(2, visit, 1, visit + 1, -1)"))
+    steps = steps.toDF(*_SHELF, "product_id", "step", "change")
+    steps = steps.groupBy(*_SHELF, "step", "product_id")
+    changes = steps.agg(F.sum("change").alias("change")).where("change <> 0 AND step > 1")
+    draw = F.xxhash64("user_id", "step", "product_id")
+    turns = ordered_scan(changes, [*_SHELF, "step", "change"], [draw, "product_id"], number="turn")
+
+    def product_with(change: int) -> Column:
+        return F.max(F.when(F.col("change") == change, F.col("product_id")))
+
+    matched = turns.groupBy(*_SHELF, "step", "turn").agg(
+        product_with(-1).alias("product_id"), product_with(1).alias("substitute_id")
     )
+    return require(matched, "product_id", "substitute_id").drop("step", "turn")
+
+
+def _by_switches(switched: DataFrame) -> DataFrame:
+    """A shopper counts once for a pair, so one large account cannot make a substitute."""
+    pairs = switched.distinct().groupBy("aisle_id", "product_id", "substitute_id").count()
+    rows = pairs = materialize(pairs)
+    # Each total is taken by one column of the switches and looked up by another.
     totals = {
-        "product_id": [visits.alias("visits"), F.count_if(stayed).alias("stays")],
-        "next_id": [visits.alias("substitute_visits")],
-        "aisle_id": [visits.alias("aisle_visits")],
+        "left": ("product_id", "product_id"),
+        "taken": ("substitute_id", "substitute_id"),
+        "to_product": ("substitute_id", "product_id"),
+        "from_substitute": ("product_id", "substitute_id"),
+        "all": ("aisle_id", "aisle_id"),
     }
-    for key, counts in totals.items():
-        pairs = join_on(pairs, choices.groupBy(key).agg(*counts), [key])
-
-    other_visits = F.greatest(F.col("aisle_visits") - F.col("visits"), "substitute_visits")
-    by_chance = (F.col("visits") - F.col("stays")) * (F.col("substitute_visits") / other_visits)
-    return pairs.select(
-        "product_id",
-        F.col("next_id").alias("substitute_id"),
-        "aisle_id",
-        "switch_count",
-        "shopper_count",
-        (F.col("switch_count") / F.col("visits")).alias("switch_rate"),
-        (F.col("stays") / F.col("visits")).alias("stay_rate"),
-        (F.col("switch_count") / by_chance).alias("lift"),
+    for name, (by, key) in totals.items():
+        total = pairs.groupBy(by).sum("count").toDF(key, name)
+        rows = join_on(rows, total, [key], "left").fillna({name: 0})
+
+    # No product replaces itself, which leaves either side fewer switches to take part in.
+    usual_share = F.col("taken") / (F.col("all") - F.col("from_substitute"))
+    by_chance = F.col("left") * usual_share / (1 - F.col("to_product") / F.col("all"))
+    beyond_chance = rows.where(F.col("count") > by_chance + _DEVIATIONS * F.sqrt(by_chance + 1))
+    share = F.col("count") / F.col("left")
+    return beyond_chance.withColumns({"score": share, "evidence": F.lit("switches")})
+
+
+def _by_kinds(catalog: DataFrame, places: int) -> DataFrame:
+    """Within a kind the score grows with the volume, so only its leaders can take a place."""
+    words = F.coalesce(distinct_words(F.col("name")), F.array())
+    pairs = F.expr("transform(words, (word, at) -> concat(word, ' ', get(words, at + 1)))")
+    phrases = F.array_compact(F.concat(F.lit([""]), "words", pairs))
+    members = catalog.withColumn("words", words).withColumn("phrase", F.explode(phrases))
+    kind = ["aisle_id", "phrase"]
+
+    sold = require(members, "volume").select(*kind, "product_id", "volume")
+    sold = sold.withColumnRenamed("product_id", "substitute_id")
+    rank = F.row_number().over(Window.partitionBy(kind).orderBy(F.desc("volume"), "substitute_id"))
+    leaders = sold.withColumn("rank", rank).where(F.col("rank") <= places + 1)
+    leaders = join_on(leaders, sold.groupBy(kind).agg(F.sum("volume").alias("of_kind")), kind)
+    aisles = catalog.groupBy("aisle_id").agg(F.sum("volume").alias("of_aisle"))
+    rivals = F.pow("of_kind", _KIND_WEIGHT) * F.pow("of_aisle", 1 - _KIND_WEIGHT)
+    evidence = F.when(F.col("of_kind") < F.col("of_aisle"), "name").otherwise("aisle")
+    leaders = join_on(leaders, aisles, ["aisle_id"]).withColumns(
+        {"score": F.col("volume") / rivals, "evidence": evidence}
     )
+    offers = join_on(members.select(*kind, "product_id"), leaders, kind)
+    return offers.where(F.col("product_id") != F.col("substitute_id"))

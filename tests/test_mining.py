@@ -1,14 +1,13 @@
 """The mining operators, against brute force."""
 
 from collections import Counter
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 from random import Random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
-from cartstrata.mining.substitutes import substitutes, successive_choices
+from cartstrata.mining.substitutes import substitutes, switches
 from cartstrata.operators.graph import connected_components, page_rank
 from cartstrata.operators.itemsets import frequent_itemsets
 from cartstrata.operators.pairs import pair_counts
@@ -81,56 +80,58 @@ def test_page_rank_equals_matrix_iteration(spark):
     assert_rows(page_rank(frame(spark, "a long, b long, weight long", links), 7), expected)
 
 
-def test_successive_choices_equal_a_window_over_each_shopper(messy_lake, messy_data):
-    expected = duck_rows(
-        messy_data,
-        """
-        WITH choices AS (
-            SELECT user_id, aisle_id, order_number,
-                if(count(DISTINCT product_id) = 1, min(product_id), NULL) AS next_id
-            FROM order_products_prior
-            JOIN basket_orders USING (order_id)
-            JOIN (SELECT product_id, min(aisle_id) AS aisle_id FROM products GROUP BY 1)
-                USING (product_id)
-            WHERE user_id + aisle_id + order_number IS NOT NULL
-            GROUP BY ALL
-        )
-        SELECT user_id, aisle_id, next_id,
-            lag(next_id) OVER (PARTITION BY user_id, aisle_id ORDER BY order_number) AS last
-        FROM choices
-        QUALIFY next_id + last IS NOT NULL
-        """,
-    )
-    found = successive_choices(*map(messy_lake.read, (PRIOR_LINES, ORDERS, PRODUCTS)))
-    assert_rows(found.select("user_id", "aisle_id", "next_id", "product_id"), expected)
-
-
-def test_products_bought_in_turn_are_substitutes_and_those_bought_together_are_not(spark):
-    in_turn, together, loyal = [[1], [2], [1], [2]], [[3, 4]] * 4, [[5]] * 4
-    histories = [in_turn] * 4 + [together] * 4 + [loyal] * 12
-    orders, lines = [], []
-    for shopper, history in enumerate(histories):
-        for number, basket in enumerate(history, 1):
-            orders.append((10 * shopper + number, shopper, "prior", number))
-            lines += [(10 * shopper + number, product) for product in basket]
-    products = [(product, "milk", 1, 1) for product in range(1, 6)]
+def test_a_switch_pairs_what_was_dropped_with_what_was_taken_up_one_to_one(spark):
+    visits = {1: [1, 2], 4: [2, 3], 5: [2], 9: [4], 10: [4, 5], 11: [6, 7]}
+    rows = [(1, 1, number, product) for number, basket in visits.items() for product in basket]
+    bought = frame(spark, "user_id long, aisle_id long, order_number int, product_id long", rows)
+    found = sorted(switches(bought).select("product_id", "substitute_id").collect())
+    assert found in ([(1, 3), (2, 4), (4, 6), (5, 7)], [(1, 3), (2, 4), (4, 7), (5, 6)])
+
+
+def test_planted_substitutes_come_ahead_of_the_best_seller(spark):
+    random, orders, lines = Random(5), [], []
+    for shopper, number in product(range(300), range(1, 9)):
+        basket = random.choices(range(5), [8, 2, 2, 2, 2])
+        if shopper < 90:
+            basket.append(10 + 2 * (shopper % 3) + random.randrange(2))
+        orders.append((10 * shopper + number, shopper, "prior", number))
+        lines += [(10 * shopper + number, item) for item in basket]
+    names = dict.fromkeys([*range(5), *range(10, 16)]) | {4: "Oat drink", 20: "Unsold oat drink"}
     found = substitutes(
         frame(spark, PRIOR_LINES, [*lines, (None, 1), (1, None)]),
         frame(spark, ORDERS, orders),
-        frame(spark, PRODUCTS, products),
+        frame(spark, PRODUCTS, [(item, name, 1, 1) for item, name in names.items()]),
+        places=1,
     )
-    columns = ["product_id", "substitute_id", "switch_count", "shopper_count", "switch_rate"]
-    assert_rows(found.select(*columns), [(1, 2, 8, 4, 1.0), (2, 1, 4, 4, 1.0)])
-
-
-def test_substitutes_foretell_the_switches_of_held_out_shoppers(spark, medium_data):
-    lines, orders, products = map(Extract(spark, medium_data).read, (PRIOR_LINES, ORDERS, PRODUCTS))
-    held_out = F.xxhash64("user_id") % 4 == 0
-    offers = substitutes(lines, orders.where(~held_out), products, places=1).drop("aisle_id")
-    choices = successive_choices(lines, orders.where(held_out), products)
-    aisle_sizes = products.groupBy("aisle_id").agg(F.count_distinct("product_id").alias("size"))
-    switches = choices.where("product_id <> next_id").join(offers, "product_id")
-    hit = (F.col("next_id") == F.col("substitute_id")).cast("int")
-    rates = switches.join(aisle_sizes, "aisle_id").agg(F.avg(hit), F.avg(1 / (F.col("size") - 1)))
-    hit_rate, by_guessing_in_the_aisle = rates.first()
-    assert hit_rate > 3 * by_guessing_in_the_aisle
+    planted = [(item, item ^ 1, "switches") for item in range(10, 16)]
+    offers = found.where("product_id > 3").select("product_id", "substitute_id", "evidence")
+    assert_rows(offers, [(4, 0, "aisle"), *planted, (20, 4, "name")])
+
+
+def test_offers_are_accepted_in_stockouts_more_often_than_best_sellers(spark, large_data):
+    accepted = duck_rows(
+        large_data,
+        f"""SELECT DISTINCT stockout_id, product_id, replacement_id
+        FROM '{large_data}/stockouts.parquet' WHERE product_id <> replacement_id""",
+    )
+    best_sellers = duck_rows(
+        large_data,
+        """
+        WITH sold AS (
+            SELECT product_id, min(aisle_id) AS aisle_id, count(DISTINCT order_id) AS volume
+            FROM products LEFT JOIN order_products_prior USING (product_id) GROUP BY 1
+        )
+        SELECT a.product_id, b.product_id,
+            row_number() OVER (PARTITION BY a.product_id ORDER BY -b.volume, b.product_id) AS place
+        FROM sold AS a JOIN sold AS b ON a.aisle_id = b.aisle_id AND a.product_id <> b.product_id
+        QUALIFY place <= 5
+        """,
+    )
+    offers = substitutes(*map(Extract(spark, large_data).read, (PRIOR_LINES, ORDERS, PRODUCTS)))
+    offers = offers.select("product_id", "substitute_id", "place").collect()
+
+    def hits(ranked, places):
+        offered = {(missing, other) for missing, other, place in ranked if place <= places}
+        return sum(row[1:] in offered for row in accepted)
+
+    assert all(hits(offers, places) > hits(best_sellers, places) for places in (1, 5))
