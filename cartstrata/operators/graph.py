@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartstrata.operators.joins import join_on
+from cartstrata.operators.skew import large_groups
 from cartstrata.sources.scratch import materialize
 
 _ITERATIONS_PER_TABLE = 5
@@ -24,12 +25,12 @@ def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     uniform = 1 / max(nodes.count(), 1)
     scores = nodes.select("node", "degree", F.lit(uniform).alias("score"))
     new_score = (1 - damping) * uniform + damping * F.sum(F.col("score") * F.col("share"))
+    # Without a hub there is nothing to split, and a plain join reuses the last round's shuffle.
+    has_hub = not large_groups(arcs, ["node"]).isEmpty()
     for iteration in range(1, iterations + 1):
-        scores = (
-            join_on(arcs, scores, ["node"])
-            .groupBy(F.col("neighbour").alias("node"))
-            .agg(F.count("*").alias("degree"), new_score.alias("score"))
-        )
+        passed = join_on(arcs, scores, ["node"]) if has_hub else arcs.join(scores, "node")
+        received = passed.groupBy(F.col("neighbour").alias("node"))
+        scores = received.agg(F.count("*").alias("degree"), new_score.alias("score"))
         if iteration % _ITERATIONS_PER_TABLE == 0:
             scores = materialize(scores)
     return scores

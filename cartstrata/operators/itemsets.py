@@ -2,17 +2,20 @@
 
 The search goes level by level (Agrawal and Srikant, 1994). Every level is a count that is combined
 before its shuffle, so no task holds the baskets of a popular item, as it would in FP-growth.
+
+A level hands on *families*: the frequent sets of one basket that differ only in their last item.
+Each two members of a family make a candidate of the next level, so no level is walked twice.
 """
 
 import math
 from fractions import Fraction
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartstrata.operators.joins import join_on, union_all
 from cartstrata.operators.pairs import item_counts
+from cartstrata.operators.sums import add_up
 from cartstrata.sources.scratch import materialize
 
 
@@ -28,24 +31,16 @@ def frequent_itemsets(members: DataFrame, min_share: float, min_count: int) -> D
 
     singles = item_counts(members).where(frequent)
     levels = [_store_level(singles.withColumns({"parent": _root(), "itemset": F.array("item")}))]
-    # At most (mean basket size / min_share) items can be frequent, which bounds these arrays.
-    baskets = materialize(
-        join_on(members, levels[0], ["item"], "semi")
-        .groupBy("basket")
-        .agg(F.sort_array(F.collect_list("item")).alias("rest"))
-        .where(F.size("rest") > 1)
-        .groupBy("rest")
-        .agg(F.count("*").alias("copies"))
-    )
-    while items := _extensible_items(levels[-1], set_size=len(levels)):
-        if len(levels) > 2:
-            baskets = materialize(_trim(baskets, items, set_size=len(levels)))
-        steps = reduce(_extend, levels, _next_items(baskets.withColumn("node", _root())))
+    baskets = members.select(F.col("basket").alias("family"), "item", F.lit(1).alias("copies"))
+    families = _families(join_on(baskets, levels[0], ["item"]))
+    while not families.isEmpty():
+        steps = _candidates(families)
         counts = steps.groupBy("parent", "item").agg(F.sum("copies").alias("basket_count"))
         parents = levels[-1].select(F.col("node").alias("parent"), "itemset")
         grown = join_on(counts.where(frequent), parents, ["parent"])
         itemset = F.array_append("itemset", F.col("item"))
         levels.append(_store_level(grown.withColumn("itemset", itemset)))
+        families = _families(join_on(steps, levels[-1], ["parent", "item"]))
     support = F.try_divide("basket_count", F.lit(basket_total))
     return union_all(levels).select("itemset", "basket_count", support.alias("support"))
 
@@ -71,23 +66,6 @@ def association_rules(itemsets: DataFrame, min_confidence: float) -> DataFrame:
     )
 
 
-def _extensible_items(level: DataFrame, set_size: int) -> list:
-    """The frequent items that can be in a larger frequent set; none if they are too few for one.
-
-    Each item of such a set is in ``set_size`` of its subsets, which are all in ``level``.
-    """
-    memberships = level.select(F.explode("itemset").alias("item")).groupBy("item").count()
-    items = [row.item for row in memberships.where(F.col("count") >= set_size).collect()]
-    return items if len(items) > set_size else []
-
-
-def _trim(baskets: DataFrame, items: list, set_size: int) -> DataFrame:
-    """Few items reach the deep levels. Without the others, most baskets vanish or fall together."""
-    trimmed = baskets.withColumn("rest", F.filter("rest", lambda item: item.isin(items)))
-    large_enough = trimmed.where(F.size("rest") > set_size)
-    return large_enough.groupBy("rest").agg(F.sum("copies").alias("copies"))
-
-
 def _root() -> Column:
     """The node of the empty set, which is the parent of all single items."""
     return F.lit(-1).cast("long")
@@ -98,24 +76,20 @@ def _store_level(sets: DataFrame) -> DataFrame:
     return materialize(sets.withColumn("node", F.monotonically_increasing_id()))
 
 
-def _next_items(occurrences: DataFrame, *keep: str) -> DataFrame:
-    """For a set found in a basket, one step to each item that follows it there."""
-    step = F.posexplode("rest").alias("index", "item")
-    return occurrences.select(*keep, F.col("node").alias("parent"), "rest", "copies", step)
-
+def _families(occurrences: DataFrame) -> DataFrame:
+    """Gather the sets of each basket by their parent, and fold equal families into a count.
 
-def _extend(steps: DataFrame, level: DataFrame) -> DataFrame:
-    """Follow the steps that reach a set of ``level``, and go one item further.
-
-    That item must also extend the set's own parent, or a subset of the new set would be rare.
+    At most (mean basket size / min_share) items can be frequent, which bounds a family's size.
     """
-    reached = join_on(steps, level.select("parent", "item", "node"), ["parent", "item"])
-    occurrences = reached.select(
-        F.col("parent").alias("grandparent"),
-        "node",
-        "copies",
-        F.slice("rest", F.col("index") + 2, F.size("rest")).alias("rest"),
-    )
-    siblings = level.select(F.col("parent").alias("grandparent"), "item")
-    steps = _next_items(occurrences, "grandparent")
-    return join_on(steps, siblings, ["grandparent", "item"], "semi").drop("grandparent")
+    members = F.sort_array(F.collect_list(F.struct("item", "node"))).alias("members")
+    found = occurrences.groupBy("family", "parent", "copies").agg(members)
+    folded = add_up(found.where(F.size("members") > 1).groupBy("members"), ["copies"])
+    return materialize(folded.withColumn("family", F.monotonically_increasing_id()))
+
+
+def _candidates(families: DataFrame) -> DataFrame:
+    """Each member as the ``parent`` of a set with the last ``item`` of a later member."""
+    members = families.select("*", F.posexplode("members").alias("index", "member"))
+    later = F.explode(F.slice("members.item", F.col("index") + 2, F.size("members")))
+    parent = F.col("member.node").alias("parent")
+    return members.select("family", "copies", parent, later.alias("item"))
