@@ -92,7 +92,7 @@ def start_matching(
 
 
 def _unmatched_once(pairs: DataFrame) -> DataFrame:
-    """A line is unmatched only if all its copies are. They share a time, and so come in one batch."""
+    """A line is unmatched only if all its copies are. Sharing a time, they come in one batch."""
     line = ["order_id", "product_id", "add_to_cart_order", "line_ingested_at"]
     settled = F.col("matched") | (F.col(RIGHT_SALTS) == 1)
     misses = pairs.where(~settled).groupBy(*line, RIGHT_SALTS).agg(F.count_distinct(RIGHT_SALT))
@@ -107,5 +107,8 @@ def _watermarked(rows: DataFrame, heartbeats: DataFrame, lateness: str) -> DataF
     salts = dict.fromkeys((LEFT_SALT, RIGHT_SALT), F.lit(-1))
     beats = heartbeats.withColumns({"order_id": F.lit(0).cast(LONG), **salts})
     instant = as_utc_instant(F.col(LOADED_AT) + F.lit(_CLOCK_AHEAD))
-    timed = union_all([rows, beats]).withColumn("instant", instant)
-    return timed.withWatermark("instant", lateness)
+    both = union_all([rows, beats])
+    # The state must keep one schema whichever input is empty, so no column may turn non-nullable.
+    numbers = {"order_id", LEFT_SALT, RIGHT_SALT, RIGHT_SALTS} & set(both.columns)
+    nullable = {name: F.when(F.col(LOADED_AT).isNotNull(), F.col(name)) for name in numbers}
+    return both.withColumns({**nullable, "instant": instant}).withWatermark("instant", lateness)
