@@ -74,7 +74,10 @@ def marketing_return(sales: DataFrame) -> DataFrame:
     months = _with_month(require(sales, "order_date", "discount", "marketing_spend"))
     by = ["customer_segment", "order_month"]
     months = sum_exactly(months, by, [spend, REVENUE], F.count("*").alias("sale_count")).select(
-        *by, "sale_count", spend.total().alias("total_spend"), REVENUE.total().alias("total_revenue")
+        *by,
+        "sale_count",
+        spend.total().alias("total_spend"),
+        REVENUE.total().alias("total_revenue"),
     )
     ratio = F.try_divide("total_revenue", "total_spend")
     return months.select(

@@ -50,7 +50,8 @@ def split_categories(sales: DataFrame) -> DataFrame:
     Cleaning keeps case, tabs and no-break spaces. Of spellings that differ only in these, the one
     with the most sales is the ``usual_spelling``, and all others are listed.
     """
-    spellings = sum_exactly(sales, ["product_category"], [REVENUE], F.count("*").alias("sale_count"))
+    sale_count = F.count("*").alias("sale_count")
+    spellings = sum_exactly(sales, ["product_category"], [REVENUE], sale_count)
     spellings = materialize(spellings.withColumn("folded", fold_label(F.col("product_category"))))
     most_sold = F.min_by("product_category", F.struct(-F.col("sale_count"), "product_category"))
     usual = spellings.groupBy("folded").agg(most_sold.alias("usual_spelling"))

@@ -52,7 +52,8 @@ def discounted_revenue(price: Column, discount_pct: Column, units: Column) -> Co
 
     digits, exponent = longhand.printed_digits(price)
     listed = digits.cast("decimal(17)") * (F.signum(price).cast("long") * units)
-    text = longhand.add(F.array(whole_term(listed, exponent), term(-discount_pct, listed, exponent - 2)))
+    discount = term(-discount_pct, listed, exponent - 2)
+    text = longhand.add(F.array(whole_term(listed, exponent), discount))
     in_longhand = F.when(F.abs(cents) < 1e37, text.cast("decimal(38,2)").cast("double"))
     otherwise = F.when(is_clear, F.rint(cents) / 100 + 0.0).when(
         ~is_clear, F.coalesce(in_longhand, text.cast("double"))
@@ -115,7 +116,7 @@ class ExactSum:
 
     def aggregates(self) -> list[Column]:
         """The sums of the ``parts`` that fill the columns."""
-        cents, extreme, digits = (f"_{self._amount}_{part}" for part in ("cents", "extreme", "digits"))
+        cents, extreme, digits = (f"_{self._amount}_{it}" for it in ("cents", "extreme", "digits"))
         factor, base = f"if({self._amount} < 0, -1L, 1L) * {self._times or 1}", 10**GROUP_DIGITS
         groups = [
             f"(substr({digits}, {-GROUP_DIGITS * (group + 1)}, {GROUP_DIGITS})::long * {factor})"

@@ -86,7 +86,7 @@ def roll_back_stopped_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give up a second run that was given the wrong lines, and list the golden rows that return."""
     lake, raw = Lake.scratch(spark), restore_to_scratch(Extract(spark, data_dir))
     refresh.refresh(raw, lake)
-    mixed_up = replace(raw, locations={schemas.PRIOR_LINES.name: f"feed={schemas.TRAIN_LINES.name}"})
+    mixed_up = replace(raw, locations={"order_products_prior": "feed=order_products_train"})
     refresh.refresh(mixed_up, lake, run_id="abandoned", through="silver")
     refresh.roll_back(lake, "abandoned")
     return refresh.golden_rows(lake.read)

@@ -40,7 +40,7 @@ def join_on(
 
 
 def split_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A left join for a hot key on the right, which adaptive execution splits only in inner ones."""
+    """A left join for a hot key on the right, which Spark splits only in an inner join."""
     unmatched = join_on(left, right.select(*keys).distinct(), keys, "anti")
     return union_all([join_on(left, right, keys), unmatched])
 

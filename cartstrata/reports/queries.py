@@ -58,7 +58,7 @@ def report_catalog_counts(spark: SparkSession, data: Data) -> DataFrame:
     """The aisles and products that each department lists, and how many of them sell."""
     source = source_of(spark, data)
     return departments.catalog_counts(
-        source.read(schemas.PRODUCTS), source.read(schemas.DEPARTMENTS), source.read(schemas.PRIOR_LINES)
+        *map(source.read, (schemas.PRODUCTS, schemas.DEPARTMENTS, schemas.PRIOR_LINES))
     )
 
 

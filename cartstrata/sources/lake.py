@@ -91,7 +91,7 @@ class Lake:
     def require_no_refresh(self) -> None:
         """Stop a job that would build on half-filled tables. A refresh fills golden last."""
         if any(AWAITS_REFRESH in self.table(spec).commit().notes for spec in GOLDEN_TABLES):
-            raise RefreshUnderWay(f"{self.root} is being refreshed; finish that run or roll it back")
+            raise RefreshUnderWay(f"{self.root} is being refreshed; finish or roll back that run")
 
     def job_folder(self, job: str) -> str:
         """Where ``job`` keeps what is not a table: its progress, checkpoint or fitted model."""

@@ -60,6 +60,9 @@ class Write:
     supersedes: bool
 
 
+Writes = tuple[Write, ...]
+
+
 @dataclass(frozen=True)
 class Commit:
     """One version of a table.
@@ -70,7 +73,7 @@ class Commit:
 
     version: int
     rows_written: int
-    writes: tuple[Write, ...]
+    writes: Writes
     notes: Notes = field(default_factory=dict)
     writer: str | None = None
 
@@ -150,7 +153,7 @@ class Table:
         return self._as_shown(self._current_rows(commit.writes[-1:] if commit.rows_written else ()))
 
     def changes_between(self, old: Commit, new: Commit) -> tuple[DataFrame, DataFrame | None]:
-        """The rows to add to a version to get one that extends it, and those to take away, if any."""
+        """The rows that ``new``, which extends ``old``, has added, and any that it took away."""
         later = new.writes[len(old.writes) :]
         added = self._as_shown(self._current_rows(later))
         if not old.writes or not any(write.supersedes for write in later):
@@ -209,7 +212,7 @@ class Table:
     def folders_unused_from(self, version: int) -> list[str]:
         """The data folders, of failed writes too, that no version from ``version`` on needs."""
         history = self.history()
-        used = {write.folder for commit in history[max(version, 1) - 1 :] for write in commit.writes}
+        used = {write.folder for it in history if it.version >= version for write in it.writes}
         folders = [
             f"{_VERSION}={commit.version}/{attempt}"
             for commit in history
@@ -230,7 +233,7 @@ class Table:
 
     def _checked(self, rows: DataFrame, *marks: str) -> DataFrame:
         """``rows`` in the declared order of columns, with null for private ones that they lack."""
-        absent = {name: kind for name, kind in self.spec.private.items() if name not in rows.columns}
+        absent = {name: it for name, it in self.spec.private.items() if name not in rows.columns}
         if absent:
             rows = rows.withColumns({name: F.lit(None).cast(kind) for name, kind in absent.items()})
         declared = [(name, kind.simpleString()) for name, kind in self.spec.stored_columns.items()]
@@ -252,13 +255,15 @@ class Table:
         )
         version = base.version + 1
         folder = f"{_VERSION}={version}/attempt=a{uuid.uuid4().hex}"
-        self._name_folders(rows).write.parquet(self._data(folder), partitionBy=self.spec.partition_by)
+        rows = self._name_folders(rows)
+        rows.write.parquet(self._data(folder), partitionBy=self.spec.partition_by)
         seen = counts.get
         added = (Write(folder, seen["rows"], seen["superseding"] > 0),) if seen["rows"] else ()
         notes = {**base.notes, **(notes or {})}
-        return self._record(Commit(version, seen["shown"], base.writes + added, notes, self._writer))
+        writes = base.writes + added
+        return self._record(Commit(version, seen["shown"], writes, notes, self._writer))
 
-    def _commit_files(self, writes: tuple[Write, ...], notes: Notes) -> Commit:
+    def _commit_files(self, writes: Writes, notes: Notes) -> Commit:
         return self._record(Commit(self.commit().version + 1, 0, writes, notes, self._writer))
 
     def _record(self, commit: Commit) -> Commit:
@@ -270,7 +275,7 @@ class Table:
         record = json.loads(self._commits.read_text(f"{version:08d}.json"))
         return Commit(**{**record, "writes": tuple(Write(**write) for write in record["writes"])})
 
-    def _current_rows(self, writes: tuple[Write, ...], narrow: Narrowing | None = None) -> DataFrame:
+    def _current_rows(self, writes: Writes, narrow: Narrowing | None = None) -> DataFrame:
         rows = self._scan(writes, narrow)
         if any(write.supersedes for write in writes):
             rows = rows.where(~F.col(CHANGE).eqNullSafe(DELETE))
@@ -280,7 +285,7 @@ class Table:
             rows = rows.where(F.col(_VERSION) >= F.coalesce("replaced_in", F.lit(0)))
         return rows.select(*self.spec.stored_columns)
 
-    def _replaced_keys(self, writes: tuple[Write, ...], narrow: Narrowing | None = None) -> DataFrame:
+    def _replaced_keys(self, writes: Writes, narrow: Narrowing | None = None) -> DataFrame:
         return (
             self._scan(tuple(write for write in writes if write.supersedes), narrow)
             .where(F.col(CHANGE) != INSERT)
@@ -288,7 +293,7 @@ class Table:
             .agg(F.max(_VERSION).alias("replaced_in"))
         )
 
-    def _scan(self, writes: tuple[Write, ...], narrow: Narrowing | None) -> DataFrame:
+    def _scan(self, writes: Writes, narrow: Narrowing | None) -> DataFrame:
         columns = {**self.spec.stored_columns, _IN_FULL: STRING, CHANGE: STRING, _VERSION: INT}
         if not writes:
             no_row = F.lit(None).cast(struct_of(columns)).alias("row")
@@ -303,8 +308,8 @@ class Table:
             return rows
         value = F.col(name)
         unfit = (F.octet_length(value) > _MAX_PARTITION_BYTES) | value.rlike(r"\A__|\x00")
-        folder = F.when(value == "", _EMPTY_PARTITION).when(unfit, _OTHER_PARTITION).otherwise(value)
-        return rows.withColumns({name: folder, _IN_FULL: F.when(unfit, value)})
+        folder = F.when(value == "", _EMPTY_PARTITION).when(unfit, _OTHER_PARTITION)
+        return rows.withColumns({name: folder.otherwise(value), _IN_FULL: F.when(unfit, value)})
 
     def _read_folder_names(self, rows: DataFrame) -> DataFrame:
         """The shared folder is scanned apart, so that a filter still prunes all the others."""

@@ -37,7 +37,8 @@ def stream_ingest_orders_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean sales as they arrive and append each distinct one to silver once."""
-    return _streamed(spark, data_dir, schemas.SHOP_SALES, schemas.CLEAN_SALES).drop(schemas.LOADED_AT)
+    silver = _streamed(spark, data_dir, schemas.SHOP_SALES, schemas.CLEAN_SALES)
+    return silver.drop(schemas.LOADED_AT)
 
 
 def stream_kpi_sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,7 +87,7 @@ def test_sums_of_multiples_are_those_of_decimal_arithmetic(spark):
 
 
 def test_an_amount_on_a_limit_is_not_beyond_it(spark):
-    on_limit = [(0.9, 0.3, 0.1), (0.900000000009, 0.300000000003, 0.100000000001), (9e22, 3e22, 1e22)]
+    on_limit = [(0.9, 0.3, 0.1), (0.90000000009, 0.30000000003, 0.10000000001), (9e22, 3e22, 1e22)]
     beyond = [(0.9000000000000001, 0.3, 0.1), (1.2, 0.3, 1e-300), (7.0, 0.3, 0.1)]
 
     def exceeds(price, upper, lower):

@@ -95,7 +95,7 @@ def test_a_merge_reads_only_what_its_batch_touches(spark, lake):
         lake.table(spec).create()
     lake.table(ORDERS).append(frame(spark, ORDERS, [(order, 1) for order in ids]))
     for product in (7, 8):
-        lake.table(PRIOR_LINES).append(frame(spark, PRIOR_LINES, [(order, product) for order in ids]))
+        lake.table(PRIOR_LINES).append(frame(spark, PRIOR_LINES, [(it, product) for it in ids]))
         catch_up(lake, [ENRICHED_ORDERS])
 
     batch = frame(spark, PRIOR_LINES, [(2**21, 9)])
@@ -105,7 +105,8 @@ def test_a_merge_reads_only_what_its_batch_touches(spark, lake):
     of_silver = [at for at, step in enumerate(steps) if "silver/enrich_orders" in step]
     of_headers = [at for at, step in enumerate(steps) if "bronze/basket_orders" in step]
     assert len(of_silver) == 2 and of_headers
-    assert all(re.search(r"PartitionFilters: \[[^]]*order_block[^]]* = 2", steps[at]) for at in of_silver)
+    one_block = r"PartitionFilters: \[[^]]*order_block[^]]* = 2"
+    assert all(re.search(one_block, steps[at]) for at in of_silver)
     assert all(f"LessThanOrEqual(order_id,{2**21})" in steps[at] for at in of_headers)
     for scan in of_silver + of_headers:
         above = next(step for step in steps[scan::-1] if re.search("Join|Exchange hash", step))
@@ -113,7 +114,8 @@ def test_a_merge_reads_only_what_its_batch_touches(spark, lake):
 
 
 def test_the_search_for_filters_reads_only_columns_that_can_be_one(spark, small_data):
-    read = re.findall(r"ReadSchema: struct<(.*)>", executed_plan(profile_categoricals(spark, small_data)))
+    plan = executed_plan(profile_categoricals(spark, small_data))
+    read = re.findall(r"ReadSchema: struct<(.*)>", plan)
     assert set(re.findall(r":(\w+)", ",".join(read))) == {"string", "int"}
 
 

@@ -60,7 +60,8 @@ def test_order_edits_stream(messy_lake, messy_data):
     build_tables(messy_lake, [schemas.ENRICHED_ORDERS, schemas.REORDER_KPI])
     start = partial(edits.start_order_edits, messy_lake)
     assert feed_in_disorder(messy_lake.read(schemas.ORDER_EDITS), start) == 10
-    assert_holds_batch_result(messy_lake.read(schemas.REORDER_KPI), "edited_reorder_kpi", messy_data)
+    golden = messy_lake.read(schemas.REORDER_KPI)
+    assert_holds_batch_result(golden, "edited_reorder_kpi", messy_data)
     orders = flag_edited(messy_lake.table(schemas.ORDERS).stored())
     assert_holds_batch_result(orders, "merge_order_edits", messy_data)
 
@@ -76,12 +77,12 @@ def test_each_order_file_is_ingested_once(spark, lake, tmp_path):
     assert_rows(landed, [("monday.csv", 1, "prior"), ("late friday+1.csv", 1, "prior")] * 2)
 
 
-@pytest.mark.parametrize("all_keys_hot", [False, True])
-def test_matching_keeps_its_waiting_rows_through_crashes(spark, messy_lake, messy_data, all_keys_hot):
+@pytest.mark.parametrize("all_hot", [False, True])
+def test_matching_keeps_its_waiting_rows_through_crashes(spark, messy_lake, messy_data, all_hot):
     lines, orders = messy_lake.read(schemas.PRIOR_LINES), messy_lake.read(schemas.ORDERS)
     feeds = [lines, orders, matching.heartbeat(spark)]
     inboxes = [Inbox(feed) for feed in feeds]
-    salting = Salting.fitted_to(lines, orders, "order_id", large_from=1) if all_keys_hot else Salting()
+    salting = Salting.fitted_to(lines, orders, "order_id", large_from=1) if all_hot else Salting()
     streams = [inbox.stream for inbox in inboxes]
     start = partial(matching.start_matching, messy_lake, *streams, salting=salting)
     early = F.col(schemas.LOADED_AT) < zoneless(datetime(2024, 1, 1))
@@ -122,7 +123,7 @@ def test_salting_spreads_any_number_of_hot_keys_on_both_sides_and_loses_no_pair(
     left, right = salting.left(lines, "key"), salting.right(headers, "key")
 
     cell = ["key", LEFT_SALT, RIGHT_SALT]
-    assert all(side.groupBy(cell).count().agg(F.max("count")).first()[0] < 30 for side in (left, right))
+    assert all(side.groupBy(cell).count().where("count >= 30").isEmpty() for side in (left, right))
     pairs = left.join(right, cell).groupBy("key").count()
     assert_rows(pairs, lines.join(headers, "key").groupBy("key").count().collect())
 
@@ -135,8 +136,9 @@ def test_a_replay_reads_its_source_no_more_once_it_has_begun(spark, tmp_path):
         # Deliberately corrupted, so that another scan of the source would fail.
         for file in (tmp_path / "source").glob("*.parquet"):
             file.write_bytes(b"not parquet")
-        writer = stream.writeStream.foreachBatch(lambda rows, _: batches.append(sorted(rows.collect())))
-        return writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "progress"))
+        writer = stream.writeStream.option("checkpointLocation", str(tmp_path / "progress"))
+        writer = writer.foreachBatch(lambda rows, _: batches.append(sorted(rows.collect())))
+        return writer.trigger(availableNow=True).start()
 
     replay([spark.read.parquet(str(tmp_path / "source"))], start, "id", batches=6)
     assert len(batches) == 6

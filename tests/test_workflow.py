@@ -195,7 +195,8 @@ def test_streams_and_loads_go_on_from_a_refresh(spark, raw, lake, tmp_path):
     for name, (spec, rows) in arrivals.items():
         frame(spark, spec, rows).write.parquet(str(tmp_path / name))
         cli.main(["stream", name, "--lake", lake.root, "--inbox", str(tmp_path / name)])
-    late = {schemas.ORDERS: [(99, 300)] + [(4, 300)] * 6, schemas.SHOP_SALES: [(*new, None, None, 2)]}
+    late_headers = [(99, 300)] + [(4, 300)] * 6
+    late = {schemas.ORDERS: late_headers, schemas.SHOP_SALES: [(*new, None, None, 2)]}
     cli.main(["load", "--lake", lake.root, "--data", write_extract(tmp_path / "late", late)])
 
     assert ("Toys", 53.48, 5, 9.66) in lake.read(schemas.SALES_KPI).collect()
