@@ -67,6 +67,10 @@ class Block:
     link_share: float
     distance: int
 
+    @property
+    def tag(self) -> str:
+        return self.element.block.tag
+
 
 class Page:
     """The ``elements`` of a page, parents before children, and its visible ``blocks`` in order.

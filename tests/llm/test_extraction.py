@@ -35,6 +35,16 @@ LAYOUTS = {
     "in a form": f"<form><div class=menu><ul>{LINKS}</ul></div><div>{BODY}</div></form>",
     "with teasers": f"""<div class=entry-content>{BODY}</div>
         <div><article><h3><a href=/next>Next</a></h3><p>Read on.</article></div>""",
+    "headline apart": f"""<div><ul>{LINKS}</ul></div><h1>Title</h1>
+        <div class="css-1ad4"><p>{FIRST}<p>Yes<h2>Part two</h2><p>{SECOND}</div>
+        <div><p>{NOISE}<p>{NOISE}</div><div>{NOISE}</div>""",
+    "in parts": f"""<div><ul>{LINKS}</ul></div><div><div><h1>Title</h1></div>
+        <div><p>{FIRST}<p>Yes</div><div><small>Advertisement</small><p>{NOISE}</div>
+        <div><h2>Part two</h2><p>{SECOND}</div></div><div>{NOISE}</div>""",
+    "only boxes": f"""<div><ul>{LINKS}</ul></div><div><div>Title</div><div>{FIRST}</div>
+        <div>Yes</div><div>Part two</div><div>{SECOND}</div></div><div>&copy; 2020</div>""",
+    "comments within": f"""<article>{BODY}<section><h3>1 comment</h3><p>{NOISE}</section>
+        <div>{f"<div class=c><b>Reader</b><p>{NOISE * 5}</div>" * 2}</div></article>""",
     "unnamed comments": f"""<div><div>{BODY}</div>
         <div>{f"<div><div><a href=/u>Reader</a> wrote</div><p>{NOISE}</div>" * 6}</div></div>""",
 }
