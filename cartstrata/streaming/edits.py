@@ -37,6 +37,6 @@ def start_order_edits(lake: Lake, edits: DataFrame, every: str | None = None) ->
         edited = stamp_made_rows(mark_keyed_edits(loaded, rivals, "order_id"))
         changes = [edited.withColumn(CHANGE, F.lit(UPDATE)), ids.withColumn(CHANGE, F.lit(DELETE))]
         orders.merge(union_all(changes))
-        catch_up(lake)
+        catch_up(lake, sources=[ORDERS])
 
     return runner.start(edits, lake, "order-edits-stream", handle, every)
