@@ -42,14 +42,15 @@ class Rule:
 
 RULES = (
     Rule("symbols", "try_divide(n_symbols, n_words)", 0.02, 0.1),
-    Rule("non_letters", "1 - try_divide(n_letters, word_chars)", 0.08, 0.25),
-    Rule("letterless_words", "try_divide(n_letterless_words, n_words)", 0.05, 0.25),
+    Rule("punctuation", "1 - try_divide(n_letters + n_digits, word_chars)", 0.12, 0.25),
+    Rule("lone_marks", "try_divide(n_mark_words, n_words)", 0.05, 0.15),
     Rule("capitals", "try_divide(n_capitals, n_letters)", 0.1, 0.4),
     Rule("digits", "try_divide(n_digits, word_chars)", 0.05, 0.3),
     Rule("exclamations", "try_divide(n_exclamations, n_words)", 0.02, 0.2),
     Rule("odd_word_length", "abs(ln(try_divide(word_chars, n_words) / 5.5))", 0.4, 0.7),
     Rule("endless_sentences", "nullif(n_words, 0) / (1 + n_stops + n_exclamations)", 40, 100),
     Rule("dominant_word", "try_divide(top_word_count - 1, n_words)", 0.12, 0.25),
+    Rule("stutter", "try_divide(n_doubled_words, n_words)", 0.05, 0.25),
     Rule("repeated_lines", "try_divide(n_dup_lines, n_lines)", 0.1, 0.4),
     Rule("repeated_words", "try_divide(n_repeat_words, n_words)", 0.05, 0.2),
 )

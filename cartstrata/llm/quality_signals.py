@@ -28,7 +28,8 @@ SIGNALS = {
     "n_digits": "decimal digits",
     "n_stops": "full stops and question marks",
     "n_exclamations": "exclamation marks",
-    "n_letterless_words": "words without a letter",
+    "n_mark_words": "words without a letter or digit",
+    "n_doubled_words": "words that equal the one before",
     "top_word_count": "occurrences of the most frequent word",
 }
 
@@ -67,7 +68,8 @@ def _word_signals(texts: pa.Array) -> dict[str, np.ndarray]:
     words, owners = split_words(texts)
     words = words.dictionary_encode()
     ids, distinct = words.indices.to_numpy(), len(words.dictionary)
-    has_letter = pc.match_substring_regex(words.dictionary, r"\pL").to_numpy(zero_copy_only=False)
+    is_mark = ~np.asarray(pc.match_substring_regex(words.dictionary, r"[\pL\pN]"))
+    is_doubled = (ids[1:] == ids[:-1]) & (owners[1:] == owners[:-1])
 
     # Windows grow a word at a time, and only those that still come twice are taken further.
     _, windows, counts = np.unique(owners * distinct + ids, return_inverse=True, return_counts=True)
@@ -85,7 +87,8 @@ def _word_signals(texts: pa.Array) -> dict[str, np.ndarray]:
     return {
         "n_words": np.bincount(owners, minlength=len(texts)),
         "n_repeat_words": np.bincount(owners[repeated], minlength=len(texts)),
-        "n_letterless_words": np.bincount(owners[~has_letter[ids]], minlength=len(texts)),
+        "n_mark_words": np.bincount(owners[is_mark[ids]], minlength=len(texts)),
+        "n_doubled_words": np.bincount(owners[1:][is_doubled], minlength=len(texts)),
         "top_word_count": top_word_count,
     }
 
