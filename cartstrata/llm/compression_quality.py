@@ -124,21 +124,21 @@ def _dictionary(windows: set[bytes]) -> bytes:
 
 
 def _compressed_sizes(docs: DataFrame, dictionaries: tuple[bytes, bytes], text: str) -> Column:
-    """Per byte of text, the ``difference`` that the good dictionary saves, and the lesser size.
+    """Per byte of text, the ``difference`` that the good dictionary saves over the bad one.
 
-    That ``ratio`` is the scale on which to read the difference: in a text that only repeats itself,
-    no dictionary can save anything.
+    ``ratio``, the size without either, is the scale on which to read that difference: in a text
+    that only repeats itself, no dictionary can save anything.
     """
     shared = docs.sparkSession.sparkContext.broadcast(dictionaries)
 
     def measure(texts: pa.Array) -> pa.Array:
         texts = _as_bytes(texts)
-        bad, good = (
+        bad, good, plain = (
             np.array([_compressed_size(text, compressor) for text in texts])
             for compressor in _compressors(shared.value)
         )
         length = np.maximum(list(map(len, texts)), 1)
-        return records(difference=(bad - good) / length, ratio=np.minimum(bad, good) / length)
+        return records(difference=(bad - good) / length, ratio=plain / length)
 
     sizes = batch_function(docs.sparkSession, measure, "difference double, ratio double")
     return sizes(text_of(text))
@@ -150,7 +150,7 @@ def _compressors(dictionaries: tuple[bytes, bytes]) -> list[zstandard.ZstdCompre
         zstandard.ZstdCompressor(
             _LEVEL, zstandard.ZstdCompressionDict(dictionary), write_dict_id=False
         )
-        for dictionary in dictionaries
+        for dictionary in (*dictionaries, b"")
     ]
 
 
