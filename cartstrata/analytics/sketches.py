@@ -53,7 +53,9 @@ def heavy_products(lines: DataFrame, one_in: int = 500) -> DataFrame:
     second scan counts just these, so the shuffle does not grow with the catalog.
     """
     products = require(lines, "product_id").select("product_id")
-    candidates = products.freqItems(["product_id"], support=0.5 / one_in).first()[0]
+    # One task merges the summaries, so there is one for each core and not one for each file.
+    per_core = products.coalesce(lines.sparkSession.sparkContext.defaultParallelism)
+    candidates = per_core.freqItems(["product_id"], support=0.5 / one_in).first()[0]
     candidate = F.when(F.col("product_id").isin(candidates), F.col("product_id"))
     counts = products.groupBy(candidate.alias("product_id")).agg(F.count("*").alias("approx_lines"))
     counts = materialize(counts)

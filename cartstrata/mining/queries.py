@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartstrata.mining import copurchase
-from cartstrata.mining.substitutes import substitutes
+from cartstrata.mining.substitutes import judge_offers, substitutes
 from cartstrata.plans.baskets import enriched_lines
-from cartstrata.schemas import ORDERS, PRIOR_LINES, PRODUCTS
-from cartstrata.sources.lake import Data, source_of
+from cartstrata.schemas import ORDERS, PRIOR_LINES, PRODUCTS, STOCKOUTS
+from cartstrata.sources.lake import Data, Extract, source_of
 
 
 def product_pair_affinity(spark: SparkSession, data: Data) -> DataFrame:
@@ -41,6 +41,12 @@ def copurchase_product_families(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def find_substitute_products(spark: SparkSession, data: Data) -> DataFrame:
-    """The five products that most shoppers switch to from each product, to offer in its place."""
+    """For each product, the five that shoppers are most likely to accept in its place."""
     source = source_of(spark, data)
     return substitutes(source.read(PRIOR_LINES), source.read(ORDERS), source.read(PRODUCTS))
+
+
+def judge_substitute_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often, aisle by aisle, the replacement accepted in a stockout was among the offers."""
+    offers = find_substitute_products(spark, data_dir)
+    return judge_offers(offers, Extract(spark, data_dir).read(STOCKOUTS))

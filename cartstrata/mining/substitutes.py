@@ -47,6 +47,25 @@ def substitutes(
     return ranked.where(F.col("place") <= places)
 
 
+def judge_offers(offers: DataFrame, stockouts: DataFrame) -> DataFrame:
+    """Per aisle: its stockouts, those that were replaced, and those replaced by one of ``offers``.
+
+    Products without any offer fall under the null aisle. A product does not replace itself.
+    """
+    events = require(stockouts, "product_id").select("stockout_id", "product_id", "replacement_id")
+    events = events.distinct().withColumn("substitute_id", F.nullif("replacement_id", "product_id"))
+    offers = materialize(offers)
+    aisles = offers.where(F.col("place") == 1).select("product_id", "aisle_id")
+    events = join_on(events, aisles, ["product_id"], "left")
+    events = join_on(events, offers.drop("aisle_id"), ["product_id", "substitute_id"], "left")
+    return events.groupBy("aisle_id").agg(
+        F.count("*").alias("stockout_count"),
+        F.count("substitute_id").alias("replaced"),
+        F.count("place").alias("by_any_offer"),
+        F.count_if(F.col("place") == 1).alias("by_first_offer"),
+    )
+
+
 def purchases(lines: DataFrame, orders: DataFrame, catalog: DataFrame) -> DataFrame:
     """The distinct products of each shopper's numbered orders, with their aisles."""
     visit = ["user_id", "order_number"]

@@ -25,7 +25,7 @@ def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     uniform = 1 / max(nodes.count(), 1)
     scores = nodes.select("node", "degree", F.lit(uniform).alias("score"))
     new_score = (1 - damping) * uniform + damping * F.sum(F.col("score") * F.col("share"))
-    # Without a hub there is nothing to split, and a plain join reuses the last round's shuffle.
+    # Without a hub there is nothing to split, and a plain join reuses the shuffle before it.
     has_hub = not large_groups(arcs, ["node"]).isEmpty()
     for iteration in range(1, iterations + 1):
         passed = join_on(arcs, scores, ["node"]) if has_hub else arcs.join(scores, "node")

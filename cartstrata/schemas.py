@@ -103,6 +103,18 @@ LANDING_LINES = TableSpec(
     {"file_name": STRING, "line_no": LONG, "feed": STRING, "line_text": STRING},
 )
 
+STOCKOUTS = TableSpec(
+    "bronze",
+    "stockouts",
+    {
+        "stockout_id": LONG,
+        "reported_at": TIME,
+        "order_id": LONG,
+        "product_id": LONG,
+        "replacement_id": LONG,
+    },
+)
+
 _EDIT = {"edit_id": LONG, "edited_at": TIME}
 ORDER_EDITS = TableSpec("bronze", "order_edits", {**_EDIT, "edit_kind": STRING, **ORDERS.fields})
 SALE_EDITS = TableSpec(
@@ -188,4 +200,4 @@ SILVER_TABLES = (CLEAN_SALES, ENRICHED_ORDERS)
 GOLDEN_TABLES = (SALES_KPI, AISLE_KPI, REORDER_KPI)
 WORKFLOW_TABLES = (*BRONZE_TABLES, *SILVER_TABLES, *GOLDEN_TABLES)
 EDITABLE_TABLES = (AISLES, DEPARTMENTS, ORDERS, SHOP_SALES)
-INPUT_TABLES = (*BRONZE_TABLES, LANDING_LINES, ORDER_EDITS, SALE_EDITS, CATALOG_EDITS)
+INPUT_TABLES = (*BRONZE_TABLES, LANDING_LINES, STOCKOUTS, ORDER_EDITS, SALE_EDITS, CATALOG_EDITS)

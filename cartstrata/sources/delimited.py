@@ -16,6 +16,7 @@ from cartstrata import schemas
 from cartstrata.functions.text import is_unreadable, parse_field
 from cartstrata.operators.skew import look_up
 from cartstrata.schemas import STRING, TableSpec
+from cartstrata.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -105,7 +106,8 @@ class RawFolder:
         name = F.url_decode(F.replace(F.substring_index("uri", "/", -1), F.lit("+"), F.lit("%2B")))
         if self.deliveries is not None:
             rows = rows.withColumn("delivery", F.regexp_extract("uri", "/delivery=([^/]+)/", 1))
-            rows, name = look_up(rows, self.deliveries, ["delivery"]), F.coalesce("file_name", name)
+            rows = look_up(rows, materialize(self.deliveries), ["delivery"])
+            name = F.coalesce("file_name", name)
         return rows.select(name.alias("file_name"), *FEEDS[table.name].typed_fields())
 
     def unreadable_numbers(self, table: TableSpec) -> DataFrame:

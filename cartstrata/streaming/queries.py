@@ -14,6 +14,7 @@ from cartstrata.functions.dates import zoneless
 from cartstrata.jobs import incremental
 from cartstrata.jobs.build import build_tables
 from cartstrata.jobs.editing import apply_all_edits, flag_edited
+from cartstrata.jobs.parallel import for_each
 from cartstrata.jobs.queries import LOAD_CUTS
 from cartstrata.jobs.refresh import golden_rows
 from cartstrata.operators.joins import union_all
@@ -96,14 +97,17 @@ def keep_lake_current(spark: SparkSession, data_dir: str) -> DataFrame:
     def record(stage: str) -> None:
         stages.append(golden_rows(lake.read).select(F.lit(stage).alias("stage"), "*"))
 
+    def stream_the_rest(tables: list[schemas.TableSpec]) -> None:
+        for table in tables:
+            rest = lake.seed.read(table).where(F.col(schemas.LOADED_AT) >= zoneless(loaded_until))
+            replay([rest], partial(layers.start_arrivals, lake, table), batches=2)
+
     incremental.take_in(lake, lake.seed, built_until)
     build_tables(lake, [*schemas.SILVER_TABLES, *schemas.GOLDEN_TABLES])
     record("built")
     incremental.load(lake, lake.seed, loaded_until)
     record("loaded")
-    for table in incremental.ARRIVING_TABLES:
-        rest = lake.seed.read(table).where(F.col(schemas.LOADED_AT) >= zoneless(loaded_until))
-        replay([rest], partial(layers.start_arrivals, lake, table), batches=2)
+    for_each(spark, [[schemas.SHOP_SALES], [schemas.ORDERS, schemas.PRIOR_LINES]], stream_the_rest)
     record("streamed")
     apply_all_edits(lake)
     record("edited")

@@ -43,6 +43,7 @@ def messy_tables(seed: int = 7) -> dict[TableSpec, list[tuple]]:
         schemas.ORDER_EDITS: _edit_log(random, (_order_edit(random) for _ in range(150))),
         schemas.SALE_EDITS: _edit_log(random, _sale_edits(random, tables[schemas.SHOP_SALES])),
         schemas.CATALOG_EDITS: _edit_log(random, (_catalog_edit(random) for _ in range(12))),
+        schemas.STOCKOUTS: _edit_log(random, (_stockout(random) for _ in range(80))),
     }
 
 
@@ -144,6 +145,10 @@ def _catalog_edit(random: Random) -> tuple:
     return (_edit_kind(random), *ids, random.choice(["milk", "new", None]))
 
 
+def _stockout(random: Random) -> tuple:
+    return _with_nulls(random, random.choice(_ORDER_IDS), *random.choices(range(28), k=2))
+
+
 def _edit_log(random: Random, edits: Iterable[tuple]) -> list[tuple]:
     rows = [
         (edit_id, _EDITED + timedelta(hours=random.randrange(6)), *edit)

@@ -7,11 +7,11 @@ from random import Random
 import numpy as np
 import pytest
 
-from cartstrata.mining.substitutes import substitutes, switches
+from cartstrata.mining.substitutes import judge_offers, substitutes, switches
 from cartstrata.operators.graph import connected_components, page_rank
 from cartstrata.operators.itemsets import frequent_itemsets
 from cartstrata.operators.pairs import pair_counts
-from cartstrata.schemas import ORDERS, PRIOR_LINES, PRODUCTS
+from cartstrata.schemas import ORDERS, PRIOR_LINES, PRODUCTS, STOCKOUTS
 from cartstrata.sources.lake import Extract
 from tests.support import assert_rows, duck_rows, frame
 
@@ -111,8 +111,8 @@ def test_planted_substitutes_come_ahead_of_the_best_seller(spark):
 def test_offers_are_accepted_in_stockouts_more_often_than_best_sellers(spark, large_data):
     accepted = duck_rows(
         large_data,
-        f"""SELECT DISTINCT stockout_id, product_id, replacement_id
-        FROM '{large_data}/stockouts.parquet' WHERE product_id <> replacement_id""",
+        """SELECT DISTINCT stockout_id, product_id, replacement_id
+        FROM stockouts WHERE product_id <> replacement_id""",
     )
     best_sellers = duck_rows(
         large_data,
@@ -127,7 +127,9 @@ def test_offers_are_accepted_in_stockouts_more_often_than_best_sellers(spark, la
         QUALIFY place <= 5
         """,
     )
-    offers = substitutes(*map(Extract(spark, large_data).read, (PRIOR_LINES, ORDERS, PRODUCTS)))
+    data = Extract(spark, large_data)
+    offers = substitutes(*map(data.read, (PRIOR_LINES, ORDERS, PRODUCTS)))
+    judged = judge_offers(offers, data.read(STOCKOUTS)).groupBy()
     offers = offers.select("product_id", "substitute_id", "place").collect()
 
     def hits(ranked, places):
@@ -135,3 +137,5 @@ def test_offers_are_accepted_in_stockouts_more_often_than_best_sellers(spark, la
         return sum(row[1:] in offered for row in accepted)
 
     assert all(hits(offers, places) > hits(best_sellers, places) for places in (1, 5))
+    totals = judged.sum("replaced", "by_any_offer", "by_first_offer").first()
+    assert totals == (len(accepted), hits(offers, 5), hits(offers, 1))
