@@ -12,8 +12,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartstrata.sources.scratch import materialize
-
 # With three possible votes each, the rules make at most 3 ** 12 patterns to collect.
 MAX_RULES = 12
 
@@ -93,9 +91,10 @@ def judge(signals: DataFrame, rules: Sequence[Rule] = RULES, threshold: float =
     A text fails the base test with under ten words, as a null or empty one has, or with over a
     fifth of its words in repeats. Any other is kept if its probability is ``threshold`` or more.
     The model is fitted on all rows, each copy of a repeated one included; where every rule
-    abstains, it gives the share of good texts. Drop the text first if the result need not hold it.
+    abstains, it gives the share of good texts.
+
+    ``signals`` is read twice. Without the text it is small, and best stored first.
     """
-    signals = materialize(signals)
     failed = F.expr("n_words < 10 OR 100 * n_repeat_words > 20 * n_words")
     probability = fit_label_model(signals, rules).probability()
     judged = signals.withColumns({"base_failed": failed, "quality_probability": probability})

@@ -16,6 +16,7 @@ from cartstrata.llm.simhash import near_duplicate_groups
 from cartstrata.llm.token_counts import count_tokens
 from cartstrata.llm.tokenizer_files import tokenizer_path
 from cartstrata.llm.top_k import quantize, top_k
+from cartstrata.sources.scratch import materialize
 
 BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
 CONTEXT_TOKENS = 1024
@@ -74,7 +75,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the quality rules keep each document, with the counts behind the base test."""
     signals = with_signals(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    judged = judge(signals.drop("text"))
+    judged = judge(materialize(signals.drop("text")))
     return judged.select("doc_id", *counts, "base_failed", "kept", "quality_probability")
 
 

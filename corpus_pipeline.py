@@ -6,6 +6,8 @@ table stays empty. How a stage treats nulls, long texts, ties and repeated rows
 operator, unless it says otherwise.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +34,10 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that fail the base test or that the voting rules find bad."""
+    """Drop the texts that fail the base test or that the voting rules find bad.
+
+    Texts are measured once to fit the rules and once to filter, which spares a copy of the corpus.
+    """
     return _unsealed(judge(with_signals(_sealed(docs))).where("kept"), docs)
 
 
@@ -44,7 +49,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut long repeats out of the texts, and drop a document if that leaves nothing of it."""
     cut = remove_repeats(_sealed(docs), queries.MIN_REPEAT_BYTES)
-    left = cut.where((F.col("kept_text") != "") | (F.size("removed_spans") == 0))
+    left = cut.where("NOT exists(removed_spans, it -> it.end - it.start = octet_length(text))")
     rest = _unsealed(left.withColumn("text", F.col("kept_text")), docs)
     return rest.withColumn("n_chars", F.length("text").cast("long")).select(_columns(docs))
 
@@ -82,3 +87,11 @@ def _unsealed(rows: DataFrame, docs: DataFrame) -> DataFrame:
 
 def _columns(rows: DataFrame) -> list[str]:
     return ["`{}`".format(name.replace("`", "``")) for name in rows.columns]
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, de-duplicate and pack a corpus.")
+    parser.add_argument("data", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the packing plan, as Parquet")
+    arguments = parser.parse_args()
+    run(SparkSession.builder.getOrCreate(), arguments.data).write.parquet(arguments.output)
