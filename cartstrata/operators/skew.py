@@ -50,19 +50,19 @@ def reduce_and_join(
     left: DataFrame,
     reduce: Callable[[DataFrame], DataFrame],
     right: DataFrame,
-    key: str,
+    keys: Sequence[str],
     large_from: int = LARGE_GROUP_ROWS,
     how: str = "inner",
 ) -> DataFrame:
-    """An inner or left join on ``key`` of ``reduce(left)``, a grouping by it, with ``right``.
+    """An inner or left join on ``keys`` of ``reduce(left)``, a grouping by them, with ``right``.
 
     One shuffle of ``left`` serves both steps, unless a key is large on either side. Then each step
     has its own, so that copies are folded early and adaptive execution can split the join.
     """
-    left, right = require(left, key), require(right, key)
-    if large_groups(left.select(key).union(right.select(key)), [key], large_from).isEmpty():
-        return reduce(left.repartition(key)).join(right, key, how)
-    return (split_left_join if how == "left" else join_on)(reduce(left), right, [key])
+    left, right = require(left, *keys), require(right, *keys)
+    if large_groups(left.select(keys).union(right.select(keys)), keys, large_from).isEmpty():
+        return reduce(left.repartition(*keys)).join(right, keys, how)
+    return (split_left_join if how == "left" else join_on)(reduce(left), right, keys)
 
 
 def balanced_left_join(

@@ -1,5 +1,8 @@
 """Bronze basket tables to the flat silver table of enriched lines."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +26,7 @@ _BLOCKS = 4096
 _FEW_TASKS = 16
 
 
-def first_lines(lines: DataFrame, **aggregates: Column) -> DataFrame:
+def first_lines(lines: DataFrame, key: Sequence[str] = LINE_KEY, **aggregates: Column) -> DataFrame:
     """One line per order and product: the lowest cart position, then flag, with nulls last.
 
     Position and flag are packed into one long. Its minimum is a hash aggregate that folds copies
@@ -32,7 +35,7 @@ def first_lines(lines: DataFrame, **aggregates: Column) -> DataFrame:
     """
     position, flag = F.col("add_to_cart_order"), F.col("reordered")
     packed = F.shiftleft(position.cast("long"), 32).bitwiseOR(flag.cast("long") + _INT_OFFSET)
-    lowest = lines.groupBy(*LINE_KEY).agg(
+    lowest = lines.groupBy(*key).agg(
         F.min(position).alias("add_to_cart_order"),
         F.min(packed).alias("packed"),
         F.min(F.when(position.isNull(), flag)).alias("unplaced_flag"),
@@ -42,7 +45,7 @@ def first_lines(lines: DataFrame, **aggregates: Column) -> DataFrame:
     kept_flag = F.when(position.isNull(), F.col("unplaced_flag")).when(
         F.shiftright("packed", 32) == position, packed_flag
     )
-    return lowest.select(*LINE_KEY, position, kept_flag.alias("reordered"), *aggregates)
+    return lowest.select(*key, position, kept_flag.alias("reordered"), *aggregates)
 
 
 def basket_contents(lines: DataFrame) -> DataFrame:
@@ -63,7 +66,7 @@ def name_products(products: DataFrame, aisles: DataFrame, departments: DataFrame
 
 def lines_with_headers(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Pair each of the ``first_lines`` with every header of its order; without one it goes."""
-    return reduce_and_join(lines, first_lines, orders.select(*HEADER_COLUMNS), "order_id")
+    return reduce_and_join(lines, first_lines, orders.select(*HEADER_COLUMNS), ["order_id"])
 
 
 def attach_names(lines: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -90,10 +93,14 @@ def enriched_lines(source: Source) -> DataFrame:
 
 
 def lines_to_store(source: Source) -> DataFrame:
-    """The silver lines with their private columns, and the lines that wait for a header."""
-    headers = marked_headers(source.read(ORDERS))
-    lines = reduce_and_join(source.read(PRIOR_LINES), first_lines, headers, "order_id", how="left")
-    lines = in_blocks(lines)
+    """The silver lines with their private columns, and the lines that wait for a header.
+
+    Joining on the block too leaves the rows sorted by it, which spares the writer a sort.
+    """
+    lines, headers = source.read(PRIOR_LINES), marked_headers(source.read(ORDERS))
+    lines, headers = (in_blocks(require(rows, "order_id")) for rows in (lines, headers))
+    in_block = partial(first_lines, key=("order_block", *LINE_KEY))
+    lines = reduce_and_join(lines, in_block, headers, ["order_block", "order_id"], how="left")
     if shuffle_tasks(lines) > _FEW_TASKS:
         lines = lines.hint("rebalance", "order_block")
     return name_released(lines, named_catalog(source))
@@ -106,8 +113,9 @@ def marked_headers(orders: DataFrame) -> DataFrame:
 
 def name_released(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """``attach_names`` for lines with a header; waiting ones stay single and unnamed."""
-    named = catalog.withColumn("has_header", F.lit(True))
-    return look_up(lines, named, ["product_id", "has_header"])
+    released = lines.withColumn("released_id", F.when(F.col("has_header"), F.col("product_id")))
+    catalog = catalog.withColumnRenamed("product_id", "released_id")
+    return look_up(released, catalog, ["released_id"]).drop("released_id")
 
 
 def in_blocks(rows: DataFrame) -> DataFrame:

@@ -35,6 +35,10 @@ class Folder:
         """The number of files at any depth."""
         return self._fs.getContentSummary(self._root).getFileCount()
 
+    def size(self) -> int:
+        """The bytes of all files at any depth."""
+        return self._fs.getContentSummary(self._root).getLength()
+
     def move_to(self, path: str) -> None:
         if not self._fs.rename(self._root, self._new_path(path)):
             raise OSError(f"could not move {self.path} to {path}")

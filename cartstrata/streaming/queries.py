@@ -121,4 +121,5 @@ def _streamed(
     lake = Lake.scratch(spark, data_dir)
     lake.table(bronze).truncate()
     replay([lake.seed.read(bronze)], partial(layers.start_arrivals, lake, bronze, wanted=[wanted]))
-    return lake.read(wanted)
+    # A stream without any row has had no batch in which to make the table.
+    return lake.table(wanted).create().read()

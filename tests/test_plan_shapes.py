@@ -75,7 +75,7 @@ def test_rows_are_not_gathered_by_a_hot_key(lopsided):
 def test_reduce_and_join_splits_a_hot_key_and_gives_the_same_rows(spark, lopsided):
     names = spark.range(900).select(F.col("id").alias("key"), F.hex("id").alias("name"))
     split, gathered = (
-        reduce_and_join(lopsided, lambda rows: rows.distinct(), names, "key", large_from)
+        reduce_and_join(lopsided, lambda rows: rows.distinct(), names, ["key"], large_from)
         for large_from in (2000, 10**7)
     )
     assert "skew=true" in executed_plan(split)
