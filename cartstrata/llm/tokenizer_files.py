@@ -8,8 +8,9 @@ from pathlib import Path
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-# The last character of a word: any before white space, or a letter or digit before punctuation.
-WORD_END = re.compile(r"\S(?=[ \t-\r])|[^\W_](?=[.,;:!?+/=，、。])")
+# The last character of a word: any before white space, or one before punctuation that is a letter
+# or digit however it is normalized. That serves texts without spaces, such as code and Chinese.
+WORD_END = re.compile(r"\S(?=[ \t-\r])|[0-9A-Za-z\u4e00-\u9fa5](?=[.,;:!?+/=，、。])")
 
 # The split pattern of vocabularies with word ends, which keeps no white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
