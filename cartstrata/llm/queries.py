@@ -16,6 +16,7 @@ from cartstrata.llm.simhash import near_duplicate_groups
 from cartstrata.llm.token_counts import count_tokens
 from cartstrata.llm.tokenizer_files import tokenizer_path
 from cartstrata.llm.top_k import quantize, top_k
+from cartstrata.sources.files import Folder
 from cartstrata.sources.scratch import materialize
 
 BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
@@ -26,6 +27,9 @@ MIN_REPEAT_BYTES = 400
 VECTOR_SCALE, QUERY_SPACING, NEIGHBOURS = 256, 50, 5
 SEQUENCE_TOKENS, END_ID = 2048, 0
 
+# The usual size of the part of a Parquet file that tasks cannot share.
+_ROW_GROUP_BYTES = 128 * 2**20
+
 # What ``nearest_embeddings`` returns, by brute force in DuckDB.
 NEAREST_EMBEDDINGS_SQL = """
 WITH vectors AS (
@@ -130,7 +134,11 @@ def packing_plan(docs: DataFrame) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """A whole table. One in a few small files is dealt out, or it would keep few cores busy."""
+    files = Folder(spark, f"{data_dir}/{name}.parquet")
+    rows, cores = spark.read.parquet(files.path), spark.sparkContext.defaultParallelism
+    is_small = files.file_count() < cores and files.size() < cores * _ROW_GROUP_BYTES
+    return rows.repartition(cores) if is_small else rows
 
 
 def _byte_length(column: str) -> Column:
