@@ -13,6 +13,7 @@ from cartstrata.operators.itemsets import frequent_itemsets
 from cartstrata.operators.pairs import pair_counts
 from cartstrata.schemas import ORDERS, PRIOR_LINES, PRODUCTS, STOCKOUTS
 from cartstrata.sources.lake import Extract
+from cartstrata.sources.scratch import materialize
 from tests.support import assert_rows, duck_rows, frame
 
 
@@ -108,11 +109,12 @@ def test_planted_substitutes_come_ahead_of_the_best_seller(spark):
     assert_rows(offers, [(4, 0, "aisle"), *planted, (20, 4, "name")])
 
 
-def test_offers_are_accepted_in_stockouts_more_often_than_best_sellers(spark, large_data):
+def test_held_out_shoppers_accept_offers_in_stockouts_more_than_best_sellers(spark, large_data):
     accepted = duck_rows(
         large_data,
         """SELECT DISTINCT stockout_id, product_id, replacement_id
-        FROM stockouts WHERE product_id <> replacement_id""",
+        FROM stockouts JOIN basket_orders USING (order_id)
+        WHERE product_id <> replacement_id AND user_id % 4 = 0""",
     )
     best_sellers = duck_rows(
         large_data,
@@ -127,9 +129,11 @@ def test_offers_are_accepted_in_stockouts_more_often_than_best_sellers(spark, la
         QUALIFY place <= 5
         """,
     )
-    data = Extract(spark, large_data)
-    offers = substitutes(*map(data.read, (PRIOR_LINES, ORDERS, PRODUCTS)))
-    judged = judge_offers(offers, data.read(STOCKOUTS)).groupBy()
+    tables = (PRIOR_LINES, ORDERS, PRODUCTS, STOCKOUTS)
+    lines, orders, products, stockouts = map(Extract(spark, large_data).read, tables)
+    offers = materialize(substitutes(lines, orders.where("user_id % 4 <> 0"), products))
+    held_out = stockouts.join(orders.where("user_id % 4 = 0"), "order_id", "semi")
+    judged = judge_offers(offers, held_out).groupBy()
     offers = offers.select("product_id", "substitute_id", "place").collect()
 
     def hits(ranked, places):
