@@ -1,6 +1,7 @@
 """Getting the Python workers of a session ready to run this library's code."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Iterator
 from importlib import resources
@@ -14,6 +15,8 @@ from cartstrata.sources.scratch import scratch_folder
 _PACKAGE = "cartstrata"
 _ARCHIVE = "cartstrata-sources.zip"
 _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Spark refuses a second file of the same name, so jobs that start together must take turns.
+_SHIPPING = threading.Lock()
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -23,7 +26,8 @@ def prepare_workers(spark: SparkSession) -> None:
     """
     if spark.conf.get(_BATCH_LIMIT, None) is None:
         spark.conf.set(_BATCH_LIMIT, "3m")
-    _ship_sources(spark)
+    with _SHIPPING:
+        _ship_sources(spark)
 
 
 def _ship_sources(spark: SparkSession) -> None:
