@@ -47,6 +47,7 @@ class BlockWeights:
     bias: float = -4.5
     length: float = 2.0
     link_share: float = -5.0
+    link_share_outside_prose: float = -4.0
     ends_sentence: float = 0.5
     prose_tag: float = 1.0
     in_article: float = 6.5
@@ -59,6 +60,7 @@ def log_odds(page: Page, weights: BlockWeights) -> list[float]:
         weights.bias
         + weights.length * math.tanh(len(block.text) / 200)
         + weights.link_share * block.link_share
+        + weights.link_share_outside_prose * block.link_share * (block.tag not in _PROSE_TAGS)
         + weights.ends_sentence * block.text.endswith(_SENTENCE_END)
         + weights.prose_tag * (block.tag in _PROSE_TAGS)
         + weights.in_article * (block.element in layout.article)

@@ -40,7 +40,8 @@ LAYOUTS = {
         <div><p>{NOISE}<p>{NOISE}</div><div>{NOISE}</div>""",
     "in parts": f"""<div><ul>{LINKS}</ul></div><div><div><h1>Title</h1></div>
         <div><p>{FIRST}<p>Yes</div><div><small>Advertisement</small><p>{NOISE}</div>
-        <div><h2>Part two</h2><p>{SECOND}</div></div><div>{NOISE}</div>""",
+        <div><h2>Part two</h2><div><a href=/buy>{NOISE}</a></div><p>{SECOND}</div></div>
+        <div>{NOISE}</div>""",
     "only boxes": f"""<div><ul>{LINKS}</ul></div><div><div>Title</div><div>{FIRST}</div>
         <div>Yes</div><div>Part two</div><div>{SECOND}</div></div><div>&copy; 2020</div>""",
     "comments within": f"""<article>{BODY}<section><h3>1 comment</h3><p>{NOISE}</section>
