@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from cartstrata.llm.batches import batch_function, text_of
 from cartstrata.llm.html_blocks import Block, Page
-from cartstrata.llm.html_scoring import BlockWeights, log_odds
+from cartstrata.llm.html_scoring import GENERAL_WEIGHTS, Features, log_odds
 from cartstrata.llm.min_cut import source_side
 
 # Capacities are whole tenths of a unit of log odds, which keeps the flow exact.
@@ -25,7 +25,7 @@ _SHARP_CONTRAST = 12
 def extract_main_text(
     pages: DataFrame,
     html: str = "html",
-    weights: BlockWeights = BlockWeights(),
+    weights: Features = GENERAL_WEIGHTS,
     smoothness: float = 2.0,
 ) -> DataFrame:
     """``pages`` with ``text``: the content blocks of the whole page, joined by blank lines.
@@ -44,7 +44,7 @@ def extract_main_text(
     return pages.withColumn("text", extracted(text_of(html)))
 
 
-def main_text(markup: str, weights: BlockWeights = BlockWeights(), smoothness: float = 2.0) -> str:
+def main_text(markup: str, weights: Features = GENERAL_WEIGHTS, smoothness: float = 2.0) -> str:
     """What ``extract_main_text`` gives for one page."""
     page = Page(markup)
     scores = log_odds(page, weights)

@@ -3,15 +3,20 @@
 import html
 import re
 from collections import Counter
+from collections.abc import Set
 from dataclasses import dataclass
 
+from cartstrata.llm.html_names import ADVERT_WORDS, name_words
+
 # Groups of element names from the HTML standard.
 _RAW_TEXT = {"iframe", "noembed", "noframes", "noscript", "script", "style", "textarea", "title"}
 _NOT_PROSE = set("audio button canvas datalist object select svg template video".split())
 _WITHOUT_CONTENT = set("area base col embed img input link meta param source track wbr".split())
+_CONTROLS = {"button", "input", "select", "textarea"}
 _IMPLIED = {"body", "head", "html"}
 _FORMATTING = set("b big em font i nobr s small strike strong sub sup tt u".split())
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+PROSE_TAGS = HEADINGS | {"blockquote", "p", "pre"}
 _BLOCKS = HEADINGS | set(
     """address article aside blockquote caption center dd details dialog div dl dt fieldset
     figcaption figure footer form header hgroup legend li main menu nav ol p pre section summary
@@ -40,11 +45,14 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read thousands of digits, and eight are already beyond Unicode.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+_SENTENCE_END = tuple(".!?…。！？\"”»")
+_SHORT_CHARS = 60
+_LINK_SHARE = 0.8
 
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """``block`` is the nearest element, from this one up, that starts a new line."""
+    """``words`` name it, and ``block`` is the nearest element from it up that starts a line."""
 
     tag: str
     attributes: dict[str, str]
@@ -53,6 +61,7 @@ class Element:
     depth: int = 0
     in_link: bool = False
     hidden: bool = False
+    words: Set[str] = frozenset()
 
 
 @dataclass(slots=True)
@@ -71,18 +80,37 @@ class Block:
     def tag(self) -> str:
         return self.element.block.tag
 
+    @property
+    def ends_sentence(self) -> bool:
+        return self.text.endswith(_SENTENCE_END)
+
+    @property
+    def is_short(self) -> bool:
+        return len(self.text) < _SHORT_CHARS
+
+    @property
+    def is_link(self) -> bool:
+        return self.link_share > _LINK_SHARE
+
+    @property
+    def is_label(self) -> bool:
+        """Whether this is a link, or a few words that are neither a sentence nor a main heading."""
+        is_phrase = self.is_short and not self.ends_sentence
+        return self.is_link or (is_phrase and self.tag not in ("h1", "h2", "h3"))
+
 
 class Page:
     """The ``elements`` of a page, parents before children, and its visible ``blocks`` in order.
 
     Character references are decoded and white space is reduced to single spaces. One line break
-    is white space, and two in a row end a block.
+    is white space, and two in a row end a block. An advert within a paragraph is left out of it.
+    ``controls`` are the elements that hold a button or field outside any form.
     """
 
     def __init__(self, markup: str):
         self._open = self._holder = Element("", {})
         self._open.block = self._open
-        self.elements, self.blocks = [self._open], []
+        self.elements, self.blocks, self.controls = [self._open], [], []
         self._open_tags = Counter()
         self._parts, self._link_chars, self._chars = [], 0, 0
         self._after_break = False
@@ -107,6 +135,8 @@ class Page:
         self._end_block()
 
     def _start(self, tag: str, source: str) -> None:
+        if tag in _CONTROLS and not self._open.hidden and not self._open_tags["form"]:
+            self.controls.append(self._open)
         if tag in _NO_ELEMENT:
             return
         if tag in ("br", "hr"):
@@ -121,13 +151,21 @@ class Page:
         elif source.endswith("/"):
             return
         found = _ATTRIBUTE.findall(source)
-        attributes = {name.lower(): "".join(values) for name, *values in found}
+        self._enter(tag, {name.lower(): "".join(values) for name, *values in found})
+
+    def _enter(self, tag: str, attributes: dict[str, str]) -> None:
         parent = self._open
         self._open = element = Element(tag, attributes, parent, parent.block, parent.depth + 1)
-        element.in_link = parent.in_link or (tag == "a" and "href" in attributes)
-        element.hidden = parent.hidden or tag in _NOT_PROSE or _is_invisible(attributes)
         if tag in _BLOCKS:
             element.block = element
+        # A heading usually has an id made from its title, and often a link to that id.
+        in_heading = element.block.tag in HEADINGS
+        if attributes or "-" in tag:
+            element.words = name_words(tag, attributes, use_id=not in_heading)
+        target = attributes.get("href") if tag == "a" else None
+        is_link = target is not None and not (in_heading and target[:1] == "#" != target)
+        element.in_link = parent.in_link or is_link
+        element.hidden = parent.hidden or _is_hidden(element)
         self.elements.append(element)
         self._open_tags[tag] += 1
 
@@ -170,6 +208,10 @@ class Page:
         self._parts, self._link_chars, self._chars = [], 0, 0
 
 
-def _is_invisible(attributes: dict[str, str]) -> bool:
-    style = attributes.get("style")
-    return "hidden" in attributes or bool(style and _INVISIBLE_STYLE.search(style))
+def _is_hidden(element: Element) -> bool:
+    if element.tag in _NOT_PROSE or "hidden" in element.attributes:
+        return True
+    if element.block.tag == "p" and element.words & ADVERT_WORDS:
+        return True
+    style = element.attributes.get("style")
+    return bool(style and _INVISIBLE_STYLE.search(style))

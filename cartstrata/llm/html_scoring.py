@@ -1,221 +1,77 @@
 """A linear classifier that gives the log odds of each block of a page being main text."""
 
 import math
-import re
-from collections import defaultdict
-from dataclasses import dataclass
-
-from cartstrata.llm.html_blocks import HEADINGS, Block, Element, Page
-
-# Elements, words in class names, ids and roles, and captions, by which pages mark their furniture.
-_FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
-_FURNITURE_WORDS = set(
-    """ad ads adsbygoogle advert advertisement advertising alert banner breadcrumb breadcrumbs
-    comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog
-    discussion disqus foot footer gdpr header login masthead menu modal nav navbar navigation
-    newsletter notice pager pagination popup promo related replies reply respond search share
-    sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+from operator import mul
+from typing import NamedTuple
+
+from cartstrata.llm.html_blocks import HEADINGS, PROSE_TAGS, Block, Page
+from cartstrata.llm.html_layout import Layout
+
+_LONG_BLOCK_CHARS = 200
+
+
+class Features(NamedTuple):
+    """What is known of a block, or else what each of these things adds to its log odds."""
+
+    bias: float
+    length: float
+    link_share: float
+    link_share_outside_prose: float
+    ends_sentence: float
+    prose_tag: float
+    in_article: float
+    headline: float
+    heads_only_links: float
+    furniture: float
+
+
+# Set by hand, for corpora that have no pages with known main text to fit on.
+GENERAL_WEIGHTS = Features(
+    bias=-4.5,
+    length=2.0,
+    link_share=-5.0,
+    link_share_outside_prose=-4.0,
+    ends_sentence=0.5,
+    prose_tag=1.0,
+    in_article=6.5,
+    headline=4.0,
+    heads_only_links=-7.0,
+    furniture=-20.0,
 )
-_FURNITURE_CAPTION = re.compile(
-    r"[\d\W]*((reader )?comments?|replies|responses|advertisement|sponsored|related articles"
-    r"|kommentare?|anzeige|commentaires?|publicité|comentarios?|publicidad)[\d\W]*",
-    re.IGNORECASE,
-)
-_ARTICLE_TAGS = {"article", "main"}
-_ARTICLE_WORDS = {"article", "content", "entry", "main", "post", "story"}
-# A name that starts with one of these tells a topic or a layout, not what the element is.
-_QUALIFIERS = {"category", "has", "no", "tag", "with"}
-_PROSE_TAGS = HEADINGS | {"blockquote", "p", "pre"}
-_BOX_TAGS = {"article", "div", "li", "section"}
-_PART_TAGS = {"article", "section"}
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# Letters between the digits of a generated name, as in "css-1ad4", are no words.
-_GENERATED_NAME = re.compile(r"\d[a-wyzA-Z]")
-_SENTENCE_END = tuple(".!?…。！？\"”»")
-_LABEL_CHARS = 60
-
-# In the search for the article: how much of an element's prose also counts for its parent, and by
-# how much each sign of an article multiplies it.
-_SHARE_PASSED_UP = 0.75
-_PER_SIGN = 3
 
 
-@dataclass(frozen=True)
-class BlockWeights:
-    """What each feature of a block adds to its log odds."""
+def log_odds(page: Page, weights: Features) -> list[float]:
+    return [sum(map(mul, weights, features)) for features in block_features(page)]
 
-    bias: float = -4.5
-    length: float = 2.0
-    link_share: float = -5.0
-    link_share_outside_prose: float = -4.0
-    ends_sentence: float = 0.5
-    prose_tag: float = 1.0
-    in_article: float = 6.5
-    furniture: float = -20.0
 
-
-def log_odds(page: Page, weights: BlockWeights) -> list[float]:
-    layout = _Layout(page)
+def block_features(page: Page) -> list[Features]:
+    layout = Layout(page)
+    over_links = _headings_over_links(page.blocks, layout)
     return [
-        weights.bias
-        + weights.length * math.tanh(len(block.text) / 200)
-        + weights.link_share * block.link_share
-        + weights.link_share_outside_prose * block.link_share * (block.tag not in _PROSE_TAGS)
-        + weights.ends_sentence * block.text.endswith(_SENTENCE_END)
-        + weights.prose_tag * (block.tag in _PROSE_TAGS)
-        + weights.in_article * (block.element in layout.article)
-        + weights.furniture * layout.is_furniture(block)
-        for block in page.blocks
+        Features(
+            bias=1,
+            length=math.tanh(len(block.text) / _LONG_BLOCK_CHARS),
+            link_share=block.link_share,
+            link_share_outside_prose=block.link_share * (block.tag not in PROSE_TAGS),
+            ends_sentence=block.ends_sentence,
+            prose_tag=block.tag in PROSE_TAGS,
+            in_article=number in layout.article,
+            headline=number in layout.article and block.tag == "h1",
+            heads_only_links=number in over_links,
+            furniture=number in layout.furniture,
+        )
+        for number, block in enumerate(page.blocks)
     ]
 
 
-class _Layout:
-    """Which elements are ``furniture``, such as menus and comments, and which the ``article``."""
-
-    def __init__(self, page: Page):
-        self._blocks = page.blocks
-        self._first, self._last = {}, {}
-        for number, block in enumerate(page.blocks):
-            _mark_upwards(self._first, block.element, number)
-            _mark_upwards(self._last, page.blocks[~number].element, len(page.blocks) - 1 - number)
-        self._elements = [element for element in page.elements if element in self._first]
-        self._words = {element: _name_words(element) for element in self._elements}
-        self._landmarks = {}
-        for element in self._elements:
-            if element.tag in ("h1", "main"):
-                _mark_upwards(self._landmarks, element, True)
-        self.furniture = self._find_furniture() if page.blocks else set()
-        self.article = self._find_article() if page.blocks else set()
-
-    def is_furniture(self, block: Block) -> bool:
-        return block.element in self.furniture or (block.tag != "p" and _is_caption(block))
-
-    def _find_furniture(self) -> set[Element]:
-        """A mark is void on a wrapper: an element with a landmark and most of the page's prose.
-
-        Nor does the header of an article make furniture of its headline.
-        """
-        prose, unmarked = self._prose(set(), share_passed_up=1), self._unmarked_furniture()
-        furniture, in_article, in_article_header = set(), set(), set()
-        for element in self._elements:
-            marks = self._words[element] & _FURNITURE_WORDS | {element.tag} & _FURNITURE_TAGS
-            is_wrapper = element in self._landmarks and prose[element] > prose[None] / 2
-            if is_wrapper and element.tag != "header":
-                marks = set()
-            if element.parent in furniture or element in unmarked:
-                furniture.add(element)
-            elif marks == {"header"} and element.parent in in_article:
-                in_article_header.add(element)
-            elif marks:
-                furniture.add(element)
-            elif element.parent in in_article_header and element.tag != "h1":
-                in_article_header.add(element)
-            if element.parent in in_article or self._signs(element):
-                in_article.add(element)
-        return furniture | in_article_header
-
-    def _unmarked_furniture(self) -> set[Element]:
-        """Boxes under a caption such as 'Comments', and rows of like boxes that all have a label.
-
-        Comments and teasers begin with a name, date or link, or end with a link.
-        """
-        captioned, rows = set(), defaultdict(dict)
-        for box in self._elements:
-            if box.tag in _BOX_TAGS:
-                first, last = self._blocks[self._first[box]], self._blocks[self._last[box]]
-                if _is_caption(first) and last is not first and box not in self._landmarks:
-                    captioned.add(box)
-                is_entry = last is not first and (_is_label(first) or last.link_share == 1)
-                likeness = (box.parent, box.tag, box.attributes.get("class"))
-                rows[likeness][box] = is_entry and box not in self._landmarks
-        innermost = captioned - {box.parent for box in captioned}
-        return innermost.union(*(it for it in rows.values() if len(it) > 1 and all(it.values())))
-
-    def _find_article(self) -> set[Element]:
-        """The element in which prose is densest, with all below it and the headline before it."""
-        density = self._prose(self.furniture, _SHARE_PASSED_UP)
-        headlines = self._headlines()
-
-        def strength(element: Element) -> tuple[bool, float]:
-            signs = self._signs(element) + (element in headlines)
-            is_certain = element.tag == "article" and element in self._landmarks
-            return is_certain, density[element] * _PER_SIGN**signs
-
-        boxes = (it for it in self._elements if it.block.tag not in _PROSE_TAGS)
-        best = max((it for it in boxes if it not in self.furniture), key=strength)
-        article = {best, headlines.get(best, best)}
-        for element in self._elements:
-            if element.parent in article or _continues(element, best):
-                article.add(element)
-        return article
-
-    def _headlines(self) -> dict[Element, Element]:
-        """Each headline under the element that it heads.
-
-        That is the least one which opens with the headline and holds the next sentence too. If the
-        two only meet in a wrapper of the page, it is the box of that sentence.
-        """
-        headlines, headline = {}, None
-        for number, block in enumerate(self._blocks):
-            if block.element in self.furniture:
-                continue
-            if block.tag == "h1":
-                headline = block.element.block
-            elif headline and not _is_label(block):
-                headed = headline
-                while self._last[headed] < number:
-                    headed = headed.parent
-                if self._first[headed] < self._first[headline] or headed.parent is None:
-                    box = block.element.block
-                    headed = box.parent if box.tag in _PROSE_TAGS else box
-                headlines[headed], headline = headline, None
-        return headlines
-
-    def _signs(self, element: Element) -> int:
-        return (element.tag in _ARTICLE_TAGS) + bool(self._words[element] & _ARTICLE_WORDS)
-
-    def _prose(self, left_out: set[Element], share_passed_up: float) -> dict[Element | None, float]:
-        """The characters outside links under each element, counting less from level to level."""
-        prose = defaultdict(float)
-        for block in self._blocks:
-            if block.element not in left_out:
-                prose[block.element.block] += len(block.text) * (1 - block.link_share)
-        for element in reversed(self._elements):
-            is_paragraph = self._first[element] == self._last[element]
-            prose[element.parent] += prose[element] * (1 if is_paragraph else share_passed_up)
-        return prose
-
-
-def _mark_upwards(marks: dict, element: Element | None, value: object) -> None:
-    """Give ``value`` to an element and its ancestors, as far as they have none yet."""
-    while element and element not in marks:
-        marks[element], element = value, element.parent
-
-
-def _name_words(element: Element) -> set[str]:
-    words = set()
-    if element.attributes:
-        # The id of a heading is usually made from its title.
-        names = ["class", "role", "itemprop"] + ["id"] * (element.block.tag not in HEADINGS)
-        for name in " ".join(element.attributes.get(name, "") for name in names).split():
-            parts = [word.lower() for word in _NAME_WORD.findall(name)]
-            if parts and parts[0] not in _QUALIFIERS and not _GENERATED_NAME.search(name):
-                words.update(parts)
-    return words
-
-
-def _is_caption(block: Block) -> bool:
-    return len(block.text) < _LABEL_CHARS and bool(_FURNITURE_CAPTION.fullmatch(block.text))
-
-
-def _is_label(block: Block) -> bool:
-    is_phrase = len(block.text) < _LABEL_CHARS and not block.text.endswith(_SENTENCE_END)
-    return block.link_share > 0.8 or (is_phrase and block.tag not in ("h1", "h2", "h3"))
-
-
-def _continues(element: Element, article: Element) -> bool:
-    """Whether a sibling of the article's element is another part of it."""
-    if element.parent is not article.parent or element.tag != article.tag:
-        return False
-    name = element.attributes.get("class")
-    return name == article.attributes.get("class") and (bool(name) or element.tag in _PART_TAGS)
+def _headings_over_links(blocks: list[Block], layout: Layout) -> set[int]:
+    """The subheadings in the article whose section holds links and no other text."""
+    over_links, over_text, open_headings = set(), set(), []
+    for number in sorted(layout.article - layout.furniture):
+        block = blocks[number]
+        if block.tag in HEADINGS:
+            open_headings = [it for it in open_headings if blocks[it].tag < block.tag]
+            open_headings += [number] * (block.tag != "h1")
+        else:
+            (over_links if block.is_link else over_text).update(open_headings)
+    return over_links - over_text
