@@ -1,71 +1,97 @@
 """Counting tokens without ever holding or moving the tokens of a whole text."""
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from cartstrata.llm.batches import balanced_slices, batch_function, text_of
-from cartstrata.llm.tokenizer_files import WORD_END, share_definition, splits_at_word_ends
+from cartstrata.llm.tokenizer_files import WORD_END, splits_at_word_ends
 
-# The library needs some hundred times the size of the texts that it is encoding.
+# The libraries need some hundred times the size of the texts that they are encoding.
 _ENCODE_BYTES = 2**17
 
 
 def count_tokens(
     docs: DataFrame, tokenizer_file: str, text: str = "text", part_chars: int = 8192
 ) -> DataFrame:
-    """``docs`` with ``n_tokens``, the exact length of each text under a ``tokenizers`` file.
+    """``docs`` with ``n_tokens``, the exact length of each text under a tokenizer.
 
-    No special tokens are added, and nothing is truncated or padded; a special string in a text is
-    one token. A null or empty text has none. Rows are counted one by one, repeated or not.
+    That is a ``.json`` file of ``tokenizers`` or a ``.model`` file of ``sentencepiece``. No special
+    tokens are added, and nothing is truncated or padded; a special string in a text counts as its
+    library counts it. A null or empty text has none. Rows are counted one by one, repeated or not.
 
     A long text is encoded in parts, each cut at the first word end after ``part_chars``, where no
     token can cross. A longer word stays whole, as does any text for a tokenizer whose tokens may
     span words.
     """
-    definition = share_definition(docs.sparkSession, tokenizer_file)
-    may_cut = splits_at_word_ends(definition.value)
+    path = Path(tokenizer_file)
+    if (kind := path.suffix) not in _COUNTERS:
+        raise ValueError(f"a tokenizer file must end in {' or '.join(_COUNTERS)}")
+    # The size of the file is fixed by its vocabulary.
+    definition = docs.sparkSession.sparkContext.broadcast(path.read_bytes())
 
     def lengths(texts: pa.Array) -> pa.Array:
-        owners, parts = [], []
+        counter, owners, parts = _counter(kind, definition.value), [], []
         for row, whole in enumerate(texts.to_pylist()):
-            for part in _parts(whole, part_chars) if may_cut else [whole]:
+            for part in _parts(whole, counter.safe_cut, part_chars):
                 owners.append(row)
                 parts.append(part)
-        counts = np.bincount(owners, _lengths(_tokenizer(definition.value), parts))
-        return pa.array(counts.astype(np.int64))
+        batches = balanced_slices(np.array([len(part.encode()) for part in parts]), _ENCODE_BYTES)
+        counts = [count for batch in batches for count in counter.lengths(parts[batch])]
+        return pa.array(np.bincount(owners, counts).astype(np.int64))
 
     count = batch_function(docs.sparkSession, lengths, "long")
     return docs.withColumn("n_tokens", count(text_of(text)))
 
 
-def _parts(text: str, part_chars: int) -> Iterator[str]:
-    start = 0
-    while word_end := WORD_END.search(text, start + part_chars):
-        yield text[start : word_end.end()]
-        start = word_end.end()
-    yield text[start:]
+class _TokenizersCounter:
+    def __init__(self, definition: bytes):
+        # Spark already runs one task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_buffer(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        is_wordwise = splits_at_word_ends(definition.decode())
+        self.safe_cut = re.compile(f"(?:{WORD_END.pattern})()") if is_wordwise else None
+
+    def lengths(self, parts: list[str]) -> Iterator[int]:
+        return map(len, self._tokenizer.encode_batch_fast(parts, add_special_tokens=False))
+
+
+class _SentencePieceCounter:
+    """A cut drops the space between two words, since the model puts one before every text."""
+
+    def __init__(self, definition: bytes):
+        self._model = model = SentencePieceProcessor(model_proto=definition)
+        pieces = model.id_to_piece(list(range(model.vocab_size())))
+        spans_words = any("▁" in piece.lstrip("▁") or " " in piece for piece in pieces)
+        is_wordwise = not spans_words and model.normalize("a b") == "▁a▁b"
+        self.safe_cut = re.compile(r"\w( )(?=\w)") if is_wordwise else None
 
+    def lengths(self, parts: list[str]) -> Iterator[int]:
+        return map(len, self._model.encode(parts, num_threads=1))
 
-def _lengths(tokenizer: Tokenizer, parts: list[str]) -> list[int]:
-    sizes = np.array([len(part.encode()) for part in parts])
-    return [
-        len(encoding)
-        for batch in balanced_slices(sizes, _ENCODE_BYTES)
-        for encoding in tokenizer.encode_batch_fast(parts[batch], add_special_tokens=False)
-    ]
+
+_COUNTERS = {".json": _TokenizersCounter, ".model": _SentencePieceCounter}
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(definition: str) -> Tokenizer:
-    # Spark already runs one task on every core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
+def _counter(kind: str, definition: bytes) -> _TokenizersCounter | _SentencePieceCounter:
+    return _COUNTERS[kind](definition)
+
+
+def _parts(text: str, safe_cut: re.Pattern | None, part_chars: int) -> Iterator[str]:
+    """The group in ``safe_cut`` matches what lies between two parts."""
+    start = 0
+    while safe_cut and (cut := safe_cut.search(text, start + part_chars)):
+        yield text[start : cut.start(1)]
+        start = cut.end(1)
+    yield text[start:]

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from cartstrata.llm import bpe, queries, vocabulary
@@ -52,6 +53,20 @@ def test_counts_equal_the_library_wherever_texts_are_cut(spark, tokenizer_file,
     assert in_order(counted, "n_tokens") == list(map(len, library_ids(tokenizer_file, texts)))
 
 
+@pytest.mark.parametrize("part_chars", [0, 8192])
+def test_counts_equal_sentencepiece_wherever_texts_are_cut(spark, part_chars):
+    path = tokenizer_path("piece_bpe_32k.model")
+    texts = [*TEXTS, *jumbles(0), "<s> a </s> b ", "a▁ b ▁c  d"]
+    expected = SentencePieceProcessor(model_file=path).encode([text or "" for text in texts])
+    counted = count_tokens(documents(spark, texts), path, part_chars=part_chars)
+    assert in_order(counted, "n_tokens") == list(map(len, expected))
+
+
+def test_a_tokenizer_of_an_unknown_format_is_refused(spark):
+    with pytest.raises(ValueError, match="must end in"):
+        count_tokens(documents(spark, ["a"]), "ranks.txt")
+
+
 def test_a_tokenizer_whose_tokens_span_words_gets_whole_texts(spark, tmp_path):
     parts = json.loads(Tokenizer.from_file(tokenizer_path(queries.BYTE_TOKENIZER)).to_str())
     parts["added_tokens"].append(parts["added_tokens"][0] | {"id": 50257, "content": "ka lo"})
