@@ -6,6 +6,8 @@ centres q and r and covering radii a and b, no pair below them scores more than
 the queries in the node (Curtin and Ram, 2014).
 """
 
+from collections.abc import Iterable
+
 import numpy as np
 
 from cartstrata.llm.batches import ranges
@@ -13,8 +15,12 @@ from cartstrata.llm.batches import ranges
 # Radii shrink by this factor from level to level. At 2, trees in many dimensions have one level.
 _BASE = 1.3
 _LEAF_SIZE = 16
+# Queries are scored in groups, and a node is not split into children smaller than this on average.
+_MIN_GROUP = 4
 _CENTRES_AT_ONCE = 128
 _SCORES_AT_ONCE = 2**20
+# With more contenders than this for each place, it is cheaper to select among them before sorting.
+_SORTED_PER_PLACE = 4
 # Far more than the relative error of the bounds, so that rounding never drops a tie.
 _SLACK = 1e-9
 _NO_SCORE = np.iinfo(np.int64).min
@@ -62,20 +68,18 @@ class CoverTree:
 
 
 class DualTreeSearch:
-    """The ``k`` best data points of each query, leaving out the point with the query's own id."""
+    """The ``k`` best data points of each query, leaving out the point with the query's own id.
+
+    The data may lie in many trees. The scores found in one prune the next from its root on.
+    """
 
-    def __init__(self, queries: CoverTree, data: CoverTree, k: int):
-        self._queries, self._data, self._k = queries, data, k
+    def __init__(self, queries: CoverTree, data: Iterable[CoverTree], k: int):
+        self._queries, self._k = queries, k
         self._scores = np.full((len(queries.ids), k), _NO_SCORE)
         self._ids = np.zeros_like(self._scores)
-        self._floats_are_exact = queries.norms.max() * data.norms.max() < 2**52
         self.pairs_scored = 0
-
-        root = np.zeros(1, np.int64)
-        self._offer(slice(0, len(queries.ids)), root)
-        pending = [(0, root)]
-        while pending:
-            pending += self._descend(*pending.pop())
+        for tree in data:
+            self._search(tree)
 
     def results(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Query ids, data ids and scores; for each query the best first, ties to the lower id."""
@@ -83,6 +87,16 @@ class DualTreeSearch:
         query_ids = np.repeat(self._queries.ids, found.sum(axis=1))
         return query_ids, self._ids[found], self._scores[found]
 
+    def _search(self, data: CoverTree) -> None:
+        queries, self._data = self._queries, data
+        self._floats_are_exact = queries.norms.max() * data.norms.max() < 2**52
+        self._shared = slice(min(queries.points.shape[1], data.points.shape[1]))
+        root = np.zeros(1, np.int64)
+        self._offer(slice(0, len(queries.ids)), root)
+        pending = [(0, root)]
+        while pending:
+            pending += self._descend(*pending.pop())
+
     def _descend(self, node: int, frontier: np.ndarray) -> list[tuple[int, np.ndarray]]:
         """Prune the data nodes of a query node, whose centres it has seen, and open the wider."""
         queries, data = self._queries, self._data
@@ -91,7 +105,7 @@ class DualTreeSearch:
         frontier = frontier[self._ceilings(node, frontier) >= self._scores[group, -1].min()]
         if not len(frontier):
             return []
-        is_leaf = queries.child_count[node] == 0
+        is_leaf = not 0 < _MIN_GROUP * queries.child_count[node] <= queries.size[node]
         wider = is_leaf | (data.radius[frontier] * _BASE**2 >= queries.radius[node])
         if not wider.any():
             return [(child, frontier) for child in queries.children(np.array([node]))]
@@ -105,7 +119,7 @@ class DualTreeSearch:
             data.norms[centres] + data.radius[frontier]
         )
         spread = reach * (1 + _SLACK) - queries.norms[centre] * data.norms[centres]
-        return data.points[centres] @ queries.points[centre] + spread
+        return data.points[centres, self._shared] @ queries.points[centre, self._shared] + spread
 
     def _offer(self, group: slice, points: np.ndarray) -> None:
         step = max(1, _SCORES_AT_ONCE // len(points))
@@ -113,20 +127,22 @@ class DualTreeSearch:
             self._keep_best(slice(start, min(start + step, group.stop)), points)
 
     def _keep_best(self, group: slice, points: np.ndarray) -> None:
-        queries, data, k = self._queries, self._data, self._k
+        queries, data, k, shared = self._queries, self._data, self._k, self._shared
         if self._floats_are_exact:
-            scores = (queries.points[group] @ data.points[points].T).astype(np.int64)
+            scores = queries.points[group, shared] @ data.points[points, shared].T
         else:
-            scores = queries.vectors[group] @ data.vectors[points].T
+            scores = queries.vectors[group, shared] @ data.vectors[points, shared].T
         self.pairs_scored += scores.size
-        scores[queries.ids[group, None] == data.ids[points]] = _NO_SCORE
-        needed = self._scores[group, -1]
-        if len(points) > k:
-            needed = np.maximum(needed, np.partition(scores, -k, axis=1)[:, -k])
-        rows, columns = np.nonzero(scores >= needed[:, None])
-
-        all_rows = np.arange(len(scores))
-        scores = np.concatenate((self._scores[group].ravel(), scores[rows, columns]))
+        contenders = scores >= self._scores[group, -1:].astype(scores.dtype)
+        if np.count_nonzero(contenders) > _SORTED_PER_PLACE * k * len(scores):
+            # One of the best may be the query itself.
+            contenders &= scores >= np.partition(scores, -k - 1, axis=1)[:, -k - 1, None]
+        rows, columns = np.divmod(np.flatnonzero(contenders), len(points))
+        others = queries.ids[group][rows] != data.ids[points[columns]]
+        rows, columns = rows[others], columns[others]
+
+        all_rows, scores = np.arange(len(scores)), scores[rows, columns].astype(np.int64)
+        scores = np.concatenate((self._scores[group].ravel(), scores))
         ids = np.concatenate((self._ids[group].ravel(), data.ids[points[columns]]))
         rows = np.concatenate((np.repeat(all_rows, k), rows))
         order = np.lexsort((ids, ~scores, rows))

@@ -1,6 +1,7 @@
 """Exact search for the highest inner products among integer vectors."""
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,10 @@ from cartstrata.sources.scratch import materialize
 # Just under 2 ** 63: no product of two vectors with lesser squared lengths overflows a long.
 _MAX_SQUARED_LENGTH = 9.2e18
 _TILE = ["query_block", "data_block"]
+# What a component takes in a block, and a row beside its components.
+_COMPONENT_BYTES, _ROW_BYTES = 8, 64
+# Tiles are hashed to tasks. Spare tasks make it rare that two of a few tiles share one.
+_TASKS_PER_TILE, _TASKS_PER_CORE = 4, 16
 
 
 def quantize(vector: str, scale: int) -> Column:
@@ -28,13 +33,15 @@ def top_k(
     k: int,
     id_column: str = "vec_id",
     vector: str = "embedding",
-    block_rows: int = 8192,
+    block_bytes: int = 32 * 2**20,
+    tree_rows: int = 8192,
 ) -> DataFrame:
     """For each query its ``k`` best data rows: ``query_id``, ``rank``, their id and ``score``.
 
-    Both sides are hashed by id into blocks of about ``block_rows``, so equal vectors spread out.
-    Every block of queries meets every block of data in one dual-tree search, and only the ``k``
-    best of each query leave it.
+    Both sides are hashed by id into blocks of at most about ``block_bytes``, so equal vectors
+    spread out. Every block of queries meets every block of data in one task, which searches them
+    in trees of ``tree_rows``, and only the ``k`` best of each query leave it. The data are thus
+    shuffled once for each block of queries.
 
     A query never finds its own id, ties go to the lower id, and with too few rows it gets them
     all. Shorter vectors count as padded with zeros. Of the rows that share an id, the one with the
@@ -45,18 +52,25 @@ def top_k(
         raise ValueError("k must be positive")
     prepare_workers(data.sparkSession)
     queries, data = (materialize(_usable(rows, id_column, vector)) for rows in (queries, data))
-    query_blocks, data_blocks = (
-        max(1, math.ceil(rows.count() / block_rows)) for rows in (queries, data)
-    )
+    cores = data.sparkSession.sparkContext.defaultParallelism
+    query_blocks = _block_count(queries, block_bytes, tree_rows, wanted=1)
+    data_blocks = _block_count(data, block_bytes, tree_rows, math.ceil(cores / query_blocks))
     queries = queries.select(_own(query_blocks), _every(data_blocks), "*")
     data = data.select(_every(query_blocks), _own(data_blocks), "*")
-    queries, data = (rows.toDF(*_TILE, "id", "vector").groupBy(_TILE) for rows in (queries, data))
+    # A tile is small for the work that it makes, so its size must not set the number of tasks.
+    tasks = min(_TASKS_PER_TILE * query_blocks * data_blocks, _TASKS_PER_CORE * cores)
+    queries, data = (
+        rows.toDF(*_TILE, "id", "vector").repartition(tasks, *_TILE).groupBy(_TILE)
+        for rows in (queries, data)
+    )
 
     def search(query_rows: pa.Table, data_rows: pa.Table) -> pa.Table:
-        found = np.empty((3, 0), np.int64)
+        found = [np.empty((3, 0), np.int64)]
         if len(query_rows) and len(data_rows):
-            found = DualTreeSearch(*_trees(query_rows, data_rows), k).results()
-        return pa.table(list(found), ["query_id", "id", "score"])
+            forest = list(_trees(data_rows, tree_rows))
+            for tree in _trees(query_rows, tree_rows):
+                found.append(DualTreeSearch(tree, forest, k).results())
+        return pa.table(list(np.hstack(found)), ["query_id", "id", "score"])
 
     found = queries.cogroup(data).applyInArrow(search, "query_id long, id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
@@ -72,6 +86,13 @@ def _usable(rows: DataFrame, id_column: str, vector: str) -> DataFrame:
     return by_id.agg(F.min("vector").alias("vector"))
 
 
+def _block_count(rows: DataFrame, block_bytes: int, tree_rows: int, wanted: int) -> int:
+    """As many blocks as their size demands, and up to ``wanted`` if each can have a tree."""
+    row_bytes = F.size("vector").cast("long") * _COMPONENT_BYTES + _ROW_BYTES
+    count, size = rows.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first()
+    return max(1, math.ceil(size / block_bytes), min(wanted, math.ceil(count / tree_rows)))
+
+
 def _own(blocks: int) -> Column:
     return F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
 
@@ -80,13 +101,15 @@ def _every(blocks: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
 
-def _trees(*tables: pa.Table) -> list[CoverTree]:
-    vectors = [table["vector"].combine_chunks() for table in tables]
-    sizes = [column.value_lengths().to_numpy() for column in vectors]
-    columns = np.arange(max(size.max() for size in sizes))
-    trees = []
-    for table, column, size in zip(tables, vectors, sizes):
-        matrix = np.zeros((len(table), len(columns)), np.int64)
-        matrix[columns < size[:, None]] = column.flatten().to_numpy()
-        trees.append(CoverTree(table["id"].to_numpy(), matrix))
-    return trees
+def _trees(table: pa.Table, tree_rows: int) -> Iterator[CoverTree]:
+    """Trees of vectors with about as many components, so that a long one pads no others."""
+    vectors, ids = table["vector"].combine_chunks(), table["id"].to_numpy()
+    sizes = vectors.value_lengths().to_numpy()
+    size_classes = np.frexp(sizes)[1]
+    for size_class in np.unique(size_classes):
+        members = np.flatnonzero(size_classes == size_class)
+        for rows in np.array_split(members, math.ceil(len(members) / tree_rows)):
+            held = np.arange(sizes[rows].max()) < sizes[rows, None]
+            matrix = np.zeros(held.shape, np.int64)
+            matrix[held] = vectors.take(rows).flatten().to_numpy()
+            yield CoverTree(ids[rows], matrix)

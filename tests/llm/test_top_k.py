@@ -46,7 +46,7 @@ def test_nodes_cover_their_points_and_nest_with_shrinking_radii():
 )
 def test_the_search_is_exact_and_prunes_where_vectors_cluster(dimensions, noise, most_scored):
     vectors, ids = clustered(3000, dimensions, noise), np.random.default_rng(1).permutation(3000)
-    search = DualTreeSearch(CoverTree(ids[:300], vectors[:300]), CoverTree(ids, vectors), 5)
+    search = DualTreeSearch(CoverTree(ids[:300], vectors[:300]), [CoverTree(ids, vectors)], 5)
     scores = vectors[:300] @ vectors.T
     np.fill_diagonal(scores, -(2**62))
     expected = {
@@ -63,10 +63,28 @@ def test_blocks_give_the_brute_force_result_when_a_third_of_the_vectors_are_equa
     vectors[::3], vectors[10] = vectors[0], 0
     data = dict(enumerate(vectors.tolist()))
     wanted = {key: vector for key, vector in data.items() if key % 5 == 0}
-    found = top_k(table(spark, wanted.items()), table(spark, data.items()), 5, block_rows=50)
+    sides = table(spark, wanted.items()), table(spark, data.items())
+    found = top_k(*sides, 5, block_bytes=5600, tree_rows=20)
     assert sorted(found.collect()) == brute_force(wanted, data, 5)
 
 
+def test_scores_from_one_tree_prune_the_next():
+    vectors, ids = clustered(1000, 8, 20), np.arange(1000)
+    wanted, strong = CoverTree(ids[:100], vectors[:100]), CoverTree(ids, vectors)
+    weak = CoverTree(ids + 1000, vectors // 100)
+    alone, both = (DualTreeSearch(wanted, trees, 5) for trees in ([strong], [strong, weak]))
+    assert np.array_equal(alone.results(), both.results())
+    assert both.pairs_scored == alone.pairs_scored + 100
+
+
+def test_one_very_long_vector_does_not_pad_the_others(spark):
+    # Padded to the longest, these would take 32 GB.
+    data = dict(enumerate(clustered(8000, 3, 50).tolist())) | {8000: [1] * 500_000}
+    wanted = {key: data[key] for key in (0, 1, 8000)}
+    found = top_k(table(spark, wanted.items()), table(spark, data.items()), 3)
+    assert sorted(found.collect()) == brute_force(wanted, data, 3)
+
+
 def test_odd_vectors_repeated_rows_clashing_columns_and_empty_tables(spark):
     usable = {1: [3, -4], 2: [], 3: [1, 2, 3], 4: [2**31 + 1, 1], 5: [2**31 + 1, 2]}
     odd = [(1, [3, -4]), (3, [9]), (None, [1]), (6, None), (7, [1, None]), (8, [2**40])]
