@@ -20,10 +20,13 @@ _SHIPPING = threading.Lock()
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Ship the code and, unless the session has a limit of its own, keep Arrow batches small.
+    """Ship the code and, unless the session has limits of its own, bound batches and threads.
 
     Texts fill Spark's default of 64 MB, and a task holds a batch several times outside the heap.
+    In a local session, each task would also start a matrix thread for every core of the machine.
     """
+    task_cores = spark.conf.get("spark.task.cpus", "1")
+    spark.sparkContext.environment.setdefault("OMP_NUM_THREADS", task_cores)
     if spark.conf.get(_BATCH_LIMIT, None) is None:
         spark.conf.set(_BATCH_LIMIT, "3m")
     with _SHIPPING:
