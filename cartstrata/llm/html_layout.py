@@ -28,6 +28,8 @@ _NOTICE_BLOCKS, _LEAD_BLOCKS = 3, 8
 _SHARE_PASSED_UP = 0.75
 _SHARE_OF_ITEMS = 0.25
 _PER_SIGN = 3
+# A headline is a sign for each of the first paragraphs under it.
+_HEADED_PARAGRAPHS = 2
 
 
 class Layout:
@@ -40,10 +42,11 @@ class Layout:
             _mark_upwards(self._first, block.element, number)
             _mark_upwards(self._last, blocks[~number].element, len(blocks) - 1 - number)
         self._elements = [element for element in page.elements if element in self._first]
-        self._signed = {element for element in self._elements if _signs(element)}
+        self._signed = {it for it in self._elements if _signs(it) and not _marks_of(it)}
         self._landmarks = _with_ancestors(it for it in self._elements if it.tag in ("h1", "main"))
         self.furniture, self.article = set(), set()
-        if blocks:
+        is_blank = any(it.tag == "article" and it not in self._first for it in page.elements)
+        if blocks and (self._signed or self._landmarks or not is_blank):
             furniture = self._find_furniture(page.controls)
             self.furniture = self._numbers_in(furniture)
             self.article = self._find_article(furniture)
@@ -51,17 +54,9 @@ class Layout:
     def _find_furniture(self, controls: list[Element]) -> set[Element]:
         """The header of an article is furniture too, but for its headings."""
         marks = self._marks()
-        in_signed = self._with_descendants(self._signed)
-        headers = {
-            element
-            for element, words in marks.items()
-            if words == {"header"} and (element.parent in in_signed or self._opens_story(element))
-        }
-        unmarked = {*self._captioned(), *self._entries(), *self._notices(controls)}
-        closing = self._blocks[-1]
-        stands_apart = closing.element not in in_signed and self._size(closing.element) == 1
-        if stands_apart and _COPYRIGHT.search(closing.text):
-            unmarked.add(closing.element)
+        headers = set(self._story_headers([it for it in marks if marks[it] == {"header"}]))
+        unmarked = self._captioned() | self._entries()
+        unmarked.update(self._notices(controls), self._imprint())
         headings = _with_ancestors(it.element for it in self._blocks if it.tag in HEADINGS)
         around_headings = self._with_descendants(headers) - headings
         return self._with_descendants(marks.keys() - headers | unmarked) | around_headings
@@ -77,12 +72,13 @@ class Layout:
         prose, outside = self._prose(), self._prose(marked)[None]
         candidates = self._signed.union(it for it in self._landmarks if it.tag == "h1")
         holders = _with_ancestors(candidates) if candidates <= marked else set()
+        around_signed = _with_ancestors(self._signed)
 
         def is_frame(element: Element) -> bool:
             if element.tag == "header":
                 return False
             if element in self._landmarks and prose[element] > prose[None] / 2:
-                return not marks[element] <= _HEADER_MARKS or element in holders
+                return not marks[element] <= _HEADER_MARKS or element in around_signed
             if element.tag == "form" and self._size(element) == len(self._blocks) > _NOTICE_BLOCKS:
                 return True
             may_frame = element in holders and marks[element] <= _FRAME_MARKS
@@ -90,11 +86,27 @@ class Layout:
 
         return {element: words for element, words in marks.items() if not is_frame(element)}
 
-    def _opens_story(self, header: Element) -> bool:
-        """Whether a header is named after a story, or shares a box with the paragraph after it."""
-        after = self._blocks[self._last[header] + 1 : self._last[header] + 2]
-        beside = any(it.tag == "p" and it.element.block.parent is header.parent for it in after)
-        return bool(header.words & STORY_WORDS) or (beside and header.depth > 1)
+    def _story_headers(self, headers: list[Element]) -> Iterator[Element]:
+        """The headers within a story, and those without a menu that share a box with the text."""
+        if not headers:
+            return
+        stories = (it for it in self._elements if it.tag == "article" or it.words & STORY_WORDS)
+        in_story, in_signed = map(self._with_descendants, (stories, self._signed))
+        with_menu = _with_ancestors(it.element for it in self._blocks if it.is_link)
+        for header in headers:
+            after = self._blocks[self._last[header] + 1 : self._last[header] + 2]
+            beside = any(it.tag == "p" and it.element.block.parent is header.parent for it in after)
+            with_text = header in in_signed or (beside and header.depth > 1)
+            if header in in_story or (with_text and header not in with_menu):
+                yield header
+
+    def _imprint(self) -> Iterator[Element]:
+        """A copyright line that closes the page, unless it is a paragraph of the text before it."""
+        closing = self._blocks[-1]
+        if self._size(closing.element) == 1 and _COPYRIGHT.search(closing.text):
+            box = closing.element.block
+            if closing.tag != "p" or box.depth == 1 or self._size(box.parent) == 1:
+                yield from {closing.element} - self._with_descendants(self._signed)
 
     def _captioned(self) -> set[Element]:
         """Captions such as 'Comments', with the box that they open or the section they head."""
@@ -127,8 +139,8 @@ class Layout:
                 first, last = self._blocks[self._first[box]], self._blocks[self._last[box]]
                 is_titled = first.tag in HEADINGS and not first.is_link
                 is_part = is_titled and (box.tag == "section" or box.parent in self._signed)
-                is_part |= is_titled and box.parent in self._landmarks
-                is_part |= box.tag == last.tag == "li" or box in self._landmarks
+                is_part |= (box.parent if is_titled else box) in self._landmarks
+                is_part |= box.tag == last.tag == "li" or first.tag == "dt"
                 is_entry = last is not first and (first.is_label or last.link_share == 1)
                 likeness = (box.parent, box.tag, box.attributes.get("class"))
                 rows[likeness][box] = is_entry and not is_part
@@ -150,12 +162,17 @@ class Layout:
         density = self._prose(furniture, _SHARE_PASSED_UP, _SHARE_OF_ITEMS)
         headlines = self._headlines()
         # A linked headline may be the name of the site, or lead to another article.
-        titled = {element for element, at in headlines.items() if not self._blocks[at].is_link}
+        titled = {box: at for box, at in headlines.items() if not self._blocks[at].is_link}
         plain = (it.element for it in self._blocks if it.tag == "h1" and not it.is_link)
         certain = {element for element in _with_ancestors(plain) if element.tag == "article"}
 
         def strength(box: Element) -> tuple[bool, float]:
-            return box in certain, density[box] * _PER_SIGN ** (_signs(box) + (box in titled))
+            signs = _signs(box)
+            if box in titled:
+                stop = min(self._last[box], titled[box] + _HEADED_PARAGRAPHS) + 1
+                under = self._blocks[titled[box] + 1 : stop]
+                signs += max(1, sum(it.tag == "p" and not it.is_label for it in under))
+            return box in certain, density[box] * _PER_SIGN**signs
 
         boxes = (it for it in self._elements if it.block.tag not in PROSE_TAGS | _GRID_TAGS)
         best = max((it for it in boxes if it not in furniture), key=strength, default=None)
@@ -173,10 +190,10 @@ class Layout:
         """What opens a body without a heading: a headline and its lead, or the heading above."""
         if not start or self._blocks[start].tag in HEADINGS or body in self._landmarks:
             return range(0)
-        while body and body not in headlines:
-            body = body.parent
-        if body and start - headlines[body] <= _LEAD_BLOCKS:
-            return range(headlines[body], start)
+        headline = max((at for at in headlines.values() if at < start), default=start)
+        lead = range(headline, start)
+        if 0 < len(lead) <= _LEAD_BLOCKS and not any(self._blocks[at].is_link for at in lead):
+            return lead
         return range(start - (self._blocks[start - 1].tag in HEADINGS), start)
 
     def _headlines(self) -> dict[Element, int]:

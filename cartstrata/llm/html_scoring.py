@@ -21,7 +21,7 @@ class Features(NamedTuple):
     prose_tag: float
     in_article: float
     headline: float
-    heads_only_links: float
+    heads_no_text: float
     furniture: float
 
 
@@ -35,7 +35,7 @@ GENERAL_WEIGHTS = Features(
     prose_tag=1.0,
     in_article=6.5,
     headline=4.0,
-    heads_only_links=-7.0,
+    heads_no_text=-7.0,
     furniture=-20.0,
 )
 
@@ -46,7 +46,7 @@ def log_odds(page: Page, weights: Features) -> list[float]:
 
 def block_features(page: Page) -> list[Features]:
     layout = Layout(page)
-    over_links = _headings_over_links(page.blocks, layout)
+    idle_headings = _idle_headings(page.blocks, layout)
     return [
         Features(
             bias=1,
@@ -57,21 +57,21 @@ def block_features(page: Page) -> list[Features]:
             prose_tag=block.tag in PROSE_TAGS,
             in_article=number in layout.article,
             headline=number in layout.article and block.tag == "h1",
-            heads_only_links=number in over_links,
+            heads_no_text=number in idle_headings,
             furniture=number in layout.furniture,
         )
         for number, block in enumerate(page.blocks)
     ]
 
 
-def _headings_over_links(blocks: list[Block], layout: Layout) -> set[int]:
-    """The subheadings in the article whose section holds links and no other text."""
-    over_links, over_text, open_headings = set(), set(), []
-    for number in sorted(layout.article - layout.furniture):
-        block = blocks[number]
-        if block.tag in HEADINGS:
+def _idle_headings(blocks: list[Block], layout: Layout) -> set[int]:
+    """The subheadings in the article whose section holds links or furniture, and no other text."""
+    over_other, over_text, open_headings = set(), set(), []
+    for number in sorted(layout.article)[1:]:
+        block, is_furniture = blocks[number], number in layout.furniture
+        if block.tag in HEADINGS and not is_furniture:
             open_headings = [it for it in open_headings if blocks[it].tag < block.tag]
             open_headings += [number] * (block.tag != "h1")
         else:
-            (over_links if block.is_link else over_text).update(open_headings)
-    return over_links - over_text
+            (over_other if block.is_link or is_furniture else over_text).update(open_headings)
+    return over_other - over_text

@@ -24,6 +24,8 @@ PLAIN_ARTICLES = {
     "linked headline": f"{MENU}<article><h1><a href=/x>Title</a></h1>{TEXT}</article>",
     "linked site name": f"""<div><h1><a href=/>Site</a></h1><p>{MORE}</p></div>{MENU}
         <div><h2>Title</h2>{TEXT}</div>{FOOT}""",
+    "plain site name": f"""<div><h1>Site</h1><p>{NOISE}</p></div>{MENU}
+        <div><h2>Title</h2>{TEXT}</div>{FOOT}""",
     "teaser with a headline": f"""<div class=post>{BODY}</div>
         <div><article><h1><a href=/n>Next</a></h1><p>Read on.</p></article></div>""",
     "form as frame": f"<form>{MENU}<div><h2>Title</h2>{TEXT}</div>{FOOT}</form>",
@@ -43,6 +45,15 @@ PLAIN_ARTICLES = {
     "heading over links": f"<article>{BODY}<h3>More to read</h3><ul>{LINKS}</ul></article>",
     "comments as items": f"<div><div>{BODY}</div><ol>{f'<li><b>Ann</b> {MORE}' * 8}</ol></div>",
     "comments under a heading": f"<div>{BODY}<h3>3 Comments</h3><div><p>{NOISE}</div></div>",
+    "heading over comments": f"<main>{BODY}<h3>Feedback</h3><div class=comment>{MORE}</div></main>",
+    "comments as paragraphs": f"<div><div>{BODY}</div><div>{f'<p>Ann: {MORE}' * 9}</div></div>",
+    "long unnamed sidebar": f"<div>{BODY}</div><div><h3>About</h3>{f'<p>{MORE}' * 8}</div>",
+    "long site header": f"""<div class=header><h1>Site</h1><p>{MORE * 3}</div>
+        <div><h2>Title</h2>{TEXT}</div>""",
+    "site header in the frame": f"""<div class=main-wrap><header><h1>Site</h1>{MENU}</header>
+        <h2>Title</h2>{TEXT}</div>""",
+    "content of a widget": f"""<div id=side><div class=widget-content><p>{MORE * 3}</div></div>
+        <div><h2>Title</h2>{TEXT}</div>""",
     "notices with buttons": f"""<div><p>{MORE} {MORE}</p><div><button>OK</button></div></div>
         <main>{BODY}<div><p>{NOISE}</p><input type=email></div></main>""",
 }
@@ -54,6 +65,7 @@ STRUCTURES = {
     "nested lists": (f"<ul>{'<li>Fruit<ul><li>Pear</ul>' * 2}</ul>", ["Fruit", "Pear"] * 2),
     "table": ("<table><tr><th>x<th>Comments<tr><td>1<td>2</table>", ["x", "Comments", "1", "2"]),
     "code": ("<div><pre><span class=comment># note</span></pre><button>Copy</div>", ["# note"]),
+    "terms": (f"<dl>{f'<div><dt>Term<dd>{LEAD}</div>' * 2}</dl>", ["Term", LEAD] * 2),
     "licence": ("<p>&copy; 2020. All rights reserved.", ["© 2020. All rights reserved."]),
 }
 
@@ -72,6 +84,13 @@ def test_parts_of_an_article_that_resemble_furniture_stay(structure):
 
 def test_a_page_of_only_furniture_has_no_text():
     assert main_text(f"{MENU}<aside><h3>About</h3><p>{MORE}</aside>{FOOT}") == ""
+    assert main_text(f"{MENU}<article></article><div><p>{NOISE}</div>") == ""
+
+
+def test_a_lead_between_the_headline_and_the_body_stays():
+    head = f"<div><h1>Title</h1><p>{LEAD}</div>"
+    page = f"{MENU}<div>{head}<div class=story-body>{TEXT * 2}</div></div>{FOOT}"
+    assert main_text(page).split("\n\n") == ["Title", LEAD, A, B, A, B]
 
 
 def assembled_page(seed: int) -> tuple[str, str]:
