@@ -7,8 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartstrata.operators.footprint import Footprint
-from cartstrata.operators.joins import join_on, require
-from cartstrata.operators.skew import look_up, reduce_and_join, shuffle_tasks
+from cartstrata.operators.joins import fits_broadcast, join_on, require
+from cartstrata.operators.skew import (
+    balanced_left_join,
+    gathered_by,
+    look_up,
+    reduce_and_join,
+    shuffle_tasks,
+)
 from cartstrata.schemas import AISLES, DEPARTMENTS, ENRICHED_ORDERS, ORDERS, PRIOR_LINES, PRODUCTS
 from cartstrata.sources.lake import Source, stored_in
 
@@ -74,9 +80,21 @@ def attach_names(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     return look_up(lines, catalog, ["product_id"])
 
 
-def enrich(lines: DataFrame, orders: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The silver rows. An order or product id that is stored twice doubles its lines."""
-    enriched = attach_names(lines_with_headers(lines, orders), catalog)
+def enrich(
+    lines: DataFrame, orders: DataFrame, catalog: DataFrame, by_order: bool = False
+) -> DataFrame:
+    """The silver rows. An order or product id that is stored twice doubles its lines.
+
+    With ``by_order`` they come ``gathered_by`` their order, which takes another shuffle only if the
+    catalog is too large to broadcast.
+    """
+    headed = lines_with_headers(lines, orders)
+    if fits_broadcast(catalog):
+        enriched = headed.join(F.broadcast(catalog), "product_id", "left")
+    else:
+        enriched = balanced_left_join(headed, catalog, ["product_id"], like=lines)
+        if by_order:
+            enriched = gathered_by(enriched, "order_id", like=require(lines, "order_id"))
     return enriched.select(*ENRICHED_ORDERS.columns)
 
 
@@ -85,11 +103,15 @@ def named_catalog(source: Source) -> DataFrame:
     return name_products(source.read(PRODUCTS), source.read(AISLES), source.read(DEPARTMENTS))
 
 
-def enriched_lines(source: Source) -> DataFrame:
-    """The silver lines: read if ``source`` stores them, or else computed from its bronze tables."""
+def enriched_lines(source: Source, by_order: bool = False) -> DataFrame:
+    """The silver lines: read if ``source`` stores them, or else computed from its bronze tables.
+
+    Ask for them ``by_order`` to group them by order in small tasks and without a further shuffle.
+    """
     if stored_in(source, ENRICHED_ORDERS):
-        return source.read(ENRICHED_ORDERS)
-    return enrich(source.read(PRIOR_LINES), source.read(ORDERS), named_catalog(source))
+        stored = source.read(ENRICHED_ORDERS)
+        return gathered_by(stored, "order_id") if by_order else stored
+    return enrich(source.read(PRIOR_LINES), source.read(ORDERS), named_catalog(source), by_order)
 
 
 def lines_to_store(source: Source) -> DataFrame:

@@ -6,7 +6,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartstrata.operators.joins import join_on, require
+from cartstrata.operators.joins import join_on, require, union_all
 from cartstrata.operators.ordered import ordered_scan
 from cartstrata.operators.sums import add_up, grand_total
 from cartstrata.schemas import DEPARTMENTS
@@ -15,12 +15,20 @@ LEVELS = ("department", "aisle", "product_name")
 
 
 def orders_by_department(enriched: DataFrame) -> DataFrame:
-    """Lines, orders and products per department, and the larger sum of its aisles' order counts."""
-    return enriched.groupBy("department").agg(
-        F.count("product_id").alias("line_count"),
-        F.count_distinct("order_id").alias("distinct_orders"),
-        F.count_distinct("product_id").alias("distinct_products"),
-        F.count_distinct(F.struct("aisle", "order_id")).alias("sum_of_aisle_orders"),
+    """Lines, orders and products per department, and the larger sum of its aisles' order counts.
+
+    Orders and products are counted apart, so lines that come by order are not shuffled again.
+    """
+    in_aisles = enriched.select("order_id", "department", "aisle").distinct()
+    orders = in_aisles.groupBy("order_id", "department").agg(F.count("*").alias("aisles"))
+    lines = F.count("product_id").alias("lines")
+    products = enriched.groupBy("product_id", "department").agg(lines)
+    departments = union_all([orders, products]).groupBy("department")
+    return departments.agg(
+        F.sum("lines").alias("line_count"),
+        F.count("order_id").alias("distinct_orders"),
+        F.count("product_id").alias("distinct_products"),
+        F.sum("aisles").alias("sum_of_aisle_orders"),
     )
 
 

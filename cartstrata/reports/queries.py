@@ -41,7 +41,7 @@ def report_top_category(spark: SparkSession, data: Data) -> DataFrame:
 
 def report_orders_by_department(spark: SparkSession, data: Data) -> DataFrame:
     """Lines, orders and products per department, with the true and the summed order count."""
-    return departments.orders_by_department(enriched_lines(source_of(spark, data)))
+    return departments.orders_by_department(enriched_lines(source_of(spark, data), by_order=True))
 
 
 def report_aisle_treemap(spark: SparkSession, data: Data) -> DataFrame:
