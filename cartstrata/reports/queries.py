@@ -21,7 +21,7 @@ ORDER_FILTERS = {"eval_set": "train", "order_dow": 0}
 def report_executive_totals(spark: SparkSession, data: Data) -> DataFrame:
     """The headline figures: revenue, units, mean price, orders and products."""
     source = source_of(spark, data)
-    return summary.executive_totals(cleaned_sales(source), enriched_lines(source))
+    return summary.executive_totals(cleaned_sales(source), enriched_lines(source, by_order=True))
 
 
 def report_sales_totals(spark: SparkSession, data: Data) -> DataFrame:

@@ -21,10 +21,12 @@ def executive_totals(sales: DataFrame, enriched: DataFrame) -> DataFrame:
     ``sum_of_aisle_orders`` is what adding up the aisle KPI gives. It counts an order once per
     aisle, and is shown beside the true ``distinct_orders`` so that the two are not confused.
     """
-    baskets = enriched.agg(
-        F.count_distinct("order_id").alias("distinct_orders"),
-        F.count_distinct("product_id").alias("distinct_products"),
-        F.count_distinct(F.struct(*AISLE_KPI.key, "order_id")).alias("sum_of_aisle_orders"),
+    in_aisles = enriched.select("order_id", *AISLE_KPI.key).distinct()
+    orders = in_aisles.groupBy("order_id").agg(F.count("*").alias("aisles"))
+    baskets = union_all([orders, enriched.select("product_id").distinct()]).agg(
+        F.count("order_id").alias("distinct_orders"),
+        F.count("product_id").alias("distinct_products"),
+        F.zeroifnull(F.sum("aisles")).alias("sum_of_aisle_orders"),
     )
     halves = union_all([sales_totals(sales), baskets])
     return halves.agg(*(F.max(column).alias(column) for column in halves.columns))

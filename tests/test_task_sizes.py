@@ -16,6 +16,7 @@ from tests.support import assert_matches_sql, assert_rows, settings, write_extra
 # The keys of the shuffles whose number of tasks must follow the number of lines.
 SIZED_BY = {
     "report_orders_by_department": ["order_id"],
+    "report_executive_totals": ["order_id"],
 }
 
 
@@ -103,3 +104,10 @@ def test_a_large_left_join_splits_hot_and_null_keys_over_small_tasks(spark):
     joined = skew.balanced_left_join(left, right, ["key"], large_from=200)
     assert largest_task(joined) < 9000
     assert_rows(joined, left.join(right, "key", "left").select(joined.columns).collect())
+
+
+@pytest.mark.parametrize("name", ["report_orders_by_department", "report_executive_totals"])
+def test_distinct_orders_are_counted_where_their_lines_already_are(run, name):
+    _, plan = run(name)
+    assert {keys for keys, _ in shuffles(plan) if "order_id" in keys} == {"order_id"}
+    assert "Expand" not in plan
