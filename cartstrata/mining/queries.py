@@ -16,7 +16,7 @@ def product_pair_affinity(spark: SparkSession, data: Data) -> DataFrame:
 
 def department_order_overlap(spark: SparkSession, data: Data) -> DataFrame:
     """The orders that each two departments share, which is why their counts cannot be added."""
-    return copurchase.department_overlap(enriched_lines(source_of(spark, data)))
+    return copurchase.department_overlap(enriched_lines(source_of(spark, data), by_order=True))
 
 
 def frequent_product_sets(spark: SparkSession, data: Data) -> DataFrame:

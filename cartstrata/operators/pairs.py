@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartstrata.operators.joins import join_on, union_all
-from cartstrata.operators.skew import shuffle_tasks
+from cartstrata.operators.skew import shuffle_tasks, spread
 from cartstrata.sources.scratch import materialize
 
 CHUNK_SIZE = 512
@@ -37,13 +37,14 @@ def pair_counts(members: DataFrame, min_count: int, chunk_size: int = CHUNK_SIZE
     counts = materialize(item_counts(members).where(F.col("basket_count") >= min_count))
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
     large = materialize(sizes.where(F.col("size") > chunk_size).select("basket"))
+    row_count = members.count()
     if min_count > 1:
         members = join_on(members, counts, ["item"], "semi")
 
     if large.isEmpty():
-        pairs = _count(_within_chunks(_chunks(members, "basket")))
+        pairs = _count(_within_chunks(_chunks(members, ["basket"], row_count)))
     else:
-        pairs = _count_with_large_baskets(members, large, min_count, chunk_size)
+        pairs = _count_with_large_baskets(members, large, min_count, chunk_size, row_count)
     pairs = pairs.where(F.col("pair_count") >= min_count)
     for side in "ab":
         pairs = join_on(pairs, counts.toDF(f"item_{side}", f"count_{side}"), [f"item_{side}"])
@@ -51,12 +52,12 @@ def pair_counts(members: DataFrame, min_count: int, chunk_size: int = CHUNK_SIZE
 
 
 def _count_with_large_baskets(
-    members: DataFrame, large: DataFrame, min_count: int, chunk_size: int
+    members: DataFrame, large: DataFrame, min_count: int, chunk_size: int, row_count: int
 ) -> DataFrame:
     in_large = materialize(join_on(members, large, ["basket"], "semi"))
     common = item_counts(in_large).where(F.col("basket_count") >= min_count)
-    large_chunks = _split(join_on(in_large, common, ["item"], "semi"), chunk_size)
-    small_chunks = _chunks(join_on(members, large, ["basket"], "anti"), "basket")
+    large_chunks = _split(join_on(in_large, common, ["item"], "semi"), chunk_size, in_large.count())
+    small_chunks = _chunks(join_on(members, large, ["basket"], "anti"), ["basket"], row_count)
     listed = [_within_chunks(small_chunks), _within_chunks(large_chunks), _across(large_chunks)]
     found = materialize(_count(union_all(listed)))
 
@@ -72,15 +73,16 @@ def _count_with_large_baskets(
     return both.groupBy(*_PAIR).agg(F.sum("pair_count").alias("pair_count"))
 
 
-def _chunks(members: DataFrame, *by: str) -> DataFrame:
-    return members.groupBy(*by).agg(F.sort_array(F.collect_list("item")).alias("items"))
+def _chunks(members: DataFrame, by: list[str], row_count: int) -> DataFrame:
+    items = F.sort_array(F.collect_list("item")).alias("items")
+    return spread(members, by, row_count).groupBy(by).agg(items)
 
 
-def _split(members: DataFrame, chunk_size: int) -> DataFrame:
+def _split(members: DataFrame, chunk_size: int, row_count: int) -> DataFrame:
     needed = members.groupBy("basket").agg(F.ceil(F.count("*") / chunk_size).alias("chunks"))
     members = join_on(members, needed, ["basket"])
     members = members.withColumn("chunk", F.pmod(F.xxhash64("item"), F.col("chunks")))
-    return materialize(_chunks(members, "basket", "chunks", "chunk"))
+    return materialize(_chunks(members, ["basket", "chunks", "chunk"], row_count))
 
 
 def _within_chunks(chunks: DataFrame) -> DataFrame:

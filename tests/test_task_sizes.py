@@ -17,6 +17,7 @@ from tests.support import assert_matches_sql, assert_rows, settings, write_extra
 SIZED_BY = {
     "report_orders_by_department": ["order_id"],
     "report_executive_totals": ["order_id"],
+    "department_order_overlap": ["order_id", "basket"],
 }
 
 
