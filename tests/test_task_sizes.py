@@ -11,6 +11,7 @@ from cartstrata.operators import skew
 from cartstrata.plans import baskets
 from cartstrata.registry import all_queries, all_sql
 from cartstrata.schemas import AISLES, DEPARTMENTS, ORDERS, PRIOR_LINES, PRODUCTS
+from cartstrata.sources.lake import Extract
 from tests.support import assert_matches_sql, assert_rows, settings, write_extract
 
 # The keys of the shuffles whose number of tasks must follow the number of lines.
@@ -112,3 +113,11 @@ def test_distinct_orders_are_counted_where_their_lines_already_are(run, name):
     _, plan = run(name)
     assert {keys for keys, _ in shuffles(plan) if "order_id" in keys} == {"order_id"}
     assert "Expand" not in plan
+
+
+def test_silver_lines_and_their_headers_are_shuffled_once_however_many_tasks(spark, store):
+    with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        rows = baskets.lines_to_store(Extract(spark, store))
+        found = [keys for keys, _ in shuffles(plan_of(rows))]
+        assert largest_task(rows) < 12_000
+    assert [keys for keys in found if keys not in ("aisle_id", "department_id")] == ["_task"] * 2
