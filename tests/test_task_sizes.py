@@ -19,6 +19,7 @@ SIZED_BY = {
     "report_orders_by_department": ["order_id"],
     "report_executive_totals": ["order_id"],
     "department_order_overlap": ["order_id", "basket"],
+    "report_catalog_tree": ["order_id"],
 }
 
 
@@ -121,3 +122,9 @@ def test_silver_lines_and_their_headers_are_shuffled_once_however_many_tasks(spa
         found = [keys for keys, _ in shuffles(plan_of(rows))]
         assert largest_task(rows) < 12_000
     assert [keys for keys in found if keys not in ("aisle_id", "department_id")] == ["_task"] * 2
+
+
+def test_the_catalog_tree_sorts_the_lines_of_orders_in_small_tasks(run):
+    rows, plan = run("report_catalog_tree")
+    by_order = [tasks for keys, tasks in shuffles(plan) if keys == "order_id"]
+    assert min(by_order) > skew.shuffle_tasks(rows)
