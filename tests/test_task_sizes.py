@@ -20,6 +20,7 @@ SIZED_BY = {
     "report_executive_totals": ["order_id"],
     "department_order_overlap": ["order_id", "basket"],
     "report_catalog_tree": ["order_id"],
+    "segment_shoppers": ["order_id"],
 }
 
 
