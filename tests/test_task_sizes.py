@@ -21,6 +21,7 @@ SIZED_BY = {
     "department_order_overlap": ["order_id", "basket"],
     "report_catalog_tree": ["order_id"],
     "segment_shoppers": ["order_id"],
+    "approx_catalog_reach": ["order_id"],
 }
 
 
