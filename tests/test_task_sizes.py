@@ -22,6 +22,7 @@ SIZED_BY = {
     "report_catalog_tree": ["order_id"],
     "segment_shoppers": ["order_id"],
     "approx_catalog_reach": ["order_id"],
+    "top_products_per_aisle": ["order_id"],
 }
 
 
