@@ -23,6 +23,7 @@ SIZED_BY = {
     "segment_shoppers": ["order_id"],
     "approx_catalog_reach": ["order_id"],
     "top_products_per_aisle": ["order_id"],
+    "report_aisle_treemap": ["order_id"],
 }
 
 
