@@ -8,11 +8,11 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cartstrata.operators import skew
-from cartstrata.plans import baskets
+from cartstrata.plans import baskets, kpis, sales
 from cartstrata.registry import all_queries, all_sql
-from cartstrata.schemas import AISLES, DEPARTMENTS, ORDERS, PRIOR_LINES, PRODUCTS
+from cartstrata.schemas import AISLES, DEPARTMENTS, ENRICHED_ORDERS, ORDERS, PRIOR_LINES, PRODUCTS
 from cartstrata.sources.lake import Extract
-from tests.support import assert_matches_sql, assert_rows, settings, write_extract
+from tests.support import assert_matches_sql, assert_rows, frame, settings, write_extract
 
 # The keys of the shuffles whose number of tasks must follow the number of lines.
 SIZED_BY = {
@@ -132,3 +132,17 @@ def test_the_catalog_tree_sorts_the_lines_of_orders_in_small_tasks(run):
     rows, plan = run("report_catalog_tree")
     by_order = [tasks for keys, tasks in shuffles(plan) if keys == "order_id"]
     assert min(by_order) > skew.shuffle_tasks(rows)
+
+
+def test_silver_sales_are_shuffled_once(spark, store):
+    assert len(shuffles(plan_of(sales.sales_to_store(Extract(spark, store))))) == 1
+
+
+def test_aisle_orders_are_exact_for_any_ids_without_copying_each_line(spark):
+    ids = [None, -(2**63), 2**63 - 1, 2**32, 2**40, *range(-300, 300)]
+    lines = [(it, product, None, "a", "d") for it in ids for product in (1, 2, None)]
+    lines += [(it, None, None, None, "d") for it in (63, 63, 64, 255, 256)]
+    lines += [(None, 1, None, None, None)]
+    counts = kpis.orders_by_aisle(frame(spark, ENRICHED_ORDERS, lines))
+    assert "Expand" not in plan_of(counts)
+    assert_rows(counts, [("d", "a", 1210, 604, 2), ("d", None, 0, 4, 0), (None, None, 1, 0, 1)])
