@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from cartstrata.operators.joins import join_on, require
 from cartstrata.operators.ordered import ordered_scan, values_at_positions
-from cartstrata.operators.skew import reduce_and_join
+from cartstrata.operators.skew import gathered_by, reduce_and_join
 from cartstrata.plans.baskets import LINE_KEY, basket_contents
-from cartstrata.plans.kpis import volume_counts
+from cartstrata.plans.kpis import reorder_tallies
 from cartstrata.sources.scratch import materialize
 
 _VISIT = ["user_id", "order_number"]
@@ -17,16 +17,23 @@ def profiles(enriched: DataFrame, orders: DataFrame) -> DataFrame:
     """Per shopper: orders, products, lines, loyalty, favourite department and ordering rhythm."""
     lines = require(enriched, "user_id")
     lines = materialize(lines.select("user_id", *LINE_KEY, "department", "reordered"))
-    volumes = lines.groupBy("user_id").agg(
-        *volume_counts(), F.avg("reordered").alias("reorder_rate")
+    product, department = ["user_id", "product_id"], ["user_id", "department"]
+    products = reorder_tallies(gathered_by(lines, product), product)
+    of_product = F.when(F.col("product_id").isNotNull(), F.col("times_ordered")).otherwise(0)
+    volumes = products.groupBy("user_id").agg(
+        F.count("product_id").alias("product_count"),
+        F.sum(of_product).alias("line_count"),
+        F.try_divide(F.sum("flag_sum"), F.sum("flag_count")).alias("reorder_rate"),
     )
-    departments = require(lines, "department").groupBy("user_id", "department").count()
+    baskets = lines.select("user_id", "order_id").distinct().groupBy("user_id")
+    departments = gathered_by(require(lines, "department"), department).groupBy(department).count()
     most_lines = F.min_by("department", F.struct(-F.col("count"), "department"))
     favourites = departments.groupBy("user_id").agg(most_lines.alias("top_department"))
     mean_gap = F.avg("days_since_prior_order").alias("avg_days_between")
     rhythms = orders.groupBy("user_id").agg(mean_gap)
     return (
-        volumes.select("user_id", "order_count", "product_count", "line_count", "reorder_rate")
+        baskets.agg(F.count("order_id").alias("order_count"))
+        .join(volumes, "user_id")
         .join(favourites, "user_id", "left")
         .join(rhythms, "user_id", "left")
     )

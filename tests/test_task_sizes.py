@@ -24,6 +24,7 @@ SIZED_BY = {
     "approx_catalog_reach": ["order_id"],
     "top_products_per_aisle": ["order_id"],
     "report_aisle_treemap": ["order_id"],
+    "shopper_profiles": ["order_id", "user_id product_id", "user_id department"],
 }
 
 
