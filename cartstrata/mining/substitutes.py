@@ -16,6 +16,15 @@ from pyspark.sql import functions as F
 from cartstrata.functions.text import distinct_words
 from cartstrata.operators.joins import join_on, require, union_all
 from cartstrata.operators.ordered import ordered_scan
+from cartstrata.operators.skew import (
+    LARGE_GROUP_ROWS,
+    by_group_size,
+    estimate_sizes,
+    look_up,
+    reduce_and_join,
+    spread,
+)
+from cartstrata.plans.baskets import basket_contents
 from cartstrata.sources.scratch import materialize
 
 _SHELF = ["user_id", "aisle_id"]
@@ -69,18 +78,48 @@ def judge_offers(offers: DataFrame, stockouts: DataFrame) -> DataFrame:
 def purchases(lines: DataFrame, orders: DataFrame, catalog: DataFrame) -> DataFrame:
     """The distinct products of each shopper's numbered orders, with their aisles."""
     visit = ["user_id", "order_number"]
-    headers = require(orders, *visit).select("order_id", *visit)
-    bought = join_on(lines.select("order_id", "product_id"), headers.distinct(), ["order_id"])
-    bought = join_on(bought, catalog.select("product_id", "aisle_id"), ["product_id"])
-    return bought.drop("order_id").distinct()
+    headers = materialize(require(orders, *visit).select("order_id", *visit).distinct())
+    bought = reduce_and_join(lines, basket_contents, headers, ["order_id"])
+    aisles = catalog.select("product_id", "aisle_id", F.lit(True).alias("listed"))
+    bought = look_up(bought, aisles, ["product_id"], like=lines).where("listed")
+    sizes = estimate_sizes(require(lines, "order_id"), ["order_id"])
+    if max(sizes.largest_group, estimate_sizes(headers, visit).largest_group) < LARGE_GROUP_ROWS:
+        bought = spread(bought, visit, sizes.rows)
+    return bought.select("product_id", *visit, "aisle_id").distinct()
 
 
-def switches(bought: DataFrame) -> DataFrame:
+def switches(bought: DataFrame, large_from: int = LARGE_GROUP_ROWS) -> DataFrame:
     """Each product that a shopper dropped between two visits to an aisle, with one taken up.
 
     Where several come and go at once, they are matched one to one in an arbitrary but fixed order.
     That keeps the work linear, and favours no pair.
     """
+    bought = require(bought, *_SHELF, "order_number")
+    return by_group_size(bought, _SHELF, _switches_in_place, _switches_in_slices, large_from)
+
+
+def _switches_in_place(bought: DataFrame) -> DataFrame:
+    """Where a task has all that a shopper bought in an aisle, no row needs to move again."""
+    in_order = Window.partitionBy(_SHELF).orderBy("order_number")
+    visits = bought.groupBy(*_SHELF, "order_number").agg(F.collect_list("product_id").alias("now"))
+    steps = visits.withColumns(
+        {"step": F.row_number().over(in_order).cast("long"), "before": F.lag("now").over(in_order)}
+    )
+
+    def drawn(product: Column) -> Column:
+        return F.struct(F.xxhash64("user_id", "step", product).alias("draw"), product.alias("id"))
+
+    def only_in(visit: str, other: str) -> Column:
+        return F.sort_array(F.transform(F.array_except(visit, other), drawn))["id"]
+
+    turns = F.arrays_zip(only_in("before", "now"), only_in("now", "before"))
+    matched = steps.where("step > 1").select(*_SHELF, F.inline(turns))
+    pair = ["product_id", "substitute_id"]
+    return require(matched.toDF(*_SHELF, *pair), *pair)
+
+
+def _switches_in_slices(bought: DataFrame) -> DataFrame:
+    """The same switches for histories, or single visits, that are too large for one task."""
     visits = bought.select(*_SHELF, "order_number").distinct()
     visits = ordered_scan(visits, _SHELF, ["order_number"], number="visit")
     bought = join_on(bought, visits, [*_SHELF, "order_number"])

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from cartstrata.mining.substitutes import switches
 from cartstrata.operators import skew
 from cartstrata.plans import baskets, kpis, sales
 from cartstrata.registry import all_queries, all_sql
@@ -25,6 +26,7 @@ SIZED_BY = {
     "top_products_per_aisle": ["order_id"],
     "report_aisle_treemap": ["order_id"],
     "shopper_profiles": ["order_id", "user_id product_id", "user_id department"],
+    "judge_substitute_offers": ["order_id", "user_id aisle_id"],
 }
 
 
@@ -147,3 +149,16 @@ def test_aisle_orders_are_exact_for_any_ids_without_copying_each_line(spark):
     counts = kpis.orders_by_aisle(frame(spark, ENRICHED_ORDERS, lines))
     assert "Expand" not in plan_of(counts)
     assert_rows(counts, [("d", "a", 1210, 604, 2), ("d", None, 0, 4, 0), (None, None, 1, 0, 1)])
+
+
+def test_switches_take_one_shuffle_and_are_those_of_sliced_histories(spark):
+    draw = random.Random(0)
+    picks = {(draw.randrange(12), draw.randrange(9), draw.randrange(8)) for _ in range(500)}
+    schema = "product_id long, user_id long, order_number int, aisle_id long"
+    bought = frame(spark, schema, [(*pick, pick[0] % 2) for pick in picks])
+    in_place = switches(bought)
+    assert [keys for keys, _ in shuffles(plan_of(in_place))] == ["user_id aisle_id"]
+    expected = in_place.collect()
+    assert len(expected) > 50
+    for large_from in (1, 21):
+        assert_rows(switches(bought, large_from), expected)
