@@ -32,6 +32,8 @@ _SHELF = ["user_id", "aisle_id"]
 _DEVIATIONS = 3
 # How far a product's share is taken within its kind rather than within its aisle, from 0 to 1.
 _KIND_WEIGHT = 0.75
+# About how many kinds a product is of. This only sets the number of tasks that rank the offers.
+_USUAL_KINDS = 12
 
 
 def substitutes(
@@ -48,6 +50,7 @@ def substitutes(
     catalog = materialize(join_on(catalog, volumes, ["product_id"], "left"))
 
     scored = union_all([_by_switches(switches(bought)), _by_kinds(catalog, places)])
+    scored = spread(scored, ["product_id"], catalog.count() * _USUAL_KINDS * (places + 1))
     best = scored.groupBy("product_id", "substitute_id", "aisle_id")
     best = best.agg(F.max(F.struct("score", "evidence")).alias("best")).select("*", "best.*")
     ranking = Window.partitionBy("product_id").orderBy(F.desc("score"), "substitute_id")

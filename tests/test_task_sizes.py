@@ -162,3 +162,8 @@ def test_switches_take_one_shuffle_and_are_those_of_sliced_histories(spark):
     assert len(expected) > 50
     for large_from in (1, 21):
         assert_rows(switches(bought, large_from), expected)
+
+
+def test_the_offers_of_a_product_are_merged_and_ranked_after_one_shuffle(run):
+    _, plan = run("find_substitute_products")
+    assert "product_id substitute_id aisle_id" not in dict(shuffles(plan))
