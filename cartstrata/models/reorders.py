@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cartstrata.jobs.parallel import for_each
 from cartstrata.models.evaluation import Evaluation, area_under_roc, report
 from cartstrata.operators.joins import join_on, require
-from cartstrata.operators.skew import reduce_and_join
+from cartstrata.operators.skew import gathered_by, look_up, reduce_and_join
 from cartstrata.plans.baskets import LINE_KEY, basket_contents
 from cartstrata.schemas import DOUBLE, INT, LONG, ORDERS, PRIOR_LINES, TRAIN_LINES, TableSpec
 from cartstrata.sources.lake import Lake
@@ -43,8 +43,9 @@ def predict_reorders(lake: Lake, folds: int = 2) -> Evaluation:
     The baseline ranks products by the share of the shopper's orders that hold them.
     """
     orders = lake.read(ORDERS)
-    features = _features(materialize(_history(orders, lake.read(PRIOR_LINES))))
-    examples = _label(join_on(features, _targets(orders), ["user_id"]), lake.read(TRAIN_LINES))
+    pairs = _pairs(materialize(_history(orders, lake.read(PRIOR_LINES))))
+    examples = look_up(_features(pairs), materialize(_targets(orders)), ["user_id"], like=pairs)
+    examples = _label(materialize(require(examples, "order_id")), lake.read(TRAIN_LINES))
     examples = materialize(examples.withColumn("fold", F.pmod(F.xxhash64("user_id"), F.lit(folds))))
 
     logits = for_each(lake.spark, range(folds), lambda fold: _fit_without(examples, fold))
@@ -73,13 +74,15 @@ def _targets(orders: DataFrame) -> DataFrame:
 def _label(examples: DataFrame, train: DataFrame) -> DataFrame:
     present = basket_contents(train).withColumn("present", F.lit(1))
     absent = train.select("order_id").distinct().withColumn("absent", F.lit(0))
-    labelled = join_on(join_on(examples, present, LINE_KEY, "left"), absent, ["order_id"], "left")
+    labelled = look_up(look_up(examples, present, LINE_KEY), absent, ["order_id"], like=examples)
     return labelled.withColumn("label", F.coalesce("present", "absent")).drop("present", "absent")
 
 
-def _features(history: DataFrame) -> DataFrame:
-    number = F.col("order_number").cast("long")
-    pairs = history.groupBy("user_id", "product_id").agg(
+def _pairs(history: DataFrame) -> DataFrame:
+    """A stored row for each shopper and product that they have had, with the shopper's totals."""
+    number, pair = F.col("order_number").cast("long"), ["user_id", "product_id"]
+    pairs = gathered_by(history, pair).groupBy(pair)
+    pairs = pairs.agg(
         F.count("*").alias("bought"), F.min(number).alias("first"), F.max(number).alias("last")
     )
     shoppers = history.groupBy("user_id").agg(
@@ -87,13 +90,16 @@ def _features(history: DataFrame) -> DataFrame:
         F.count("*").alias("lines"),
         F.max(number).alias("latest"),
     )
-    pairs = materialize(join_on(pairs, shoppers, ["user_id"]))
+    return materialize(look_up(pairs, materialize(shoppers), ["user_id"], like=history))
+
+
+def _features(pairs: DataFrame) -> DataFrame:
     bought, orders = F.col("bought"), F.col("orders")
     products = pairs.groupBy("product_id").agg(
         _smoothed_logit(F.sum(bought), F.sum(orders)).alias("product_share_logit")
     )
     orders_since_first = F.greatest(F.col("latest") - F.col("first") + 1, bought)
-    return join_on(pairs, products, ["product_id"]).select(
+    return look_up(pairs, materialize(products), ["product_id"]).select(
         "user_id",
         "product_id",
         (bought / orders).alias("share"),
