@@ -20,7 +20,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cartstrata.operators.footprint import Footprint
+from cartstrata.operators.footprint import BROADCAST_KEYS, Footprint
 from cartstrata.operators.joins import join_on
 from cartstrata.schemas import INT, STRING, TableSpec, struct_of
 from cartstrata.sources.files import Folder
@@ -38,6 +38,8 @@ _VERSION = "version"
 _COMPACT_FROM_WRITES = 32
 # Flat tables repeat more names than a Parquet dictionary holds, and Snappy barely shrinks those.
 _CODEC = "zstd"
+# Up to this many replaced keys are broadcast whole, if they hold no text.
+_FEW_KEYS = 1_000_000
 # Spark files empty text under the same partition folder as null, so it needs a name of its own.
 _EMPTY_PARTITION = "__EMPTY_TEXT__"
 # Text that is too long for a folder name, or looks like one of these, shares a folder and is
@@ -55,11 +57,15 @@ class MissingTable(LookupError):
 
 @dataclass(frozen=True)
 class Write:
-    """One folder of rows. ``supersedes`` tells whether it updates or deletes earlier ones."""
+    """One folder of rows. ``supersedes`` tells whether it updates or deletes earlier ones.
+
+    ``keys`` is an estimate of how many keys it does that for, if one was taken.
+    """
 
     folder: str
     rows: int
     supersedes: bool
+    keys: int | None = None
 
 
 Writes = tuple[Write, ...]
@@ -248,12 +254,16 @@ class Table:
 
     def _write(self, rows: DataFrame, base: Commit, notes: Notes | None) -> Commit:
         superseding = F.col(CHANGE) != INSERT if CHANGE in rows.columns else F.lit(False)
-        counts = Observation()
+        counts, keys = Observation(), []
+        if CHANGE in rows.columns:
+            superseded = F.when(superseding, F.xxhash64(*self.spec.key))
+            keys = [F.approx_count_distinct(superseded).alias("keys")]
         rows = rows.observe(
             counts,
             F.count("*").alias("rows"),
             F.count_if(F.expr(self.spec.shown)).alias("shown"),
             F.count_if(superseding).alias("superseding"),
+            *keys,
         )
         version = base.version + 1
         folder = f"{_VERSION}={version}/attempt=a{uuid.uuid4().hex}"
@@ -261,7 +271,8 @@ class Table:
         writer = rows.write.option("compression", _CODEC)
         writer.parquet(self._data(folder), partitionBy=self.spec.partition_by)
         seen = counts.get
-        added = (Write(folder, seen["rows"], seen["superseding"] > 0),) if seen["rows"] else ()
+        write = Write(folder, seen["rows"], seen["superseding"] > 0, seen.get("keys"))
+        added = (write,) if write.rows else ()
         notes = {**base.notes, **(notes or {})}
         writes = base.writes + added
         return self._record(Commit(version, seen["shown"], writes, notes, self._writer))
@@ -283,11 +294,30 @@ class Table:
         if any(write.supersedes for write in writes):
             rows = rows.where(~F.col(CHANGE).eqNullSafe(DELETE))
         if any(write.supersedes for write in writes[1:]):
-            replaced = self._replaced_keys(writes[1:], narrow)
-            rows = join_on(rows, replaced, self.spec.key, "left", match_nulls=True)
-            rows = rows.where(F.col(_VERSION) >= F.coalesce("replaced_in", F.lit(0)))
+            rows = self._not_replaced(rows, writes[1:], narrow)
         return rows.select(*self.spec.stored_columns)
 
+    def _not_replaced(self, rows: DataFrame, later: Writes, narrow: Narrowing | None) -> DataFrame:
+        """The commits tell how few keys were replaced; Spark would shuffle all rows to find out."""
+        key, replaced = self.spec.key, self._replaced_keys(later, narrow)
+
+        def latest(candidates: DataFrame, versions: DataFrame) -> DataFrame:
+            marked = join_on(candidates, versions, key, "left", match_nulls=True)
+            is_latest = F.col(_VERSION) >= F.coalesce("replaced_in", F.lit(0))
+            return marked.where(is_latest).drop("replaced_in")
+
+        count = sum(write.keys or write.rows for write in later if write.supersedes)
+        if count > BROADCAST_KEYS or STRING in map(self.spec.stored_columns.get, key):
+            return latest(rows, replaced)
+        if count <= _FEW_KEYS:
+            return latest(rows, F.broadcast(replaced))
+        hashes = F.broadcast(replaced.select(F.xxhash64(*key).alias("_key_hash")))
+        untouched, touched = (
+            rows.join(hashes, F.xxhash64(*key) == F.col("_key_hash"), how)
+            for how in ("anti", "semi")
+        )
+        return untouched.unionByName(latest(touched, replaced))
+
     def _replaced_keys(self, writes: Writes, narrow: Narrowing | None = None) -> DataFrame:
         return (
             self._scan(tuple(write for write in writes if write.supersedes), narrow)

@@ -7,11 +7,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from cartstrata.jobs.live import catch_up
 from cartstrata.mining.substitutes import switches
 from cartstrata.operators import skew
 from cartstrata.plans import baskets, kpis, sales
 from cartstrata.registry import all_queries, all_sql
 from cartstrata.schemas import AISLES, DEPARTMENTS, ENRICHED_ORDERS, ORDERS, PRIOR_LINES, PRODUCTS
+from cartstrata.sources import table
 from cartstrata.sources.lake import Extract
 from tests.support import assert_matches_sql, assert_rows, frame, settings, write_extract
 
@@ -168,3 +170,19 @@ def test_switches_take_one_shuffle_and_are_those_of_sliced_histories(spark):
 def test_the_offers_of_a_product_are_merged_and_ranked_after_one_shuffle(run):
     _, plan = run("find_substitute_products")
     assert "product_id substitute_id aisle_id" not in dict(shuffles(plan))
+
+
+@pytest.mark.parametrize("few_keys, joins", [(10, "LeftOuter"), (0, "LeftAnti")])
+def test_a_merged_table_is_read_without_shuffling_its_untouched_rows(
+    spark, lake, monkeypatch, few_keys, joins
+):
+    monkeypatch.setattr(table, "_FEW_KEYS", few_keys)
+    for spec in (AISLES, DEPARTMENTS, PRODUCTS):
+        lake.table(spec).create()
+    lake.table(ORDERS).append(frame(spark, ORDERS, [(1, 1), (2, 1)]))
+    for lines in ([(1, 7, 2, 0), (2, 7, 2, 0)], [(2, 7, 1, 1)]):
+        lake.table(PRIOR_LINES).append(frame(spark, PRIOR_LINES, lines))
+        catch_up(lake, [ENRICHED_ORDERS])
+    rows = lake.read(ENRICHED_ORDERS).select("order_id", "reordered")
+    assert re.search(f"BroadcastHashJoin .* {joins}", plan_of(rows))
+    assert_rows(rows, [(1, 0), (2, 1)])
