@@ -30,6 +30,7 @@ SIZED_BY = {
     "shopper_profiles": ["order_id", "user_id product_id", "user_id department"],
     "judge_substitute_offers": ["order_id", "user_id aisle_id"],
     "predict_next_order_reorders": ["order_id", "user_id product_id"],
+    "report_product_search": ["order_id"],
 }
 
 
