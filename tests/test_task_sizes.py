@@ -31,6 +31,7 @@ SIZED_BY = {
     "judge_substitute_offers": ["order_id", "user_id aisle_id"],
     "predict_next_order_reorders": ["order_id", "user_id product_id"],
     "report_product_search": ["order_id"],
+    "report_top_reorder": ["order_id"],
 }
 
 
