@@ -32,6 +32,7 @@ SIZED_BY = {
     "predict_next_order_reorders": ["order_id", "user_id product_id"],
     "report_product_search": ["order_id"],
     "report_top_reorder": ["order_id"],
+    "report_volume_vs_reorder": ["order_id"],
 }
 
 
