@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cartstrata.operators.joins import join_on, union_all
 from cartstrata.operators.pairs import item_counts
+from cartstrata.operators.skew import spread
 from cartstrata.operators.sums import add_up
 from cartstrata.sources.scratch import materialize
 
@@ -32,7 +33,7 @@ def frequent_itemsets(members: DataFrame, min_share: float, min_count: int) -> D
     singles = item_counts(members).where(frequent)
     levels = [_store_level(singles.withColumns({"parent": _root(), "itemset": F.array("item")}))]
     baskets = members.select(F.col("basket").alias("family"), "item", F.lit(1).alias("copies"))
-    families = _families(join_on(baskets, levels[0], ["item"]))
+    families = _families(baskets, levels[0], ["item"])
     while not families.isEmpty():
         steps = _candidates(families)
         counts = steps.groupBy("parent", "item").agg(F.sum("copies").alias("basket_count"))
@@ -40,7 +41,7 @@ def frequent_itemsets(members: DataFrame, min_share: float, min_count: int) -> D
         grown = join_on(counts.where(frequent), parents, ["parent"])
         itemset = F.array_append("itemset", F.col("item"))
         levels.append(_store_level(grown.withColumn("itemset", itemset)))
-        families = _families(join_on(steps, levels[-1], ["parent", "item"]))
+        families = _families(steps, levels[-1], ["parent", "item"])
     support = F.try_divide("basket_count", F.lit(basket_total))
     return union_all(levels).select("itemset", "basket_count", support.alias("support"))
 
@@ -76,11 +77,13 @@ def _store_level(sets: DataFrame) -> DataFrame:
     return materialize(sets.withColumn("node", F.monotonically_increasing_id()))
 
 
-def _families(occurrences: DataFrame) -> DataFrame:
+def _families(candidates: DataFrame, level: DataFrame, keys: list[str]) -> DataFrame:
     """Gather the sets of each basket by their parent, and fold equal families into a count.
 
     At most (mean basket size / min_share) items can be frequent, which bounds a family's size.
     """
+    at_most = level.agg(F.sum("basket_count")).first()[0] or 0
+    occurrences = spread(join_on(candidates, level, keys), ["family", "parent"], at_most)
     members = F.sort_array(F.collect_list(F.struct("item", "node"))).alias("members")
     found = occurrences.groupBy("family", "parent", "copies").agg(members)
     folded = add_up(found.where(F.size("members") > 1).groupBy("members"), ["copies"])

@@ -33,6 +33,7 @@ SIZED_BY = {
     "report_product_search": ["order_id"],
     "report_top_reorder": ["order_id"],
     "report_volume_vs_reorder": ["order_id"],
+    "frequent_product_sets": ["order_id", "family parent"],
 }
 
 
