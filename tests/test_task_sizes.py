@@ -34,6 +34,7 @@ SIZED_BY = {
     "report_top_reorder": ["order_id"],
     "report_volume_vs_reorder": ["order_id"],
     "frequent_product_sets": ["order_id", "family parent"],
+    "basket_size_distribution": ["order_id"],
 }
 
 
