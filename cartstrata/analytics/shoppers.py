@@ -70,7 +70,9 @@ def repurchases(orders: DataFrame, lines: DataFrame) -> DataFrame:
     visits_of_orders = orders.select("order_id", *_VISIT).distinct()
     dated_orders = materialize(join_on(visits_of_orders, visit_days(orders), _VISIT))
     purchases = ordered_scan(
-        reduce_and_join(lines, basket_contents, dated_orders, ["order_id"]).drop("order_id"),
+        reduce_and_join(
+            lines, basket_contents, dated_orders, ["order_id"], within=["product_id"]
+        ).drop("order_id"),
         by=["user_id", "product_id"],
         order=["order_number"],
         previous={"previous_number": "order_number", "previous_day": "day"},

@@ -82,7 +82,7 @@ def purchases(lines: DataFrame, orders: DataFrame, catalog: DataFrame) -> DataFr
     """The distinct products of each shopper's numbered orders, with their aisles."""
     visit = ["user_id", "order_number"]
     headers = materialize(require(orders, *visit).select("order_id", *visit).distinct())
-    bought = reduce_and_join(lines, basket_contents, headers, ["order_id"])
+    bought = reduce_and_join(lines, basket_contents, headers, ["order_id"], within=["product_id"])
     aisles = catalog.select("product_id", "aisle_id", F.lit(True).alias("listed"))
     bought = look_up(bought, aisles, ["product_id"], like=lines).where("listed")
     sizes = estimate_sizes(require(lines, "order_id"), ["order_id"])

@@ -60,7 +60,8 @@ def _history(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Each distinct shopper, order and product, with the order's number if it has one."""
     owners = require(orders, "order_id", "user_id").groupBy("order_id", "user_id")
     owners = owners.agg(F.min("order_number").alias("order_number"))
-    return reduce_and_join(lines, basket_contents, materialize(owners), ["order_id"])
+    owners = materialize(owners)
+    return reduce_and_join(lines, basket_contents, owners, ["order_id"], within=["product_id"])
 
 
 def _targets(orders: DataFrame) -> DataFrame:

@@ -74,7 +74,8 @@ def name_products(products: DataFrame, aisles: DataFrame, departments: DataFrame
 
 def lines_with_headers(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Pair each of the ``first_lines`` with every header of its order; without one it goes."""
-    return reduce_and_join(lines, first_lines, orders.select(*HEADER_COLUMNS), ["order_id"])
+    headers = orders.select(*HEADER_COLUMNS)
+    return reduce_and_join(lines, first_lines, headers, ["order_id"], within=["product_id"])
 
 
 def attach_names(lines: DataFrame, catalog: DataFrame) -> DataFrame:
