@@ -83,3 +83,12 @@ def test_shoppers_are_segmented_in_small_tasks(run_in_small_tasks, store):
     rows = run_in_small_tasks("segment_shoppers").select("user_id", "line_count")
     counts = "SELECT user_id, count(*) FROM it WHERE department IS NOT NULL GROUP BY ALL"
     assert_rows(rows, sql_rows(store, "enrich_orders", counts))
+
+
+def test_reach_is_sketched_in_small_tasks(run_in_small_tasks, store):
+    rows = run_in_small_tasks("approx_catalog_reach").where("depth = 2").drop("depth").collect()
+    counts = "count(*), count(DISTINCT order_id), count(DISTINCT user_id)"
+    select = f"SELECT department, aisle, {counts} FROM it GROUP BY ALL"
+    exact = {row[:3]: row[3:] for row in sql_rows(store, "enrich_orders", select)}
+    assert_rows([row[:3] for row in rows], exact)
+    assert all(row[3:] == pytest.approx(exact[row[:3]], rel=0.05, abs=2) for row in rows)
