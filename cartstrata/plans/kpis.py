@@ -11,15 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartstrata.functions.exact import ExactSum, rounded_ratio, sum_exactly
-from cartstrata.operators.joins import union_all
+from cartstrata.operators.joins import fits_broadcast, union_all
+from cartstrata.operators.skew import balanced_left_join
 from cartstrata.operators.sums import add_up
-from cartstrata.plans.baskets import (
-    NAME_COLUMNS,
-    RUN_BITS,
-    attach_names,
-    lines_with_headers,
-    named_catalog,
-)
+from cartstrata.plans.baskets import NAME_COLUMNS, RUN_BITS, lines_with_headers, named_catalog
 from cartstrata.schemas import (
     AISLE_KPI,
     ENRICHED_ORDERS,
@@ -30,6 +25,7 @@ from cartstrata.schemas import (
     SALES_KPI,
 )
 from cartstrata.sources.lake import Source, stored_in
+from cartstrata.sources.scratch import materialize
 
 # A reorder rate is published for products with at least this many lines.
 MIN_TIMES_ORDERED = 10
@@ -105,7 +101,11 @@ def product_tallies(source: Source) -> DataFrame:
     if stored_in(source, ENRICHED_ORDERS):
         return reorder_tallies(source.read(ENRICHED_ORDERS), ["product_id", *NAME_COLUMNS])
     lines = lines_with_headers(source.read(PRIOR_LINES), source.read(ORDERS))
-    return attach_names(reorder_tallies(lines, ["product_id"]), named_catalog(source))
+    tallies, catalog = reorder_tallies(lines, ["product_id"]), named_catalog(source)
+    if fits_broadcast(catalog):
+        return tallies.join(F.broadcast(catalog), "product_id", "left")
+    # This join reads the tallies to size its tasks, which must not count all lines once more.
+    return balanced_left_join(materialize(tallies), catalog, ["product_id"])
 
 
 def reorder_measures(tallies: DataFrame) -> DataFrame:

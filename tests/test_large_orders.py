@@ -7,9 +7,11 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cartstrata.operators import skew
+from cartstrata.plans import kpis
 from cartstrata.registry import all_queries
 from cartstrata.schemas import AISLES, DEPARTMENTS, ORDERS, PRIOR_LINES, PRODUCTS
-from tests.support import assert_rows, settings, sql_rows, write_extract
+from cartstrata.sources.lake import Extract
+from tests.support import assert_matches_sql, assert_rows, settings, sql_rows, write_extract
 from tests.test_task_sizes import largest_task, plan_of, shuffles
 
 
@@ -92,3 +94,22 @@ def test_reach_is_sketched_in_small_tasks(run_in_small_tasks, store):
     exact = {row[:3]: row[3:] for row in sql_rows(store, "enrich_orders", select)}
     assert_rows([row[:3] for row in rows], exact)
     assert all(row[3:] == pytest.approx(exact[row[:3]], rel=0.05, abs=2) for row in rows)
+
+
+def test_lines_are_tallied_once_with_a_catalog_too_large_to_broadcast(
+    spark, run_in_small_tasks, store, monkeypatch
+):
+    monkeypatch.setattr(kpis, "fits_broadcast", lambda catalog: False)
+    assert "order_id" not in plan_of(kpis.product_tallies(Extract(spark, store)))
+    name = "top_products_per_aisle"
+    assert_matches_sql(run_in_small_tasks(name), name, store)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "top_products_per_aisle",
+    ],
+)
+def test_lines_are_counted_exactly_in_small_tasks(run_in_small_tasks, store, name):
+    assert_matches_sql(run_in_small_tasks(name), name, store)
