@@ -10,6 +10,7 @@ from cartstrata.operators.joins import join_on, require, union_all
 from cartstrata.operators.ordered import ordered_scan
 from cartstrata.operators.sums import add_up, grand_total
 from cartstrata.schemas import DEPARTMENTS
+from cartstrata.sources.scratch import materialize
 
 LEVELS = ("department", "aisle", "product_name")
 
@@ -35,7 +36,7 @@ def orders_by_department(enriched: DataFrame) -> DataFrame:
 def aisle_treemap(product_tallies: DataFrame) -> DataFrame:
     """Each aisle's lines, with its share of its department and of the store, and its rank."""
     aisles = require(product_tallies, "product_id").groupBy("department", "aisle")
-    return aisle_shares(aisles.agg(F.sum("times_ordered").alias("line_count")))
+    return aisle_shares(materialize(aisles.agg(F.sum("times_ordered").alias("line_count"))))
 
 
 def aisle_shares(aisles: DataFrame) -> DataFrame:
