@@ -110,6 +110,7 @@ def test_lines_are_tallied_once_with_a_catalog_too_large_to_broadcast(
     [
         "top_products_per_aisle",
         "report_aisle_treemap",
+        "report_product_search",
     ],
 )
 def test_lines_are_counted_exactly_in_small_tasks(run_in_small_tasks, store, name):
