@@ -13,6 +13,7 @@ from cartstrata.reports.browse import browse
 from cartstrata.reports.dashboards import dashboard_rows
 from cartstrata.sources.lake import Data, Extract, Lake, source_of, stored_in
 from cartstrata.sources.landing import restore_to_scratch
+from cartstrata.sources.scratch import materialize
 
 SEARCH_TERMS = ("smoked", "CRÈME", "100%")
 ORDER_FILTERS = {"eval_set": "train", "order_dow": 0}
@@ -69,7 +70,7 @@ def report_top_reorder(spark: SparkSession, data: Data) -> DataFrame:
 
 def report_volume_vs_reorder(spark: SparkSession, data: Data) -> DataFrame:
     """The points of the volume against loyalty scatter, and their correlation."""
-    return reorders.volume_against_reorder(_reorder_kpi(spark, data))
+    return reorders.volume_against_reorder(materialize(_reorder_kpi(spark, data)))
 
 
 def report_product_search(spark: SparkSession, data: Data) -> DataFrame:

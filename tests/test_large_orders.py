@@ -112,12 +112,13 @@ def test_lines_are_tallied_once_with_a_catalog_too_large_to_broadcast(
         "report_aisle_treemap",
         "report_product_search",
         "report_top_reorder",
+        "report_volume_vs_reorder",
     ],
 )
 def test_lines_are_counted_exactly_in_small_tasks(run_in_small_tasks, store, name):
     assert_matches_sql(run_in_small_tasks(name), name, store)
 
 
-@pytest.mark.parametrize("name", ["report_aisle_treemap"])
+@pytest.mark.parametrize("name", ["report_aisle_treemap", "report_volume_vs_reorder"])
 def test_a_figure_over_all_rows_of_a_report_does_not_read_the_lines_again(spark, store, name):
     assert "order_id" not in plan_of(all_queries()[name](spark, store))
