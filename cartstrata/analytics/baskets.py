@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cartstrata.operators.joins import join_on, require, union_all
 from cartstrata.operators.ordered import ordered_scan
-from cartstrata.operators.skew import gathered_by
+from cartstrata.operators.skew import by_group_size, reduce_in_small_tasks
 from cartstrata.operators.sums import add_up, grand_total
 from cartstrata.plans.baskets import LINE_KEY, basket_contents, first_lines
 from cartstrata.sources.scratch import materialize
@@ -23,8 +23,12 @@ def weekday_hour_profile(enriched: DataFrame) -> DataFrame:
 
 def size_distribution(lines: DataFrame) -> DataFrame:
     """How many baskets hold each number of distinct products, as counts and shares."""
-    contents = basket_contents(gathered_by(require(lines, *LINE_KEY), "order_id"))
-    baskets = contents.groupBy("order_id").agg(F.count("*").alias("basket_size"))
+    baskets = by_group_size(
+        require(lines, *LINE_KEY).select(*LINE_KEY),
+        ["order_id"],
+        lambda ordinary: _basket_sizes(basket_contents(ordinary)),
+        lambda large: _basket_sizes(reduce_in_small_tasks(large, basket_contents, LINE_KEY)),
+    )
     sizes = baskets.groupBy("basket_size").agg(F.count("*").alias("basket_count"))
     sizes = ordered_scan(sizes, [], ["basket_size"], totals={"so_far": "basket_count"})
     total = grand_total(sizes, "basket_count")
@@ -87,3 +91,7 @@ def prior_against_train(prior: DataFrame, train: DataFrame) -> DataFrame:
         F.avg(F.when(latest, flag)).alias("train_rate"),
         F.avg(flag).alias("overall_rate"),
     )
+
+
+def _basket_sizes(contents: DataFrame) -> DataFrame:
+    return contents.groupBy("order_id").agg(F.count("*").alias("basket_size"))

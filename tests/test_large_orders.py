@@ -113,6 +113,7 @@ def test_lines_are_tallied_once_with_a_catalog_too_large_to_broadcast(
         "report_product_search",
         "report_top_reorder",
         "report_volume_vs_reorder",
+        "basket_size_distribution",
     ],
 )
 def test_lines_are_counted_exactly_in_small_tasks(run_in_small_tasks, store, name):
