@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cartstrata.llm import queries
@@ -137,3 +138,18 @@ def test_the_query_on_the_sample_table(spark, small_data):
     rows = sorted(queries.repeated_passages(spark, small_data).collect())
     assert [row[1:] for row in rows] == expected
     assert any(0 < row.n_removed < row.n_bytes for row in rows)
+
+
+def test_passages_without_a_repeat_reach_no_table_and_leave_nothing_cached(spark, monkeypatch):
+    stored, write = [], DataFrameWriter.parquet
+
+    def record(writer, path):
+        write(writer, path)
+        stored.append(spark.read.parquet(path).count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    texts = [prose(seed, 300) for seed in range(5)]
+    assert found(spark, texts, 400) == [([], text.encode()) for text in texts]
+    assert set(stored) == {0}
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
