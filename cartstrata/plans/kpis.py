@@ -103,7 +103,8 @@ def product_tallies(source: Source) -> DataFrame:
     lines = lines_with_headers(source.read(PRIOR_LINES), source.read(ORDERS))
     tallies, catalog = reorder_tallies(lines, ["product_id"]), named_catalog(source)
     if fits_broadcast(catalog):
-        return tallies.join(F.broadcast(catalog), "product_id", "left")
+        # The tallies already lie by product, so a task needs only its share of the catalog.
+        return tallies.join(catalog, "product_id", "left")
     # This join reads the tallies to size its tasks, which must not count all lines once more.
     return balanced_left_join(materialize(tallies), catalog, ["product_id"])
 

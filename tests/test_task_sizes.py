@@ -191,3 +191,10 @@ def test_a_merged_table_is_read_without_shuffling_its_untouched_rows(
     rows = lake.read(ENRICHED_ORDERS).select("order_id", "reordered")
     assert re.search(f"BroadcastHashJoin .* {joins}", plan_of(rows))
     assert_rows(rows, [(1, 0), (2, 1)])
+
+
+@pytest.mark.parametrize("name", ["report_top_reorder", "top_products_per_aisle"])
+def test_tallies_are_named_without_the_whole_catalog_in_every_task(run, store, name):
+    rows, plan = run(name)
+    assert "BroadcastExchange" not in plan
+    assert_matches_sql(rows, name, store)
