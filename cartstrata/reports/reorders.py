@@ -1,6 +1,7 @@
 """Views of the golden reorder table: ranking, scatter and search."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,5 +34,7 @@ def volume_against_reorder(reorder_kpi: DataFrame) -> DataFrame:
 def search_products(reorder_kpi: DataFrame, terms: Sequence[str]) -> DataFrame:
     """One row for each term and each product whose name contains it, in any case."""
     all_terms = F.lit(list(dict.fromkeys(terms))).cast("array<string>")
-    tried = reorder_kpi.select(F.explode(all_terms).alias("term"), "*")
-    return tried.where(contains_ignoring_case(F.col("product_name"), F.col("term")))
+    in_name = partial(contains_ignoring_case, F.col("product_name"))
+    # A condition on the name alone reaches the catalog's scan, so no other name is joined.
+    matching = reorder_kpi.where(F.exists(all_terms, in_name))
+    return matching.select(F.explode(all_terms).alias("term"), "*").where(in_name(F.col("term")))
