@@ -52,6 +52,28 @@ def test_each_stage_removes_its_own_cases_and_leaves_clean_documents_alone(spark
     assert {row.doc_id for row in packed.collect()} == expected
 
 
+def test_a_shared_passage_of_over_fifty_words_goes_however_short_its_words_are(spark):
+    long, short = (" ".join(f"{stem}{n}" for n in range(50)) for stem in "ab")
+    long += " too"
+    few_words = " ".join(f"{n:030}" for n in range(20))
+    assert len(long) < queries.MIN_REPEAT_BYTES < len(few_words)
+    left_of = {
+        f"one {long} two": "one  two",
+        "three\n" + long.replace(" ", "\n"): "three\n",
+        long: None,
+        f"four {short} five": f"four {short} five",
+        f"six {short} seven": f"six {short} seven",
+        f"({few_words})": "()",
+        f"[{few_words}]": "[]",
+    }
+    rows = [(key, text, "xa", None, len(text)) for key, text in enumerate(left_of)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, "unused")
+    assert sorted(cut.select("doc_id", "text", "n_chars").collect()) == [
+        (key, left, len(left)) for key, left in enumerate(left_of.values()) if left
+    ]
+
+
 def test_an_empty_table_passes_all_stages(spark):
     results = stage_results(spark, spark.createDataFrame([], SCHEMA))
     assert [result.count() for result in results] == [0] * 5

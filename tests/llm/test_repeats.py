@@ -1,6 +1,7 @@
 import hashlib
 import os
 import random
+import re
 from collections import Counter
 from itertools import groupby
 
@@ -35,6 +36,30 @@ def brute_force(texts: list[str | None], window: int) -> list[tuple[list, bytes]
     return results
 
 
+def brute_force_with_words(
+    texts: list[str | None], window: int, words: int
+) -> list[tuple[list, bytes]]:
+    """The same, where repeated runs of so many ``words`` go too."""
+    spans = [of_text for of_text, _ in brute_force(texts, window)]
+    texts = [(text or "").encode() for text in texts]
+    places = {}
+    for row, text in enumerate(texts):
+        matches = list(re.finditer(rb"[^\x20\x09-\x0d]+", text))
+        for first, last in zip(matches, matches[words - 1 :]):
+            run = tuple(text[first.start() : last.end()].split())
+            places.setdefault(run, []).append((row, first.start(), last.end()))
+    for row, *span in (place for each in places.values() if len(each) > 1 for place in each):
+        spans[row].append(span)
+    results = []
+    for text, of_text in zip(texts, spans):
+        removed = np.zeros(len(text), bool)
+        for start, end in of_text:
+            removed[start:end] = True
+        runs = [run.span() for run in re.finditer(rb"\x01+", removed.tobytes())]
+        results.append((runs, np.frombuffer(text, np.uint8)[~removed].tobytes()))
+    return results
+
+
 def found(spark, texts: list[str | None], window: int, **options) -> list[tuple[list, bytes]]:
     rows = sorted(remove_repeats(documents(spark, texts), window, **options).collect())
     return [(row.removed_spans, row.kept_bytes) for row in rows]
@@ -110,6 +135,32 @@ def test_random_texts_match_brute_force_even_when_anchors_are_crowded(
     assert found(spark, texts, window, max_group_bytes=max_group_bytes) == expected
 
 
+def test_runs_of_words_in_planted_periodic_long_and_odd_texts_match_brute_force(spark):
+    shared, long = prose(1, 55, ["a", "é", "o"]), prose(2, 70_000).split()
+    texts = [
+        *ODD_TEXTS,
+        *(f"{prose(seed, seed)} {shared} {prose(seed + 50, 70)}" for seed in range(10, 30)),
+        shared.replace(" ", "\r\n"),
+        f"x{shared}x",
+        *[f" {prose(3, 100)} "] * 3,
+        "a " * 51,
+        "b " * 52,
+        "x y " * 3_000,
+        " ".join(long),
+        "\t".join(long[65_510:65_570]),
+    ]
+    expected = brute_force_with_words(texts, 400, 51)
+    assert found(spark, texts, 400, min_words=51) == expected
+
+
+def test_runs_of_random_words_match_brute_force_even_when_anchors_are_crowded(spark):
+    chance = random.Random(0)
+    texts = ["".join(chance.choices("aaé  \n", k=chance.randint(0, 90))) for _ in range(150)]
+    expected = brute_force_with_words(texts, 14, 6)
+    assert expected != brute_force(texts, 14)
+    assert found(spark, texts, 14, min_words=6, max_group_bytes=60) == expected
+
+
 def test_the_kept_text_has_no_halves_of_characters(spark):
     rows = remove_repeats(documents(spark, ["xé12345é", "yĩ12345è"]), 7)
     assert in_order(rows, "kept_bytes") == [b"x\xc3\xa9", b"y\xc4\xa8"]
